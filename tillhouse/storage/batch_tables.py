@@ -48,6 +48,8 @@ class AppendTable:
         """The rows of the given or of all finished batches, each with its ``batch_no``."""
         schema = StructType([*self.schema, StructField("batch_no", LongType())])
         folders = [f"{self._path}/batch_no={number}" for number in (self.batches() if batches is None else batches)]
+        if not folders:
+            return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*folders).select(*schema.names)
 
