@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "sources", "quality", "incremental", "analytics", "streaming")
+PACKAGES = ("plans", "sources", "quality", "incremental", "streaming", "analytics", "affinity", "estimates", "models")
 
 # A job takes a session and the landing folder, and may have further options with defaults.
 Job = Callable[..., DataFrame]

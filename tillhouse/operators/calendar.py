@@ -18,6 +18,12 @@ def date_span(rows: DataFrame, date: Column | str) -> DateSpan:
     return tuple(rows.agg(F.min(date), F.max(date)).first())
 
 
+def last_dates(rows: DataFrame, date: Column | str, count: int) -> tuple[datetime.date, datetime.date]:
+    """The span of ``count`` dates that ends with the last one of ``rows``, or today if there are none."""
+    last = date_span(rows, date)[1] or datetime.date.today()
+    return last - datetime.timedelta(days=count - 1), last
+
+
 def each_date(span: DateSpan) -> Column:
     """A generator of every date in ``span``, both ends included."""
     first, last = (F.lit(end).cast("date") for end in span)

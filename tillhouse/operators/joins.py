@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.running import in_blocks, with_preceding
 
+ROWS_PER_TILE = 1_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. A null key matches a null key.
@@ -28,6 +30,19 @@ def with_membership(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return lookup(rows, known, keys.columns, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, on: str, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides.
+
+    Such a key can be small to read and still costly to match, so Spark would not split it. Here its
+    right rows are cut into tiles, and its left rows go to each tile.
+    """
+    tiles = right.groupBy(on).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles")).where(F.col("_tiles") > 1)
+    tile_count = F.coalesce("_tiles", F.lit(1))
+    cut = lookup(right, tiles, on, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tile_count))
+    copied = lookup(left, tiles, on, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
+    return copied.drop("_tiles").join(cut.drop("_tiles"), [on, "_tile"]).drop("_tile")
+
+
 def as_of(events: DataFrame, states: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add to each event the ``value`` of its key's latest state at or before its ``time``.
 
