@@ -16,7 +16,9 @@ from tillhouse.storage.warehouse import Warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "6g",
+        # The tests run many small plans, on which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -39,6 +41,30 @@ def small_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture
+def settings(spark):
+    """Sets Spark options for one test."""
+    before = {}
+
+    def change(options):
+        for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Keeps small data spread over many tasks, as large data would be."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import itertools
 import json
 import uuid
+from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +46,20 @@ class LandingFolder(Landing):
         return self.table(name)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action, the plan that ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def at(**since_monday: float) -> datetime.datetime:
     return MONDAY + datetime.timedelta(**since_monday)
 
@@ -99,6 +116,12 @@ def stated(data_dir: str, name: str) -> pa.Table:
     return query(data_dir, reference_statements()[name])
 
 
+def query_with(data_dir: str, statement: str, *stated_tables: str) -> list[tuple]:
+    """The sorted rows of a statement that may read reference statements as tables."""
+    tables = ", ".join(f"{name} AS ({reference_statements()[name]})" for name in stated_tables)
+    return rows_of(query(data_dir, f"WITH {tables} {statement}"))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples with nulls last; times are in UTC."""
     table = _in_utc(result)

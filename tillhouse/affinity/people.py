@@ -9,7 +9,7 @@ from tillhouse.functions.text import folded
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.similarity import similar_sets
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.shop.records import sold_lines
 
 
@@ -24,12 +24,12 @@ def households(users: DataFrame, changes: DataFrame) -> DataFrame:
     versions = users.select("id", "address").unionByName(changes.select("id", "address")).dropna(subset="id")
     residences = versions.select(F.col("id").alias("user_id"), address.alias("address"))
     first_residents = residences.dropna().groupBy("address").agg(F.min("user_id").alias("first_resident"))
-    neighbours = checkpoint(
+    neighbours = materialize(
         lookup(residences, first_residents, "address", "left").select(
             "user_id", F.coalesce("first_resident", "user_id").alias("first_resident")
         )
     )
-    homes = checkpoint(neighbours.groupBy("user_id").agg(F.min("first_resident").alias("node")))
+    homes = materialize(neighbours.groupBy("user_id").agg(F.min("first_resident").alias("node")))
     components = connected_components(lookup(neighbours, homes, "user_id").select("first_resident", "node"))
     members = lookup(homes, components, "node", "left").select(
         "user_id", F.coalesce("component", "node").alias("household_id")

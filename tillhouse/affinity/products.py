@@ -12,7 +12,7 @@ from tillhouse.functions.text import folded_or_null
 from tillhouse.operators import graphs
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.shop.records import current_products, valid_carts
 
 # Two products are linked if they share this many baskets. Their number is the link's weight.
@@ -64,7 +64,7 @@ def communities_and_categories(baskets: Baskets, products: DataFrame) -> DataFra
     """
     catalogue = current_products(products, "category").withColumn("category", folded_or_null("category"))
     found = graphs.communities(baskets.frequent_pairs(MIN_LINK_BASKETS)).withColumnRenamed("node", "product_id")
-    members = checkpoint(found.join(catalogue, "product_id", "left"))
+    members = materialize(found.join(catalogue, "product_id", "left"))
     categorized = F.when(F.col("category").isNotNull(), F.col("members"))
     profiles = (
         members.groupBy("community", "category")

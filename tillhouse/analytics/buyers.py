@@ -10,7 +10,7 @@ from tillhouse.functions.money import MONEY, sum_or_zero
 from tillhouse.functions.text import folded, folded_or_null
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import medians, top_rows, with_quantile_scores
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.shop.records import current_users, priced_lines, purchases, spending_per_user
 
 
@@ -19,7 +19,7 @@ def spending_by_demographic(users: DataFrame, carts: DataFrame) -> DataFrame:
     keys, age = ["age_group", "gender"], F.col("age")
     people = current_users(users, "age", "gender").where(age > 0)
     people = people.select("user_id", (age - age % 10).alias("age_group"), folded("gender").alias("gender"))
-    spending = checkpoint(people.join(spending_per_user(carts), "user_id", "left").drop("user_id"))
+    spending = materialize(people.join(spending_per_user(carts), "user_id", "left").drop("user_id"))
     totals = spending.groupBy(*keys).agg(
         F.count("*").alias("user_count"),
         F.count("total_amount").alias("buyers"),
@@ -54,7 +54,7 @@ def value_scores(carts: DataFrame, levels: int = 5) -> DataFrame:
         "frequency_score": F.col("cart_count").cast(MONEY),
         "money_score": F.col("total_amount"),
     }
-    return with_quantile_scores(checkpoint(buyers), measures, levels)
+    return with_quantile_scores(materialize(buyers), measures, levels)
 
 
 def weekly_cohorts(carts: DataFrame) -> DataFrame:

@@ -10,14 +10,14 @@ from tillhouse.operators.calendar import date_span
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_with_ties
 from tillhouse.operators.running import in_blocks, with_preceding
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.shop.records import current_products, priced_lines, purchases, sales_by, sold_lines
 
 
 def category_best_sellers(carts: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` products of each category with most items sold, ties included, and their share of it."""
     catalogue = current_products(products, "category", "title AS name").where(F.col("category").isNotNull())
-    sold = checkpoint(sales_by(sold_lines(carts), "product_id").join(catalogue, "product_id"))
+    sold = materialize(sales_by(sold_lines(carts), "product_id").join(catalogue, "product_id"))
     category_items = sold.groupBy("category").agg(F.sum("items_sold").alias("category_items"))
     best = lookup(top_with_ties(sold, ["category"], "items_sold", count, "sales_rank"), category_items, "category")
     share = (F.col("items_sold") / F.col("category_items")).alias("item_share")
@@ -26,7 +26,7 @@ def category_best_sellers(carts: DataFrame, products: DataFrame, count: int = 5)
 
 def idle_products(products: DataFrame, carts: DataFrame, days: int = 28) -> DataFrame:
     """The products that did not sell on the last ``days`` dates of trade, with their last sale if any."""
-    last_sales = checkpoint(
+    last_sales = materialize(
         priced_lines(purchases(carts)).groupBy("product_id").agg(F.max("created_at").alias("last_sold_at"))
     )
     _, today = date_span(last_sales, utc_date("last_sold_at"))

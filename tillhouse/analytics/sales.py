@@ -9,7 +9,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import MONEY, sum_or_zero
 from tillhouse.operators.calendar import date_span, fill_dates
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.shop import records
 
 # The lowest age of each column of the cross table, oldest first.
@@ -59,10 +59,10 @@ def brand_rollup(carts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def daily_category_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
-    """Items and sales per non-null category and ``sale_date``. Checkpointed, since it is small and costly."""
+    """Items and sales per non-null category and ``sale_date``. Materialized, since it is small and costly."""
     lines = records.priced_lines(records.purchases(carts).withColumn("sale_date", utc_date("created_at")))
     catalogue = records.current_products(products, "category").where(F.col("category").isNotNull())
-    return checkpoint(records.sales_by_category(lines, catalogue, "sale_date"))
+    return materialize(records.sales_by_category(lines, catalogue, "sale_date"))
 
 
 def daily_trend(carts: DataFrame, products: DataFrame) -> DataFrame:

@@ -55,14 +55,18 @@ def rolling_buyers(daily_buyers: DataFrame, days: int = 28) -> DataFrame:
 
     The windows run over one sketch per date, so the calendar bounds them.
     """
-    dates = daily_buyers.sparkSession.range(1).select(each_date(date_span(daily_buyers, "sale_date")).alias("sale_date"))
-    first_rows = {"buyers_1d": 0, f"buyers_{days}d": 1 - days, "buyers_to_date": Window.unboundedPreceding}
+    span = date_span(daily_buyers, "sale_date")
+    dates = daily_buyers.sparkSession.range(1).select(each_date(span).alias("sale_date"))
+
+    def buyers_since(first_row: int) -> Column:
+        window = Window.orderBy("sale_date").rowsBetween(first_row, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("buyers").over(window))
+
     return dates.join(daily_buyers, "sale_date", "left").select(
         "sale_date",
-        *[
-            F.hll_sketch_estimate(F.hll_union_agg("buyers").over(Window.orderBy("sale_date").rowsBetween(first, 0))).alias(name)
-            for name, first in first_rows.items()
-        ],
+        buyers_since(Window.currentRow).alias("buyers_1d"),
+        buyers_since(1 - days).alias(f"buyers_{days}d"),
+        buyers_since(Window.unboundedPreceding).alias("buyers_to_date"),
     )
 
 

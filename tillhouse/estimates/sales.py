@@ -1,12 +1,13 @@
 """Percentiles of cart values and the most frequent products, each from a single pass over the carts.
 
-Every task makes its own sketch. The sketches are merged in two steps where Spark allows it, so that
-no task receives one from every other.
+Every task makes its own sketches. They are merged in two steps, so that no task receives a sketch
+from every other.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +17,51 @@ from tillhouse.shop.records import PRICE_THRESHOLD, cart_value, has_dear_line, p
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A percentile's position is off by at most one in this many of the week's carts.
-PERCENTILE_ACCURACY = 5_000
+# With this k, a KLL sketch places a percentile to within about 0.04% of the carts.
+KLL_K = 8_192
 
 MERGE_GROUPS = 1_024
 
+_MOST_CENTS = 2**63 - 1
+
 
 def weekly_cart_percentiles(carts: DataFrame) -> DataFrame:
-    """Per week, the number of carts with a dear line and percentiles of what their dear lines add up to."""
-    values = F.percentile_approx(cart_value(above=PRICE_THRESHOLD), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    """Per week, the number of carts with a dear line and percentiles of what their dear lines add up to.
+
+    The sketches hold whole cents, so each percentile is exactly the value of some cart.
+    """
+    cents = F.least(cart_value(above=PRICE_THRESHOLD) * 100, F.lit(_MOST_CENTS)).cast("bigint")
+    percentiles = [
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) * Decimal("0.01")).cast("decimal(38,2)").alias(name)
+        for name, rank in PERCENTILES.items()
+    ]
     return (
-        purchases(carts.where(has_dear_line()))
-        .groupBy(utc_week("created_at").alias("week_start"))
-        .agg(F.count("*").alias("cart_count"), values.alias("values"))
-        .select("week_start", "cart_count", *[F.col("values")[no].alias(name) for no, name in enumerate(PERCENTILES)])
+        _in_merge_groups(purchases(carts.where(has_dear_line())))
+        .groupBy(utc_week("created_at").alias("week_start"), "merge_group")
+        .agg(F.kll_sketch_agg_bigint(cents, KLL_K).alias("sketch"))
+        .groupBy("week_start")
+        .agg(F.kll_merge_agg_bigint("sketch", KLL_K).alias("sketch"))
+        .select("week_start", F.kll_sketch_get_n_bigint("sketch").alias("cart_count"), *percentiles)
     )
 
 
 def heavy_products(carts: DataFrame, share: float = 0.002) -> DataFrame:
     """Every product that is on ``share`` of all lines, and none that is on less than half of that.
 
-    A sketch with m counters is off by at most 3.5/m of all lines, which is below a quarter of ``share``.
+    A sketch with m counters is off by at most 3.5/m of all lines, which here is below a quarter of ``share``.
     """
-    counters, cut = F.lit(math.ceil(16 / share)), 0.75 * share
-    heaviest = F.call_function(
-        "approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", counters), F.lit(math.ceil(2 / share))
-    )
+    counters, most_reported = math.ceil(16 / share), math.ceil(2 / share)
     return (
-        sold_lines(carts)
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        _in_merge_groups(sold_lines(carts))
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", "product_id", counters).alias("sketch"), F.count("*").alias("lines"))
-        .groupBy(F.lit(True))
-        .agg(heaviest.alias("heaviest"), F.sum("lines").alias("all_lines"))
-        .select(F.inline("heaviest").alias("product_id", "line_count"), "all_lines")
-        .where(F.col("line_count") >= cut * F.col("all_lines"))
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"), F.count("*").alias("lines"))
+        # Without a key, a task that has no rows would fail to make an empty sketch.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("lines").alias("all_lines"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (product_id, line_count)", "all_lines")
+        .where(F.col("line_count") >= 0.75 * share * F.col("all_lines"))
     )
+
+
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.json_values import elements_of, field, fields_of, json_type
+from tillhouse.functions.json_values import elements_of, field, fields_of, json_type, using
 
 # The JSON types that may fill a column of each scalar type.
 _ACCEPTED = {
@@ -24,8 +27,7 @@ _ACCEPTED = {
 def typed(value: Column, data_type: T.DataType) -> Column:
     """The value as ``data_type``. Each part that is missing, of another type or too large is null."""
     if isinstance(data_type, T.StructType):
-        fields = fields_of(value)
-        return F.when(fields.isNotNull(), F.struct(*typed_fields(fields, data_type)))
+        return using(fields_of(value), lambda fields: F.when(fields.isNotNull(), typed_record(fields, data_type)))
     if isinstance(data_type, T.ArrayType):
         return F.transform(elements_of(value), lambda element: typed(element, data_type.elementType))
     if type(data_type) not in _ACCEPTED:
@@ -39,6 +41,11 @@ def typed_fields(fields: Column, schema: T.StructType) -> list[Column]:
     return [typed(field(fields, column.name), column.dataType).alias(column.name) for column in schema]
 
 
+def typed_record(fields: Column, schema: T.StructType) -> Column:
+    """The ``typed_fields`` as one struct."""
+    return F.struct(*typed_fields(fields, schema))
+
+
 def as_text(value: Column) -> Column:
     """A JSON string's content; null for any other type."""
     return typed(value, T.StringType())
@@ -49,16 +56,25 @@ def as_long(value: Column) -> Column:
     return typed(value, T.LongType())
 
 
+def has_nulls(value: Column, data_type: T.DataType) -> Column:
+    """Whether a typed value or any part of it is null."""
+    if isinstance(data_type, T.StructType):
+        return reduce(or_, [has_nulls(value[part.name], part.dataType) for part in data_type], value.isNull())
+    if isinstance(data_type, T.ArrayType):
+        return value.isNull() | F.exists(value, lambda element: has_nulls(element, data_type.elementType))
+    return value.isNull()
+
+
 def misfits(fields: Column, schema: T.StructType, prefix: str = "") -> Column:
     """The dotted paths at which ``typed_fields`` would lose a value. Nulls and missing keys fit."""
     found = [_misfits(field(fields, column.name), column.dataType, prefix + column.name) for column in schema]
-    return F.array_distinct(F.flatten(F.array(*found)))
+    return F.array_distinct(F.concat(F.array().cast("array<string>"), *found))
 
 
 def _misfits(value: Column, data_type: T.DataType, path: str) -> Column:
     if isinstance(data_type, T.StructType):
         converted = fields_of(value)
-        inside = F.flatten(F.transform(F.array(converted), lambda fields: misfits(fields, data_type, f"{path}.")))
+        inside = using(converted, lambda fields: misfits(fields, data_type, f"{path}."))
     elif isinstance(data_type, T.ArrayType):
         converted = elements_of(value)
         inside = F.flatten(F.transform(converted, lambda element: _misfits(element, data_type.elementType, path)))

@@ -7,6 +7,8 @@ closes these gaps, and the other functions here understand the values that it pr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, in which a costly value is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), expression), 0)
+
+
 def with_json_fields(rows: DataFrame, text: str, value_type: str = "variant", exact_numbers: bool = True) -> DataFrame:
     """Add ``fields``: column ``text`` parsed into a map, null unless it is one well-formed JSON object.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,9 +71,10 @@ def reload_difference(products: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def lines_by_load_date(carts: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
-    """The cart lines that landed from ``first`` to ``last``, with totals that never reach across dates."""
-    landed = carts.where(on_dates("fetched_at", first, last) & records.is_valid_cart())
+def lines_by_load_date(carts: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
+    """The cart lines that landed on a run of ``dates``, with totals that never reach across dates."""
+    in_run = on_dates("fetched_at", dates[0], dates[-1]) if dates else F.lit(False)
+    landed = carts.where(in_run & records.is_valid_cart())
     return cart_line_rows(landed.withColumn("load_date", utc_date("fetched_at")), within=("load_date",))
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.incremental import history, tables
 from tillhouse.incremental.high_water import HighWaterFeed
-from tillhouse.incremental.merging import landing_batches
+from tillhouse.incremental.progress import Progress
 from tillhouse.operators.calendar import date_span
 from tillhouse.shop.records import is_valid_cart
 from tillhouse.sources.landing import SCHEMAS, Landing
@@ -27,10 +25,11 @@ def incremental_fetch(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def users_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge user changes into the stored users: update, insert and delete by id."""
+    warehouse = warehouse or Warehouse.scratch(spark, "users_upsert")
     users, changes = Landing(spark, data_dir).tables("users", "user_changes")
-    table = tables.users_table(warehouse or Warehouse.scratch(spark, "users_upsert"))
+    table = tables.users_table(warehouse)
     table.start(users)
-    for batch in landing_batches(changes):
+    for batch in Progress(warehouse, "users_upsert").batches(changes):
         table.merge(batch)
     return table.read()
 
@@ -39,11 +38,12 @@ def carts_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     """Merge edited carts into the stored cart lines, replacing all lines of a cart and its total."""
     warehouse = warehouse or Warehouse.scratch(spark, "carts_merge")
     carts, changes = Landing(spark, data_dir).tables("carts", "cart_changes")
-    table = tables.cart_lines_table(warehouse)
+    table, rejected = tables.cart_lines_table(warehouse), tables.rejected_cart_changes(warehouse)
     table.start(carts.where(is_valid_cart()))
-    tables.quarantine_cart_changes(warehouse, changes)
-    for batch in landing_batches(changes):
-        table.merge(batch.where(tables.is_applicable(is_valid_cart())))
+    applicable = tables.is_applicable(is_valid_cart())
+    for batch in Progress(warehouse, "carts_merge").batches(changes):
+        table.merge(batch.where(applicable))
+        rejected.upsert(rejected.log.next_batch(), batch.where(~applicable).distinct())
     return table.read().drop("modified_at")
 
 
@@ -51,14 +51,15 @@ def user_summary_refresh(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Keep per-user totals current as carts are edited, moved or deleted."""
     warehouse = warehouse or Warehouse.scratch(spark, "user_summary_refresh")
     carts, changes = Landing(spark, data_dir).tables("carts", "cart_changes")
-    return tables.refresh_user_totals(warehouse, carts, landing_batches(changes))
+    return tables.refresh_user_totals(warehouse, carts, Progress(warehouse, "user_summary_refresh").batches(changes))
 
 
 def category_summary_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the category summary current as products are added, deleted, repriced or moved."""
     warehouse = warehouse or Warehouse.scratch(spark, "category_summary_refresh")
     carts, products, changes = Landing(spark, data_dir).tables("carts", "products", "product_changes")
-    return tables.refresh_category_totals(warehouse, carts, products, landing_batches(changes))
+    batches = Progress(warehouse, "category_summary_refresh").batches(changes)
+    return tables.refresh_category_totals(warehouse, carts, products, batches)
 
 
 def product_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -76,14 +77,18 @@ def products_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def carts_append_by_day(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load cart lines into one partition per landing date, any of which can be loaded again on its own.
 
-    Earlier dates are filled in first. The last date is appended and then reloaded, as it is whenever
-    more carts land on it.
+    Missing earlier dates are filled in first. The last date is appended and then reloaded, as it is
+    whenever more carts land on it.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "carts_append_by_day")
     carts = Landing(spark, data_dir).table("carts")
-    first, last = (date or datetime.date.today() for date in date_span(carts, utc_date("fetched_at")))
-    for dates in ((first, last - datetime.timedelta(days=1)), (last, last), (last, last)):
-        stored = warehouse.replace_partitions("cart_lines_by_day", history.lines_by_load_date(carts, *dates), "load_date")
+    progress = Progress(warehouse, "carts_append_by_day")
+    pending = progress.pending_dates(carts)
+    for dates in (pending[:-1], pending[-1:], pending[-1:]):
+        lines = history.lines_by_load_date(carts, dates)
+        stored = warehouse.replace_partitions("cart_lines_by_day", lines, "load_date")
+    if pending:
+        progress.record(pending[-1])
     return stored
 
 

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DAY, time_slot
 from tillhouse.operators.ranking import latest
 from tillhouse.session import cached
 from tillhouse.shop.records import current
@@ -17,17 +16,6 @@ from tillhouse.storage.warehouse import Warehouse
 # Of two states of one record the greater in these columns wins. Starting rows have nulls and lose.
 VERSION = ["modified_at", "change_no"]
 
-# A backlog is caught up in batches that span this many days of landing time.
-DAYS_PER_BATCH = 90
-
-
-def landing_batches(changes: DataFrame, days: int = DAYS_PER_BATCH) -> list[DataFrame]:
-    """The changes cut by landing time into successive batches, each a filter that reaches the scan."""
-    span, landed = days * DAY, F.col("fetched_at")
-    slots = sorted(changes.agg(F.collect_set(time_slot(landed, span))).first()[0])
-    edges = [(F.timestamp_micros(F.lit(slot * span)), F.timestamp_micros(F.lit((slot + 1) * span))) for slot in slots]
-    return [changes.where((landed >= start) & (landed < end)) for start, end in edges]
-
 
 class MergedTable:
     """The latest state of each record, stored as the one or more rows that ``to_rows`` makes of it.

@@ -62,11 +62,9 @@ def cart_lines_table(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse, "current_cart_lines", schema, "cart_id", to_lines)
 
 
-def quarantine_cart_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Keep each cart change that cannot be applied, once, and return all that are kept."""
-    table = UpsertTable(warehouse, "quarantine/cart_changes", SCHEMAS["cart_changes"], ["change_no"])
-    table.upsert(table.log.next_batch(), changes.where(~is_applicable(records.is_valid_cart())).distinct())
-    return table.read()
+def rejected_cart_changes(warehouse: Warehouse) -> UpsertTable:
+    """The cart changes that could not be applied, each kept once."""
+    return UpsertTable(warehouse, "quarantine/cart_changes", SCHEMAS["cart_changes"], ["change_no"])
 
 
 def refresh_user_totals(warehouse: Warehouse, carts: DataFrame, change_batches: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, folded_or_null
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.shop.records import current_products
 
 HELD_OUT_ONE_IN = 5
@@ -26,7 +26,7 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     """
     words = F.regexp_extract_all(F.lower(F.upper("title")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     brand = F.concat_ws(" ", F.lit("brand:"), folded("brand"))
-    described = checkpoint(
+    described = materialize(
         current_products(products, "title", "brand", "category")
         .dropna(subset="title")
         .withColumn("label", folded_or_null("category"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, start_of, utc_date
 from tillhouse.operators.calendar import last_dates
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.shop.records import purchases
 
 # With fewer examples than this of either outcome, buyers are scored by recency alone.
@@ -25,10 +25,10 @@ def return_probabilities(carts: DataFrame, days: int = 28) -> DataFrame:
     features nor its labels touch the dates on which it is judged.
     """
     visits = purchases(carts).groupBy("user_id", utc_date("created_at").alias("sale_date"))
-    visits = checkpoint(visits.agg(F.max("created_at").alias("last_at")))
+    visits = materialize(visits.agg(F.max("created_at").alias("last_at")))
     cutoff, _ = last_dates(visits, "sale_date", days)
     known = visits.where(F.col("sale_date") < cutoff)
-    examples = checkpoint(_histories(known, cutoff - datetime.timedelta(days=days), days))
+    examples = materialize(_histories(known, cutoff - datetime.timedelta(days=days), days))
     buyers = _histories(visits, cutoff, days)
 
     came_back = F.col("bought_again")

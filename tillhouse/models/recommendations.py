@@ -16,7 +16,7 @@ from tillhouse.operators.calendar import last_dates
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows
 from tillhouse.operators.running import in_blocks, with_preceding
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.shop.records import explode_lines, purchases
 
 # "Whoever buys A buys B" is a rule if it has this support and this confidence. Confidence is taken
@@ -34,7 +34,7 @@ def earlier_purchases(carts: DataFrame, held_out_days: int) -> DataFrame:
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     """For each user of the purchases ``bought``, the ``count`` best products among those new to them."""
-    owned = checkpoint(explode_lines(bought).select("user_id", "product_id").distinct())
+    owned = materialize(explode_lines(bought).select("user_id", "product_id").distinct())
     chart = _popularity_chart(owned)
     rules = lookup(_rules(Baskets.of(bought, "cart_id", "products.id")), chart.drop("place"), "product_id")
     suggested = lookup(owned.toDF("user_id", "source"), rules, "source").drop("source")
@@ -54,7 +54,7 @@ def _popularity_chart(owned: DataFrame) -> DataFrame:
     order = [F.desc("count"), "product_id"]
     placed = with_preceding(in_blocks(owned.groupBy("product_id").count(), *order), [], order, sums={"ahead": F.lit(1)})
     popularity = F.col("count") / owned.count()
-    return checkpoint(placed.select("product_id", (F.col("ahead") + 1).alias("place"), popularity.alias("popularity")))
+    return materialize(placed.select("product_id", (F.col("ahead") + 1).alias("place"), popularity.alias("popularity")))
 
 
 def _rules(baskets: Baskets) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.shop.records import current_products, current_users, sold_lines, spending_per_user
 
+# K-means stops once no centre moves by more than this many standard deviations.
+CENTRE_TOLERANCE = 0.02
+
 
 def age_trends(users: DataFrame, products: DataFrame, carts: DataFrame, min_buyers: int = 30) -> DataFrame:
     """Per category, the least-squares line of the logarithm of a buyer's spending there on their age."""
@@ -44,15 +47,18 @@ def buyer_segments(users: DataFrame, carts: DataFrame, count: int = 5, seed: int
     """
     aged = current_users(users, "age").where(F.col("age") > 0)
     buyers = aged.join(spending_per_user(carts), "user_id").select("user_id", "age", "total_amount", "total_items")
-    buyers = checkpoint(buyers)
+    buyers = materialize(buyers)
     measures = [F.log("total_amount"), F.log("total_items"), F.col("age").cast("double")]
     spreads = buyers.agg(*[F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures]).first()
     if not any(varies for _, _, varies in spreads):
         return buyers.withColumn("segment", F.lit(0))
 
-    scaled = [(m - mean) / deviation if varies else F.lit(0.0) for m, (mean, deviation, varies) in zip(measures, spreads)]
+    scaled = [
+        (measure - mean) / deviation if varies else F.lit(0.0)
+        for measure, (mean, deviation, varies) in zip(measures, spreads)
+    ]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(points)
+    model = KMeans(k=count, seed=seed, maxIter=50, tol=CENTRE_TOLERANCE).fit(points)
     centres = model.clusterCenters()
     by_spending = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_in_tiles, lookup, with_membership
 from tillhouse.operators.ranking import top_rows
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 # A basket with up to this many mentions of items is kept in one row.
 SMALL_BASKET = 500
@@ -28,11 +28,11 @@ class Baskets:
         """Unite the arrays ``items`` of all rows that name the same ``basket``."""
         parts = rows.select(F.col(basket).alias("basket"), F.col(items).alias("items")).where(F.size("items") > 0)
         sizes = parts.groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
-        large_sizes = checkpoint(sizes.where(F.col("size") > small_basket))
+        large_sizes = materialize(sizes.where(F.col("size") > small_basket))
         united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items"))))
         small = lookup(parts, large_sizes, "basket", "anti").groupBy("basket").agg(united.alias("items"))
         large = lookup(parts, large_sizes, "basket").select("basket", "size", F.explode("items").alias("item"))
-        return cls(checkpoint(small), large.limit(0) if large_sizes.isEmpty() else checkpoint(large.distinct()))
+        return cls(materialize(small), large.limit(0) if large_sizes.isEmpty() else materialize(large.distinct()))
 
     def members(self) -> DataFrame:
         """One row per ``basket`` and ``item``."""
@@ -52,17 +52,16 @@ class Baskets:
         A frequent pair is still found if each item sits out its ``min_baskets - 1`` largest baskets.
         So a giant basket is never paired up; it is only asked about the pairs found elsewhere.
         """
-        in_small = _split_off_first(self.small, "items").select(
-            F.col("first").alias("item_a"), F.explode("items").alias("item_b")
-        )
-        sat_out = top_rows(self.large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "_place")
+        pairs = _split_off_first(self.small, "items").selectExpr("first AS item_a", "explode(items) AS item_b")
+        if self.large.isEmpty():
+            return _count_pairs(pairs).where(F.col("baskets") >= min_baskets)
+
+        sat_out = materialize(top_rows(self.large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "place"))
         paired = self.large.join(sat_out, ["basket", "item"], "anti")
-        sides = [paired.select("basket", F.col("item").alias(name)) for name in ("item_a", "item_b")]
+        sides = [paired.select("basket", F.col("item").alias(name)) for name in pairs.columns]
         in_large = join_in_tiles(*sides, "basket").where("item_a < item_b").drop("basket")
-        found = in_small.unionByName(in_large).groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
-        if not self.large.isEmpty():
-            found = self._with_baskets_sat_out(found, sat_out, min_baskets)
-        return found.where(F.col("baskets") >= min_baskets)
+        counted = self._with_baskets_sat_out(_count_pairs(pairs.unionByName(in_large)), sat_out, min_baskets)
+        return counted.where(F.col("baskets") >= min_baskets)
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
         """Every sorted array of two or more ``items`` that at least ``min_baskets`` hold, with its ``baskets``.
@@ -80,10 +79,11 @@ class Baskets:
         passes = []
         while True:
             grown = _split_off_first(working, "rest").withColumn("items", F.array_append("items", F.col("first")))
-            grown = checkpoint(_sum_baskets(grown, "items", "rest"))
+            grown = materialize(_sum_baskets(grown, "items", "rest"))
             extended = _sum_baskets(grown.withColumn("item", F.explode("rest")), "items", "item")
-            passes.append(checkpoint(extended.where(frequent)))
-            choices = passes[-1].groupBy("items").agg(F.collect_list("item").alias("choices")).where("size(choices) > 1")
+            passes.append(materialize(extended.where(frequent)))
+            choices = passes[-1].groupBy("items").agg(F.collect_list("item").alias("choices"))
+            choices = choices.where(F.size("choices") > 1)
             if choices.isEmpty():
                 found = reduce(DataFrame.unionByName, passes)
                 return found.select(F.array_append("items", F.col("item")).alias("items"), "baskets")
@@ -93,7 +93,7 @@ class Baskets:
 
     def _with_baskets_sat_out(self, pairs: DataFrame, sat_out: DataFrame, min_baskets: int) -> DataFrame:
         """Complete the counts of the pairs that can still reach ``min_baskets``."""
-        per_item = checkpoint(sat_out.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
+        per_item = sat_out.groupBy("item").agg(F.collect_list("basket"))
         for side in "ab":
             pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"out_{side}"), f"item_{side}", "left")
         most_missed = F.least(*[F.coalesce(F.array_size(name), F.lit(0)) for name in ("out_a", "out_b")])
@@ -116,5 +116,9 @@ def _split_off_first(rows: DataFrame, array: str) -> DataFrame:
     return split.where(F.col("_position") < F.size(array) - 1).withColumn(array, following).drop("_position")
 
 
-def _sum_baskets(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+
+
+def _sum_baskets(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("baskets").alias("baskets"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
     links = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    links = checkpoint(links.where(high != low).distinct())
+    links = materialize(links.where(high != low).distinct())
 
     def with_lowest_neighbour(rows: DataFrame, of: str) -> DataFrame:
         return lookup(rows, rows.groupBy(high.alias(of)).agg(F.min(low).alias("lowest")), of, "left")
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             lowest.alias("low"),
             (F.col("moved") | (low != lowest)).alias("moved"),
         )
-        links = checkpoint(gathered.groupBy(high, low).agg(F.max("moved").alias("moved")))
+        links = materialize(gathered.groupBy(high, low).agg(F.max("moved").alias("moved")))
         if links.where("moved").isEmpty():
             return links.select(high.alias("node"), low.alias("component"))
 
@@ -60,11 +60,11 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
             .agg(((1 - damping) * even_share + damping * received).alias("score"))
         )
         if step % STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
+            scores = materialize(scores)
     return nodes.join(scores, "node").select("node", "neighbours", "score")
 
 
-def communities(links: DataFrame, sweeps_per_level: Sequence[int] = (5, 3)) -> DataFrame:
+def communities(links: DataFrame, sweeps_per_level: Sequence[int] = (5, 2)) -> DataFrame:
     """Each ``node`` with its ``community``, found by raising modularity as in the Louvain method.
 
     In a sweep, nodes move at once to the neighbouring community that they are tied to most beyond
@@ -76,7 +76,7 @@ def communities(links: DataFrame, sweeps_per_level: Sequence[int] = (5, 3)) -> D
         total_weight = nodes.agg(F.sum("degree")).first()[0] or 1
         labels = nodes.select("node", "degree", F.col("node").alias("community"))
         for sweep in range(sweeps):
-            labels = checkpoint(_move_nodes(arcs, labels, total_weight, sweep))
+            labels = materialize(_move_nodes(arcs, labels, total_weight, sweep))
         labels = labels.select("node", "community")
         assigned = labels if assigned is None else _relabel(assigned, "community", labels)
         merged = _relabel(_relabel(arcs, "node", labels), "neighbour", labels)
@@ -87,9 +87,9 @@ def communities(links: DataFrame, sweeps_per_level: Sequence[int] = (5, 3)) -> D
 def _arcs_and_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links in both directions, each with its node's summed weight as ``degree``, and the nodes."""
     both_ways = F.expr("array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour))")
-    arcs = checkpoint(links.toDF("a", "b", "weight")).select(F.inline(both_ways), F.col("weight").cast("double"))
-    nodes = checkpoint(arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("neighbours")))
-    return checkpoint(lookup(arcs, nodes.drop("neighbours"), "node")), nodes
+    arcs = materialize(links.toDF("a", "b", "weight")).select(F.inline(both_ways), F.col("weight").cast("double"))
+    nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("neighbours")))
+    return materialize(lookup(arcs, nodes.drop("neighbours"), "node")), nodes
 
 
 def _move_nodes(arcs: DataFrame, labels: DataFrame, total_weight: float, sweep: int) -> DataFrame:

@@ -12,15 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 
 def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``block``, which rises along ``order`` and cuts the rows into pieces of a task's size.
 
-    Spark samples the cuts anew for every plan, so the result is checkpointed to fix them.
+    Spark samples the cuts anew for every plan, so the result is materialized to fix them.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
 def with_preceding(

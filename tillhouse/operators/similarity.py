@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_in_tiles, lookup
 from tillhouse.operators.running import in_blocks, with_preceding
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 # Where more sets than this have the same rare item, they are divided further by MinHash bands.
 CROWD = 5_000
@@ -34,8 +34,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, crowd:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    members = checkpoint(members.toDF("owner", "item").dropna().distinct())
-    owners = checkpoint(_with_stand_ins(_describe_sets(members).where(F.col("size") >= min_size)))
+    members = materialize(members.toDF("owner", "item").dropna().distinct())
+    owners = materialize(_with_stand_ins(_describe_sets(members).where(F.col("size") >= min_size)))
     sets = owners.where("owner = stand_in")
     placed = in_blocks(_with_frequency(lookup(members, sets.select("owner", "size"), "owner")), "owner", "frequency", "item")
 
@@ -77,7 +77,7 @@ def _candidates(placed: DataFrame, sets: DataFrame, threshold: float, crowd: int
     size, remaining = F.col("size"), F.col("remaining")
     ranked = with_preceding(placed, ["owner"], ["frequency", "item"], sums={"rarer": F.lit(1)})
     rarest = ranked.select("owner", "item", size, (size - F.col("rarer")).alias("remaining"))
-    rarest = checkpoint(lookup(rarest.where(remaining >= size * threshold), sets.select("owner", *_BITMAP), "owner"))
+    rarest = materialize(lookup(rarest.where(remaining >= size * threshold), sets.select("owner", *_BITMAP), "owner"))
     bucketed = _in_buckets(rarest, placed, threshold, crowd)
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
@@ -98,7 +98,7 @@ def _candidates(placed: DataFrame, sets: DataFrame, threshold: float, crowd: int
 
 def _in_buckets(rarest: DataFrame, members: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """Replace each ``item`` by one ``bucket``, or by one per MinHash band if the item is crowded."""
-    crowds = checkpoint(rarest.groupBy("item").count().where(F.col("count") > crowd))
+    crowds = materialize(rarest.groupBy("item").count().where(F.col("count") > crowd))
     if crowds.isEmpty():
         return rarest.withColumnRenamed("item", "bucket")
     calm, crowded = (lookup(rarest, crowds, "item", how) for how in ("anti", "semi"))
@@ -110,7 +110,7 @@ def _in_buckets(rarest: DataFrame, members: DataFrame, threshold: float, crowd:
         .agg(F.xxhash64(*map(_min_hash, range(HASHES_PER_BAND))).alias("band"))
     )
     banded = calm.unionByName(lookup(crowded, bands.drop("band_no"), "owner"), allowMissingColumns=True)
-    return checkpoint(banded.withColumn("bucket", F.xxhash64("item", "band")).drop("item", "band"))
+    return materialize(banded.withColumn("bucket", F.xxhash64("item", "band")).drop("item", "band"))
 
 
 def _min_hash(seed: int) -> Column:

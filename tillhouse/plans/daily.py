@@ -1,6 +1,7 @@
 """The shop's plans. A new resource or summary needs one entry here and its transform or query."""
 
 from tillhouse.plans.entries import Resource, Summary, TypedLoad
+from tillhouse.plans.sql_steps import sql_query
 from tillhouse.shop import records, specs, summaries, transforms
 
 USERS = Resource(
@@ -60,17 +61,24 @@ CUISINE_SUMMARY = Summary(
     query=summaries.summarize_cuisines,
     depends_on=("recipes_table", "carts_table"),
 )
+CITY_SUMMARY = Summary(
+    table="city_summary_table",
+    query=sql_query(summaries.CITY_SUMMARY_SQL, big_spending=summaries.BIG_SPENDING),
+    depends_on=("user_summary_table",),
+    order_by=("city",),
+)
 
 # What the daily run writes from the landed pages.
 DAILY_PLAN = (USERS, PRODUCTS, CARTS, USER_SUMMARY, CATEGORY_SUMMARY)
 
-# The same tables and summaries, and those about recipes, from inputs that land already typed.
+# The same tables and summaries, and those about recipes and cities, from inputs that land already typed.
 TYPED_PLAN = (
-    TypedLoad("users_table", "users", lambda rows: transforms.user_rows(rows.where(records.is_valid_user()))),
-    TypedLoad("products_table", "products", lambda rows: transforms.product_rows(rows.where(records.is_valid_product()))),
-    TypedLoad("carts_table", "carts", lambda rows: transforms.cart_line_rows(rows.where(records.is_valid_cart()))),
+    TypedLoad("users_table", "users", transforms.user_rows, records.is_valid_user),
+    TypedLoad("products_table", "products", transforms.product_rows, records.is_valid_product),
+    TypedLoad("carts_table", "carts", transforms.cart_line_rows, records.is_valid_cart),
     TypedLoad("recipes_table", "recipes", transforms.recipe_rows),
     USER_SUMMARY,
     CATEGORY_SUMMARY,
     CUISINE_SUMMARY,
+    CITY_SUMMARY,
 )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,8 +56,9 @@ class Resource:
         }
 
     def checked_items(self, warehouse: Warehouse) -> DataFrame:
-        """The last run's items with their ``outcome`` and, if quarantined, their ``reason``."""
-        return warehouse.dataset(f"checked/{self.name}", f"{pages.ITEM_SCHEMA}, reason string, outcome string")
+        """The last run's items with their typed ``record``, their ``outcome`` and, if quarantined, a ``reason``."""
+        added = f"record struct<{self.record_schema}>, reason string, outcome string"
+        return warehouse.dataset(f"checked/{self.name}", f"{pages.ITEM_SCHEMA}, {added}")
 
     def _unpack(self, landing: Landing, warehouse: Warehouse) -> None:
         own_pages = landing.table("api_pages").where(F.col("resource_type") == self.name)
@@ -69,7 +70,7 @@ class Resource:
         warehouse.replace_dataset(f"checked/{self.name}", screened, ["outcome"])
 
     def _publish(self, warehouse: Warehouse) -> None:
-        records = valid_records(self.checked_items(warehouse), "item", self.record_schema)
+        records = valid_records(self.checked_items(warehouse))
         cleaned = self.transform(records).select(*StructType.fromDDL(self.table_schema).names)
         write_csv(cleaned, warehouse, f"cleaned/{self.name}.csv")
 
@@ -80,15 +81,20 @@ class Resource:
 
 @dataclass(frozen=True)
 class TypedLoad:
-    """An input table that lands already typed, reshaped by ``transform`` into ``table``."""
+    """An input table that lands already typed. Its valid rows are reshaped by ``transform`` into ``table``."""
 
     table: str
     source: str
     transform: Callable[[DataFrame], DataFrame]
+    is_valid: Callable[[], Column] | None = None
     depends_on: ClassVar[tuple[str, ...]] = ()
 
     def stages(self, landing: Landing, warehouse: Warehouse) -> Stages:
-        return {LOAD: lambda: warehouse.replace_table(self.table, self.transform(landing.table(self.source)))}
+        return {LOAD: partial(self._load, landing, warehouse)}
+
+    def _load(self, landing: Landing, warehouse: Warehouse) -> None:
+        rows = landing.table(self.source)
+        warehouse.replace_table(self.table, self.transform(rows.where(self.is_valid()) if self.is_valid else rows))
 
 
 @dataclass(frozen=True)

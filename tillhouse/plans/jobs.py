@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.plans import daily
 from tillhouse.plans.drill import rehearse_restart
-from tillhouse.plans.entries import Entry, Summary
+from tillhouse.plans.entries import Entry, Resource, Summary
 from tillhouse.plans.runner import entries_for, run_plan
+from tillhouse.quality.validation import QUARANTINED
 from tillhouse.shop import records, reports, transforms
 from tillhouse.sources.csv_files import export_table, read_csv, write_csv
 from tillhouse.sources.json_files import read_json_lines, write_json_lines
@@ -55,6 +56,23 @@ def daily_run_restart(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return counted.select("table_name", "written_in", "row_count")
 
 
+def daily_run_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Count the items that the daily run quarantined, per resource and reason, with the first of them.
+
+    It reports on the warehouse's last run, and first loads any resource that has never been loaded.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark, "daily_run_rejects")
+    resources = [entry for entry in daily.DAILY_PLAN if isinstance(entry, Resource)]
+    if missing := [resource for resource in resources if not warehouse.has_table(resource.table)]:
+        run_plan(missing, Landing(spark, data_dir), warehouse)
+    items = reduce(DataFrame.unionByName, [resource.checked_items(warehouse).drop("record") for resource in resources])
+    return (
+        items.where(F.col("outcome") == QUARANTINED)
+        .groupBy("resource_type", "reason")
+        .agg(F.count("*").alias("items"), F.min_by("item", F.struct("pull_id", "item_no")).alias("first_item"))
+    )
+
+
 def users_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load users from the landed pages, with the address flattened and the street extracted."""
     return _build(spark, data_dir, warehouse, daily.DAILY_PLAN, daily.USERS).table(daily.USERS.table)
@@ -90,6 +108,11 @@ def cuisine_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return daily.CUISINE_SUMMARY.read(_build(spark, data_dir, warehouse, daily.TYPED_PLAN, daily.CUISINE_SUMMARY))
 
 
+def city_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Buyers, big spenders and spending per city; the summary is one SQL statement over the user summary."""
+    return daily.CITY_SUMMARY.read(_build(spark, data_dir, warehouse, daily.TYPED_PLAN, daily.CITY_SUMMARY))
+
+
 def user_spend_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the user summary as CSV and prepare it for a chart of spending by age group."""
     return reports.spending_by_age_report(_export(spark, data_dir, warehouse, daily.USER_SUMMARY))

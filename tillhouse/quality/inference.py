@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.json_typing import misfits, typed_fields
+from tillhouse.functions.json_typing import misfits, typed_record
 from tillhouse.quality.profiles import json_objects, with_values
 
 # Records that use data as keys have no useful schema. Beyond this many typed paths inference fails.
@@ -68,7 +68,7 @@ def read_with_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
     fields = F.col("fields")
     return json_objects(records).select(
         *records.columns,
-        F.struct(*typed_fields(fields, schema)).alias("record"),
+        typed_record(fields, schema).alias("record"),
         misfits(fields, schema).alias("misfits"),
     )
 
@@ -81,7 +81,7 @@ def read_inferred(records: DataFrame) -> DataFrame:
             resource == name,
             F.struct(
                 F.lit(schema.simpleString()),
-                F.to_json(F.struct(*typed_fields(fields, schema))),
+                F.to_json(typed_record(fields, schema)),
                 F.array_join(misfits(fields, schema), ","),
             ).cast("struct<inferred_schema: string, record: string, misfits: string>"),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_week
 from tillhouse.functions.json_values import computed_once, elements_of, fields_of, json_type, with_json_fields
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 
 def json_objects(records: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def find_drift(records: DataFrame) -> DataFrame:
         lambda entry: F.struct(entry.key.alias("key_name"), json_type(entry.value).alias("json_type")),
     )
     # The added null element makes a row without a key, which counts the week's records.
-    counts = checkpoint(
+    counts = materialize(
         json_objects(records)
         .select("resource_type", utc_week("fetched_at").alias("week_start"), F.inline(F.array_append(described, None)))
         .groupBy(*week, "key_name", "json_type")

@@ -80,13 +80,20 @@ def _paths(spec: Spec, prefix: str) -> Iterable[str]:
 
 def _failures_of_object(fields: Column, spec: Spec, name: str, prefix: str) -> Column:
     """Rule names, with nulls and repeats. What is no object fails rule ``name`` and nothing below it."""
-    failures = [_failures_of_key(field(fields, key), demand, prefix + key) for key, demand in _demands(spec)]
-    return F.when(fields.isNull(), F.array(F.lit(name))).otherwise(F.concat(F.array(), *failures))
+    checked, nested = [], []
+    for key, demand in _demands(spec):
+        value = field(fields, key)
+        values = F.coalesce(elements_of(value), F.array(value))
+        if callable(demand):
+            checked.append(_failure_of_check(values, demand, prefix + key))
+        else:
+            nested.append(_failures_of_objects(F.transform(values, fields_of), demand, prefix + key))
+    return F.when(fields.isNull(), F.array(F.lit(name))).otherwise(F.concat(F.array(*checked), *nested))
+
+
+def _failure_of_check(values: Column, check: Check, name: str) -> Column:
+    return F.when(F.forall(values, lambda value: value.isNotNull() & check(value)), None).otherwise(name)
 
 
-def _failures_of_key(value: Column, demand: Check | Spec, name: str) -> Column:
-    values = F.coalesce(elements_of(value), F.array(value))
-    if callable(demand):
-        return F.transform(values, lambda one: F.when(one.isNotNull() & demand(one), None).otherwise(name))
-    objects = F.transform(values, fields_of)
-    return F.flatten(F.transform(objects, lambda fields: _failures_of_object(fields, demand, name, f"{name}.")))
+def _failures_of_objects(objects: Column, spec: Spec, name: str) -> Column:
+    return F.flatten(F.transform(objects, lambda fields: _failures_of_object(fields, spec, name, f"{name}.")))

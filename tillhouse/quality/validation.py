@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.json_typing import misfits
-from tillhouse.functions.json_values import computed_once, with_json_fields
+from tillhouse.functions.json_typing import has_nulls, misfits, typed_record
+from tillhouse.functions.json_values import computed_once, using, with_json_fields
 from tillhouse.operators.joins import lookup
 from tillhouse.quality import checks
 from tillhouse.quality.specs import Spec, failed_rules, rule_names, spec_from_paths, with_failed_rules
@@ -33,20 +33,22 @@ def outcome(is_valid: Column) -> Column:
 
 
 def screen_for_load(records: DataFrame, text: str, spec: Spec, schema: StructType) -> DataFrame:
-    """Add ``outcome`` and ``reason``. Valid JSON passes ``spec`` and also fits the types of ``schema``.
+    """Add ``outcome``, ``reason`` and the typed ``record``. Valid JSON passes ``spec`` and fits ``schema``.
 
     A spec alone is not enough for a load: it lets a list of ids or ``true`` stand for an integer.
     """
     fields = F.col("fields")
-    reason = F.coalesce(_naming("invalid", failed_rules(fields, spec)), _naming("unloadable", misfits(fields, schema)))
-    screened = computed_once(with_json_fields(records, text), "reason", reason).drop("fields")
-    return screened.withColumn("outcome", outcome(F.col("reason").isNull()))
+    typed = computed_once(with_json_fields(records, text), "record", typed_record(fields, schema))
+    reason = F.coalesce(
+        _naming("invalid", failed_rules(fields, spec)),
+        F.when(has_nulls(F.col("record"), schema), _naming("unloadable", misfits(fields, schema))),
+    )
+    return computed_once(typed, "reason", reason).drop("fields").withColumn("outcome", outcome(F.col("reason").isNull()))
 
 
-def valid_records(screened: DataFrame, text: str, schema: StructType | str, *kept: str) -> DataFrame:
-    """The valid JSON among screened records as the columns of ``schema``, after the columns ``kept``."""
-    valid = screened.where(F.col("outcome") == VALID)
-    return valid.select(*kept, F.inline(F.array(F.from_json(text, schema, {"mode": "FAILFAST"}))))
+def valid_records(screened: DataFrame, *kept: str) -> DataFrame:
+    """The columns ``kept`` and the typed fields of the valid ones among screened records."""
+    return screened.where(F.col("outcome") == VALID).select(*kept, "record.*")
 
 
 def judge_batches(records: DataFrame, specs: Mapping[str, Spec]) -> DataFrame:
@@ -74,11 +76,10 @@ def count_rule_failures(records: DataFrame, specs: Mapping[str, Spec]) -> DataFr
     failures = with_failed_rules(records, specs).select(
         "resource_type", F.explode("failed_rules").alias("rule_key"), F.size("failed_rules").alias("rules_failed")
     )
-    every_rule = records.sparkSession.createDataFrame(
-        [(resource, rule, 0) for resource, spec in specs.items() for rule in rule_names(spec)], failures.schema
-    )
+    rules = F.map_from_arrays(F.lit(list(specs)), F.lit([rule_names(spec) for spec in specs.values()]))
+    every_rule = records.sparkSession.range(1).select(F.explode(rules)).select("key", F.explode("value"), F.lit(0))
     return (
-        failures.unionByName(every_rule)
+        failures.union(every_rule)
         .groupBy("resource_type", "rule_key")
         .agg(
             F.count_if(F.col("rules_failed") > 0).alias("failures"),
@@ -130,5 +131,4 @@ def unsupported_rules(spec_rules: DataFrame) -> DataFrame:
 
 def _naming(label: str, paths: Column) -> Column:
     """Text such as 'invalid: id, price'; null if there are no paths."""
-    listed = F.filter(F.array(F.array_join(paths, ", ")), lambda joined: joined != "")
-    return F.concat(F.lit(f"{label}: "), F.get(listed, 0))
+    return using(F.array_join(paths, ", "), lambda listed: F.when(listed != "", F.concat(F.lit(f"{label}: "), listed)))

@@ -13,6 +13,17 @@ from tillhouse.functions.money import exact_amount, sum_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.shop.records import PRICE_THRESHOLD, sales_by
 
+# A buyer who has spent at least this is a big spender.
+BIG_SPENDING = 10_000
+
+# Buyers and their spending per city. A user who stands on several rows of a city counts once there.
+CITY_SUMMARY_SQL = """
+    SELECT city, count(*) AS buyers, count_if(total_spent >= :big_spending) AS big_spenders,
+           sum(total_items) AS total_items, sum(total_spent) AS total_spent
+    FROM (SELECT DISTINCT city, user_id, total_items, total_spent FROM user_summary_table)
+    GROUP BY city
+"""
+
 
 def summarize_users(users_table: DataFrame, carts_table: DataFrame) -> DataFrame:
     """Spending and items for each row of a user who has cart lines.

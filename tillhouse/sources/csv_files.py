@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillhouse.storage.warehouse import Warehouse
 
@@ -34,8 +34,10 @@ def write_csv(rows: DataFrame, warehouse: Warehouse, name: str, delimiter: str =
 
 def read_csv(spark: SparkSession, location: str, schema: StructType | str, delimiter: str = ",") -> DataFrame:
     """Read CSV files by position into ``schema``; a record that does not fit fails the read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    may_break_lines = any(column.dataType == StringType() for column in schema)
     # Spark takes "" for null unless some other text stands for null, so name one that cannot occur.
-    options = {"sep": delimiter, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    options = {"sep": delimiter, "multiLine": may_break_lines, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(location)
 
 

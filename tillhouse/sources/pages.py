@@ -18,7 +18,7 @@ from tillhouse.functions.json_values import field, json_text, with_json_fields
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import with_preceding
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 PULL = ["pull_id", "resource_type"]
 ITEM_SCHEMA = "pull_id bigint, resource_type string, item_no bigint, item_id bigint, item string"
@@ -41,11 +41,15 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_items(pages: DataFrame, exact_numbers: bool = True) -> DataFrame:
+def with_items(pages: DataFrame) -> DataFrame:
     """Add ``items``: the page's array of JSON values, null if the page is not readable."""
-    answered = pages.withColumn("_answer", F.when(F.col("http_status") == 200, F.col("body")))
-    parsed = with_json_fields(answered, "_answer", "array<variant>", exact_numbers)
-    return parsed.select(*pages.columns, field("fields", F.col("resource_type")).alias("items"))
+    return _with_array(pages, "items", "array<variant>", exact_numbers=True)
+
+
+def with_item_count(pages: DataFrame) -> DataFrame:
+    """Add ``item_count``, null if the page is not readable. The items are not taken out of the page."""
+    counted = _with_array(pages, "item_count", "array<boolean>", exact_numbers=False)
+    return counted.withColumn("item_count", F.array_size("item_count"))
 
 
 def item_columns(item: Column) -> list[Column]:
@@ -96,11 +100,17 @@ def audit_pulls(pages: DataFrame) -> DataFrame:
     return traffic.join(content, PULL, "left").fillna(0, ["item_count", "gaps"])
 
 
+def _with_array(pages: DataFrame, name: str, array_type: str, exact_numbers: bool) -> DataFrame:
+    answered = pages.withColumn("_answer", F.when(F.col("http_status") == 200, F.col("body")))
+    parsed = with_json_fields(answered, "_answer", array_type, exact_numbers)
+    return parsed.select(*pages.columns, field("fields", F.col("resource_type")).alias(name))
+
+
 def _offsets(pages: DataFrame) -> DataFrame:
     """Per pull and offset: request counts, and the id and size of the page that counts, if any."""
-    sized = with_items(pages, exact_numbers=False).withColumn("item_count", F.array_size("items"))
+    sized = with_item_count(pages)
     readable_id = F.when(F.col("item_count").isNotNull(), F.col("page_id"))
-    return checkpoint(
+    return materialize(
         sized.groupBy(*PULL, "page_skip").agg(
             F.max("attempt").alias("attempts"),
             F.count("*").alias("requests"),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tillhouse.session import file_system
+
 
 class Markers:
     """A folder of marker files. A marker exists or it does not, so it is never half written."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._folder = file_system(spark, folder)
 
     def add(self, name: str | int) -> None:
         """Record ``name``; fails if another writer has already done so."""

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.session import new_folder
+from tillhouse.session import file_system, new_folder
 from tillhouse.storage.markers import Markers
 
 
 def _plain(name: str) -> str:
-    if not re.fullmatch(r"\w+(\.\w+)?", name):
-        raise ValueError(f"{name!r} is no plain name of letters, digits and underscores")
+    if not re.fullmatch(r"[\w-]+(\.\w+)?", name):
+        raise ValueError(f"{name!r} is no plain name of letters, digits, dashes and underscores")
     return name
 
 
@@ -26,6 +26,12 @@ class Warehouse:
     spark: SparkSession
     folder: str
     namespace: str = "shop"
+    _published: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        # The catalog would resolve a relative folder differently from the writers.
+        files, path = file_system(self.spark, self.folder)
+        object.__setattr__(self, "folder", files.makeQualified(path).toString())
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -65,8 +71,9 @@ class Warehouse:
         loads = self._loads(name).numbers()
         if not loads:
             raise LookupError(f"table {name} has not been loaded into {self.folder}")
-        location = self._location(name, loads[-1])
-        return self._publish(name, location, self.spark.read.parquet(location).schema)
+        if self._published.get(name) != loads[-1]:
+            self._publish(name, loads[-1], self.spark.read.parquet(self._location(name, loads[-1])).schema)
+        return self.spark.table(f"{self.namespace}.{name}")
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's content and return what is stored.
@@ -76,10 +83,10 @@ class Warehouse:
         """
         loads = self._loads(name)
         load_no = max(loads.numbers(), default=0) + 1
-        location = self._location(name, load_no)
-        rows.write.mode("overwrite").parquet(location)
+        rows.write.mode("overwrite").parquet(self._location(name, load_no))
         loads.add(load_no)
-        return self._publish(name, location, rows.schema)
+        self._publish(name, load_no, rows.schema)
+        return self.table(name)
 
     def _loads(self, name: str) -> Markers:
         return Markers(self.spark, self.path(f"tables/{name}/_loads"))
@@ -87,14 +94,17 @@ class Warehouse:
     def _location(self, name: str, load_no: int) -> str:
         return self.path(f"tables/{name}/{'odd' if load_no % 2 else 'even'}_load")
 
-    def _publish(self, name: str, location: str, schema: StructType) -> DataFrame:
-        spark, table = self.spark, f"{_plain(self.namespace)}.{name}"
+    def _publish(self, name: str, load_no: int, schema: StructType) -> None:
+        """Point the table's name in the catalog at one of its loads."""
+        spark, table, location = self.spark, f"{_plain(self.namespace)}.{name}", self._location(name, load_no)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION :folder", {"folder": self.path("tables")})
-        if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and was not made by this warehouse")
-            if spark.table(table).dtypes == [(column.name, column.dataType.simpleString()) for column in schema]:
-                spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": location})
-                return spark.table(table)
-            spark.sql(f"DROP TABLE {table}")
-        return spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+        exists = spark.catalog.tableExists(table)
+        if exists and spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and was not made by this warehouse")
+        if exists and spark.table(table).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": location})
+        else:
+            if exists:
+                spark.sql(f"DROP TABLE {table}")
+            spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+        self._published[name] = load_no

@@ -20,15 +20,15 @@ SESSION_SCHEMA = (
 def distinct_carts(carts: DataFrame, warehouse: Warehouse) -> Stream:
     """Append each cart once, whatever its delivery. The state holds a SHA-256 digest per cart, not its lines."""
     content = F.to_json(F.struct("id", "userid", F.unix_micros("created_at"), "products"))
-    digested = carts.where(F.col("id").isNotNull()).withColumn("digest", F.unhex(F.sha2(content, 256)))
-    distinct = first_copies(digested, "digest").select(
+    digested = carts.where(F.col("id").isNotNull()).select(
         F.col("id").alias("cart_id"),
         F.col("userid").alias("user_id"),
         "created_at",
         F.array_size("products").alias("line_count"),
         "products",
+        F.unhex(F.sha2(content, 256)).alias("digest"),
     )
-    return _appending(distinct, warehouse, "distinct_carts")
+    return _appending(first_copies(digested, "digest").drop("digest"), warehouse, "distinct_carts")
 
 
 def quick_edits(carts: DataFrame, changes: DataFrame, warehouse: Warehouse, within_hours: int = 1) -> Stream:
@@ -37,14 +37,11 @@ def quick_edits(carts: DataFrame, changes: DataFrame, warehouse: Warehouse, with
     The streams meet on id and time slot, so an id that is used all year is spread over the cluster.
     """
     span = within_hours * HOUR
-    dated = carts.where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
-    bought = first_copies(dated, "record_no").select(
-        "id", time_slot("created_at", span).alias("slot"), "record_no", "userid", "created_at"
-    )
+    dated = carts.select("record_no", "id", "userid", "created_at").dropna(subset=["id", "created_at"])
+    bought = first_copies(dated, "record_no").withColumn("slot", time_slot("created_at", span))
     edit_slot = time_slot("modified_at", span)
-    edits = first_copies(changes.where(F.col("id").isNotNull()), "change_no").select(
-        "id", F.explode(F.array(edit_slot - 1, edit_slot)).alias("slot"), "change_no", "deleted", "modified_at"
-    )
+    edits = first_copies(changes.select("change_no", "id", "deleted", "modified_at").dropna(subset="id"), "change_no")
+    edits = edits.withColumn("slot", F.explode(F.array(edit_slot - 1, edit_slot)))
     delay = F.unix_micros("modified_at") - F.unix_micros("created_at")
     matches = (
         bought.join(edits, ["id", "slot"])

@@ -16,7 +16,7 @@ from tillhouse.shop.records import is_valid_product
 from tillhouse.shop.specs import DAILY_SPECS
 from tillhouse.shop.transforms import standalone_cart_lines
 from tillhouse.sources.landing import SCHEMAS
-from tillhouse.sources.pages import item_columns, with_items
+from tillhouse.sources.pages import item_columns, with_item_count, with_items
 from tillhouse.storage.batch_tables import AppendTable, UpsertTable
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.stream import Stream, on_update
@@ -36,7 +36,7 @@ def page_items(pages: DataFrame, warehouse: Warehouse) -> Stream:
         offset = (F.col("page_skip") + F.col("pos")).alias("item_offset")
         elements = with_items(batch).select("*", F.posexplode("items"))
         items.append(batch_no, elements.select("*", offset, *item_columns(F.col("col"))))
-        unreadable.append(batch_no, with_items(batch, exact_numbers=False).where(F.col("items").isNull()))
+        unreadable.append(batch_no, with_item_count(batch).where(F.col("item_count").isNull()))
 
     return Stream(warehouse, "page_items", pages.writeStream.foreachBatch(store), items.rows)
 
@@ -49,7 +49,7 @@ def cart_lines(records: DataFrame, warehouse: Warehouse) -> Stream:
 
     def store(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            lines.append(batch_no, standalone_cart_lines(valid_records(batch, "payload", CARTS.record_schema, "record_no")))
+            lines.append(batch_no, standalone_cart_lines(valid_records(batch, "record_no")))
             quarantine.append(batch_no, batch.where(F.col("outcome") == QUARANTINED))
 
     carts = records.where(F.col("resource_type") == CARTS.name)

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import cached
 from tillhouse.storage.warehouse import Warehouse
 
-COPY_SALTS = 1024
-
 
 class Stream:
     """A streaming query whose progress is kept in the warehouse, and ``result``, which reads its output."""
 
-    def __init__(self, warehouse: Warehouse, name: str, writer: DataStreamWriter, result: Callable[[], DataFrame]) -> None:
+    def __init__(
+        self, warehouse: Warehouse, name: str, writer: DataStreamWriter, result: Callable[[], DataFrame]
+    ) -> None:
         self._writer = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         self.result = result
 
@@ -46,11 +47,15 @@ def on_update(aggregate: DataFrame, store: Callable[[int, DataFrame], None]) ->
     return aggregate.writeStream.outputMode("update").foreachBatch(read_and_store)
 
 
-def first_copies(landed: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` of a file stream, however far apart its copies land.
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of a stream, however far apart its copies land.
 
-    Streaming deduplication sends all copies to one task. A first pass, salted by the position in
-    the file, thins a flood of them out over many tasks.
+    Streaming deduplication has no step before its shuffle and would send a flood of copies to one
+    task. So the reading tasks first drop the copies within each Arrow batch.
     """
-    salted = landed.withColumn("_salt", F.col("_metadata.row_index") % COPY_SALTS)
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
