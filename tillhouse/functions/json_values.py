@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 _MARK = "\x01\x1f\x02\x1e\x03\x1d"
 _ESCAPED_MARK = "".join(rf"\\u{ord(character):04X}" for character in _MARK)
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_CHARACTERS}"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _HARMLESS_NUMBER = r"-?\d{1,18}+(?:\.(?=0*+[1-9])\d{1,18}+)?+(?![\d.eE])"
 _NEXT_FRAGILE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_HARMLESS_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
@@ -53,6 +54,11 @@ def with_json_fields(rows: DataFrame, text: str, value_type: str = "variant", ex
     return computed_once(computed_once(rows, "fields", sealed), "fields", opened)
 
 
+def json_objects(rows: DataFrame, text: str, exact_numbers: bool = True) -> DataFrame:
+    """The rows whose ``text`` is one well-formed JSON object, with its ``fields``."""
+    return with_json_fields(rows, text, exact_numbers=exact_numbers).where(F.col("fields").isNotNull())
+
+
 def fields_of(value: Column) -> Column:
     """An object as a map from key to value; null for anything else."""
     return F.try_variant_get(value, "$", "map<string,variant>")
@@ -77,6 +83,12 @@ def json_type(value: Column) -> Column:
     )
 
 
+def json_shape(text: Column | str) -> Column:
+    """Well-formed JSON text with its keys and types, but with every string emptied and all digits made 1."""
+    without_text = F.regexp_replace(text, rf'({_STRING}\s*+:)|("){_CHARACTERS}(")', "$1$2$3")
+    return F.regexp_replace(without_text, rf'\G(?<before>(?:{_STRING}|[^"\d]++)*+)\d++', "${before}1")
+
+
 def json_text(value: Column) -> Column:
     """The value as one line of JSON in which every number keeps its value and its kind."""
     return F.regexp_replace(F.to_json(value), f'"{_ESCAPED_MARK}({_NUMBER})"', "$1")

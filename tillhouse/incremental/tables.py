@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.merging import MergedTable, TotalsTable
-from tillhouse.operators.joins import lookup
 from tillhouse.shop import records
 from tillhouse.sources.landing import SCHEMAS
 from tillhouse.storage.batch_tables import AppendTable, UpsertTable
@@ -100,10 +99,9 @@ def refresh_category_totals(
     its sums from its old category to its new one.
     """
     measures = "items_sold bigint, total_sales decimal(38,2)"
-    carts = records.valid_carts(carts)
-    kept_ids = carts.where(records.has_dear_line()).select("cart_id").distinct()
+    kept = records.with_cart_kept(records.valid_carts(carts)).where("cart_kept")
     sales = AppendTable(warehouse, "category_totals/sales", f"product_id bigint, {measures}")
-    sales.append(0, records.sales_by(records.priced_lines(lookup(carts, kept_ids, "cart_id", "semi")), "product_id"))
+    sales.append(0, records.sales_by(records.priced_lines(kept), "product_id"))
 
     def with_sales(rows: DataFrame) -> DataFrame:
         sold = rows.join(sales.read(), "product_id", "left")

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
-STEPS_PER_CHECKPOINT = 5
+ARCS_PER_ROW = 1_000
+
+# The steps of one plan share a single shuffle of the graph, but a longer plan takes longer to optimize.
+STEPS_PER_PLAN = 5
 
 # In each sweep one node in this many stays put, so that neighbours do not keep swapping communities.
 RESTING_NODES = 5
@@ -50,16 +53,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``neighbours`` and its ``score`` after exactly ``steps`` steps of a weighted walk."""
     arcs, nodes = _arcs_and_nodes(links)
+    part = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("neighbours") / ARCS_PER_ROW))
+    arc = F.struct("neighbour", (F.col("weight") / F.col("degree")).alias("share"))
+    packed = materialize(arcs.groupBy("node", part).agg(F.collect_list(arc).alias("arcs")).select("node", "arcs"))
+
     even_share = 1 / max(nodes.count(), 1)
     scores = nodes.select("node", F.lit(even_share).alias("score"))
-    received = F.sum(F.col("score") * F.col("weight") / F.col("degree"))
     for step in range(1, steps + 1):
         scores = (
-            lookup(arcs, scores, "node")
+            lookup(packed, scores, "node")
+            .select("score", F.inline("arcs"))
             .groupBy(F.col("neighbour").alias("node"))
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
+            .agg(((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
         )
-        if step % STEPS_PER_CHECKPOINT == 0:
+        if step % STEPS_PER_PLAN == 0:
             scores = materialize(scores)
     return nodes.join(scores, "node").select("node", "neighbours", "score")
 
@@ -73,7 +80,7 @@ def communities(links: DataFrame, sweeps_per_level: Sequence[int] = (5, 2)) -> D
     assigned = None
     for sweeps in sweeps_per_level:
         arcs, nodes = _arcs_and_nodes(links)
-        total_weight = nodes.agg(F.sum("degree")).first()[0] or 1
+        arcs, total_weight = materialize(arcs.drop("neighbours")), nodes.agg(F.sum("degree")).first()[0] or 1
         labels = nodes.select("node", "degree", F.col("node").alias("community"))
         for sweep in range(sweeps):
             labels = materialize(_move_nodes(arcs, labels, total_weight, sweep))
@@ -85,17 +92,18 @@ def communities(links: DataFrame, sweeps_per_level: Sequence[int] = (5, 2)) -> D
 
 
 def _arcs_and_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links in both directions, each with its node's summed weight as ``degree``, and the nodes."""
+    """The links in both directions, and the nodes; both with a node's ``neighbours`` and summed ``degree``."""
     both_ways = F.expr("array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour))")
     arcs = materialize(links.toDF("a", "b", "weight")).select(F.inline(both_ways), F.col("weight").cast("double"))
     nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("neighbours")))
-    return materialize(lookup(arcs, nodes.drop("neighbours"), "node")), nodes
+    return lookup(arcs, nodes, "node"), nodes
 
 
 def _move_nodes(arcs: DataFrame, labels: DataFrame, total_weight: float, sweep: int) -> DataFrame:
     node, degree, community, volume, is_own = map(F.col, ("node", "degree", "community", "volume", "is_own"))
     labels = lookup(labels, labels.groupBy(community).agg(F.sum(degree).alias("volume")), "community")
-    ties = lookup(arcs.where("node != neighbour"), labels.select(node.alias("neighbour"), community, volume), "neighbour")
+    offers = labels.select(node.alias("neighbour"), community, volume)
+    ties = lookup(arcs.where("node != neighbour"), offers, "neighbour")
     staying = labels.withColumns({"weight": F.lit(0.0), "is_own": F.lit(True)})
     may_move = F.lit(sweep == 0) | (F.pmod(F.xxhash64(node, F.lit(sweep)), F.lit(RESTING_NODES)) != 0)
     # Of two lone nodes only the lighter may join the other.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.json_typing import misfits, typed_record
-from tillhouse.quality.profiles import json_objects, with_values
+from tillhouse.functions.json_values import json_objects
+from tillhouse.quality.profiles import shapes, with_values
 
 # Records that use data as keys have no useful schema. Beyond this many typed paths inference fails.
 MAX_TYPED_PATHS = 10_000
@@ -46,10 +47,10 @@ class _Ballot:
 def infer_schemas(records: DataFrame) -> dict[str, T.StructType]:
     """The schema of each ``resource_type``: every key that occurs, with the type it has most often."""
     tallies = (
-        with_values(json_objects(records))
-        .select("resource_type", F.inline("values"))
+        with_values(shapes(records, "resource_type"))
+        .select("resource_type", "copies", F.inline("values"))
         .groupBy("resource_type", "steps", "json_type")
-        .count()
+        .sum("copies")
         .take(MAX_TYPED_PATHS + 1)
     )
     if len(tallies) > MAX_TYPED_PATHS:
@@ -66,7 +67,7 @@ def infer_schemas(records: DataFrame) -> dict[str, T.StructType]:
 def read_with_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
     """The well-formed records with their typed ``record`` and the ``misfits`` that became null in it."""
     fields = F.col("fields")
-    return json_objects(records).select(
+    return json_objects(records, "payload").select(
         *records.columns,
         typed_record(fields, schema).alias("record"),
         misfits(fields, schema).alias("misfits"),
@@ -88,4 +89,5 @@ def read_inferred(records: DataFrame) -> DataFrame:
         for name, schema in infer_schemas(records).items()
     ]
     without_fields = F.expr("named_struct('inferred_schema', 'struct<>', 'record', '{}', 'misfits', '')")
-    return json_objects(records).select(resource, "record_no", F.inline(F.array(F.coalesce(*readings, without_fields))))
+    reading = F.inline(F.array(F.coalesce(*readings, without_fields)))
+    return json_objects(records, "payload").select(resource, "record_no", reading)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, with_membership
-from tillhouse.shop.records import PRICE_THRESHOLD, has_dear_line, priced_lines, valid_carts
+from tillhouse.shop.records import PRICE_THRESHOLD, priced_lines, valid_carts, with_cart_kept
 
 # Columns that say how a row arrived, not what it holds.
 DELIVERY_COLUMNS = ("record_no", "fetched_at")
@@ -49,9 +49,7 @@ def find_repeated_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reconcile_summaries(carts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Split all valid lines by the filters and joins that they pass on their way into the summaries."""
-    carts = valid_carts(carts)
-    flagged = with_membership(carts, carts.where(has_dear_line()).select("cart_id"), "cart_kept")
-    flagged = with_membership(flagged, users.select(F.col("id").alias("user_id")), "user_known")
+    flagged = with_membership(with_cart_kept(valid_carts(carts)), users.selectExpr("id AS user_id"), "user_known")
     flags = ["dear_line", "cart_kept", "user_known"]
     per_product = (
         priced_lines(flagged)

@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_week
-from tillhouse.functions.json_values import computed_once, elements_of, fields_of, json_type, with_json_fields
+from tillhouse.functions.json_values import computed_once, elements_of, fields_of, json_objects, json_shape, json_type
 from tillhouse.session import materialize
 
 
-def json_objects(records: DataFrame) -> DataFrame:
-    """The records whose ``payload`` is a well-formed JSON object, with its ``fields``."""
-    return with_json_fields(records, "payload").where(F.col("fields").isNotNull())
+def shapes(records: DataFrame, *keys: Column | str) -> DataFrame:
+    """The distinct shapes of the well-formed records per key, parsed, each with its number of ``copies``.
+
+    Most records differ only in their values, so few shapes are left to be taken apart.
+    """
+    objects = json_objects(records, "payload", exact_numbers=False)
+    counted = objects.groupBy(*keys, json_shape("payload").alias("payload")).agg(F.count("*").alias("copies"))
+    return json_objects(counted, "payload")
 
 
 def with_values(objects: DataFrame) -> DataFrame:
@@ -39,16 +44,16 @@ def key_path(steps: Column) -> Column:
 
 def profile_fields(records: DataFrame) -> DataFrame:
     """Per resource, key path and JSON type: how many values there are, and in how many records."""
-    named = F.transform("values", lambda value: F.struct(key_path(value.steps).alias("key_path"), value.json_type.alias("json_type")))
-    ordered = computed_once(with_values(json_objects(records)), "values", F.sort_array(named))
+    named = F.transform("values", lambda value: value.withField("key_path", key_path(value.steps)).dropFields("steps"))
+    ordered = computed_once(with_values(shapes(records, "resource_type")), "values", F.sort_array(named))
     marked = F.transform(
         "values",
         lambda value, position: value.withField("is_first", ~value.eqNullSafe(F.get("values", position - 1))),
     )
     return (
-        ordered.select("resource_type", F.inline(marked))
+        ordered.select("resource_type", "copies", F.inline(marked))
         .groupBy("resource_type", "key_path", "json_type")
-        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("records"))
+        .agg(F.sum("copies").alias("occurrences"), F.sum(F.when(F.col("is_first"), F.col("copies"))).alias("records"))
     )
 
 
@@ -64,10 +69,10 @@ def find_drift(records: DataFrame) -> DataFrame:
     )
     # The added null element makes a row without a key, which counts the week's records.
     counts = materialize(
-        json_objects(records)
-        .select("resource_type", utc_week("fetched_at").alias("week_start"), F.inline(F.array_append(described, None)))
+        shapes(records, "resource_type", utc_week("fetched_at").alias("week_start"))
+        .select(*week, "copies", F.inline(F.array_append(described, None)))
         .groupBy(*week, "key_name", "json_type")
-        .count()
+        .agg(F.sum("copies").alias("count"))
     )
     in_order = Window.partitionBy("resource_type").orderBy("week_start")
     weeks = counts.where(F.col("key_name").isNull()).select(

@@ -16,6 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RUNTIME_DEFAULTS = {
     # Split the partition of a hot join key even if the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Carts fan out into lines after a join, so a partition is split earlier than Spark would do it.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Streaming state grows with the number of keys, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, with_membership
 from tillhouse.operators.ranking import latest
 
 # A product or cart line is "dear" if its price is strictly above this.
@@ -73,6 +73,12 @@ def has_dear_line(threshold: int = PRICE_THRESHOLD) -> Column:
     return F.coalesce(F.array_max("products.price") > threshold, F.lit(False))
 
 
+def with_cart_kept(carts: DataFrame) -> DataFrame:
+    """Add ``cart_kept``: whether any row with this cart id has a dear line. Only rows without one are shuffled."""
+    dear, cheap = carts.where(has_dear_line()), carts.where(~has_dear_line())
+    return dear.withColumn("cart_kept", F.lit(True)).union(with_membership(cheap, dear.select("cart_id"), "cart_kept"))
+
+
 def cart_value(above: int = 0) -> Column:
     """The amount of a cart row's own lines that are priced strictly ``above`` a price."""
     return F.aggregate(

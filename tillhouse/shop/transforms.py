@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.money import exact_amount, exact_product
 from tillhouse.functions.text import street_name
 from tillhouse.operators.joins import lookup
+from tillhouse.session import materialize
 from tillhouse.shop.records import PRICE_THRESHOLD, explode_lines, has_dear_line
 
 
@@ -37,29 +38,26 @@ def cart_line_rows(carts: DataFrame, threshold: int = PRICE_THRESHOLD, within: t
     """One row per line, cheap ones too, of each cart id that has a line above the threshold.
 
     ``total_cart_value`` covers only the lines above it, over all records with that id. The columns
-    ``within`` are kept and get separate totals. Totals are joined to whole carts, before these are
-    cut into lines, so that fewer rows are shuffled.
+    ``within`` are kept and get separate totals. Most ids have one record, which is totalled in
+    place, so only the totals of the repeated ids are looked up.
     """
     keys = [*within, "cart_id"]
     carts = carts.select(*within, F.col("id").alias("cart_id"), F.col("userId").alias("user_id"), "products")
-    dear_lines = explode_lines(carts).where(F.col("price") > threshold)
-    totals = dear_lines.groupBy(*keys).agg(F.round(F.sum(exact_amount(dear_lines)), 2).alias("total_cart_value"))
-    lines = explode_lines(lookup(carts, totals, keys))
-    return lines.select(*keys, "user_id", "product_id", "quantity", "price", "total_cart_value")
+    lines = explode_lines(carts)
+    dear_amount = F.when(F.col("price") > threshold, exact_amount(lines))
+    totals = lines.groupBy(*keys).agg(F.sum(dear_amount).alias("total"), F.expr("count_if(line_no = 1) AS records"))
+    repeated = materialize(totals.where("records > 1 AND total IS NOT NULL").drop("records"))
+    total = F.round(F.coalesce("total", _own_total(carts, threshold)), 2)
+    kept = lookup(carts, repeated, keys, "left").where(F.col("total").isNotNull() | has_dear_line(threshold))
+    return explode_lines(kept.withColumn("total_cart_value", total)).select(
+        *keys, "user_id", "product_id", "quantity", "price", "total_cart_value"
+    )
 
 
 def standalone_cart_lines(carts: DataFrame, threshold: int = PRICE_THRESHOLD) -> DataFrame:
     """Like ``cart_line_rows``, but each record is totalled on its own, which needs no shuffle."""
-    price_type = carts.schema["products"].dataType.elementType["price"].dataType
-    # A sum of two decimals keeps its scale only while both leave one of the 38 digits free.
-    sum_type = DecimalType(37, price_type.scale)
-    amounts = F.transform(
-        F.filter("products", lambda line: line.price > threshold),
-        lambda line: exact_product(line.quantity, line.price, price_type).cast(sum_type),
-    )
-    total = F.aggregate(amounts, F.lit(0).cast(sum_type), lambda so_far, amount: (so_far + amount).cast(sum_type))
     kept = carts.where(has_dear_line(threshold)).withColumnsRenamed({"id": "cart_id", "userId": "user_id"})
-    return explode_lines(kept.withColumn("total_cart_value", F.round(total, 2)))
+    return explode_lines(kept.withColumn("total_cart_value", F.round(_own_total(carts, threshold), 2)))
 
 
 def recipe_rows(recipes: DataFrame) -> DataFrame:
@@ -67,3 +65,15 @@ def recipe_rows(recipes: DataFrame) -> DataFrame:
     return recipes.select(
         F.col("id").alias("recipe_id"), "name", "difficulty", "cuisine", F.col("userId").alias("user_id")
     )
+
+
+def _own_total(carts: DataFrame, threshold: int) -> Column:
+    """The exact amount of a record's own lines above the threshold."""
+    price_type = carts.schema["products"].dataType.elementType["price"].dataType
+    # A sum of two decimals keeps its scale only while both leave one of the 38 digits free.
+    sum_type = DecimalType(37, price_type.scale)
+
+    def add(total: Column, line: Column) -> Column:
+        return (total + exact_product(line.quantity, line.price, price_type).cast(sum_type)).cast(sum_type)
+
+    return F.aggregate(F.filter("products", lambda line: line.price > threshold), F.lit(0).cast(sum_type), add)

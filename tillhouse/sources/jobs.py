@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.json_values import with_json_fields
+from tillhouse.functions.json_values import json_objects
 from tillhouse.plans.daily import PRODUCTS
 from tillhouse.quality.validation import VALID, outcome
 from tillhouse.sources import pages
@@ -37,7 +37,7 @@ def read_json_array_files(spark: SparkSession, data_dir: str, warehouse: Warehou
     """Hand the raw products over as JSON array files and read those into typed columns, unvalidated."""
     warehouse = warehouse or Warehouse.scratch(spark, "read_json_array_files")
     products = Landing(spark, data_dir).table("raw_records").where(F.col("resource_type") == PRODUCTS.name)
-    objects = with_json_fields(products, "payload", exact_numbers=False).where(F.col("fields").isNotNull())
+    objects = json_objects(products, "payload", exact_numbers=False)
     location = write_json_arrays(objects, "payload", warehouse, "raw/products.json")
     typed = read_json_arrays(spark, location, StructType.fromDDL(PRODUCTS.record_schema))
     return typed.withColumnsRenamed({"id": "product_id", "title": "name"})
