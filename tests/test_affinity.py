@@ -54,7 +54,8 @@ def test_a_giant_basket_counts_without_being_paired_up(spark):
 
 def test_components_span_long_chains_and_hubs(spark):
     chain = random.Random(3).sample(range(-100, 100), 200)
-    links = [*itertools.pairwise(chain), *((2**62, leaf) for leaf in range(500, 600)), (900, 900), (700, 701), (701, 700)]
+    star = [(2**62, leaf) for leaf in range(500, 600)]
+    links = [*itertools.pairwise(chain), *star, (900, 900), (700, 701), (701, 700)]
     expected = {**dict.fromkeys(range(-99, 100), -100), **dict.fromkeys([*range(501, 600), 2**62], 500), 701: 700}
     assert rows_of(graphs.connected_components(frame(spark, "a bigint, b bigint", links))) == sorted(expected.items())
 
@@ -102,7 +103,8 @@ def test_similar_sets_are_found_among_copies_and_in_crowds(spark, crowd):
         for (a, x), (b, y) in itertools.combinations(enumerate(sets), 2)
         if min(len(x), len(y)) >= 3 and 5 * len(x & y) >= 3 * len(x | y)
     ]
-    members = frame(spark, "owner int, item int", [(owner, item) for owner, items in enumerate(sets) for item in items] * 2)
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    members = frame(spark, "owner int, item int", [*rows, *rows, (0, None), (None, 1)])
     assert rows_of(similar_sets(members, 0.6, min_size=3, crowd=crowd)) == expected
 
 

@@ -17,14 +17,16 @@ def change(day, landed=EARLY, **fields):
 
 def test_a_late_old_change_neither_overwrites_nor_revives_a_user(spark, landed, warehouse):
     landed.add("users", [user(1, 10), user(2, 20), user(3, 29), user(3, 30), user(None)])
-    landed.add("user_changes", [user(1, None, **change(5)), user(2, **change(5, deleted=True)), user(4, 40, **change(5))])
+    changes = [user(1, None, **change(5)), user(2, **change(5, deleted=True)), user(4, 40, **change(5))]
+    landed.add("user_changes", changes)
     first = jobs.users_upsert(spark, landed.folder, warehouse)
     assert rows_of(first, "user_id", "age") == [(1, None), (3, 30), (4, 40)]
 
     tied = user(4, 41, **change(5, LATE))
     landed.add("user_changes", [user(1, 11, **change(4, LATE)), user(2, 21, **change(4, LATE)), tied, tied])
     second = jobs.users_upsert(spark, landed.folder, warehouse)
-    assert rows_of(second, "user_id", "age", "modified_at") == [(1, None, at(days=5)), (3, 30, None), (4, 41, at(days=5))]
+    expected = [(1, None, at(days=5)), (3, 30, None), (4, 41, at(days=5))]
+    assert rows_of(second, "user_id", "age", "modified_at") == expected
 
 
 @pytest.fixture
@@ -55,7 +57,7 @@ def test_a_moved_cart_counts_only_for_its_new_owner(spark, edited_carts, warehou
 
 def test_past_sales_follow_a_product_even_if_batches_repeat_or_come_backwards(landed, warehouse):
     carts = landed.add("carts", [cart(1, 7, (1, 2, 60), (2, 1, 10))])
-    products = landed.add("products", [product(1, category="old"), product(2, 10, "cheap"), product(3, category="gone")])
+    products = landed.add("products", [product(1, 60, "old"), product(2, 10, "cheap"), product(3, 60, "gone")])
     changes = landed.add(
         "product_changes",
         [
@@ -96,7 +98,8 @@ def test_versions_open_on_real_changes_and_close_on_deletions(landed, many_parti
         product(1, None, **change(5)),
         product(2, **change(1, deleted=True)),
     ]
-    versions = history.product_versions(landed.add("products", [product(1)]), landed.add("product_changes", changes * 2))
+    products = landed.add("products", [product(1)])
+    versions = history.product_versions(products, landed.add("product_changes", changes * 2))
     assert rows_of(versions, "version_no", "price", "valid_from", "valid_to") == [
         (1, 60, None, at(days=2)),
         (2, None, at(days=2), at(days=4)),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import at, frame, raw_record, rows_of, stated
 from tillhouse.functions.json_typing import misfits, typed_fields
-from tillhouse.functions.json_values import field, json_text, json_type, with_json_fields
+from tillhouse.functions.json_values import field, json_shape, json_text, json_type, with_json_fields
 from tillhouse.quality import jobs, profiles
 
 
@@ -45,13 +45,20 @@ def test_values_keep_their_type_and_their_exact_value(spark):
         assert (kind, exactly(printed)) == (expected[text], exactly(text)["v"])
 
 
+def test_a_shape_keeps_keys_and_types_but_no_values(spark):
+    texts = frame(spark, "text string", [(r'{"a1\":" : "b\": 2", "c": [-20, 3.50, 4E7, "", null], "d": {"": "e"}}',)])
+    shapes = rows_of(texts.select(json_shape("text")))
+    assert shapes == [(r'{"a1\":" : "", "c": [-1, 1.1, 1E1, "", null], "d": {"": ""}}',)]
+
+
 def test_typing_coerces_nothing_and_names_what_it_loses(spark):
     schema = StructType.fromDDL("id bigint, name string, price decimal(38,9), tags array<struct<n: bigint>>")
     long_price = "12345678901234567890.123456789"
     expected = {
         '{"id": 1, "name": "", "price": 5E1, "tags": [{"n": 2}]}': (1, "", 50, [{"n": 2}], []),
         '{"id": "1", "name": 5.0, "price": "5", "tags": {}}': (None, None, None, None, ["id", "name", "price", "tags"]),
-        '{"id": true, "price": 1e30, "tags": [{"n": 1.0}]}': (None, None, None, [{"n": None}], ["id", "price", "tags.n"]),
+        '{"id": true, "price": 1e30}': (None, None, None, None, ["id", "price"]),
+        '{"tags": [{"n": 1.0}]}': (None, None, None, [{"n": None}], ["tags.n"]),
         '{"id": 9223372036854775808, "Name": "x", "price": null}': (None, None, None, None, ["id"]),
         f'{{"id": "x", "id": 3, "price": {long_price}}}': (3, None, Decimal(long_price), None, []),
     }
@@ -63,7 +70,8 @@ def test_typing_coerces_nothing_and_names_what_it_loses(spark):
 def test_profile_reaches_any_depth_and_counts_values_and_records(landed):
     payloads = ['{"a": [[1, 2.0], [3]], "b": 1, "b": {"c": null}}', '{"a": [[4]]}', "[1]", None]
     deep = raw_record("deep", '{"k":' * 40 + "1" + "}" * 40)
-    profile = rows_of(profiles.profile_fields(landed.add("raw_records", [deep, *(raw_record("x", p) for p in payloads)])))
+    records = landed.add("raw_records", [deep, *(raw_record("x", payload) for payload in payloads)])
+    profile = rows_of(profiles.profile_fields(records))
     assert ("deep", ".".join("k" * 40), "integer", 1, 1) in profile
     assert [row[1:] for row in profile if row[0] == "x"] == [
         ("a", "array", 2, 2),

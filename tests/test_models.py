@@ -75,7 +75,7 @@ def test_suggested_categories_halve_the_errors_of_the_commonest_one(spark, sampl
 
 
 def test_held_out_products_teach_nothing_and_case_does_not_matter(spark, landed):
-    titles = {1: ("Großes Zelt", " Camp"), 2: ("Tea Pot", "tea"), 3: ("GROSSES", ""), 4: (None, "tea"), -5: ("pot", "new")}
+    titles = {1: ("Großes Zelt", " Camp"), 2: ("Pot", "tea"), 3: ("GROSSES", ""), 4: (None, "tea"), -5: ("pot", "new")}
     landed.add("products", [product(n, category=kind, title=title, brand=None) for n, (title, kind) in titles.items()])
     assert rows_of(jobs.category_from_title(spark, landed.folder)) == [
         (-5, "new", True, "tea"),
@@ -125,6 +125,6 @@ def test_the_forecast_keeps_a_weekly_pattern_and_ignores_the_dates_it_predicts(s
     pattern = [1, 1, 2, 2, 3, 9, 5]
     quantities = pattern * 3 + [500] * 14
     landed.add("products", [product(1)])
-    landed.add("carts", [cart(1, 1, (1, quantity, 60), created_at=at(days=day)) for day, quantity in enumerate(quantities)])
+    landed.add("carts", [cart(1, 1, (1, sold, 60), created_at=at(days=day)) for day, sold in enumerate(quantities)])
     forecasts = [row[-1] for row in rows_of(jobs.category_sales_forecast(spark, landed.folder))]
     assert forecasts == pytest.approx(pattern * 2)

@@ -40,7 +40,7 @@ def test_a_resource_and_a_summary_can_be_added_in_sql(landed, warehouse):
         transform=sql_transform("SELECT stars FROM records WHERE stars >= :least;", least=3),
         table_schema="stars bigint",
     )
-    statement = "WITH all_stars AS (SELECT sum(stars) AS stars FROM reviews_table) SELECT stars, '{}' AS note FROM all_stars"
+    statement = "WITH sums AS (SELECT sum(stars) AS stars FROM reviews_table) SELECT stars, '{}' AS note FROM sums"
     landed.add("api_pages", [page("reviews", 0, [{"stars": n} for n in (5, 4, 1, "5")]), page("reviews", 4, [])])
     run_plan([reviews, Summary("stars_table", sql_query(statement), ("reviews_table",))], landed, warehouse)
     assert rows_of(warehouse.spark.table(f"{warehouse.namespace}.stars_table")) == [(9, "{}")]

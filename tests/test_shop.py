@@ -20,8 +20,9 @@ def test_a_street_is_the_last_word_before_a_closing_street(spark):
 
 
 def test_one_bad_line_invalidates_its_cart(landed):
-    bad = [cart(2, None, 1), cart(None, 1, 1), cart(3, 1, 1, (2, 0, 60)), cart(4, 1, (None, 1, 60)), cart(5, 1, (1, 1, 0))]
-    carts = landed.add("carts", [cart(0, 1), cart(1, 1, 1), *bad, cart(6, 1, products=None), cart(7, 1, products=[None])])
+    incomplete = [cart(2, None, 1), cart(None, 1, 1), cart(3, 1, products=None), cart(4, 1, products=[None])]
+    bad_lines = [cart(5, 1, 1, line) for line in [(2, 0, 60), (None, 1, 60), (1, 1, 0)]]
+    carts = landed.add("carts", [cart(0, 1), cart(1, 1, 1), *incomplete, *bad_lines])
     assert rows_of(records.valid_carts(carts), "cart_id") == [(0,), (1,)]
     assert carts.where(~records.is_valid_cart()).count() == 7
 

@@ -98,8 +98,9 @@ def test_a_broken_array_file_fails_the_read_by_name(spark, tmp_path):
 
 @pytest.mark.parametrize("delimiter", [",", ";"])
 def test_any_text_survives_csv(spark, warehouse, delimiter):
-    texts = [None, "", " ", " a ", '"', '""', "a,b;c", "a\nb", "a\r\nb", "\r", "a\r", "\\", '\\"', "\\N", "null", "#a", "青"]
-    rows = frame(spark, "a string, n bigint, b string", [(text, n, text) for n, text in enumerate([*texts, "x" * 99_999])])
+    texts = [None, "", " ", " a ", '"', '""', "a,b;c", "a\nb", "a\r\nb", "\r", "a\r", "\\", '\\"', "\\N", "null"]
+    texts += ["#a", "\0", "a\0b", "\ufeffa", "青", "x" * 99_999]
+    rows = frame(spark, "a string, n bigint, b string", [(text, n, text) for n, text in enumerate(texts)])
     location = write_csv(rows, warehouse, "texts.csv", delimiter)
     assert rows_of(read_csv(spark, location, rows.schema, delimiter)) == rows_of(rows)
 

@@ -26,14 +26,15 @@ def spending_by_demographic(users: DataFrame, carts: DataFrame) -> DataFrame:
         sum_or_zero("total_items").alias("total_items"),
         sum_or_zero("total_amount").alias("total_amount"),
     )
-    middle = medians(spending, keys, "total_amount").select(*keys, F.col("median").cast("double").alias("median_amount"))
+    middle = medians(spending, keys, "total_amount").selectExpr(*keys, "double(median) AS median_amount")
     return lookup(totals, middle, keys, "left")
 
 
 def city_leaders(users: DataFrame, carts: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` biggest spenders of each city, whose name is compared without case and padding."""
-    residents = current_users(users, "firstname AS first_name", "address.city").withColumn("city", folded_or_null("city"))
-    spenders = residents.where(F.col("city").isNotNull()).join(spending_per_user(carts), "user_id")
+    residents = current_users(users, "firstname AS first_name", "address.city")
+    residents = residents.withColumn("city", folded_or_null("city")).dropna(subset="city")
+    spenders = residents.join(spending_per_user(carts), "user_id")
     leaders = top_rows(spenders, ["city"], [F.desc("total_amount"), "user_id"], count, "city_rank")
     return leaders.select("city", "city_rank", "user_id", "first_name", "total_amount")
 

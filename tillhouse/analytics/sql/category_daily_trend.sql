@@ -7,7 +7,8 @@ WITH daily AS (
     GROUP BY ALL
 ), calendar AS (
     SELECT category,
-           unnest((SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM daily))::DATE AS sale_date
+           unnest((SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM daily))::DATE
+               AS sale_date
     FROM (SELECT DISTINCT category FROM daily)
 )
 SELECT category, sale_date, coalesce(amount, 0) AS day_sales,

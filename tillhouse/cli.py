@@ -20,7 +20,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job, warehouse=None)
         command.add_argument("--landing", required=True, help="the folder of the input tables")
         command.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
@@ -29,8 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--warehouse", help="the folder for what the job stores (default: a new one)")
             command.add_argument("--namespace", default=Warehouse.namespace, help="the catalog namespace of its tables")
         for option, default in _options(job).items():
-            kind = str if default is None else type(default)
-            command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=default, help=f"default: {default}")
+            flag, kind = f"--{option.replace('_', '-')}", str if default is None else type(default)
+            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
     return parser
 
 

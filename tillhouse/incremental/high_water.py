@@ -21,7 +21,8 @@ class HighWaterFeed:
     def __init__(self, warehouse: Warehouse, name: str, schema: str) -> None:
         run = "run_date date, mark_before timestamp"
         self.changes = AppendTable(warehouse, f"{name}/changes", f"{schema}, {run}, is_late boolean", ["is_late"])
-        self._log = AppendTable(warehouse, f"{name}/runs", f"{run}, new_rows bigint, late_rows bigint, mark_after timestamp")
+        outcome = "new_rows bigint, late_rows bigint, mark_after timestamp"
+        self._log = AppendTable(warehouse, f"{name}/runs", f"{run}, {outcome}")
 
     def runs(self) -> DataFrame:
         """One row per run: its new and late rows, and the mark before and after it."""

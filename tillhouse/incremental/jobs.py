@@ -86,10 +86,10 @@ def carts_append_by_day(spark: SparkSession, data_dir: str, warehouse: Warehouse
     pending = progress.pending_dates(carts)
     for dates in (pending[:-1], pending[-1:], pending[-1:]):
         lines = history.lines_by_load_date(carts, dates)
-        stored = warehouse.replace_partitions("cart_lines_by_day", lines, "load_date")
+        warehouse.replace_partitions("cart_lines_by_day", lines, "load_date")
     if pending:
         progress.record(pending[-1])
-    return stored
+    return warehouse.dataset("cart_lines_by_day", lines.schema).select(*lines.columns)
 
 
 def category_summary_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

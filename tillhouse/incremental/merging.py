@@ -41,9 +41,10 @@ class MergedTable:
         """Store the changes that are newer than what the table holds, as the given or the next batch."""
         keyed = changes.where(F.col("id").isNotNull()).withColumnRenamed("id", self._key)
         keyed = keyed.withColumn("deleted", F.col("deleted").eqNullSafe(True))
+        key, version = F.col(self._key), F.struct(*VERSION)
         with cached(latest(keyed, [self._key], VERSION)) as incoming:
-            known = self.stored.history(incoming).select(F.col(self._key).alias("_key"), F.struct(*VERSION).alias("_known"))
-            outdated = (F.col(self._key) == F.col("_key")) & (F.struct(*VERSION) <= F.col("_known"))
+            known = self.stored.history(incoming).select(key.alias("_key"), version.alias("_version"))
+            outdated = (key == F.col("_key")) & (version <= F.col("_version"))
             batch_no = self.stored.log.next_batch() if batch_no is None else batch_no
             self.stored.upsert(batch_no, self._to_rows(incoming.join(known, outdated, "anti")))
 

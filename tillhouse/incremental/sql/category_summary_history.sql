@@ -14,6 +14,7 @@ WITH listed AS (
     ))::DATE AS run_date
     FROM (SELECT DISTINCT category FROM listed)
 )
-SELECT run_date, calendar.category, coalesce(sum(items), 0)::BIGINT AS items_sold, coalesce(sum(amount), 0) AS total_sales
+SELECT run_date, calendar.category, coalesce(sum(items), 0)::BIGINT AS items_sold,
+       coalesce(sum(amount), 0) AS total_sales
 FROM calendar LEFT JOIN daily ON daily.category = calendar.category AND load_date <= run_date
 GROUP BY ALL

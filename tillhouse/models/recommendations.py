@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import start_of, utc_date
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.calendar import last_dates
+from tillhouse.operators.graphs import both_ways
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows
 from tillhouse.operators.running import in_blocks, with_preceding
@@ -59,8 +60,7 @@ def _popularity_chart(owned: DataFrame) -> DataFrame:
 
 def _rules(baskets: Baskets) -> DataFrame:
     """The ``confidence`` with which a basket that holds ``source`` also holds ``product_id``."""
-    both_ways = "inline(array(struct(item_a AS item, item_b AS product_id), struct(item_b AS item, item_a AS product_id)))"
-    pairs = baskets.frequent_pairs(MIN_RULE_BASKETS).selectExpr(both_ways, "baskets AS shared")
+    pairs = both_ways(baskets.frequent_pairs(MIN_RULE_BASKETS)).toDF("item", "product_id", "shared")
     confidence = F.col("shared") / (F.col("baskets") + PRIOR_BASKETS)
     rules = lookup(pairs, baskets.item_counts(), "item").where(confidence >= MIN_CONFIDENCE)
     return rules.select(F.col("item").alias("source"), "product_id", confidence.alias("confidence"))

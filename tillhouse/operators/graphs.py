@@ -23,6 +23,11 @@ STEPS_PER_PLAN = 5
 RESTING_NODES = 5
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each weighted link as two arcs, from a ``node`` to its ``neighbour``."""
+    return links.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component``; those smallest nodes get no row.
 
@@ -93,8 +98,7 @@ def communities(links: DataFrame, sweeps_per_level: Sequence[int] = (5, 2)) -> D
 
 def _arcs_and_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links in both directions, and the nodes; both with a node's ``neighbours`` and summed ``degree``."""
-    both_ways = F.expr("array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour))")
-    arcs = materialize(links.toDF("a", "b", "weight")).select(F.inline(both_ways), F.col("weight").cast("double"))
+    arcs = both_ways(materialize(links.toDF("a", "b", "weight"))).withColumn("weight", F.col("weight").cast("double"))
     nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("neighbours")))
     return lookup(arcs, nodes, "node"), nodes
 

@@ -77,7 +77,7 @@ def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels
     no row needs a rank. The measures must be of one type and not null.
     """
     cuts = {f"cut_{k}": lambda n, k=k: F.ceil(n * k / levels) for k in range(1, levels)}
-    values = rows.select(F.explode(F.create_map(*[part for name in measures for part in (F.lit(name), measures[name])])))
+    values = rows.select(F.explode(F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values()))))
     found = {row.key: row for row in order_statistics(values, ["key"], "value", cuts).collect()}
     exceeded = {name: [(measures[name] > row[cut]).cast("int") for cut in cuts] for name, row in found.items()}
     return rows.withColumns({name: sum(exceeded.get(name, []), F.lit(1)) for name in measures})

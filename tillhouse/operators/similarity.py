@@ -37,7 +37,9 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, crowd:
     members = materialize(members.toDF("owner", "item").dropna().distinct())
     owners = materialize(_with_stand_ins(_describe_sets(members).where(F.col("size") >= min_size)))
     sets = owners.where("owner = stand_in")
-    placed = in_blocks(_with_frequency(lookup(members, sets.select("owner", "size"), "owner")), "owner", "frequency", "item")
+    searched = lookup(members, sets.select("owner", "size"), "owner")
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    placed = in_blocks(lookup(searched, frequencies, "item"), "owner", "frequency", "item")
 
     candidates = _candidates(placed, sets, threshold - _ROUNDING_MARGIN, crowd)
     items_of_a = lookup(members.toDF("owner_a", "item"), candidates, "owner_a")
@@ -56,7 +58,8 @@ def _describe_sets(members: DataFrame) -> DataFrame:
     """Per owner: the set's ``size``, its bitmap and a 128-bit ``digest``."""
     bit = F.pmod(F.xxhash64("item"), F.lit(64 * len(_BITMAP))).cast("int")
     flip = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
-    words = [F.bit_xor(F.when(F.floor(bit / 64) == no, flip).otherwise(0)).alias(name) for no, name in enumerate(_BITMAP)]
+    word_no = F.floor(bit / 64)
+    words = [F.bit_xor(F.when(word_no == no, flip).otherwise(0)).alias(name) for no, name in enumerate(_BITMAP)]
     digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2)])
     return members.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("digest"), *words)
 
@@ -67,10 +70,6 @@ def _with_stand_ins(sets: DataFrame) -> DataFrame:
     return lookup(sets, stand_ins, "digest").drop("digest")
 
 
-def _with_frequency(members: DataFrame) -> DataFrame:
-    return lookup(members, members.groupBy("item").agg(F.count("*").alias("frequency")), "item")
-
-
 def _candidates(placed: DataFrame, sets: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """The pairs that share a rare item and that neither their sizes nor their bitmaps rule out."""
     overlap_share = threshold / (1 + threshold)

@@ -43,7 +43,8 @@ def screen_for_load(records: DataFrame, text: str, spec: Spec, schema: StructTyp
         _naming("invalid", failed_rules(fields, spec)),
         F.when(has_nulls(F.col("record"), schema), _naming("unloadable", misfits(fields, schema))),
     )
-    return computed_once(typed, "reason", reason).drop("fields").withColumn("outcome", outcome(F.col("reason").isNull()))
+    screened = computed_once(typed, "reason", reason).drop("fields")
+    return screened.withColumn("outcome", outcome(F.col("reason").isNull()))
 
 
 def valid_records(screened: DataFrame, *kept: str) -> DataFrame:
@@ -105,10 +106,7 @@ def count_by_configured_specs(records: DataFrame, spec_rules: DataFrame) -> Data
     """Valid and invalid records per spec of a rule table. Each record is parsed once for all its specs."""
     resource = F.col("resource_type")
     verdicts = [
-        F.when(
-            resource == resource_type,
-            F.struct(F.lit(name).alias("spec_name"), (F.size(failed_rules(F.col("fields"), spec)) == 0).alias("passed")),
-        )
+        F.when(resource == resource_type, F.struct(F.lit(name), F.size(failed_rules(F.col("fields"), spec)) == 0))
         for (name, resource_type), spec in read_specs(spec_rules).items()
     ]
     counts = (

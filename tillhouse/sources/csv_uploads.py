@@ -54,7 +54,8 @@ def _parse(cells: Column, record_no: Column, schema: T.StructType) -> Column:
         value = content.try_cast(column.dataType)
         if form := _NUMBER_FORMS.get(type(column.dataType)):
             value = F.when(content.rlike(form), value)
-        fault = fault.when(content.isNotNull() & value.isNull(), f"{column.name} is no {column.dataType.simpleString()}")
+        is_lost = content.isNotNull() & value.isNull()
+        fault = fault.when(is_lost, f"{column.name} is no {column.dataType.simpleString()}")
         values.append(value.alias(column.name))
     located = F.concat(F.lit("record "), record_no.cast("string"), F.lit(": "), fault)
     return F.struct(F.struct(*values).alias("typed"), located.alias("fault"))

@@ -33,6 +33,10 @@ SCHEMAS = {
     "cart_changes": f"change_no bigint, {_CART}, {_CHANGE}",
 }
 
+# Raw text compresses so well that a single split of it is enough parsing for several cores.
+RAW_TEXT_TABLES = ("api_pages", "raw_records")
+CORES_PER_TEXT_SPLIT = 8
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -45,8 +49,12 @@ class Landing:
         configure(self.spark)
 
     def table(self, name: str) -> DataFrame:
-        """All rows that have landed."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """All rows that have landed. Raw text that would leave most cores idle is spread over more of them."""
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in RAW_TEXT_TABLES and 0 < (splits := rows.rdd.getNumPartitions()) <= cores // 2:
+            return rows.repartition(min(cores, splits * CORES_PER_TEXT_SPLIT), rows.columns[0])
+        return rows
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order asked for."""

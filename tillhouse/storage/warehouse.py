@@ -53,14 +53,13 @@ class Warehouse:
         writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.dataset(name, rows.schema).select(*rows.columns)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Replace only the partitions that occur in ``rows`` and return all that is stored.
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Replace only those partitions of a dataset that occur in ``rows``.
 
         Rebalancing gives a small partition one file and spreads a large one over many tasks.
         """
         writer = rows.hint("rebalance", partition_by).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name))
-        return self.dataset(name, rows.schema).select(*rows.columns)
 
     def has_table(self, name: str) -> bool:
         """Whether a load of the table has ever finished."""

@@ -32,7 +32,9 @@ def user_totals(carts: DataFrame, users: DataFrame, warehouse: Warehouse) -> Str
     return Stream(warehouse, "user_totals", on_update(totals, store), table.read)
 
 
-def hourly_category_sales(carts: DataFrame, products: DataFrame, warehouse: Warehouse, max_delay_hours: int = 24) -> Stream:
+def hourly_category_sales(
+    carts: DataFrame, products: DataFrame, warehouse: Warehouse, max_delay_hours: int = 24
+) -> Stream:
     """Keep sales per hour of purchase and category current; set undated and very late carts aside.
 
     Lateness is judged by a cart's own landing time. A watermark would make it depend on which other
