@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.joins import as_of, lookup
 from tillhouse.operators.ranking import medians
-from tillhouse.shop.records import priced_lines, product_states, purchases, sold_lines
+from tillhouse.shop.records import explode_lines, product_states, purchases, sold_lines
 
 THRESHOLDS = (0, 25, 50, 100, 250)
 
@@ -57,18 +57,14 @@ def discounts(carts: DataFrame, products: DataFrame, changes: DataFrame) -> Data
         F.col("modified_at").alias("created_at"),
         F.when(~F.col("deleted") & (price > 0), price).alias("list_price"),
     )
-    sold = (
-        priced_lines(purchases(carts))
-        .groupBy("product_id", "created_at", price)
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
-    )
+    sold = explode_lines(purchases(carts)).select("product_id", "created_at", "quantity", price)
     return (
         as_of(sold, list_prices, "product_id", "created_at", "list_price")
         .where(list_price.isNotNull())
         .groupBy("product_id")
         .agg(
-            F.sum("lines").alias("line_count"),
-            sum_or_zero(F.when(price < list_price, F.col("lines"))).alias("discounted_lines"),
+            F.count("*").alias("line_count"),
+            F.count_if(price < list_price).alias("discounted_lines"),
             F.sum(F.col("quantity") * price).alias("paid_amount"),
             F.sum(F.col("quantity") * list_price).alias("list_amount"),
         )

@@ -43,7 +43,9 @@ class MergedTable:
         keyed = keyed.withColumn("deleted", F.col("deleted").eqNullSafe(True))
         key, version = F.col(self._key), F.struct(*VERSION)
         with cached(latest(keyed, [self._key], VERSION)) as incoming:
-            known = self.stored.history(incoming).select(key.alias("_key"), version.alias("_version"))
+            # Starting rows lose to any change, and this filter lets the scan skip their files.
+            changed = self.stored.history(incoming).where(F.col("change_no").isNotNull())
+            known = changed.select(key.alias("_key"), version.alias("_version"))
             outdated = (key == F.col("_key")) & (version <= F.col("_version"))
             batch_no = self.stored.log.next_batch() if batch_no is None else batch_no
             self.stored.upsert(batch_no, self._to_rows(incoming.join(known, outdated, "anti")))

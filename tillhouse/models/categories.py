@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,9 @@ from tillhouse.shop.records import current_products
 
 HELD_OUT_ONE_IN = 5
 
+# Each term counts as if it had been seen this many more times, spread over the categories by their size.
+PRIOR_SIGHTINGS = 10.0
+
 # The model is sent to every executor. It has one weight per category and term, 32 MB of them at most.
 MAX_WEIGHTS = 4_000_000
 MAX_CATEGORIES = 10_000
@@ -42,16 +45,23 @@ def suggest_categories(products: DataFrame) -> DataFrame:
 
 
 def classify(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``predicted``: the ``label`` of the examples that best fits a row's ``terms``, null without examples."""
-    label_count = examples.select("label").distinct().count()
-    if not label_count:
+    """Add ``predicted``: the ``label`` of the examples that best fits a row's ``terms``, null without examples.
+
+    Plain smoothing would let every rare term speak for the largest label. So the labels are weighted
+    to equally many terms for training, and the thresholds bring their true sizes back in.
+    """
+    sizes = examples.groupBy("label").agg(F.sum(F.size("terms"))).orderBy("label").take(MAX_CATEGORIES + 1)
+    if not sizes:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
-    if label_count > MAX_CATEGORIES:
-        raise ValueError(f"{label_count} categories are more than the {MAX_CATEGORIES} that one model can hold")
-    labels = StringIndexer(inputCol="label", outputCol="label_no").fit(examples)
+    if len(sizes) > MAX_CATEGORIES:
+        raise ValueError(f"one model cannot hold more than {MAX_CATEGORIES} categories")
+    labels, all_terms = [label for label, _ in sizes], sum(terms for _, terms in sizes)
+    rarities = [all_terms / terms for _, terms in sizes]
+    numbered = StringIndexerModel.from_labels(labels, "label", "label_no").transform(examples)
+    weighted = numbered.withColumn("rarity", F.lit(rarities)[F.col("label_no").cast("int")])
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_WEIGHTS // max(label_count, 16)),
-        NaiveBayes(labelCol="label_no", smoothing=0.5, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_WEIGHTS // max(len(labels), 16)),
+        NaiveBayes(labelCol="label_no", weightCol="rarity", thresholds=rarities, smoothing=PRIOR_SIGHTINGS),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(examples)).transform(rows)
+    return Pipeline(stages=stages).fit(weighted).transform(rows)

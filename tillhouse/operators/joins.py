@@ -49,12 +49,12 @@ def as_of(events: DataFrame, states: DataFrame, key: str, time: str, value: str)
     ``states`` has one row per key and time; a null time means "from the start". Both sides are laid
     on one timeline, so the cost is a sort however many events and states a single key has.
     """
-    details = [column for column in events.columns if column not in (key, time)]
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
         states.select(key, time, F.lit(False).alias("_is_event"), F.struct(time, value).alias("_state")),
         allowMissingColumns=True,
     )
     order = [time, "_is_event"]
-    blocked = in_blocks(timeline, key, *order, *details)
+    # Equal events are told apart by the task that read them, so that they too can be cut into blocks.
+    blocked = in_blocks(timeline.withColumn("_task", F.spark_partition_id()), key, *order, "_task")
     matched = with_preceding(blocked, [key], order, maxima={"_state": F.col("_state")})
     return matched.where("_is_event").select(*events.columns, F.col("_state")[value].alias(value))

@@ -20,7 +20,8 @@ from tillhouse.quality.profiles import shapes, with_values
 # Records that use data as keys have no useful schema. Beyond this many typed paths inference fails.
 MAX_TYPED_PATHS = 10_000
 
-_SCALARS = {"integer": T.LongType(), "float": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
+# Numbers are read as floats if more than this share of them is written so. Fewer count as strays.
+STRAY_SHARE = 0.05
 
 
 @dataclass
@@ -31,13 +32,19 @@ class _Ballot:
     below: dict[str | None, _Ballot] = field(default_factory=lambda: defaultdict(_Ballot))
 
     def data_type(self) -> T.DataType:
-        votes = {name: count for name, count in self.votes.items() if name != "null"}
-        winner = max(sorted(votes), key=votes.get, default="string")
-        if winner == "object":
-            return self.struct()
-        if winner == "array":
-            return T.ArrayType(self.below[None].data_type())
-        return _SCALARS[winner]
+        numbers = self.votes["integer"] + self.votes["float"]
+        votes = {name: self.votes[name] for name in ("string", "object", "array", "boolean")} | {"number": numbers}
+        match max(votes, key=votes.get):
+            case "object":
+                return self.struct()
+            case "array":
+                return T.ArrayType(self.below[None].data_type())
+            case "number":
+                return T.DoubleType() if self.votes["float"] > STRAY_SHARE * numbers else T.LongType()
+            case "boolean":
+                return T.BooleanType()
+            case _:
+                return T.StringType()
 
     def struct(self) -> T.StructType:
         keys = sorted(step for step in self.below if step is not None)

@@ -128,15 +128,9 @@ def sales_by(lines: DataFrame, *keys: Column | str) -> DataFrame:
     return lines.groupBy(*keys).agg(F.sum("quantity").alias("items_sold"), F.sum("amount").alias("total_sales"))
 
 
-def add_up_sales(sales: DataFrame, *keys: str) -> DataFrame:
-    """The result of ``sales_by`` summed up to coarser keys."""
-    return sales.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in SALES])
-
-
 def sales_by_category(lines: DataFrame, catalogue: DataFrame, period: str, how: str = "inner") -> DataFrame:
-    """Sales per ``category`` and column ``period``. Lines are summed per product before the join."""
-    per_product = sales_by(lines, "product_id", period)
-    return add_up_sales(lookup(per_product, catalogue, "product_id", how), "category", period)
+    """Sales per ``category`` and column ``period``; a left join gives unknown products a null category."""
+    return sales_by(lookup(lines, catalogue, "product_id", how), "category", period)
 
 
 def spending_per_user(carts: DataFrame) -> DataFrame:
