@@ -27,7 +27,7 @@ def suggest_categories(products: DataFrame) -> DataFrame:
 
     The labelled products whose id is divisible by five are ``held_out`` of training, to measure it by.
     """
-    words = F.regexp_extract_all(F.lower(F.upper("title")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.upper("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     brand = F.concat_ws(" ", F.lit("brand:"), folded("brand"))
     described = materialize(
         current_products(products, "title", "brand", "category")
@@ -50,18 +50,19 @@ def classify(rows: DataFrame, examples: DataFrame) -> DataFrame:
     Plain smoothing would let every rare term speak for the largest label. So the labels are weighted
     to equally many terms for training, and the thresholds bring their true sizes back in.
     """
-    sizes = examples.groupBy("label").agg(F.sum(F.size("terms"))).orderBy("label").take(MAX_CATEGORIES + 1)
+    per_label = examples.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("terms")).alias("terms"))
+    sizes = per_label.orderBy("label").take(MAX_CATEGORIES + 1)
     if not sizes:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
     if len(sizes) > MAX_CATEGORIES:
         raise ValueError(f"one model cannot hold more than {MAX_CATEGORIES} categories")
-    labels, all_terms = [label for label, _ in sizes], sum(terms for _, terms in sizes)
-    rarities = [all_terms / terms for _, terms in sizes]
+    labels, all_terms = [size.label for size in sizes], sum(size.terms for size in sizes)
+    weights, thresholds = [all_terms / size.terms for size in sizes], [1 / size.examples for size in sizes]
     numbered = StringIndexerModel.from_labels(labels, "label", "label_no").transform(examples)
-    weighted = numbered.withColumn("rarity", F.lit(rarities)[F.col("label_no").cast("int")])
+    weighted = numbered.withColumn("weight", F.lit(weights)[F.col("label_no").cast("int")])
     stages = [
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_WEIGHTS // max(len(labels), 16)),
-        NaiveBayes(labelCol="label_no", weightCol="rarity", thresholds=rarities, smoothing=PRIOR_SIGHTINGS),
+        NaiveBayes(labelCol="label_no", weightCol="weight", thresholds=thresholds, smoothing=PRIOR_SIGHTINGS),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
     return Pipeline(stages=stages).fit(weighted).transform(rows)
