@@ -42,7 +42,9 @@ class LandingFolder(Landing):
         table = rows.cast(schema) if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, schema)
         folder = Path(self.folder, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+        # Spark ignores the hidden name, so a running stream never sees half a file.
+        pq.write_table(table, folder / ".landing")
+        (folder / ".landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
         return self.table(name)
 
 

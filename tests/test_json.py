@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tests.support import at, frame, raw_record, rows_of, stated
 from tillhouse.functions.json_typing import misfits, typed_fields
 from tillhouse.functions.json_values import field, json_shape, json_text, json_type, with_json_fields
-from tillhouse.quality import jobs, profiles
+from tillhouse.quality import inference, jobs, profiles
 
 
 def parsed(spark, texts):
@@ -97,7 +97,10 @@ def test_drift_skips_empty_weeks_and_needs_more_than_half(landed):
 def test_inference_follows_the_majority_and_keeps_every_key(spark, landed):
     usual = {"id": 1, "price": 2.5, "lines": [{"n": 1}]}
     stray = {"id": "x", "price": 3, "Price": True, "a.b": {}, "lines": 5}
-    landed.add("raw_records", [raw_record("x", payload) for payload in (usual, usual, stray, "{")])
+    records = landed.add("raw_records", [raw_record("x", payload) for payload in (usual, usual, stray, "{")])
+    typed = inference.read_with_schema(records, inference.infer_schemas(records)["x"])
+    assert rows_of(typed.select("record.id", "record.lines.n")) == [(1, [1]), (1, [1]), (None, None)]
+
     schema = "struct<Price:boolean,a.b:struct<>,id:bigint,lines:array<struct<n:bigint>>,price:double>"
     result = rows_of(jobs.infer_resource_schema(spark, landed.folder), "misfits", "inferred_schema", "record")
     assert [(lost, inferred, json.loads(record)) for lost, inferred, record in result] == [

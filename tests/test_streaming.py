@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same, at, cart, query, rows_of, stated
 from tillhouse.storage.batch_tables import AppendTable
-from tillhouse.streaming import jobs
+from tillhouse.streaming import activity, jobs
 
 # Each job's streamed tables and its static ones.
 INPUTS = {
@@ -55,6 +55,19 @@ def test_a_crash_after_a_write_doubles_nothing(spark, small_sample_dir, landed,
     assert_same(job(spark, landed.folder, warehouse), stated(small_sample_dir, job.__name__))
 
 
+def test_a_running_stream_drops_copies_but_keeps_carts_that_differ_only_in_nulls(landed, warehouse):
+    no_values = dict.fromkeys(["id", "quantity", "price"])
+    stream = activity.distinct_carts(landed.stream("carts"), warehouse)
+    running = stream.start(every="100 milliseconds")
+    try:
+        for _ in range(2):
+            landed.add("carts", [cart(1, 7, products=lines) for lines in (None, [], [None], [no_values])] * 50)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(stream.result(), "line_count") == [(0,), (1,), (1,), (None,)]
+
+
 def test_a_late_cart_joins_two_sessions(spark, landed, warehouse):
     def sessions_after(*minutes):
         landed.add("carts", [cart(1, 7, created_at=at(minutes=minute)) for minute in minutes])

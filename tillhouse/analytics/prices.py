@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.joins import as_of, lookup
 from tillhouse.operators.ranking import medians
+from tillhouse.session import materialize
 from tillhouse.shop.records import explode_lines, product_states, purchases, sold_lines
 
 THRESHOLDS = (0, 25, 50, 100, 250)
@@ -19,19 +20,27 @@ def threshold_effects(carts: DataFrame, thresholds: Sequence[int] = THRESHOLDS)
     """What the carts load would keep under each price threshold, all of them tried in one go.
 
     A cart id, and likewise a buyer, is kept by exactly the thresholds below its highest price.
+    Only the ids that several users share have to be joined back to their carts.
     """
-    lines, price = sold_lines(carts), F.col("price")
-    per_cart = lines.groupBy("cart_id").agg(
-        F.max(price).alias("top_price"),
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("items"),
-        F.array(*[F.sum(F.when(price > threshold, F.col("amount"))) for threshold in thresholds]).alias("value_above"),
+    price = F.col("price")
+    per_cart = materialize(
+        sold_lines(carts)
+        .groupBy("cart_id")
+        .agg(
+            F.when(F.min("user_id") == F.max("user_id"), F.min("user_id")).alias("sole_owner"),
+            F.max(price).alias("top_price"),
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("items"),
+            F.array(*[F.sum(F.when(price > limit, F.col("amount"))) for limit in thresholds]).alias("value_above"),
+        )
     )
-    owners = lookup(lines.select("cart_id", "user_id").distinct(), per_cart.select("cart_id", "top_price"), "cart_id")
+    shared = materialize(per_cart.where("sole_owner IS NULL").select("cart_id", "top_price"))
+    sharers = lookup(sold_lines(carts), shared, "cart_id").select("user_id", "top_price")
+    owners = sharers.union(per_cart.select("sole_owner", "top_price").dropna())
     per_buyer = owners.groupBy("user_id").agg(F.max("top_price").alias("top_price"))
 
-    def effect(position, threshold):
-        def kept(name):
+    def effect(position: int, threshold: int) -> Column:
+        def kept(name: str) -> Column:
             return F.when(F.col("top_price") > threshold, F.col(name))
 
         return F.struct(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import on_dates, utc_date
 from tillhouse.incremental.merging import VERSION
 from tillhouse.operators.calendar import DateSpan, fill_dates
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest
 from tillhouse.operators.running import in_blocks, with_preceding
 from tillhouse.shop import records

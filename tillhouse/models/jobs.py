@@ -20,7 +20,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, held_out_days: int = 28) -> DataFrame:
-    """Recommend ten new products to each buyer. The last ``held_out_days`` are kept back to judge them by."""
+    """Recommend ten new products to each buyer. The last ``held_out_days`` are kept back to measure them by."""
     carts = Landing(spark, data_dir).table("carts")
     return recommendations.recommend(recommendations.earlier_purchases(carts, held_out_days))
 

@@ -26,6 +26,9 @@ MIN_RULE_BASKETS = 3
 MIN_CONFIDENCE = 0.02
 PRIOR_BASKETS = 20
 
+# A user's candidates are scored in one part per this many products that they have.
+PRODUCTS_PER_PART = 1_000
+
 
 def earlier_purchases(carts: DataFrame, held_out_days: int) -> DataFrame:
     """The purchases before the last ``held_out_days`` dates of trade."""
@@ -36,13 +39,18 @@ def earlier_purchases(carts: DataFrame, held_out_days: int) -> DataFrame:
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     """For each user of the purchases ``bought``, the ``count`` best products among those new to them."""
     owned = materialize(explode_lines(bought).select("user_id", "product_id").distinct())
+    sizes = materialize(owned.groupBy("user_id").agg(F.count("*").alias("size")))
     chart = _popularity_chart(owned)
     rules = lookup(_rules(Baskets.of(bought, "cart_id", "products.id")), chart.drop("place"), "product_id")
-    suggested = lookup(owned.toDF("user_id", "source"), rules, "source").drop("source")
+    owned = lookup(owned, sizes, "user_id")
     scores = (
-        suggested.unionByName(_popular_enough(owned, chart, count).withColumn("confidence", F.lit(0.0)))
+        lookup(owned.withColumnRenamed("product_id", "source"), rules, "source")
+        .drop("source")
+        .unionByName(_popular_enough(owned, sizes, chart, count).withColumn("confidence", F.lit(0.0)))
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
+        .withColumn("part", F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / PRODUCTS_PER_PART)))
+        .repartition("user_id", "part")
+        .groupBy("user_id", "part", "product_id")
         .agg((F.sum("confidence") + F.max("popularity")).alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
@@ -66,15 +74,14 @@ def _rules(baskets: Baskets) -> DataFrame:
     return rules.select(F.col("item").alias("source"), "product_id", confidence.alias("confidence"))
 
 
-def _popular_enough(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+def _popular_enough(owned: DataFrame, sizes: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     """Per user, some products among which are the ``count`` most popular that they do not have.
 
     Each of those lies at most ``count`` places behind the top of the chart or behind a product they
     have, and no further down than ``count`` plus the number they have.
     """
-    depths = owned.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    place, depth = F.col("place"), F.col("depth")
-    owned_places = lookup(lookup(owned, chart, "product_id"), depths, "user_id").where(place < depth)
-    starts = depths.withColumn("place", F.lit(0)).unionByName(owned_places.select("user_id", depth, place))
-    places = starts.select("user_id", F.explode(F.sequence(place + 1, F.least(place + count, depth))).alias("place"))
+    place, depth = F.col("place"), F.col("size") + count
+    owned_places = lookup(owned, chart, "product_id").where(place < depth).select("user_id", "size", place)
+    starts = sizes.withColumn("place", F.lit(0)).unionByName(owned_places)
+    places = starts.withColumn("place", F.explode(F.sequence(place + 1, F.least(place + count, depth))))
     return lookup(places.distinct(), chart, "place").drop("place")

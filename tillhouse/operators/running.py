@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.session import materialize
@@ -39,7 +39,7 @@ def with_preceding(
     aggregates = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
     measured = rows.withColumns({**sums, **maxima})
 
-    def over_earlier(window):
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate.over(earlier) for name, aggregate in aggregates.items()}
 

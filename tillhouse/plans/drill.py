@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 RUN_ID = "drill"
 
 
-@dataclass(frozen=True)
+@dataclass
 class _WarehouseWithOutage(Warehouse):
     unavailable_table: str = ""
 

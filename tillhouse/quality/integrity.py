@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, with_membership
@@ -18,7 +18,7 @@ DELIVERY_COLUMNS = ("record_no", "fetched_at")
 def find_orphans(carts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """The user and product ids that any cart row mentions but that do not exist."""
 
-    def missing(kind, mentioned_id, known):
+    def missing(kind: str, mentioned_id: Column, known: DataFrame) -> DataFrame:
         mentions = carts.select(mentioned_id.alias("missing_id"), F.col("id").alias("cart_id"), "fetched_at")
         known_ids = known.select(F.col("id").alias("missing_id")).distinct()
         unknown = lookup(mentions.where(F.col("missing_id").isNotNull()), known_ids, "missing_id", "anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from tillhouse.session import file_system, new_folder
 from tillhouse.storage.markers import Markers
 
+log = logging.getLogger(__name__)
+
 
 def _plain(name: str) -> str:
     if not re.fullmatch(r"[\w-]+(\.\w+)?", name):
@@ -19,7 +22,7 @@ def _plain(name: str) -> str:
     return name
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     """Holds tables, which readers find by name, and datasets, which stages hand to each other."""
 
@@ -31,12 +34,13 @@ class Warehouse:
     def __post_init__(self) -> None:
         # The catalog would resolve a relative folder differently from the writers.
         files, path = file_system(self.spark, self.folder)
-        object.__setattr__(self, "folder", files.makeQualified(path).toString())
+        self.folder = files.makeQualified(path).toString()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
         """An empty warehouse in the shared folder, for a job that was given none."""
         folder = new_folder(spark, label)
+        log.info("no warehouse was given, so a new one is started in %s", folder)
         return cls(spark, folder, folder.rpartition("/")[2])
 
     def path(self, name: str) -> str:

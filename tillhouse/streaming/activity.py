@@ -10,7 +10,7 @@ from tillhouse.session import cached
 from tillhouse.shop.records import cart_value, valid_carts
 from tillhouse.storage.batch_tables import UpsertTable
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.stream import Stream, first_copies
+from tillhouse.streaming.stream import Stream, fewer_copies, first_copies
 
 SESSION_SCHEMA = (
     "user_id bigint, session_start timestamp, session_end timestamp, cart_count bigint, total_amount decimal(38,2)"
@@ -38,7 +38,7 @@ def quick_edits(carts: DataFrame, changes: DataFrame, warehouse: Warehouse, with
     """
     span = within_hours * HOUR
     dated = carts.select("record_no", "id", "userid", "created_at").dropna(subset=["id", "created_at"])
-    bought = first_copies(dated, "record_no").withColumn("slot", time_slot("created_at", span))
+    bought = fewer_copies(dated, "record_no").withColumn("slot", time_slot("created_at", span))
     edit_slot = time_slot("modified_at", span)
     edits = first_copies(changes.select("change_no", "id", "deleted", "modified_at").dropna(subset="id"), "change_no")
     edits = edits.withColumn("slot", F.explode(F.array(edit_slot - 1, edit_slot)))
@@ -55,7 +55,7 @@ def quick_edits(carts: DataFrame, changes: DataFrame, warehouse: Warehouse, with
             F.col("deleted").eqNullSafe(True).alias("cancelled"),
         )
     )
-    return _appending(matches, warehouse, "quick_edits")
+    return _appending(matches.dropDuplicates(["record_no", "change_no"]), warehouse, "quick_edits")
 
 
 def shopping_sessions(carts: DataFrame, warehouse: Warehouse, gap_minutes: int = 30) -> Stream:
