@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
-from tests.support import assert_same, plan_of, stated
+from tests.support import LandingFolder, assert_same, plan_of, stated
 from tillhouse.catalog import all_jobs
 from tillhouse.reference_sql import reference_statements
 
@@ -14,18 +17,32 @@ STATED = [name for name in JOBS if name in reference_statements()]
 # Jobs that list something fixed, such as tables or rules, even when no data has landed.
 ROWS_WITHOUT_DATA = {"daily_run": 5, "daily_run_restart": 5, "rule_failure_counts": 23, "price_threshold_sweep": 5}
 
-# On empty tables these would only repeat a part of the daily run.
-PARTS_OF_DAILY_RUN = {"users_etl", "products_etl", "carts_etl", "user_summary", "category_summary"}
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, tmp_path_factory):
+    """The selected tests' jobs, run side by side since each leaves most cores idle."""
+    folders = {"sample": sample_dir, "empty": LandingFolder(spark, str(tmp_path_factory.mktemp("empty"))).folder}
+
+    def run(name, data):
+        result = JOBS[name](spark, folders[data])
+        return result, result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        in_session = inheritable_thread_target(spark)
+        yield {(case["name"], case["data"]): pool.submit(in_session(run), **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_same(result, stated(sample_dir, name))
+@pytest.mark.parametrize(("name", "data"), [(name, "sample") for name in STATED])
+def test_job_returns_what_its_sql_states(runs, sample_dir, name, data):
+    result, rows = runs[name, data].result()
+    assert_same(rows, stated(sample_dir, name))
     plan = plan_of(result)
     assert not [step for step in ("EvalPython", "CartesianProduct", "NestedLoopJoin") if step in plan]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in PARTS_OF_DAILY_RUN])
-def test_job_runs_before_any_data_has_landed(spark, landed, name):
-    assert len(JOBS[name](spark, landed.folder).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize(("name", "data"), [(name, "empty") for name in JOBS])
+def test_job_runs_before_any_data_has_landed(runs, name, data):
+    _, rows = runs[name, data].result()
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
