@@ -85,7 +85,7 @@ def test_responses_saved_as_files_are_pages_too(spark, tmp_path):
 
 def test_array_files_hold_every_record_once(spark, warehouse):
     records = frame(spark, "text string", [(f'{{"id":\n{number}}}',) for number in range(20)])
-    location = write_json_arrays(records, "text", warehouse, "records.json", records_per_file=2)
+    location = write_json_arrays(records, "text", warehouse, "records.json", bytes_per_file=18)
     assert {len(json.loads(text)) for text, in rows_of(spark.read.text(location, wholetext=True))} <= {1, 2}
     assert rows_of(read_json_arrays(spark, location, StructType.fromDDL("id bigint"))) == list(zip(range(20)))
 

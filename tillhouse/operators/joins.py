@@ -13,7 +13,7 @@ ROWS_PER_TILE = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key. A null key matches a null key.
+    """Join ``rows`` to a ``table`` that has one or a few rows per key. A null key matches a null key.
 
     Spark broadcasts the table if it measures it to be small, and otherwise splits the rows of a hot
     key over many tasks. It can split only when both sides come straight from a shuffle, and a table

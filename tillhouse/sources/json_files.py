@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +10,8 @@ from tillhouse.functions.json_typing import typed_fields
 from tillhouse.functions.json_values import field, with_json_fields
 from tillhouse.storage.warehouse import Warehouse
 
-RECORDS_PER_ARRAY_FILE = 2_000
+BYTES_PER_ARRAY_FILE = 4 << 20
+RECORDS_PER_RUN = 100_000
 
 
 def write_json_lines(records: DataFrame, warehouse: Warehouse, name: str) -> str:
@@ -26,16 +27,23 @@ def read_json_lines(spark: SparkSession, location: str, schema: StructType | str
 
 
 def write_json_arrays(
-    rows: DataFrame, text: str, warehouse: Warehouse, name: str, records_per_file: int = RECORDS_PER_ARRAY_FILE
+    rows: DataFrame, text: str, warehouse: Warehouse, name: str, bytes_per_file: int = BYTES_PER_ARRAY_FILE
 ) -> str:
     """Replace dataset ``name`` with files that each hold one array of the JSON in column ``text``.
 
-    An array file cannot be split, so every task packs its own rows into many small ones.
+    An array file cannot be split, so the rows are cut into runs, and each run into files of a bounded size.
     """
     location = warehouse.path(name)
     # The ids count up within a task, and no two tasks share a range of them.
-    file_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(records_per_file))
-    arrays = rows.withColumn("file_no", file_no).groupBy("file_no").agg(F.collect_list(text).alias("records"))
+    run_no = F.call_function("div", F.col("place"), F.lit(RECORDS_PER_RUN))
+    bytes_so_far = F.sum(F.octet_length(text)).over(Window.partitionBy("run_no").orderBy("place"))
+    arrays = (
+        rows.select(text, F.monotonically_increasing_id().alias("place"))
+        .withColumn("run_no", run_no)
+        .withColumn("file_no", F.ceil(bytes_so_far / bytes_per_file))
+        .groupBy("run_no", "file_no")
+        .agg(F.collect_list(text).alias("records"))
+    )
     documents = arrays.select(F.concat(F.lit("["), F.array_join("records", ",\n"), F.lit("]")))
     documents.write.mode("overwrite").option("maxRecordsPerFile", 1).text(location)
     return location

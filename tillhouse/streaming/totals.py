@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import HOUR, utc_hour
 from tillhouse.incremental.merging import TotalsTable
+from tillhouse.session import materialize
 from tillhouse.shop import records
 from tillhouse.sources.landing import SCHEMAS
 from tillhouse.storage.batch_tables import AppendTable, UpsertTable
@@ -18,7 +19,7 @@ def user_totals(carts: DataFrame, users: DataFrame, warehouse: Warehouse) -> Str
     """Keep spending and items per known user current. Only changed users are looked up and written."""
     schema = "user_id bigint, first_name string, total_spent decimal(38,2), total_items bigint, age bigint, city string"
     table = UpsertTable(warehouse, "streamed/user_summary", schema, ["user_id"])
-    profiles = records.current_users(users, "firstname AS first_name", "age", "address.city")
+    profiles = materialize(records.current_users(users, "firstname AS first_name", "age", "address.city"))
     dear_amount = F.when(F.col("price") > records.PRICE_THRESHOLD, F.col("amount"))
     totals = (
         records.sold_lines(carts.where(records.has_dear_line()))
@@ -43,7 +44,7 @@ def hourly_category_sales(
     schema = "hour_start timestamp, category string, items_sold bigint, total_sales decimal(38,2)"
     table = TotalsTable(warehouse, "streamed/hourly_sales", schema, ["hour_start", "category"])
     set_aside = AppendTable(warehouse, "streamed/late_carts", SCHEMAS["carts"])
-    catalogue = records.current_products(products, "category")
+    catalogue = materialize(records.current_products(products, "category"))
     in_time = (F.unix_micros("fetched_at") - F.unix_micros("created_at") <= max_delay_hours * HOUR).eqNullSafe(True)
 
     def store(batch: DataFrame, batch_no: int) -> None:
