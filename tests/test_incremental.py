@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import at, cart, product, rows_of, user
+from tests.support import at, cart, plan_of, product, rows_of, user
 from tillhouse.incremental import history, jobs, tables
+from tillhouse.incremental.progress import Progress
 
 # Far enough apart in landing time to fall into different batches.
 EARLY, LATE = at(days=1), at(days=400)
@@ -15,6 +16,15 @@ def change(day, landed=EARLY, **fields):
     return {"modified_at": at(days=day), "fetched_at": landed, **fields}
 
 
+def test_a_new_start_resumes_at_the_last_handled_date_and_filters_at_the_scan(landed, warehouse):
+    changes = landed.add("user_changes", [user(day, fetched_at=at(days=day)) for day in range(5)])
+    interrupted = Progress(warehouse, "job").batches(changes, dates_per_batch=2)
+    first, _ = next(interrupted), next(interrupted)
+    assert "LessThan(fetched_at" in plan_of(first)
+    resumed = Progress(warehouse, "job").batches(changes, dates_per_batch=2)
+    assert [rows_of(batch, "id") for batch in resumed] == [[(1,), (2,)], [(3,), (4,)]]
+
+
 def test_a_late_old_change_neither_overwrites_nor_revives_a_user(spark, landed, warehouse):
     landed.add("users", [user(1, 10), user(2, 20), user(3, 29), user(3, 30), user(None)])
     changes = [user(1, None, **change(5)), user(2, **change(5, deleted=True)), user(4, 40, **change(5))]

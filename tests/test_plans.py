@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import page, product, rows_of
+from tests.support import page, product, query_with, rows_of
 from tillhouse import cli
 from tillhouse.plans import daily, jobs
 from tillhouse.plans.entries import Resource, Summary, TypedLoad
@@ -32,6 +32,12 @@ def test_a_new_run_leaves_nothing_of_the_last(spark, landed, warehouse):
     assert published == [('2,"",tea,"J, ""o""",60.500000000',), ("product_id,name,category,brand,price",)]
 
 
+def test_every_pulled_user_of_the_sample_is_loaded_or_reported(spark, sample_dir):
+    rejects = jobs.daily_run_rejects(spark, sample_dir).where("resource_type = 'users'")
+    not_loaded = "SELECT count(*) - (SELECT count(*) FROM users_etl) FROM pulled_items WHERE resource_type = 'users'"
+    assert rows_of(rejects.selectExpr("sum(items)")) == query_with(sample_dir, not_loaded, "pulled_items", "users_etl")
+
+
 def test_a_resource_and_a_summary_can_be_added_in_sql(landed, warehouse):
     reviews = Resource(
         name="reviews",

@@ -46,4 +46,5 @@ def start_of(date: datetime.date) -> Column:
 
 def on_dates(moment: str, first: datetime.date, last: datetime.date) -> Column:
     """Whether a timestamp falls on one of the UTC dates from ``first`` to ``last``."""
-    return (F.col(moment) >= start_of(first)) & (F.col(moment) < start_of(last + datetime.timedelta(days=1)))
+    end = F.timestamp_micros(F.unix_micros(start_of(last)) + DAY)
+    return (F.col(moment) >= start_of(first)) & (F.col(moment) < end)

@@ -24,6 +24,8 @@ RUNTIME_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a read for every write. The state's size in bytes is still reported.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A join of two streams keeps one store per partition instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
