@@ -13,6 +13,7 @@ from tillhouse.sources import jobs, pages
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.csv_uploads import parse_uploads
 from tillhouse.sources.json_files import read_json_arrays, write_json_arrays
+from tillhouse.sources.landing import Landing
 
 
 def items(*ids):
@@ -75,11 +76,11 @@ def test_the_sample_items_keep_their_content(spark, sample_dir):
 
 
 def test_responses_saved_as_files_are_pages_too(spark, tmp_path):
-    pull = tmp_path / "users" / "7"
+    pull = tmp_path / "responses" / "users" / "7"
     pull.mkdir(parents=True)
     for skip, ids in {0: [1, 2], 2: [3], 10: []}.items():
         (pull / f"{skip}.json").write_text(json.dumps({"users": items(*ids)}, indent=1))
-    unpacked = pages.unpack(pages.read_page_files(spark, str(tmp_path)))
+    unpacked = pages.unpack(Landing(spark, str(tmp_path)).table("api_pages"))
     assert rows_of(unpacked.drop("item")) == [(7, "users", number, number) for number in (1, 2, 3)]
 
 

@@ -31,8 +31,8 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component``; those smallest nodes get no row.
 
-    Links point to their smaller end and are rewired until every component is a star, which takes a
-    number of passes logarithmic in its size (Kiveris et al., Connected Components in MapReduce and Beyond).
+    Links point to their smaller end and are rewired until every component is a star, and a chain
+    about halves with each pass (Kiveris et al., Connected Components in MapReduce and Beyond).
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
     links = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))

@@ -16,7 +16,8 @@ from tillhouse.operators.running import in_blocks, with_preceding
 from tillhouse.session import materialize
 
 # Where more sets than this have the same rare item, they are divided further by MinHash bands.
-CROWD = 5_000
+# For fewer, comparing their bitmaps costs less than making the bands.
+CROWD = 20_000
 HASHES_PER_BAND = 4
 MISS_RATE_IN_CROWDS = 0.001
 

@@ -72,7 +72,10 @@ def infer_schemas(records: DataFrame) -> dict[str, T.StructType]:
 
 
 def read_with_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """The well-formed records with their typed ``record`` and the ``misfits`` that became null in it."""
+    """The well-formed records with their typed ``record`` and the ``misfits`` that became null in it.
+
+    Keys that differ only in case are separate fields; selecting one needs ``spark.sql.caseSensitive``.
+    """
     fields = F.col("fields")
     return json_objects(records, "payload").select(
         *records.columns,

@@ -1,4 +1,7 @@
-"""The landing folder: one Parquet file or folder ``<name>.parquet`` per input table."""
+"""The landing folder: one Parquet file or folder ``<name>.parquet`` per input table.
+
+In place of ``api_pages.parquet`` it may hold a folder ``responses`` of API responses saved as files.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import configure
+from tillhouse.session import configure, file_system
+from tillhouse.sources.pages import read_page_files
 
 _USER = (
     "id bigint, firstname string, lastname string, gender string, age bigint, "
@@ -50,6 +54,8 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         """All rows that have landed. Raw text that would leave most cores idle is spread over more of them."""
+        if name == "api_pages" and not self._holds("api_pages.parquet") and self._holds("responses"):
+            return read_page_files(self.spark, f"{self.folder}/responses")
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
         if name in RAW_TEXT_TABLES and 0 < (splits := rows.rdd.getNumPartitions()) <= cores // 2:
@@ -67,3 +73,7 @@ class Landing:
         # The braces make the path a pattern, which may match a single file as well as a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+
+    def _holds(self, name: str) -> bool:
+        files, path = file_system(self.spark, f"{self.folder}/{name}")
+        return files.exists(path)

@@ -27,7 +27,7 @@ OFFSETS_PER_BLOCK = 1_000_000
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Responses saved as ``<folder>/<resource>/<pull id>/<offset>.json``, as rows of landed pages."""
-    files = spark.read.format("binaryFile").load(f"{folder}/*/*/*.json")
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
     resource, pull, offset = (F.regexp_extract("path", r"([^/]+)/(\d+)/(\d+)\.json$", part) for part in (1, 2, 3))
     return files.select(
         F.xxhash64("path").alias("page_id"),

@@ -1,4 +1,4 @@
-"""Streams that keep sums over the arriving carts current."""
+"""Streams that keep sums over the arriving carts current. Users and products are read once per start."""
 
 from __future__ import annotations
 
