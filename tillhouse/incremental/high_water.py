@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import start_of, utc_date
@@ -42,12 +42,11 @@ class HighWaterFeed:
         run_date = F.col("run_date")
         pending = landed.withColumn("run_date", utc_date("fetched_at")).distinct()
         mark = F.max("day_mark").over(Window.orderBy(run_date).rowsBetween(Window.unboundedPreceding, -1))
-        marks = F.struct(run_date, F.unix_micros("mark_before"), F.unix_micros("mark_after"))
-        if last_run := self._log.read().agg(F.max(marks)).first()[0]:
-            last_date, (mark_before, mark_after) = last_run[0], (F.timestamp_micros(F.lit(m)) for m in last_run[1:])
-            taken = self.changes.read().where(run_date == last_date)
-            pending = pending.where(F.col("fetched_at") >= start_of(last_date)).join(taken, "change_no", "anti")
-            mark = F.when(run_date == last_date, mark_before).otherwise(F.greatest(mark, mark_after))
+        if last := self._last_run():
+            before, after = (F.timestamp_micros(F.lit(micros)) for micros in (last.before, last.after))
+            taken = self.changes.read().where(run_date == last.run_date)
+            pending = pending.where(F.col("fetched_at") >= start_of(last.run_date)).join(taken, "change_no", "anti")
+            mark = F.when(run_date == last.run_date, before).otherwise(F.greatest(mark, after))
 
         with cached(pending):
             # One row per date: small enough for a single window and for a broadcast.
@@ -57,6 +56,11 @@ class HighWaterFeed:
             self.changes.append(batch_no, marked.withColumn("is_late", is_late))
         self._log.append(batch_no, self._summed_up(batch_no))
 
+    def _last_run(self) -> Row | None:
+        """The last ``run_date`` with the mark ``before`` and ``after`` it, in microseconds and so free of any zone."""
+        run = F.expr("struct(run_date, unix_micros(mark_before) AS before, unix_micros(mark_after) AS after)")
+        return self._log.read().agg(F.max(run)).first()[0]
+
     def _summed_up(self, batch_no: int) -> DataFrame:
         return (
             self.changes.read([batch_no])

@@ -28,9 +28,11 @@ OFFSETS_PER_BLOCK = 1_000_000
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Responses saved as ``<folder>/<resource>/<pull id>/<offset>.json``, as rows of landed pages."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
-    resource, pull, offset = (F.regexp_extract("path", r"([^/]+)/(\d+)/(\d+)\.json$", part) for part in (1, 2, 3))
+    # A filter on what is taken from this column skips the other files without opening them.
+    path = F.col("_metadata.file_path")
+    resource, pull, offset = (F.regexp_extract(path, r"([^/]+)/(\d+)/(\d+)\.json$", part) for part in (1, 2, 3))
     return files.select(
-        F.xxhash64("path").alias("page_id"),
+        F.xxhash64(path).alias("page_id"),
         pull.cast("bigint").alias("pull_id"),
         resource.alias("resource_type"),
         F.lit(1).alias("attempt"),
