@@ -55,6 +55,7 @@ def store_blocks(docs: DataFrame, describe: Callable[[pa.Table], Arrays], names:
             for name in names:
                 row |= {name: [pack(arrays[name])], f"{name}_size": [arrays[name].nbytes]}
             yield pa.record_batch(row)
+            _release_memory()
 
     schema = ", ".join(["doc_ids array<long>", *(f"{name} binary, {name}_size long" for name in names)])
     blocks = docs.mapInArrow(partial(as_rows, block_bytes=BLOCK_BYTES), schema)
@@ -138,6 +139,7 @@ def finish_blocks(
         stored = {name: unpack(block[name][0].as_py()) for name in names}
         joined = {name: _in_place(received.filter(pc.equal(received["name"], name))) for name in answer_names}
         columns = {name: _for_spark(values) for name, values in finish(**stored, **joined).items()}
+        _release_memory()
         return pa.table({"doc_id": block["doc_ids"][0].values, **columns})
 
     answer_names = list(answers)
@@ -205,6 +207,11 @@ def _in_place(answers: pa.Table) -> pa.Array:
     return pa.concat_arrays([unpack(values) for values in answers["values"].to_pylist()]).take(np.argsort(places))
 
 
+def _release_memory() -> None:
+    """Arrow and NumPy allocate apart, so what Arrow keeps in reserve would add to the next peak of NumPy."""
+    pa.default_memory_pool().release_unused()
+
+
 def _for_spark(values: pa.Array | np.ndarray) -> pa.Array:
     """The values with the 32-bit offsets that Spark expects."""
     if isinstance(values, np.ndarray):

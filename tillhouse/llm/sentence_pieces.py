@@ -26,12 +26,16 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 # Appended to a model it overrides these settings, so that chunks are not normalised a second time.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
+_CHUNKS_AT_ONCE = 10_000
 
-def encode(docs: DataFrame, model_file: str, add_begin: bool = False, add_end: bool = False) -> DataFrame:
+
+def encode(
+    docs: DataFrame, model_file: str, add_begin: bool = False, add_end: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` that the ``sentencepiece`` library gives its text, without sampling.
 
-    The model is read on the submitting machine. If one of its pieces spans words, a ``ValueError``
-    is raised.
+    ``round_trip`` adds what ``decode`` would, in the same task. The model is read on the submitting
+    machine. If one of its pieces spans words, a ``ValueError`` is raised.
 
     A null or empty text has only the begin and end ids that were asked for, and a long one is
     encoded whole. Every row gives one result row, also if its id is null or repeated.
@@ -50,14 +54,19 @@ def encode(docs: DataFrame, model_file: str, add_begin: bool = False, add_end: b
 
     def segment(chunks: pa.Array, _: np.ndarray) -> pa.Array:
         segmenter = SentencePieceProcessor(model_proto=shared.value + _NO_NORMALIZATION, num_threads=1)
-        return pa.array(segmenter.encode(chunks.to_pylist()), pa.large_list(pa.int32()))
+        runs = (chunks.slice(start, _CHUNKS_AT_ONCE).to_pylist() for start in range(0, len(chunks) + 1, _CHUNKS_AT_ONCE))
+        return pa.concat_arrays([pa.array(segmenter.encode(run), pa.large_list(pa.int32())) for run in runs])
 
     def join_back(places: pa.Array, chunk_ids: pa.Array) -> Arrays:
-        return {"ids": _framed(expanded(places, chunk_ids), before, after)}
+        ids = _framed(expanded(places, chunk_ids), before, after)
+        if not round_trip:
+            return {"ids": ids}
+        return {"ids": ids, "decoded": _decoded(ids, SentencePieceProcessor(model_proto=shared.value))}
 
     blocks = store_blocks(texts(docs), describe, ["chunks", "places"])
     chunk_ids = Vocabulary(blocks, "chunks").compute(segment)
-    return finish_blocks(blocks, ["places"], {"chunk_ids": chunk_ids}, join_back, "ids array<int>")
+    schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return finish_blocks(blocks, ["places"], {"chunk_ids": chunk_ids}, join_back, schema)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -69,15 +78,18 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=shared.value, num_threads=1)
-        for lists in batches:
-            yield pa.array((processor.decode(ids.values.to_numpy()) if len(ids) else "" for ids in lists), pa.string())
+        processor = SentencePieceProcessor(model_proto=shared.value)
+        return (_decoded(lists, processor) for lists in batches)
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
     has_null = F.array_contains(ids, -1).isNull()
     return encoded.withColumn("decoded", decoded(F.when(has_null, F.array_compact(ids)).otherwise(ids)))
 
 
+def _decoded(lists: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    return pa.array((processor.decode(ids.values.to_numpy()) if len(ids) else "" for ids in lists), pa.string())
+
+
 def _chunked(normalized: pa.Array) -> Arrays:
     """The distinct chunks of some normalised texts, and each text as the places of its chunks among them."""
     data, offsets = flat(normalized)
