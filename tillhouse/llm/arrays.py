@@ -14,6 +14,7 @@ import zstandard
 ROW_BYTES = 64
 
 _PART_HEADER = "<cQ"
+_PART_HEADER_BYTES = struct.calcsize(_PART_HEADER)
 
 
 def regrouped(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
@@ -100,11 +101,15 @@ def pack(values: pa.Array | np.ndarray) -> bytes:
     else:
         data, offsets = flat(values)
         parts = [data, np.diff(offsets).astype(np.uint32)]
+    # Text repays a harder search for repeats. Each plane is coded on its own, as their statistics differ.
+    compressor = zstandard.ZstdCompressor(5 if parts[0].dtype == np.uint8 else 1)
+    stream = compressor.compressobj(sum(_PART_HEADER_BYTES + part.nbytes for part in parts))
     chunks = []
     for part in parts:
-        planes = part.view(np.uint8).reshape(-1, part.itemsize).T
-        chunks += [struct.pack(_PART_HEADER, part.dtype.char.encode(), part.nbytes), planes.tobytes()]
-    return zstandard.compress(b"".join(chunks), 1)
+        chunks.append(stream.compress(struct.pack(_PART_HEADER, part.dtype.char.encode(), part.nbytes)))
+        for plane in part.view(np.uint8).reshape(-1, part.itemsize).T:
+            chunks += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*chunks, stream.flush()])
 
 
 def unpack(packed: bytes) -> pa.Array:
@@ -112,7 +117,7 @@ def unpack(packed: bytes) -> pa.Array:
     raw, start, parts = zstandard.decompress(packed), 0, []
     while start < len(raw):
         code, size = struct.unpack_from(_PART_HEADER, raw, start)
-        kind, start = np.dtype(code.decode()), start + struct.calcsize(_PART_HEADER)
+        kind, start = np.dtype(code.decode()), start + _PART_HEADER_BYTES
         planes = np.frombuffer(raw, np.uint8, size, start).reshape(kind.itemsize, -1)
         parts.append(np.stack(planes, axis=1).reshape(-1).view(kind))
         start += size

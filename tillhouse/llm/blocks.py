@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, pack, regrouped, unpack
-from tillhouse.session import materialize
+from tillhouse.session import file_system, materialize, new_folder
 
 # The text in a block and the keys in a shard. A task needs about ten times as much memory.
 BLOCK_BYTES = 16 << 20
@@ -59,7 +59,7 @@ def store_blocks(docs: DataFrame, describe: Callable[[pa.Table], Arrays], names:
 
     schema = ", ".join(["doc_ids array<long>", *(f"{name} binary, {name}_size long" for name in names)])
     blocks = docs.mapInArrow(partial(as_rows, block_bytes=BLOCK_BYTES), schema)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return _stored_by_block(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 class Vocabulary:
@@ -148,6 +148,23 @@ def finish_blocks(
     return paired.applyInArrow(documents, f"doc_id long, {schema}")
 
 
+def _stored_by_block(blocks: DataFrame) -> DataFrame:
+    """Like ``materialize``, but in buckets, so that answers are sent to the blocks and these stay where they are."""
+    spark = blocks.sparkSession
+    folder = new_folder(spark, "blocks")
+    name = folder.rpartition("/")[2]
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    blocks.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), "block").saveAsTable(
+        name, "parquet", "errorifexists", path=folder
+    )
+    files, path = file_system(spark, folder)
+    files.deleteOnExit(path)
+    # Only the catalog can tell Spark about buckets. The DataFrame remembers them once the name is gone.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 class _Merged:
     """The distinct ``keys`` of some slices, in an order that does not depend on the order of their arrival."""
 
