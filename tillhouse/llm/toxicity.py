@@ -85,7 +85,8 @@ def fit_toxicity(
     model = _ratios(_bigram_counts(sample))
     graded = sample.select(_evidence(docs.sparkSession, model, F.col("text")), "toxic").toArrow()
     evidence, is_toxic = (column.to_numpy() for column in graded.columns)
-    slope, intercept = _logistic_fit(evidence, is_toxic, weights[is_toxic])
+    # Examples that lean to the ordinary count as neutral, so that a mere lack of evidence never looks toxic.
+    slope, intercept = _logistic_fit(np.maximum(evidence, 0), is_toxic, weights[is_toxic])
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -206,7 +207,10 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _evidence(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
-    """The signed root of a text's log-likelihood ratio per token. The root keeps extreme texts from ruling the fit."""
+    """A text's log-likelihood ratio per token, of which the root is taken if it is positive.
+
+    That spreads out weak signs of toxicity and keeps extreme texts from ruling the fit.
+    """
     shared = spark.sparkContext.broadcast(astuple(model)[:3])
 
     @F.arrow_udf("double")
@@ -220,7 +224,7 @@ def _evidence(spark: SparkSession, model: ToxicityModel, text: Column) -> Column
                 backed_off = _looked_up(contexts, before, 0.0) + _looked_up(unigrams, words, 0.0)
                 ratio += np.add.reduceat(_looked_up(pairs, _pair(before, words), backed_off), offsets[:-1])
                 tokens += np.diff(offsets)
-            results.append(np.sign(ratio) * np.sqrt(np.abs(ratio) / tokens))
+            results.append(np.sqrt(np.maximum(ratio, 0) / tokens) + np.minimum(ratio, 0) / tokens)
         return pa.array(np.concatenate(results))
 
     return evidence(text)
