@@ -7,6 +7,7 @@ import datetime
 import io
 import itertools
 import json
+import random
 import uuid
 from collections.abc import Iterable
 from decimal import Decimal
@@ -113,6 +114,12 @@ def query(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def shuffled_half(data_dir: str, name: str, half: int) -> pa.Table:
+    """One of two halves of a table, each of which has rows of all dates in no order."""
+    rows = query(data_dir, f"FROM {name}")
+    return rows.take(random.Random(4).sample(range(len(rows)), len(rows))[half::2])
+
+
 def stated(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's reference statements."""
     return query(data_dir, reference_statements()[name])

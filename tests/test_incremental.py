@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import at, cart, plan_of, product, rows_of, user
+from tests.support import assert_same, at, cart, product, rows_of, shuffled_half, stated, user
+from tillhouse.estimates.jobs import approx_rolling_buyers
 from tillhouse.incremental import history, jobs, tables
-from tillhouse.incremental.progress import Progress
+from tillhouse.incremental.merging import TotalsTable
+from tillhouse.incremental.progress import DATES_PER_BATCH, Progress
+
+INPUTS = {
+    jobs.incremental_fetch: ["cart_changes"],
+    jobs.users_upsert: ["users", "user_changes"],
+    jobs.carts_merge: ["carts", "cart_changes"],
+    jobs.user_summary_refresh: ["carts", "cart_changes"],
+    jobs.category_summary_refresh: ["carts", "products", "product_changes"],
+    jobs.carts_append_by_day: ["carts"],
+    approx_rolling_buyers: ["carts"],
+}
 
-# Far enough apart in landing time to fall into different batches.
 EARLY, LATE = at(days=1), at(days=400)
 
 
@@ -16,13 +27,33 @@ def change(day, landed=EARLY, **fields):
     return {"modified_at": at(days=day), "fetched_at": landed, **fields}
 
 
-def test_a_new_start_resumes_at_the_last_handled_date_and_filters_at_the_scan(landed, warehouse):
-    changes = landed.add("user_changes", [user(day, fetched_at=at(days=day)) for day in range(5)])
-    interrupted = Progress(warehouse, "job").batches(changes, dates_per_batch=2)
-    first, _ = next(interrupted), next(interrupted)
-    assert "LessThan(fetched_at" in plan_of(first)
-    resumed = Progress(warehouse, "job").batches(changes, dates_per_batch=2)
-    assert [rows_of(batch, "id") for batch in resumed] == [[(1,), (2,)], [(3,), (4,)]]
+@pytest.mark.parametrize("job", INPUTS)
+def test_two_shuffled_deliveries_give_the_result_of_one(spark, small_sample_dir, landed, warehouse, job):
+    for half in range(2):
+        for name in INPUTS[job]:
+            landed.add(name, shuffled_half(small_sample_dir, name, half))
+        result = job(spark, landed.folder, warehouse)
+    is_stated = job is not approx_rolling_buyers
+    assert_same(result, stated(small_sample_dir, job.__name__) if is_stated else job(spark, small_sample_dir))
+
+
+def test_a_start_takes_only_new_files_and_repeats_those_on_which_the_last_one_failed(landed, warehouse):
+    taken = []
+
+    def handle(rows):
+        taken.append(rows_of(rows, "id"))
+        if len(taken) == 3:
+            raise OSError("a crash made up for the test")
+
+    progress = Progress(landed, warehouse, "job")
+    landed.add("user_changes", [user(1, fetched_at=at(days=9_999))])
+    progress.take_by_landing_time("user_changes", handle)
+    landed.add("user_changes", [user(2 + day // DATES_PER_BATCH, fetched_at=at(days=day)) for day in range(93)])
+    with pytest.raises(Exception, match="made up"):
+        progress.take_by_landing_time("user_changes", handle)
+    for _ in range(2):
+        progress.take_by_landing_time("user_changes", handle)
+    assert taken == [[(1,)], *[[(2,)] * DATES_PER_BATCH, [(3,)]] * 2]
 
 
 def test_a_late_old_change_neither_overwrites_nor_revives_a_user(spark, landed, warehouse):
@@ -65,21 +96,30 @@ def test_a_moved_cart_counts_only_for_its_new_owner(spark, edited_carts, warehou
         assert rows_of(jobs.user_summary_refresh(spark, edited_carts, warehouse)) == [(8, 1, 3, 140), (9, 1, 1, 60)]
 
 
-def test_past_sales_follow_a_product_even_if_batches_repeat_or_come_backwards(landed, warehouse):
-    carts = landed.add("carts", [cart(1, 7, (1, 2, 60), (2, 1, 10))])
-    products = landed.add("products", [product(1, 60, "old"), product(2, 10, "cheap"), product(3, 60, "gone")])
-    changes = landed.add(
-        "product_changes",
-        [
-            product(1, category="between", **change(1)),
-            product(1, category="new", **change(2)),
-            product(2, 99, "cheap", **change(2)),
-            product(3, None, **change(2)),
-        ],
-    )
-    older, newer = changes.where("category = 'between'"), changes.where("category != 'between'")
-    summary = tables.refresh_category_totals(warehouse, carts, products, [newer, older, newer])
-    assert rows_of(summary) == [("cheap", 1, 10), ("new", 2, 120)]
+def test_past_sales_follow_a_product_even_if_changes_repeat_or_come_backwards(spark, landed, warehouse):
+    landed.add("carts", [cart(1, 7, (2, 1, 10)), cart(2, 7, (2, 5, 10))])
+    landed.add("products", [product(1, 60, "old"), product(2, 10, "cheap"), product(3, 60, "gone")])
+    newer = [product(1, category="new", **change(2)), product(2, 99, "cheap", **change(2)), product(3, None, **change(2))]
+    landed.add("product_changes", newer)
+    assert rows_of(jobs.category_summary_refresh(spark, landed.folder, warehouse)) == [("cheap", 0, 0), ("new", 0, 0)]
+
+    landed.add("carts", [cart(1, 7, (1, 2, 60))])
+    landed.add("product_changes", [product(1, category="between", **change(1)), *newer])
+    assert rows_of(jobs.category_summary_refresh(spark, landed.folder, warehouse)) == [("cheap", 1, 10), ("new", 2, 120)]
+
+
+def test_a_crash_between_a_merge_and_its_totals_is_repaired(spark, edited_carts, warehouse, monkeypatch):
+    add = TotalsTable.add
+
+    def crash_after_the_start(table, batch_no, amounts):
+        if batch_no:
+            raise OSError("a crash made up for the test")
+        add(table, batch_no, amounts)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
+        patch.setattr(TotalsTable, "add", crash_after_the_start)
+        jobs.user_summary_refresh(spark, edited_carts, warehouse)
+    assert rows_of(jobs.user_summary_refresh(spark, edited_carts, warehouse)) == [(8, 1, 3, 140), (9, 1, 1, 60)]
 
 
 def test_daily_starts_give_the_same_runs_as_one_start(spark, landed, warehouse):
@@ -96,6 +136,8 @@ def test_daily_starts_give_the_same_runs_as_one_start(spark, landed, warehouse):
         (at(days=11).date(), at(days=9), 1, 1, at(days=10)),
         (at(days=14).date(), at(days=10), 0, 1, at(days=10)),
     ]
+    stored = spark.read.parquet(warehouse.path("cart_feed/changes"))
+    assert rows_of(stored.where("is_late = 'true'"), "modified_at") == [(at(days=2),), (at(days=9),)]
 
 
 def test_versions_open_on_real_changes_and_close_on_deletions(landed, many_partitions):
@@ -128,6 +170,10 @@ def test_a_new_date_leaves_the_files_of_earlier_dates_alone(spark, landed, wareh
     assert first_files and first_files == later_files
     assert [total for _, total in rows_of(stored, "load_date", "total_cart_value")] == [60, 120, 120, 60]
 
+    before, rows = set(stored.inputFiles()), rows_of(stored)
+    reloaded = jobs.carts_append_by_day(spark, landed.folder, warehouse, reload_date=str(at(days=0).date()))
+    assert before - set(reloaded.inputFiles()) == set(first_files) and rows_of(reloaded) == rows
+
 
 def test_snapshots_keep_their_past_and_repeat_no_date(spark, landed, warehouse):
     landed.add("products", [product(1)])

@@ -46,14 +46,43 @@ def test_a_batch_counts_once_and_only_when_finished(spark, warehouse):
     assert rows_of(table.rows()) == [(1,), (2,)]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_across_snapshots(spark, warehouse):
+def test_an_upsert_replaces_all_rows_of_its_keys_across_merges(spark, warehouse, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
     schema = "key string, value int"
-    table = UpsertTable(warehouse, "pairs", schema, ["key"], snapshot_every=2)
+    table = UpsertTable(warehouse, "pairs", schema, ["key"], max_layers=2)
     batches = [[("a", 0), ("a", 1), ("b", 0), (None, 0)], [("a", 2)], [("c", 3)], [(None, 4), ("c", 4), ("c", 5)]]
-    for batch_no, rows in enumerate(batches):
+    for batch_no, rows in [*enumerate(batches), (2, [("b", 9)])]:
         table.upsert(batch_no, frame(spark, schema, rows))
+        settings({"spark.sql.shuffle.partitions": "3"})
     assert rows_of(table.read()) == [("a", 2), ("b", 0), ("c", 4), ("c", 5), (None, 4)]
-    assert rows_of(table.read(before=2)) == [("a", 2), ("b", 0), (None, 0)]
+    assert rows_of(table.read(before=3)) == [("a", 2), ("b", 0), ("c", 3), (None, 0)]
+    assert rows_of(table.last_written()) == [("c", 4), ("c", 5), (None, 4)]
+    with pytest.raises(LookupError):
+        table.read(before=2)
+
+
+def test_batches_of_one_key_touch_one_bucket_and_take_bounded_room(spark, warehouse, tmp_path):
+    def files():
+        return set((tmp_path / "warehouse" / "pairs").rglob("*.parquet"))
+
+    table = UpsertTable(warehouse, "pairs", "id bigint, value int", ["id"], max_layers=4)
+    table.upsert(0, spark.range(1_000).withColumn("value", F.lit(0)))
+    first_files, one_key = files(), spark.range(1, numPartitions=1)
+    for batch_no in range(1, 51):
+        table.upsert(batch_no, one_key.withColumn("value", F.lit(batch_no)))
+    assert len(first_files - files()) == 1 and len(files() - first_files) == 5
+    assert len({path.rsplit("/", 2)[0] for path in table.read(matching=one_key).inputFiles()}) == 1
+    assert rows_of(table.read()) == [(0, 50), *((key, 0) for key in range(1, 1_000))]
+
+
+def test_an_upsert_counts_only_once_its_layout_is_written_whole(spark, warehouse, tmp_path):
+    table = UpsertTable(warehouse, "numbers", "id bigint", ["id"])
+    table.upsert(0, spark.range(1))
+    (tmp_path / "warehouse" / "numbers" / "_layouts" / "b").write_text("[1, [[0, ")
+    with pytest.raises(Exception, match="made up"):
+        table.upsert(1, failing_rows(spark))
+    table.upsert(1, spark.range(5, 6))
+    assert rows_of(table.read()) == [(0,), (5,)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

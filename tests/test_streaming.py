@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
 
-from tests.support import assert_same, at, cart, query, rows_of, stated
-from tillhouse.storage.batch_tables import AppendTable
+from tests.support import assert_same, at, cart, page, product, query, raw_record, rows_of, shuffled_half, stated
+from tillhouse.storage.batch_tables import UpsertTable
 from tillhouse.streaming import activity, jobs
 
 # Each job's streamed tables and its static ones.
@@ -26,22 +24,22 @@ INPUTS = {
 
 @pytest.mark.parametrize("job", INPUTS)
 def test_two_shuffled_deliveries_give_the_result_of_one(spark, small_sample_dir, landed, warehouse, job):
-    streamed, static = ({name: query(small_sample_dir, f"FROM {name}") for name in names} for names in INPUTS[job])
-    for name, rows in static.items():
-        landed.add(name, rows)
+    streamed, static = INPUTS[job]
+    for name in static:
+        landed.add(name, query(small_sample_dir, f"FROM {name}"))
     for half in range(2):
-        for name, rows in streamed.items():
-            landed.add(name, rows.take(random.Random(4).sample(range(len(rows)), len(rows))[half::2]))
+        for name in streamed:
+            landed.add(name, shuffled_half(small_sample_dir, name, half))
         result = job(spark, landed.folder, warehouse)
     assert_same(result, stated(small_sample_dir, job.__name__))
 
 
 @pytest.mark.parametrize("job", [jobs.stream_user_summary, jobs.stream_category_windows, jobs.stream_shopping_sessions])
 def test_a_crash_after_a_write_doubles_nothing(spark, small_sample_dir, landed, warehouse, monkeypatch, job):
-    append = AppendTable.append
+    upsert = UpsertTable.upsert
 
-    def append_and_crash(*arguments):
-        append(*arguments)
+    def write_and_crash(*arguments):
+        upsert(*arguments)
         raise OSError("a crash made up for the test")
 
     carts = query(small_sample_dir, "FROM carts")
@@ -49,7 +47,7 @@ def test_a_crash_after_a_write_doubles_nothing(spark, small_sample_dir, landed,
         landed.add(name, query(small_sample_dir, f"FROM {name}"))
     landed.add("carts", carts[:500])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
-        patch.setattr(AppendTable, "append", append_and_crash)
+        patch.setattr(UpsertTable, "upsert", write_and_crash)
         job(spark, landed.folder, warehouse)
     landed.add("carts", carts[500:])
     assert_same(job(spark, landed.folder, warehouse), stated(small_sample_dir, job.__name__))
@@ -77,6 +75,45 @@ def test_a_late_cart_joins_two_sessions(spark, landed, warehouse):
     assert sessions_after(30) == [(at(minutes=0), 3), (at(minutes=90.01), 1)]
 
 
+def test_a_new_cart_rewrites_only_the_sessions_near_it(spark, landed, warehouse):
+    for hours in (range(0, 600, 3), [300.25]):
+        landed.add("carts", [cart(1, 7, created_at=at(hours=hour)) for hour in hours])
+        sessions = jobs.stream_shopping_sessions(spark, landed.folder, warehouse)
+    written = spark.read.parquet(warehouse.path("streamed/sessions")).where("batch_no = 1")
+    assert sessions.count() == 200 and rows_of(written, "session_start", "cart_count") == [(at(hours=300), 2)]
+
+
+def one_line_cart(price, quantity=1):
+    return raw_record("carts", {"id": 1, "userId": 7, "products": [{"id": 1, "quantity": quantity, "price": price}]})
+
+
+@pytest.mark.parametrize(
+    ("job", "side_table", "taken", "set_aside"),
+    [
+        (
+            jobs.stream_page_ingest,
+            "quarantine/pages",
+            [page("users", 0, [{}])],
+            [page("users", 1, [{}], http_status=500), page("users", 2, None, body="{")],
+        ),
+        (jobs.stream_carts_etl, "quarantine/carts", [one_line_cart(2e28)], [one_line_cart(60), one_line_cart(2e28, 5)]),
+        (jobs.stream_products_upsert, "quarantine/product_changes", [product(1)], [product(1, None), product(None)]),
+        (
+            jobs.stream_category_windows,
+            "streamed/late_carts",
+            [cart(1, 7, 1, fetched_at=at(hours=24))],
+            [cart(2, 7, 1, fetched_at=at(hours=24, seconds=1)), cart(3, 7, 1, created_at=None)],
+        ),
+    ],
+)
+def test_what_a_stream_cannot_use_is_set_aside_unchanged(spark, landed, warehouse, job, side_table, taken, set_aside):
+    [source], _ = INPUTS[job]
+    expected = landed.add(source, set_aside).toArrow()
+    landed.add(source, taken)
+    assert job(spark, landed.folder, warehouse).count() == 1
+    assert rows_of(spark.read.parquet(warehouse.path(side_table)), *expected.column_names) == rows_of(expected)
+
+
 def test_an_edit_matches_from_the_purchase_to_an_hour_later_even_if_it_lands_first(spark, landed, warehouse):
     edits = [cart(1, 7, modified_at=at(minutes=50, seconds=delay)) for delay in (-0.5, 0, 1.9, 3600, 3600.5)]
     landed.add("cart_changes", edits * 2)

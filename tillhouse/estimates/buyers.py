@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import start_of, utc_date, utc_month
+from tillhouse.functions.dates import utc_date, utc_month
+from tillhouse.incremental.progress import Progress
 from tillhouse.operators.calendar import date_span, each_date
 from tillhouse.operators.joins import lookup
+from tillhouse.session import cached
 from tillhouse.shop.records import current_products, explode_lines, purchases
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.batch_tables import UpsertTable
 
 # 2^14 registers: a sketch takes at most 16 KiB and has a standard error of 0.8%.
 SKETCH_BITS = 14
 
-DAILY_BUYERS_TABLE = "daily_buyers_table"
-
 
 def monthly_category_reach(carts: DataFrame, products: DataFrame) -> DataFrame:
     """The estimated distinct buyers and carts per category and month. Unknown products have a null category."""
@@ -30,24 +30,21 @@ def monthly_category_reach(carts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def update_daily_buyers(warehouse: Warehouse, carts: DataFrame) -> DataFrame:
-    """Store and return one sketch of ``buyers`` per ``sale_date``.
+def update_daily_buyers(progress: Progress) -> DataFrame:
+    """Add the newly landed carts to the stored sketches of ``buyers``, one per ``sale_date``, and return those.
 
-    A later start reads only the carts that landed on or after the last date it has seen. A sketch
-    does not change when it meets a buyer again, so that overlap is harmless.
+    A sketch does not change when it meets a buyer again, so a repeated delivery is harmless.
     """
-    stored = warehouse.table(DAILY_BUYERS_TABLE) if warehouse.has_table(DAILY_BUYERS_TABLE) else None
-    if stored is not None and (last_landed := date_span(stored, "last_landed")[1]):
-        carts = carts.where(F.col("fetched_at") >= start_of(last_landed))
-    daily = (
-        purchases(carts)
-        .groupBy(utc_date("created_at").alias("sale_date"))
-        .agg(_sketch("user_id").alias("buyers"), utc_date(F.max("fetched_at")).alias("last_landed"))
-    )
-    if stored is not None:
-        merged = [F.hll_union_agg("buyers").alias("buyers"), F.max("last_landed").alias("last_landed")]
-        daily = daily.unionByName(stored).groupBy("sale_date").agg(*merged)
-    return warehouse.replace_table(DAILY_BUYERS_TABLE, daily)
+    table = UpsertTable(progress.warehouse, "daily_buyers", "sale_date date, buyers binary", ["sale_date"])
+
+    def add(carts: DataFrame, batch_no: int) -> None:
+        by_date = purchases(carts).groupBy(utc_date("created_at").alias("sale_date"))
+        with cached(by_date.agg(_sketch("user_id").alias("buyers"))) as new:
+            merged = new.union(table.read(matching=new)).groupBy("sale_date")
+            table.upsert(batch_no, merged.agg(F.hll_union_agg("buyers").alias("buyers")))
+
+    progress.take_new("carts", add)
+    return table.read()
 
 
 def rolling_buyers(daily_buyers: DataFrame, days: int = 28) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.estimates import buyers, sales
+from tillhouse.incremental.progress import Progress
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.warehouse import Warehouse
 
@@ -17,7 +18,8 @@ def approx_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_buyers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimate daily, 28-day and all-time distinct buyers from stored daily sketches, to within 5%."""
     warehouse = warehouse or Warehouse.scratch(spark, "approx_rolling_buyers")
-    return buyers.rolling_buyers(buyers.update_daily_buyers(warehouse, Landing(spark, data_dir).table("carts")))
+    progress = Progress(Landing(spark, data_dir), warehouse, "approx_rolling_buyers")
+    return buyers.rolling_buyers(buyers.update_daily_buyers(progress))
 
 
 def approx_cart_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,7 +45,9 @@ def start_of(date: datetime.date) -> Column:
     return F.timestamp_micros(F.lit((date - datetime.date(1970, 1, 1)).days * DAY))
 
 
-def on_dates(moment: str, first: datetime.date, last: datetime.date) -> Column:
-    """Whether a timestamp falls on one of the UTC dates from ``first`` to ``last``."""
-    end = F.timestamp_micros(F.unix_micros(start_of(last)) + DAY)
-    return (F.col(moment) >= start_of(first)) & (F.col(moment) < end)
+def on_dates(moment: str, dates: Sequence[datetime.date]) -> Column:
+    """Whether a timestamp falls on one of the UTC ``dates``. Their span is pushed down to a scan."""
+    if not dates:
+        return F.lit(False)
+    end = F.timestamp_micros(F.unix_micros(start_of(max(dates))) + DAY)
+    return (F.col(moment) >= start_of(min(dates))) & (F.col(moment) < end) & utc_date(moment).isin(*dates)

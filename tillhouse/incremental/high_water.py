@@ -2,72 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import start_of, utc_date
+from tillhouse.functions.dates import utc_date
+from tillhouse.operators.calendar import date_span
 from tillhouse.session import cached
-from tillhouse.storage.batch_tables import AppendTable
+from tillhouse.storage.batch_tables import AppendTable, UpsertTable
 from tillhouse.storage.warehouse import Warehouse
 
+_RUN = "run_date date, mark_before timestamp, new_rows bigint, late_rows bigint, mark_after timestamp"
+
 
 class HighWaterFeed:
     """A change table that is filled by one run per UTC date of ``fetched_at``.
 
     The mark is the greatest ``modified_at`` that earlier runs have seen. A row that is not beyond
-    it landed late, and is stored apart under ``is_late=true``.
+    it landed late, and is stored apart under ``is_late=true``. If a delayed file raises the mark of
+    a past date, the runs after it are counted anew; their rows stay where they were put.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str) -> None:
-        run = "run_date date, mark_before timestamp"
-        self.changes = AppendTable(warehouse, f"{name}/changes", f"{schema}, {run}, is_late boolean", ["is_late"])
-        outcome = "new_rows bigint, late_rows bigint, mark_after timestamp"
-        self._log = AppendTable(warehouse, f"{name}/runs", f"{run}, {outcome}")
+        schema = f"{schema}, run_date date, is_late boolean"
+        self.changes = AppendTable(warehouse, f"{name}/changes", schema, ["is_late"])
+        self._runs = UpsertTable(warehouse, f"{name}/runs", _RUN, ["run_date"])
 
     def runs(self) -> DataFrame:
         """One row per run: its new and late rows, and the mark before and after it."""
+        return self._runs.read()
+
+    def take(self, delivered: DataFrame, batch_no: int) -> None:
+        """Do or complete the runs of all dates in a delivery, in one pass. Rows seen before are passed over."""
+        delivered = delivered.withColumn("run_date", utc_date("fetched_at"))
+        is_late = (F.col("modified_at") <= F.col("mark_before")).eqNullSafe(True)
+        with cached(self._due(delivered, batch_no)) as due:
+            in_span = F.col("run_date").between(*date_span(due, "run_date"))
+            unseen = delivered.distinct().join(self.changes.rows().where(in_span), "change_no", "anti")
+            self.changes.append(batch_no, unseen.join(F.broadcast(due), "run_date").withColumn("is_late", is_late))
+            runs = self.changes.rows().where(in_span).join(F.broadcast(due), "run_date").groupBy(due.columns)
+            counts = [F.count_if(~is_late).alias("new_rows"), F.count_if(is_late).alias("late_rows")]
+            self._runs.upsert(batch_no, runs.agg(*counts))
+
+    def _due(self, delivered: DataFrame, batch_no: int) -> DataFrame:
+        """The dates that have new rows or a new mark, with their marks.
+
+        One row per date is small enough for a single window and for a broadcast.
+        """
+        stored = self._runs.read(before=batch_no).selectExpr("run_date", "mark_after", "mark_before", "false")
+        seen = delivered.selectExpr("run_date", "modified_at AS mark", "NULL AS old_mark", "true AS has_rows")
+        days = seen.union(stored).groupBy("run_date").agg(*(F.max(name).alias(name) for name in seen.columns[1:]))
+        earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
         return (
-            self._log.read()
-            .groupBy("run_date", "mark_before")
-            .agg(
-                F.sum("new_rows").alias("new_rows"),
-                F.sum("late_rows").alias("late_rows"),
-                F.max("mark_after").alias("mark_after"),
-            )
-        )
-
-    def catch_up(self, landed: DataFrame) -> None:
-        """Do all runs that are due in one pass. The last run is completed if more has landed on its date."""
-        batch_no = self._log.next_batch()
-        run_date = F.col("run_date")
-        pending = landed.withColumn("run_date", utc_date("fetched_at")).distinct()
-        mark = F.max("day_mark").over(Window.orderBy(run_date).rowsBetween(Window.unboundedPreceding, -1))
-        if last := self._last_run():
-            before, after = (F.timestamp_micros(F.lit(micros)) for micros in (last.before, last.after))
-            taken = self.changes.read().where(run_date == last.run_date)
-            pending = pending.where(F.col("fetched_at") >= start_of(last.run_date)).join(taken, "change_no", "anti")
-            mark = F.when(run_date == last.run_date, before).otherwise(F.greatest(mark, after))
-
-        with cached(pending):
-            # One row per date: small enough for a single window and for a broadcast.
-            days = pending.groupBy(run_date).agg(F.max("modified_at").alias("day_mark"))
-            marked = pending.join(F.broadcast(days.select(run_date, mark.alias("mark_before"))), "run_date")
-            is_late = (F.col("modified_at") <= F.col("mark_before")).eqNullSafe(True)
-            self.changes.append(batch_no, marked.withColumn("is_late", is_late))
-        self._log.append(batch_no, self._summed_up(batch_no))
-
-    def _last_run(self) -> Row | None:
-        """The last ``run_date`` with the mark ``before`` and ``after`` it, in microseconds and so free of any zone."""
-        run = F.expr("struct(run_date, unix_micros(mark_before) AS before, unix_micros(mark_after) AS after)")
-        return self._log.read().agg(F.max(run)).first()[0]
-
-    def _summed_up(self, batch_no: int) -> DataFrame:
-        return (
-            self.changes.read([batch_no])
-            .groupBy("run_date", "mark_before")
-            .agg(
-                F.count_if(~F.col("is_late")).alias("new_rows"),
-                F.count_if("is_late").alias("late_rows"),
-                F.greatest(F.max("modified_at"), "mark_before").alias("mark_after"),
-            )
+            days.withColumn("mark_before", F.max("mark").over(earlier))
+            .where("has_rows OR NOT mark_before <=> old_mark")
+            .select("run_date", "mark_before", F.greatest("mark", "mark_before").alias("mark_after"))
         )

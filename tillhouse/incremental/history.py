@@ -71,9 +71,8 @@ def reload_difference(products: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def lines_by_load_date(carts: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
-    """The cart lines that landed on a run of ``dates``, with totals that never reach across dates."""
-    in_run = on_dates("fetched_at", dates[0], dates[-1]) if dates else F.lit(False)
-    landed = carts.where(in_run & records.is_valid_cart())
+    """The cart lines that landed on ``dates``, with totals that never reach across dates."""
+    landed = carts.where(on_dates("fetched_at", dates) & records.is_valid_cart())
     return cart_line_rows(landed.withColumn("load_date", utc_date("fetched_at")), within=("load_date",))
 
 

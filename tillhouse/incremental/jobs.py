@@ -1,13 +1,18 @@
-"""Jobs that apply changes to stored tables or keep their history. Each can be started again safely."""
+"""Jobs that apply changes to stored tables or keep their history. Each can be started again safely.
+
+A later start in the same warehouse takes the files that have landed since, whatever dates they hold.
+"""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.incremental import history, tables
 from tillhouse.incremental.high_water import HighWaterFeed
-from tillhouse.incremental.progress import Progress
+from tillhouse.incremental.progress import Progress, landing_dates
 from tillhouse.operators.calendar import date_span
 from tillhouse.shop.records import is_valid_cart
 from tillhouse.sources.landing import SCHEMAS, Landing
@@ -17,49 +22,44 @@ from tillhouse.storage.warehouse import Warehouse
 
 def incremental_fetch(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the cart changes beyond the stored high-water mark, set late ones aside, and list the runs."""
-    warehouse = warehouse or Warehouse.scratch(spark, "incremental_fetch")
-    feed = HighWaterFeed(warehouse, "cart_feed", SCHEMAS["cart_changes"])
-    feed.catch_up(Landing(spark, data_dir).table("cart_changes"))
+    progress = _progress(spark, data_dir, warehouse, "incremental_fetch")
+    feed = HighWaterFeed(progress.warehouse, "cart_feed", SCHEMAS["cart_changes"])
+    progress.take_new("cart_changes", feed.take)
     return feed.runs()
 
 
 def users_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge user changes into the stored users: update, insert and delete by id."""
-    warehouse = warehouse or Warehouse.scratch(spark, "users_upsert")
-    users, changes = Landing(spark, data_dir).tables("users", "user_changes")
-    table = tables.users_table(warehouse)
-    table.start(users)
-    for batch in Progress(warehouse, "users_upsert").batches(changes):
-        table.merge(batch)
+    progress = _progress(spark, data_dir, warehouse, "users_upsert")
+    table = tables.users_table(progress.warehouse)
+    progress.take_new("users", lambda users, _: table.start(users))
+    progress.take_by_landing_time("user_changes", table.merge)
     return table.read()
 
 
 def carts_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge edited carts into the stored cart lines, replacing all lines of a cart and its total."""
-    warehouse = warehouse or Warehouse.scratch(spark, "carts_merge")
-    carts, changes = Landing(spark, data_dir).tables("carts", "cart_changes")
-    table, rejected = tables.cart_lines_table(warehouse), tables.rejected_cart_changes(warehouse)
-    table.start(carts.where(is_valid_cart()))
+    progress = _progress(spark, data_dir, warehouse, "carts_merge")
+    table, rejected = tables.cart_lines_table(progress.warehouse), tables.rejected_cart_changes(progress.warehouse)
     applicable = tables.is_applicable(is_valid_cart())
-    for batch in Progress(warehouse, "carts_merge").batches(changes):
-        table.merge(batch.where(applicable))
-        rejected.upsert(rejected.log.next_batch(), batch.where(~applicable).distinct())
+
+    def merge(changes: DataFrame) -> None:
+        table.merge(changes.where(applicable))
+        rejected.upsert(rejected.next_batch(), changes.where(~applicable).distinct())
+
+    progress.take_new("carts", lambda carts, _: table.start(carts.where(is_valid_cart())))
+    progress.take_by_landing_time("cart_changes", merge)
     return table.read().drop("modified_at")
 
 
 def user_summary_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep per-user totals current as carts are edited, moved or deleted."""
-    warehouse = warehouse or Warehouse.scratch(spark, "user_summary_refresh")
-    carts, changes = Landing(spark, data_dir).tables("carts", "cart_changes")
-    return tables.refresh_user_totals(warehouse, carts, Progress(warehouse, "user_summary_refresh").batches(changes))
+    return tables.refresh_user_totals(_progress(spark, data_dir, warehouse, "user_summary_refresh"))
 
 
 def category_summary_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the category summary current as products are added, deleted, repriced or moved."""
-    warehouse = warehouse or Warehouse.scratch(spark, "category_summary_refresh")
-    carts, products, changes = Landing(spark, data_dir).tables("carts", "products", "product_changes")
-    batches = Progress(warehouse, "category_summary_refresh").batches(changes)
-    return tables.refresh_category_totals(warehouse, carts, products, batches)
+    return tables.refresh_category_totals(_progress(spark, data_dir, warehouse, "category_summary_refresh"))
 
 
 def product_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -74,22 +74,31 @@ def products_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reload_difference(*Landing(spark, data_dir).tables("products", "product_changes"))
 
 
-def carts_append_by_day(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def carts_append_by_day(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, reload_date: str | None = None
+) -> DataFrame:
     """Load cart lines into one partition per landing date, any of which can be loaded again on its own.
 
-    Missing earlier dates are filled in first. The last date is appended and then reloaded, as it is
-    whenever more carts land on it.
+    The dates on which new files have rows are loaded: first the backlog and then the last of them.
+    Finally ``reload_date``, given as YYYY-MM-DD, is loaded again; by default that last date is.
     """
-    warehouse = warehouse or Warehouse.scratch(spark, "carts_append_by_day")
-    carts = Landing(spark, data_dir).table("carts")
-    progress = Progress(warehouse, "carts_append_by_day")
-    pending = progress.pending_dates(carts)
-    for dates in (pending[:-1], pending[-1:], pending[-1:]):
-        lines = history.lines_by_load_date(carts, dates)
-        warehouse.replace_partitions("cart_lines_by_day", lines, "load_date")
-    if pending:
-        progress.record(pending[-1])
-    return warehouse.dataset("cart_lines_by_day", lines.schema).select(*lines.columns)
+    progress = _progress(spark, data_dir, warehouse, "carts_append_by_day")
+    loaded: list[datetime.date] = []
+
+    def load(dates: list[datetime.date]) -> DataFrame:
+        lines = history.lines_by_load_date(progress.landing.table("carts"), dates)
+        progress.warehouse.replace_partitions("cart_lines_by_day", lines, "load_date")
+        return lines
+
+    def load_dates_of(carts: DataFrame, _: int) -> None:
+        dates = landing_dates(carts)
+        for some in filter(None, (dates[:-1], dates[-1:])):
+            load(some)
+        loaded.extend(dates)
+
+    progress.take_new("carts", load_dates_of)
+    lines = load([datetime.date.fromisoformat(reload_date)] if reload_date else sorted(loaded)[-1:])
+    return progress.warehouse.dataset("cart_lines_by_day", lines.schema).select(*lines.columns)
 
 
 def category_summary_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -99,6 +108,10 @@ def category_summary_history(spark: SparkSession, data_dir: str, warehouse: Ware
     schema = "run_date date, category string, items_sold bigint, total_sales decimal(38,2)"
     table = UpsertTable(warehouse, "category_summary_history", schema, ["run_date"])
     first, last = date_span(carts, utc_date("fetched_at"))
-    _, last_stored = date_span(table.log.read(), "run_date")
-    table.upsert(table.log.next_batch(), history.category_snapshots(carts, products, (last_stored or first, last)))
+    _, last_stored = date_span(table.read(), "run_date")
+    table.upsert(table.next_batch(), history.category_snapshots(carts, products, (last_stored or first, last)))
     return table.read()
+
+
+def _progress(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, job: str) -> Progress:
+    return Progress(Landing(spark, data_dir), warehouse or Warehouse.scratch(spark, job), job)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import latest
 from tillhouse.session import cached
-from tillhouse.shop.records import current
 from tillhouse.storage.batch_tables import UpsertTable
 from tillhouse.storage.warehouse import Warehouse
 
-# Of two states of one record the greater in these columns wins. Starting rows have nulls and lose.
+# Of two states of one record the greater in these columns wins. Starting rows have no time and so
+# lose to any change; among themselves they go by their record number.
 VERSION = ["modified_at", "change_no"]
 
 
@@ -33,31 +33,31 @@ class MergedTable:
         self._key, self._to_rows = key, to_rows
 
     def start(self, records: DataFrame) -> None:
-        """Write the starting table from the last row of each id, unless it exists."""
-        unchanged = {"modified_at": F.lit(None), "change_no": F.lit(None), "deleted": F.lit(False)}
-        self.stored.upsert(0, self._to_rows(current(records).withColumnRenamed("id", self._key).withColumns(unchanged)))
+        """Merge starting rows, which may also land after changes to them have been applied."""
+        unchanged = {"modified_at": F.lit(None).cast("timestamp"), "deleted": F.lit(False)}
+        self.merge(records.withColumnRenamed("record_no", "change_no").withColumns(unchanged))
 
-    def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
-        """Store the changes that are newer than what the table holds, as the given or the next batch."""
+    def merge(self, changes: DataFrame) -> None:
+        """Store the changes that are newer than what the table holds as its next batch."""
         keyed = changes.where(F.col("id").isNotNull()).withColumnRenamed("id", self._key)
-        keyed = keyed.withColumn("deleted", F.col("deleted").eqNullSafe(True))
+        incoming = latest(keyed.withColumn("deleted", F.col("deleted").eqNullSafe(True)), [self._key], VERSION)
+        if not (batch_no := self.stored.next_batch()):
+            self.stored.upsert(batch_no, self._to_rows(incoming))
+            return
         key, version = F.col(self._key), F.struct(*VERSION)
-        with cached(latest(keyed, [self._key], VERSION)) as incoming:
-            # Starting rows lose to any change, and this filter lets the scan skip their files.
-            changed = self.stored.history(incoming).where(F.col("change_no").isNotNull())
-            known = changed.select(key.alias("_key"), version.alias("_version"))
+        with cached(incoming):
+            known = self.stored.read(matching=incoming).select(key.alias("_key"), version.alias("_version"))
             outdated = (key == F.col("_key")) & (version <= F.col("_version"))
-            batch_no = self.stored.log.next_batch() if batch_no is None else batch_no
             self.stored.upsert(batch_no, self._to_rows(incoming.join(known, outdated, "anti")))
 
     def read(self) -> DataFrame:
         """The rows of the records that exist now, with ``modified_at``."""
         return self._visible(self.stored.read())
 
-    def difference(self, batch_no: int) -> DataFrame:
-        """The rows that a batch brought in, with ``sign`` 1, and those that it displaced, with -1."""
-        written = self.stored.log.read([batch_no]).drop("batch_no")
-        displaced = self.stored.read(before=batch_no, matching=written)
+    def last_difference(self) -> DataFrame:
+        """The rows that the last batch brought in, with ``sign`` 1, and those that it displaced, with -1."""
+        written = self.stored.last_written()
+        displaced = self.stored.read(before=self.stored.next_batch() - 1, matching=written)
         return self._visible(written.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1))))
 
     @staticmethod
@@ -70,20 +70,24 @@ class TotalsTable(UpsertTable):
 
     def add(self, batch_no: int, amounts: DataFrame) -> None:
         """Add ``amounts`` to the stored sums, unless batch ``batch_no`` has been added already."""
+        if batch_no < self.next_batch():
+            return
         with cached(self._summed(amounts)) as delta:
-            self.upsert(batch_no, self._summed(self.read(before=batch_no, matching=delta).unionByName(delta)))
+            self.upsert(batch_no, self._summed(self.read(matching=delta).unionByName(delta)))
 
-    def follow(self, source: MergedTable, contribution: Callable[[DataFrame], DataFrame]) -> None:
-        """Catch up with the batches of ``source``; ``contribution`` adds this table's columns to its rows.
+    def follow(self, source: MergedTable, contribution: Callable[[DataFrame], DataFrame], others: int = 0) -> None:
+        """Add the last batch of ``source`` unless that is done; ``contribution`` gives its rows this table's columns.
 
-        Both tables number their batches alike, so a crash between their writes is repaired here.
+        This table has one batch for each of the source's, and so many ``others``. Calling this before the
+        next merge therefore repairs a crash between the two writes.
         """
-        for batch_no in range(self.log.next_batch(), source.stored.log.next_batch()):
+        batch_no = source.stored.next_batch() - 1 + others
+        if batch_no >= self.next_batch():
             signed = {name: F.col(name) * F.col("sign") for name in self._measures()}
-            self.add(batch_no, contribution(source.difference(batch_no)).withColumns(signed))
+            self.add(batch_no, contribution(source.last_difference()).withColumns(signed))
 
     def _measures(self) -> Sequence[str]:
-        return [name for name in self.log.schema.names if name not in self.keys]
+        return [name for name in self.schema.names if name not in self.keys]
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self._measures()])

@@ -1,42 +1,55 @@
-"""How far a job has got with a table that keeps landing."""
+"""How far a job has got with tables that keep landing."""
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import on_dates, start_of, utc_date
-from tillhouse.storage.markers import Markers
+from tillhouse.functions.dates import on_dates, utc_date
+from tillhouse.sources.landing import Landing
 from tillhouse.storage.warehouse import Warehouse
 
 # A backlog is caught up a quarter of a year at a time.
 DATES_PER_BATCH = 92
 
 
+@dataclass(frozen=True)
 class Progress:
-    """The last landing date that a job has handled. That date stays pending, as more may land on it."""
-
-    def __init__(self, warehouse: Warehouse, job: str) -> None:
-        self._handled = Markers(warehouse.spark, warehouse.path(f"progress/{job}"))
-
-    def pending_dates(self, landed: DataFrame) -> list[datetime.date]:
-        """The UTC dates of ``fetched_at`` that are still to be handled, in order."""
-        if handled := self._handled.numbers():
-            landed = landed.where(F.col("fetched_at") >= start_of(datetime.date.fromordinal(handled[-1])))
-        return sorted(landed.agg(F.collect_set(utc_date("fetched_at"))).first()[0])
-
-    def record(self, date: datetime.date) -> None:
-        """Note that all dates up to ``date`` have been handled."""
-        if date.toordinal() not in self._handled.numbers():
-            self._handled.add(date.toordinal())
-
-    def batches(self, landed: DataFrame, dates_per_batch: int = DATES_PER_BATCH) -> Iterator[DataFrame]:
-        """The pending rows in batches by landing time. Asking for the next batch records the last as handled."""
-        pending = self.pending_dates(landed)
-        for start in range(0, len(pending), dates_per_batch):
-            dates = pending[start : start + dates_per_batch]
-            yield landed.where(on_dates("fetched_at", dates[0], dates[-1]))
-            self.record(dates[-1])
+    """Remembers which landed files ``job`` has handled, so a file counts whenever it comes and whatever its dates."""
+
+    landing: Landing
+    warehouse: Warehouse
+    job: str
+
+    def take_new(self, table: str, handle: Callable[[DataFrame, int], None]) -> None:
+        """Call ``handle`` with the rows of the table's new files and the number of that delivery.
+
+        If it fails, the next start repeats the same rows under the same number.
+        """
+        checkpoint = self.warehouse.path(f"checkpoints/{self.job}/{table}")
+        writer = self.landing.stream(table).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    def take_by_landing_time(self, table: str, handle: Callable[[DataFrame], None]) -> None:
+        """Like ``take_new``, in batches of successive landing dates. After a failure some may be repeated."""
+
+        def in_batches(rows: DataFrame, _: int) -> None:
+            for batch in _by_landing_time(rows):
+                handle(batch)
+
+        self.take_new(table, in_batches)
+
+
+def landing_dates(rows: DataFrame) -> list[datetime.date]:
+    """The UTC dates of ``fetched_at``, in order."""
+    return sorted(rows.agg(F.collect_set(utc_date("fetched_at"))).first()[0])
+
+
+def _by_landing_time(rows: DataFrame) -> Iterator[DataFrame]:
+    dates = landing_dates(rows)
+    for start in range(0, len(dates), DATES_PER_BATCH):
+        yield rows.where(on_dates("fetched_at", dates[start : start + DATES_PER_BATCH]))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.merging import MergedTable, TotalsTable
+from tillhouse.incremental.progress import Progress
+from tillhouse.operators.joins import lookup
+from tillhouse.session import cached
 from tillhouse.shop import records
 from tillhouse.sources.landing import SCHEMAS
 from tillhouse.storage.batch_tables import AppendTable, UpsertTable
@@ -66,7 +67,7 @@ def rejected_cart_changes(warehouse: Warehouse) -> UpsertTable:
     return UpsertTable(warehouse, "quarantine/cart_changes", SCHEMAS["cart_changes"], ["change_no"])
 
 
-def refresh_user_totals(warehouse: Warehouse, carts: DataFrame, change_batches: Iterable[DataFrame]) -> DataFrame:
+def refresh_user_totals(progress: Progress) -> DataFrame:
     """Keep carts, items and spending per user current, and return them.
 
     A changed cart is taken off its old owner's totals and put on its new owner's. No other cart is
@@ -75,49 +76,84 @@ def refresh_user_totals(warehouse: Warehouse, carts: DataFrame, change_batches:
     schema = "user_id bigint, cart_count bigint, total_items bigint, total_spent decimal(38,2)"
     counted = {"cart_count": F.lit(1), "total_items": F.when(~F.col("deleted"), records.cart_items())}
     cart_totals = MergedTable(
-        warehouse,
+        progress.warehouse,
         "user_totals/carts",
         f"cart_id bigint, {schema}",
         "cart_id",
         lambda rows: _valued(rows, "total_spent").withColumns(counted),
     )
-    summary = TotalsTable(warehouse, "user_totals/summary", schema, ["user_id"])
-    cart_totals.start(carts.where(records.is_valid_cart()))
-    summary.follow(cart_totals, lambda rows: rows)
-    for changes in change_batches:
+    summary = TotalsTable(progress.warehouse, "user_totals/summary", schema, ["user_id"])
+
+    def add_carts(carts: DataFrame, _: int) -> None:
+        cart_totals.start(carts.where(records.is_valid_cart()))
+        summary.follow(cart_totals, lambda rows: rows)
+
+    def apply_changes(changes: DataFrame) -> None:
         cart_totals.merge(changes.where(is_applicable(records.is_valid_cart())))
         summary.follow(cart_totals, lambda rows: rows)
+
+    summary.follow(cart_totals, lambda rows: rows)
+    progress.take_new("carts", add_carts)
+    progress.take_by_landing_time("cart_changes", apply_changes)
     return summary.read().where(F.col("cart_count") > 0)
 
 
-def refresh_category_totals(
-    warehouse: Warehouse, carts: DataFrame, products: DataFrame, change_batches: Iterable[DataFrame]
-) -> DataFrame:
-    """Keep items and sales per category current as products change, and return them.
+def refresh_category_totals(progress: Progress) -> DataFrame:
+    """Keep items and sales per category current as products change and carts land, and return them.
 
-    The carts are summed per product at the first start. After that a changed product just carries
-    its sums from its old category to its new one.
+    Carts are summed per product once. A changed product then just carries its sums from its old
+    category to its new one.
     """
-    measures = "items_sold bigint, total_sales decimal(38,2)"
-    kept = records.with_cart_kept(records.valid_carts(carts)).where("cart_kept")
+    warehouse, measures = progress.warehouse, "items_sold bigint, total_sales decimal(38,2)"
     sales = AppendTable(warehouse, "category_totals/sales", f"product_id bigint, {measures}")
-    sales.append(0, records.sales_by(records.priced_lines(kept), "product_id"))
-
-    def with_sales(rows: DataFrame) -> DataFrame:
-        sold = rows.join(sales.read(), "product_id", "left")
-        return sold.fillna(0, ["items_sold", "total_sales"]).withColumn("product_count", F.lit(1))
-
     catalogue = products_table(warehouse, "category_totals/products")
     schema = f"category string, product_count bigint, {measures}"
     summary = TotalsTable(warehouse, "category_totals/summary", schema, ["category"])
-    catalogue.start(products)
-    summary.follow(catalogue, with_sales)
-    for changes in change_batches:
+
+    def with_sales(products: DataFrame) -> DataFrame:
+        sold = products.join(sales.rows(), "product_id").withColumn("product_count", F.lit(0))
+        return products.withColumn("product_count", F.lit(1)).unionByName(sold, True).fillna(0, list(records.SALES))
+
+    def follow_catalogue() -> None:
+        summary.follow(catalogue, with_sales, others=sales.next_batch())
+
+    def add_carts(carts: DataFrame, batch_no: int) -> None:
+        lines = records.priced_lines(_newly_kept(carts, batch_no, warehouse))
+        with cached(records.sales_by(lines, "product_id")) as sold:
+            listed = catalogue.read().join(sold, "product_id").withColumn("product_count", F.lit(0))
+            summary.add(catalogue.stored.next_batch() + batch_no, listed)
+            sales.append(batch_no, sold)
+
+    def add_products(products: DataFrame, _: int) -> None:
+        catalogue.start(products)
+        follow_catalogue()
+
+    def apply_changes(changes: DataFrame) -> None:
         catalogue.merge(changes)
-        summary.follow(catalogue, with_sales)
+        follow_catalogue()
+
+    follow_catalogue()
+    progress.take_new("carts", add_carts)
+    progress.take_new("products", add_products)
+    progress.take_by_landing_time("product_changes", apply_changes)
     return summary.read().where(F.col("product_count") > 0).drop("product_count")
 
 
+def _newly_kept(delivered: DataFrame, batch_no: int, warehouse: Warehouse) -> DataFrame:
+    """The valid cart rows, of this delivery or an earlier one, whose id has a dear line as of this delivery.
+
+    A row without a dear line is stored, as its id may get one later. Of the others only the id is.
+    """
+    schema = f"{SCHEMAS['carts']}, delivery bigint, is_dear boolean"
+    seen, is_dear = AppendTable(warehouse, "category_totals/carts", schema, ["is_dear"]), F.col("is_dear")
+    carts = delivered.where(records.is_valid_cart()).withColumn("is_dear", records.has_dear_line())
+    seen.append(batch_no, carts.withColumns({"delivery": F.lit(batch_no), "products": F.when(~is_dear, F.col("products"))}))
+    first_dear = seen.rows().where(is_dear).groupBy("id").agg(F.min("delivery").alias("dear_since"))
+    waiting = lookup(seen.rows().where(~is_dear), first_dear, "id")
+    released = waiting.where(F.greatest("delivery", "dear_since") == batch_no)
+    return carts.where(is_dear).select("products").union(released.select("products"))
+
+
 def _valued(carts: DataFrame, total: str) -> DataFrame:
     """Hide the carts without a dear line, and give the others the sum of their dear lines as ``total``."""
     shown = carts.withColumn("deleted", F.col("deleted") | ~records.has_dear_line())

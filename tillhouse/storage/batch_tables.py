@@ -1,29 +1,47 @@
-"""Parquet tables that grow by numbered batches, so that a write costs only what it adds.
+"""Parquet tables that change by numbered batches, so that a write costs only what it adds.
 
-A batch counts once its marker exists. Writing a finished batch again does nothing, and an
-unfinished one is simply written anew, which makes every write safe to repeat after a crash.
+A batch counts once it has been recorded as finished. Writing a finished batch again does nothing,
+and an unfinished one is simply written anew, which makes every write safe to repeat after a crash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.markers import Markers
+from tillhouse.session import cached
+from tillhouse.storage.markers import Markers, RecentNotes
 from tillhouse.storage.warehouse import Warehouse
 
 
-class AppendTable:
-    """An append-only table. Rows are cast to its schema on the way in."""
+class _BatchTable:
+    """Rows are cast to ``schema`` on the way in, and can be read with their ``batch_no``."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, schema: str) -> None:
         self.schema = StructType.fromDDL(schema)
         self._spark = warehouse.spark
         self._path = warehouse.path(name)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("batch_no", LongType())])
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        if not paths:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*paths).select(*schema.names)
+
+
+class AppendTable(_BatchTable):
+    """An append-only table."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        super().__init__(warehouse, name, schema)
         self._finished = Markers(warehouse.spark, f"{self._path}/_batches")
         self._partition_by = partition_by
 
@@ -39,68 +57,103 @@ class AppendTable:
         """Store ``rows`` as batch ``batch_no`` unless that batch is already there."""
         if batch_no in self.batches():
             return
-        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
-        writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = self._typed(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self._partition_by).parquet(f"{self._path}/batch_no={batch_no}")
         self._finished.add(batch_no)
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given or of all finished batches, each with its ``batch_no``."""
-        schema = StructType([*self.schema, StructField("batch_no", LongType())])
-        folders = [f"{self._path}/batch_no={number}" for number in (self.batches() if batches is None else batches)]
-        if not folders:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*folders).select(*schema.names)
-
     def rows(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self.read().drop("batch_no")
+        return self._scan(f"batch_no={number}" for number in self.batches()).drop("batch_no")
 
 
-class UpsertTable:
-    """A table in which a batch replaces all rows of the keys that it names.
+class UpsertTable(_BatchTable):
+    """A table in which a batch replaces all rows of the keys that it names. Batch numbers must rise.
 
-    A write stores only the batch, and a read picks each key's rows from its newest batch. After
-    ``snapshot_every`` batches the content is saved whole, which keeps reads short.
+    It is divided by its first key into buckets, as many as there were shuffle partitions at its first
+    batch. A batch adds a layer to each bucket that it touches, and a read takes a key's rows from its
+    newest layer. A bucket that has ``max_layers`` is merged into one instead. Layers take turns in
+    a fixed set of folders, so replaced ones are overwritten and the table's size stays bounded.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], max_layers: int = 16) -> None:
+        super().__init__(warehouse, name, schema)
         self.keys = list(keys)
-        self.log = AppendTable(warehouse, f"{name}/batches", schema)
-        self._snapshots = AppendTable(warehouse, f"{name}/snapshots", schema)
-        self._snapshot_every = snapshot_every
+        self._max_layers = max_layers
+        # After each batch, every bucket's first layer and the number after its last one.
+        self._layouts = RecentNotes(warehouse.spark, f"{self._path}/_layouts")
+
+    def next_batch(self) -> int:
+        """The number after the last finished batch, 0 for an empty table."""
+        return max(self._layouts.read(), default=-1) + 1
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of their keys, unless batch ``batch_no`` is already there."""
-        self.log.append(batch_no, rows)
-        if batch_no and batch_no % self._snapshot_every == 0:
-            self._snapshots.append(batch_no, self.read(before=batch_no + 1))
+        if batch_no < self.next_batch():
+            return
+        layout, bucket = self._layout(), self.bucket()
+        with cached(self._typed(rows).withColumn("batch_no", F.lit(batch_no).cast("long"))) as written:
+            touched = self.buckets_of(written)
+            full = [number for number in touched if len(layout[number]) >= self._max_layers]
+            if full:
+                written = written.union(lookup(self._current(layout, full), written, self.keys, "anti"))
+            slots = F.split(F.lit(" ".join(str(self._slot(layers.stop)) for layers in layout)), " ")
+            placed = written.withColumns({"bucket": bucket, "slot": slots[bucket]}).hint("rebalance", "bucket")
+            writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("bucket", "slot").parquet(self._path)
+        for number in full:
+            layout[number] = range(layout[number].stop, layout[number].stop)
+        for number in touched:
+            layout[number] = range(layout[number].start, layout[number].stop + 1)
+        self._layouts.add(batch_no, [(layers.start, layers.stop) for layers in layout])
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The content now or just ``before`` a batch; with ``matching``, only the keys of those rows."""
-        rows, overrides = self._layers(before)
+        """The content now, or ``before`` the last or the next batch. It can be used until two more are written.
+
+        With ``matching``, only the keys of those rows, which may give just the first keys. Other buckets are not read.
+        """
+        layout = self._layout(before)
+        buckets = range(len(layout)) if matching is None or not any(layout) else self.buckets_of(matching)
+        return self._current(layout, buckets, matching).drop("batch_no")
+
+    def last_written(self) -> DataFrame:
+        """The rows of the last batch."""
+        batch_no = self.next_batch() - 1
+        layouts = enumerate(zip(self._layout(), self._layout(batch_no)))
+        added = self._layers((number, now[-1:]) for number, (now, before) in layouts if now.stop > before.stop)
+        return added.where(F.col("batch_no") == batch_no).drop("batch_no")
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        first_key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(first_key), len(self._layout())).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall into."""
+        return [number for (number,) in rows.select(self.bucket()).distinct().collect()]
+
+    def _layout(self, before: int | None = None) -> list[range]:
+        """The numbers of each bucket's layers."""
+        layouts = self._layouts.read()
+        if before is not None and before < max(layouts, default=before):
+            raise LookupError(f"{self._path} no longer holds its content before batch {before}")
+        if earlier := [batch_no for batch_no in layouts if before is None or batch_no < before]:
+            return [range(*ends) for ends in layouts[max(earlier)]]
+        buckets = len(layouts[before]) if layouts else int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return [range(0)] * buckets
+
+    def _current(self, layout: list[range], buckets: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._layers((number, layout[number]) for number in buckets)
         if matching is not None:
-            rows = self._only(rows, matching)
-        if overrides:
-            newest = self.log.read(overrides).groupBy(*self.keys).agg(F.max("batch_no").alias("_newest"))
-            rows = lookup(rows, newest, self.keys, "left").where("_newest IS NULL OR batch_no = _newest")
-        return rows.select(*self.log.schema.names)
-
-    def history(self, matching: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``matching`` along with some replaced ones. Cheaper than ``read``."""
-        return self._only(self._layers(None)[0], matching)
-
-    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The rows of the last whole copy and of the batches on top of it, and the numbers of those batches."""
-        snapshot = [number for number in self._snapshots.batches() if before is None or number < before][-1:]
-        batches = [number for number in self.log.batches() if before is None or number < before]
-        if not snapshot:
-            return self.log.read(batches), batches[1:]
-        overrides = [number for number in batches if number > snapshot[0]]
-        return self._snapshots.read(snapshot).unionByName(self.log.read(overrides)), overrides
-
-    def _only(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        return lookup(rows, matching.select(*self.keys), self.keys, "semi")
+            keys = [key for key in self.keys if key in matching.columns]
+            rows = lookup(rows, matching.select(*keys), keys, "semi")
+        if all(len(layout[number]) <= 1 for number in buckets):
+            return rows
+        overrides = self._layers((number, layout[number][1:]) for number in buckets)
+        newest = overrides.groupBy(*self.keys).agg(F.max("batch_no").alias("_newest"))
+        return lookup(rows, newest, self.keys, "left").where("_newest IS NULL OR batch_no = _newest").drop("_newest")
+
+    def _layers(self, by_bucket: Iterable[tuple[int, range]]) -> DataFrame:
+        return self._scan(f"bucket={number}/slot={self._slot(layer)}" for number, some in by_bucket for layer in some)
+
+    def _slot(self, layer: int) -> int:
+        return layer % (self._max_layers + 1)

@@ -1,7 +1,10 @@
-"""Empty files that record finished work on any file system that Spark can write to."""
+"""Small files that record finished work on any file system that Spark can write to."""
 
 from __future__ import annotations
 
+import contextlib
+import json
+
 from pyspark.sql import SparkSession
 
 from tillhouse.session import file_system
@@ -26,3 +29,31 @@ class Markers:
     def numbers(self) -> list[int]:
         """The markers of a folder that holds numbers, ascending."""
         return sorted(int(name) for name in self.names())
+
+
+class RecentNotes:
+    """The last two of a series of numbered JSON values, kept in three files that take turns.
+
+    A half-written file is no valid JSON and is passed over, so a note exists whole or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._files, self._folder = file_system(spark, folder)
+
+    def add(self, number: int, value: object) -> None:
+        """Record ``value`` under a ``number`` above all earlier ones."""
+        name = min({"a", "b", "c"} - {name for _, name, _ in self._newest()})
+        with contextlib.closing(self._files.create(self._folder.suffix(f"/{name}"), True)) as file:
+            file.write(json.dumps([number, value]).encode())
+
+    def read(self) -> dict[int, object]:
+        """The last two values by number."""
+        return {number: value for number, _, value in self._newest()}
+
+    def _newest(self) -> list[tuple[int, str, object]]:
+        notes = []
+        for status in self._files.listStatus(self._folder) if self._files.exists(self._folder) else []:
+            with contextlib.closing(self._files.open(status.getPath())) as file, contextlib.suppress(ValueError):
+                number, value = json.loads(file.readAllBytes())
+                notes.append((number, status.getPath().getName(), value))
+        return sorted(notes)[-2:]

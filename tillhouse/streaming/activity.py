@@ -61,15 +61,23 @@ def quick_edits(carts: DataFrame, changes: DataFrame, warehouse: Warehouse, with
 def shopping_sessions(carts: DataFrame, warehouse: Warehouse, gap_minutes: int = 30) -> Stream:
     """Keep each user's sessions current: runs of carts with no pause longer than ``gap_minutes``.
 
-    Carts in one slot of that length always share a session, so they are summed per slot first. What
-    then meets in one user's window is bounded by the calendar, not by the number of their carts.
+    Carts in one slot of that length always share a session, so they are summed per slot first. They
+    then meet only the stored sessions that touch a neighbouring slot. A session is stored under its
+    first slot, and one that was joined to an earlier session leaves an empty row there.
     """
-    table = UpsertTable(warehouse, "streamed/sessions", SESSION_SCHEMA, ["user_id"])
+    table = UpsertTable(warehouse, "streamed/sessions", f"{SESSION_SCHEMA}, first_slot bigint", ["user_id", "first_slot"])
     gap = gap_minutes * MINUTE
+    first_slot, last_slot = time_slot("session_start", gap), time_slot("session_end", gap)
+
+    def sessions(of_users: DataFrame | None = None) -> DataFrame:
+        return table.read(matching=of_users).where(F.col("cart_count").isNotNull()).drop("first_slot")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(_joined_up(batch, time_slot("session_start", gap))) as slots:
-            table.upsert(batch_no, _merge_close(table.read(before=batch_no, matching=slots).unionByName(slots), gap))
+        with cached(_joined_up(batch, first_slot)) as slots:
+            reach = sessions(slots).withColumn("slot", F.explode(F.sequence(first_slot - 1, last_slot + 1)))
+            touched = reach.join(slots.withColumn("slot", first_slot), ["user_id", "slot"], "semi").drop("slot").distinct()
+            merged = _merge_close(touched.unionByName(slots), gap).withColumn("first_slot", first_slot)
+            table.upsert(batch_no, merged.join(touched.select("user_id", first_slot.alias("first_slot")), table.keys, "full"))
 
     single_carts = valid_carts(carts.where(F.col("created_at").isNotNull())).select(
         "user_id",
@@ -78,7 +86,7 @@ def shopping_sessions(carts: DataFrame, warehouse: Warehouse, gap_minutes: int =
         F.lit(1).alias("cart_count"),
         cart_value().alias("total_amount"),
     )
-    return Stream(warehouse, "shopping_sessions", single_carts.writeStream.foreachBatch(store), table.read)
+    return Stream(warehouse, "shopping_sessions", single_carts.writeStream.foreachBatch(store), sessions)
 
 
 def _joined_up(sessions: DataFrame, group: Column) -> DataFrame:

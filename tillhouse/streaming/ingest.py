@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.incremental.progress import Progress
 from tillhouse.incremental.tables import is_applicable, products_table
 from tillhouse.plans.daily import CARTS
 from tillhouse.quality.specs import with_failed_rules
@@ -15,7 +16,7 @@ from tillhouse.session import cached
 from tillhouse.shop.records import is_valid_product
 from tillhouse.shop.specs import DAILY_SPECS
 from tillhouse.shop.transforms import standalone_cart_lines
-from tillhouse.sources.landing import SCHEMAS
+from tillhouse.sources.landing import SCHEMAS, Landing
 from tillhouse.sources.pages import item_columns, with_item_count, with_items
 from tillhouse.storage.batch_tables import AppendTable, UpsertTable
 from tillhouse.storage.warehouse import Warehouse
@@ -71,16 +72,17 @@ def reject_alerts(records: DataFrame, warehouse: Warehouse) -> Stream:
     return Stream(warehouse, "reject_alerts", on_update(counts, table.upsert), table.read)
 
 
-def current_products(products: DataFrame, changes: DataFrame, warehouse: Warehouse) -> Stream:
-    """Start from the valid ``products`` and merge each batch of ``changes`` into the stored table."""
+def current_products(landing: Landing, warehouse: Warehouse) -> Stream:
+    """Merge the valid products that have landed into the stored table, and then each batch of changes."""
     table = products_table(warehouse)
-    table.start(products.where(is_valid_product()))
+    progress = Progress(landing, warehouse, "starting_products")
+    progress.take_new("products", lambda products, _: table.start(products.where(is_valid_product())))
     quarantine = AppendTable(warehouse, "quarantine/product_changes", SCHEMAS["product_changes"])
     applicable = is_applicable(is_valid_product())
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        # The table's batch 0 holds the starting rows.
-        table.merge(batch.where(applicable), batch_no + 1)
+        table.merge(batch.where(applicable))
         quarantine.append(batch_no, batch.where(~applicable))
 
-    return Stream(warehouse, "current_products", changes.writeStream.foreachBatch(store), table.read)
+    writer = landing.stream("product_changes").writeStream.foreachBatch(store)
+    return Stream(warehouse, "current_products", writer, table.read)

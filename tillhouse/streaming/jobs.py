@@ -29,8 +29,8 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def stream_products_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Apply product changes to the products table as products cross the price threshold or are deleted."""
-    warehouse, landing = warehouse or Warehouse.scratch(spark, "stream_products_upsert"), Landing(spark, data_dir)
-    return ingest.current_products(landing.table("products"), landing.stream("product_changes"), warehouse).catch_up()
+    warehouse = warehouse or Warehouse.scratch(spark, "stream_products_upsert")
+    return ingest.current_products(Landing(spark, data_dir), warehouse).catch_up()
 
 
 def stream_user_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -19,7 +19,9 @@ def user_totals(carts: DataFrame, users: DataFrame, warehouse: Warehouse) -> Str
     """Keep spending and items per known user current. Only changed users are looked up and written."""
     schema = "user_id bigint, first_name string, total_spent decimal(38,2), total_items bigint, age bigint, city string"
     table = UpsertTable(warehouse, "streamed/user_summary", schema, ["user_id"])
-    profiles = materialize(records.current_users(users, "firstname AS first_name", "age", "address.city"))
+    profiles = records.current_users(users, "firstname AS first_name", "age", "address.city")
+    bucketed = profiles.withColumn("bucket", table.bucket()).hint("rebalance", "bucket")
+    profiles = warehouse.replace_dataset("streamed/user_profiles", bucketed, ["bucket"])
     dear_amount = F.when(F.col("price") > records.PRICE_THRESHOLD, F.col("amount"))
     totals = (
         records.sold_lines(carts.where(records.has_dear_line()))
@@ -28,7 +30,8 @@ def user_totals(carts: DataFrame, users: DataFrame, warehouse: Warehouse) -> Str
     )
 
     def store(batch_no: int, changed: DataFrame) -> None:
-        table.upsert(batch_no, profiles.join(changed, "user_id"))
+        concerned = profiles.where(F.col("bucket").isin(table.buckets_of(changed)))
+        table.upsert(batch_no, concerned.join(changed, "user_id"))
 
     return Stream(warehouse, "user_totals", on_update(totals, store), table.read)
 
