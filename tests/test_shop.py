@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import cart, frame, plan_of, product, rows_of, user
-from tillhouse.functions.money import exact_amount
+from tillhouse.functions.money import exact_amount, exact_total
 from tillhouse.functions.text import street_name
 from tillhouse.shop import records, reports, summaries, transforms
 
@@ -37,9 +38,11 @@ def test_a_cart_total_covers_dear_lines_only_but_keeps_all_lines_of_its_id(lande
 
 
 def test_amounts_keep_all_nine_decimals_of_any_price(spark):
-    prices = ["50.000000001", "123456789012345.123456789"]
+    prices = ["50.000000001", "123456789012345.123456789", "3" * 29 + ".000000001"]
     lines = frame(spark, "quantity bigint, price decimal(38,9)", [(3, Decimal(price)) for price in prices])
-    assert rows_of(lines.select(exact_amount(lines))) == [(3 * Decimal(price),) for price in prices]
+    total = exact_total(F.array(F.struct("*")), lines.schema["price"].dataType)
+    with localcontext(prec=38):
+        assert rows_of(lines.select(exact_amount(lines), total)) == [(3 * Decimal(price),) * 2 for price in prices]
 
 
 def test_user_summary_counts_a_cart_once_and_repeats_a_repeated_user(landed):

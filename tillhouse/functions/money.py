@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -13,18 +15,16 @@ _PRICE_DIGITS_BESIDE_BIGINT = 17
 
 
 def exact_product(quantity: Column, price: Column, price_type: DecimalType) -> Column:
-    """``quantity * price`` with every decimal of the price; an overflow is an error.
+    """``quantity * price``, neither negative, with every decimal of the price; null if that exceeds 38 digits.
 
-    Spark silently drops decimals from a product that could exceed 38 digits, so a very large price
-    is multiplied in two parts.
+    Spark silently drops decimals from a result that could exceed them, so a very large price is
+    multiplied in two parts.
     """
     if price_type.precision <= _PRICE_DIGITS_BESIDE_BIGINT:
         return quantity * price
     scale = price_type.scale
-    part_type = DecimalType(37, scale)
-    whole = (quantity * F.floor(price)).cast(part_type)
-    fraction = (quantity * (price % 1).cast(DecimalType(scale + 1, scale))).cast(part_type)
-    return F.coalesce(quantity * price.try_cast(DecimalType(_PRICE_DIGITS_BESIDE_BIGINT, scale)), whole + fraction)
+    in_parts = _joined(F.try_multiply(quantity, F.floor(price)), quantity * _fraction(price, scale), scale)
+    return F.coalesce(quantity * price.try_cast(DecimalType(_PRICE_DIGITS_BESIDE_BIGINT, scale)), in_parts)
 
 
 def exact_amount(lines: DataFrame) -> Column:
@@ -32,6 +32,41 @@ def exact_amount(lines: DataFrame) -> Column:
     return exact_product(F.col("quantity"), F.col("price"), lines.schema["price"].dataType)
 
 
+def exact_total(lines: Column, price_type: DecimalType) -> Column:
+    """The sum of ``exact_product`` over an array of lines; null if it exceeds 38 digits."""
+    scale = price_type.scale
+
+    def summed(amount: Callable[[Column], Column], sum_type: DecimalType) -> Column:
+        def add(total: Column, line: Column) -> Column:
+            return F.try_add(total, amount(line).try_cast(sum_type)).try_cast(sum_type)
+
+        return F.aggregate(lines, F.lit(0).cast(sum_type), add)
+
+    # A sum of two decimals keeps its scale only while both leave one of the 38 digits free.
+    short_price, short_sum = DecimalType(_PRICE_DIGITS_BESIDE_BIGINT, scale), DecimalType(37, scale)
+    if price_type.precision <= _PRICE_DIGITS_BESIDE_BIGINT:
+        return summed(lambda line: line.quantity * line.price, short_sum)
+    whole = summed(lambda line: F.try_multiply(line.quantity, F.floor(line.price)), DecimalType(38, 0))
+    rest = summed(lambda line: line.quantity * _fraction(line.price, scale), short_sum)
+    usual = summed(lambda line: line.quantity * line.price.try_cast(short_price), short_sum)
+    return F.coalesce(usual, _joined(whole, rest, scale))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of a group's values, 0 if it has none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def sum_if_it_fits(amount: Column) -> Column:
+    """The sum of a group's amounts, 0 if it has none. Null stands for too large, as an amount and as the sum."""
+    return F.when(F.count("*") == 0, 0).when(F.count(amount) == F.count("*"), F.try_sum(amount))
+
+
+def _fraction(amount: Column, scale: int) -> Column:
+    return (amount % 1).cast(DecimalType(scale + 1, scale))
+
+
+def _joined(whole: Column, rest: Column, scale: int) -> Column:
+    """``whole + rest``, put together as text since adding them would drop a decimal."""
+    decimals = F.substr((1 + _fraction(rest, scale)).cast("string"), F.lit(2))
+    return F.concat(F.try_add(whole, F.floor(rest)).cast("string"), decimals).try_cast(DecimalType(38, scale))

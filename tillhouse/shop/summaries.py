@@ -1,17 +1,17 @@
 """Summaries over the typed tables.
 
 Cart lines are summed up before they meet another table, so a busy user or product enters a join as
-one row.
+one row. An amount that is too large for its column is null, so that no record can stop a run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_amount, sum_or_zero
+from tillhouse.functions.money import exact_amount, sum_if_it_fits, sum_or_zero
 from tillhouse.operators.joins import lookup
-from tillhouse.shop.records import PRICE_THRESHOLD, sales_by
+from tillhouse.shop.records import PRICE_THRESHOLD, SALES
 
 # A buyer who has spent at least this is a big spender.
 BIG_SPENDING = 10_000
@@ -32,10 +32,10 @@ def summarize_users(users_table: DataFrame, carts_table: DataFrame) -> DataFrame
     ``total_items`` counts.
     """
     per_cart = carts_table.groupBy("user_id", "cart_id").agg(
-        F.max("total_cart_value").alias("spent"), F.sum("quantity").alias("items")
+        F.max("total_cart_value").alias("spent"), *_sums(items=F.col("quantity"))
     )
-    per_user = per_cart.groupBy("user_id").agg(F.sum("spent").alias("total_spent"), F.sum("items").alias("total_items"))
-    return lookup(users_table, per_user, "user_id").select(
+    per_user = per_cart.groupBy("user_id").agg(*_sums(total_spent=F.col("spent"), total_items=F.col("items")))
+    return users_table.join(per_user, "user_id").select(
         "user_id", "first_name", "total_spent", "total_items", "age", "city"
     )
 
@@ -45,12 +45,13 @@ def summarize_categories(products_table: DataFrame, carts_table: DataFrame) -> D
 
     A line counts once for every row of its product. Nothing is credited to a null category.
     """
-    per_product = sales_by(carts_table.withColumn("amount", exact_amount(carts_table)), "product_id")
-    credited = F.col("category").isNotNull()
+    lines = carts_table.withColumn("amount", exact_amount(carts_table))
+    per_product = lines.groupBy("product_id").agg(*_sums(items_sold=F.col("quantity"), total_sales=F.col("amount")))
+    credited = F.col("category").isNotNull() & F.col("is_sold")
     return (
-        lookup(products_table, per_product, "product_id", "left")
+        products_table.join(per_product.withColumn("is_sold", F.lit(True)), "product_id", "left")
         .groupBy("category")
-        .agg(*[sum_or_zero(F.when(credited, F.col(name))).alias(name) for name in ("items_sold", "total_sales")])
+        .agg(*_sums(**{name: F.when(credited, F.col(name)).otherwise(0) for name in SALES}))
     )
 
 
@@ -72,3 +73,7 @@ def summarize_cuisines(recipes_table: DataFrame, carts_table: DataFrame) -> Data
             sum_or_zero("spent").alias("author_spent"),
         )
     )
+
+
+def _sums(**amounts: Column) -> list[Column]:
+    return [sum_if_it_fits(amount).alias(name) for name, amount in amounts.items()]

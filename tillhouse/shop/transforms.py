@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions.money import exact_amount, exact_product
+from tillhouse.functions.money import exact_total, sum_if_it_fits
 from tillhouse.functions.text import street_name
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
@@ -39,16 +39,21 @@ def cart_line_rows(carts: DataFrame, threshold: int = PRICE_THRESHOLD, within: t
 
     ``total_cart_value`` covers only the lines above it, over all records with that id. The columns
     ``within`` are kept and get separate totals. Most ids have one record, which is totalled in
-    place, so only the totals of the repeated ids are looked up.
+    place, so only the totals of the repeated ids are looked up. ``carts`` is read twice, and a
+    total that is too large for its column is null.
     """
-    keys = [*within, "cart_id"]
+    keys, price_type = [*within, "cart_id"], _price_type(carts)
     carts = carts.select(*within, F.col("id").alias("cart_id"), F.col("userId").alias("user_id"), "products")
-    lines = explode_lines(carts)
-    dear_amount = F.when(F.col("price") > threshold, exact_amount(lines))
-    totals = lines.groupBy(*keys).agg(F.sum(dear_amount).alias("total"), F.expr("count_if(line_no = 1) AS records"))
-    repeated = materialize(totals.where("records > 1 AND total IS NOT NULL").drop("records"))
-    total = F.round(F.coalesce("total", _own_total(carts, threshold)), 2)
-    kept = lookup(carts, repeated, keys, "left").where(F.col("total").isNotNull() | has_dear_line(threshold))
+    own_total = _own_total(F.col("products"), price_type, threshold)
+    totals = (
+        carts.select(*keys, own_total.alias("own_total"))
+        .groupBy(*keys)
+        .agg(sum_if_it_fits(F.col("own_total")).alias("total"), F.count("*").alias("records"))
+    )
+    repeated = materialize(totals.where("records > 1 AND NOT total <=> 0"))
+    is_repeated = F.col("records").isNotNull()
+    total = _in_cents(F.when(is_repeated, F.col("total")).otherwise(own_total), price_type)
+    kept = lookup(carts, repeated, keys, "left").where(is_repeated | has_dear_line(threshold))
     return explode_lines(kept.withColumn("total_cart_value", total)).select(
         *keys, "user_id", "product_id", "quantity", "price", "total_cart_value"
     )
@@ -57,7 +62,12 @@ def cart_line_rows(carts: DataFrame, threshold: int = PRICE_THRESHOLD, within: t
 def standalone_cart_lines(carts: DataFrame, threshold: int = PRICE_THRESHOLD) -> DataFrame:
     """Like ``cart_line_rows``, but each record is totalled on its own, which needs no shuffle."""
     kept = carts.where(has_dear_line(threshold)).withColumnsRenamed({"id": "cart_id", "userId": "user_id"})
-    return explode_lines(kept.withColumn("total_cart_value", F.round(_own_total(carts, threshold), 2)))
+    return explode_lines(kept.withColumn("total_cart_value", cart_total(F.col("products"), _price_type(carts), threshold)))
+
+
+def cart_total(lines: Column, price_type: DecimalType, threshold: int = PRICE_THRESHOLD) -> Column:
+    """The rounded amount of a record's own lines above the threshold; null if no column of such prices could hold it."""
+    return _in_cents(_own_total(lines, price_type, threshold), price_type)
 
 
 def recipe_rows(recipes: DataFrame) -> DataFrame:
@@ -67,13 +77,13 @@ def recipe_rows(recipes: DataFrame) -> DataFrame:
     )
 
 
-def _own_total(carts: DataFrame, threshold: int) -> Column:
-    """The exact amount of a record's own lines above the threshold."""
-    price_type = carts.schema["products"].dataType.elementType["price"].dataType
-    # A sum of two decimals keeps its scale only while both leave one of the 38 digits free.
-    sum_type = DecimalType(37, price_type.scale)
+def _price_type(carts: DataFrame) -> DecimalType:
+    return carts.schema["products"].dataType.elementType["price"].dataType
+
+
+def _own_total(lines: Column, price_type: DecimalType, threshold: int) -> Column:
+    return exact_total(F.filter(lines, lambda line: line.price > threshold), price_type)
 
-    def add(total: Column, line: Column) -> Column:
-        return (total + exact_product(line.quantity, line.price, price_type).cast(sum_type)).cast(sum_type)
 
-    return F.aggregate(F.filter("products", lambda line: line.price > threshold), F.lit(0).cast(sum_type), add)
+def _in_cents(total: Column, price_type: DecimalType) -> Column:
+    return F.round(total, 2).try_cast(DecimalType(min(38, 38 - price_type.scale + 2), 2))
