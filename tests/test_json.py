@@ -1,4 +1,4 @@
-"""Strict parsing, typing, profiling and schema inference of JSON. The broken texts are made up for the tests."""
+"""Strict parsing, typing and profiling of JSON. The broken texts are made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import at, frame, raw_record, rows_of, stated
-from tillhouse.functions.json_typing import misfits, typed_fields
+from tests.support import at, frame, raw_record, rows_of
+from tillhouse.functions.json_typing import as_text, misfits, typed_fields
 from tillhouse.functions.json_values import field, json_shape, json_text, json_type, with_json_fields
-from tillhouse.quality import inference, jobs, profiles
+from tillhouse.quality import profiles
 
 
 def parsed(spark, texts):
@@ -45,10 +45,21 @@ def test_values_keep_their_type_and_their_exact_value(spark):
         assert (kind, exactly(printed)) == (expected[text], exactly(text)["v"])
 
 
-def test_a_shape_keeps_keys_and_types_but_no_values(spark):
-    texts = frame(spark, "text string", [(r'{"a1\":" : "b\": 2", "c": [-20, 3.50, 4E7, "", null], "d": {"": "e"}}',)])
-    shapes = rows_of(texts.select(json_shape("text")))
-    assert shapes == [(r'{"a1\":" : "", "c": [-1, 1.1, 1E1, "", null], "d": {"": ""}}',)]
+def test_text_that_imitates_a_protected_number_stays_text(spark):
+    mark = "\x01\x1f\x02\x1e\x03\x1d"
+    strings = [mark, f"{mark}abc", f"{mark}50.0", f"{mark}{mark}7", f'a"{mark}7']
+    records = [{"v": string, string: [string, 1.0]} for string in strings]
+    value = field("fields", "v")
+    result = parsed(spark, (json.dumps({**record, "all": record}) for record in records))
+    for string, kind, printed in rows_of(result.select(as_text(value), json_type(value), json_text(field("fields", "all")))):
+        assert (kind, json.loads(printed)) == ("string", records[strings.index(string)])
+
+
+def test_a_shape_keeps_keys_and_types_and_what_checks_can_tell_apart(spark):
+    numbers = "-20, 3.50, 4E7, 0, 0.00, 0.02, 9223372036854775808"
+    texts = frame(spark, "text string", [(r'{"a1\":" : "b\": 2", "c": [%s, "", null], "d": {"": "e"}}' % numbers,)])
+    numbers = "-1, 1.1, 1E1, 0, 0.00, 0.1, 9223372036854775808"
+    assert rows_of(texts.select(json_shape("text"))) == [(r'{"a1\":" : "a", "c": [%s, "", null], "d": {"": "a"}}' % numbers,)]
 
 
 def test_typing_coerces_nothing_and_names_what_it_loses(spark):
@@ -92,30 +103,3 @@ def test_drift_skips_empty_weeks_and_needs_more_than_half(landed):
         (at(weeks=2).date(), "a", "string", "appeared"),
         (at(weeks=3).date(), "a", "string", "vanished"),
     ]
-
-
-def test_inference_follows_the_majority_and_keeps_every_key(spark, landed):
-    usual = {"id": 1, "price": 2.5, "lines": [{"n": 1}]}
-    stray = {"id": "x", "price": 3, "Price": True, "a.b": {}, "lines": 5}
-    records = landed.add("raw_records", [raw_record("x", payload) for payload in (usual, usual, stray, "{")])
-    typed = inference.read_with_schema(records, inference.infer_schemas(records)["x"])
-    assert rows_of(typed.select("record.id", "record.lines.n")) == [(1, [1]), (1, [1]), (None, None)]
-
-    schema = "struct<Price:boolean,a.b:struct<>,id:bigint,lines:array<struct<n:bigint>>,price:double>"
-    result = rows_of(jobs.infer_resource_schema(spark, landed.folder), "misfits", "inferred_schema", "record")
-    assert [(lost, inferred, json.loads(record)) for lost, inferred, record in result] == [
-        ("", schema, usual),
-        ("", schema, usual),
-        ("id,lines", schema, {"Price": True, "a.b": {}, "price": 3}),
-    ]
-
-
-def test_inferred_schemas_read_the_sample_without_unreported_loss(spark, small_sample_dir):
-    def without_nulls(text):
-        return json.loads(text, object_hook=lambda members: {k: v for k, v in members.items() if v is not None})
-
-    originals = dict(rows_of(stated(small_sample_dir, "json_records"), "record_no", "parsed"))
-    result = rows_of(jobs.infer_resource_schema(spark, small_sample_dir), "record_no", "record", "misfits")
-    whole = {number: without_nulls(record) for number, record, lost in result if not lost}
-    assert len(result) == len(originals) and len(whole) > 0.9 * len(result)
-    assert whole == {number: without_nulls(originals[number]) for number in whole}

@@ -137,3 +137,23 @@ def test_specs_come_from_the_rule_table_alone(spark, landed, warehouse):
         ("odd", "x", False, None, None),
     ]
     assert rows_of(spark.read.parquet(warehouse.path("unsupported_rules")), "check_name") == [("barcode",)]
+
+
+def test_a_rule_table_of_any_size_judges_like_the_same_specs_in_code(spark, landed):
+    def rules_of(spec, prefix=""):
+        for key, demand in spec.items():
+            yield from rules_of(demand, f"{key}.") if isinstance(demand, dict) else [(prefix + key, demand.__name__)]
+
+    names = [f"{number:03}" for number in range(600)]
+    rules = [
+        {"spec_name": name, "resource_type": resource, "key_path": path, "check_name": check}
+        for name in names
+        for resource, spec in DAILY_SPECS.items()
+        for path, check in rules_of(spec)
+    ]
+    landed.add("spec_rules", rules)
+    landed.add("raw_records", [raw_record(resource, payload) for resource in CASES for payload, _ in CASES[resource]])
+    verdicts = {resource: [not failed for _, failed in CASES[resource]] for resource in sorted(CASES)}
+    assert rows_of(jobs.validate_by_spec_table(spark, landed.folder)) == [
+        (name, resource, True, valid.count(True), valid.count(False)) for name in names for resource, valid in verdicts.items()
+    ]

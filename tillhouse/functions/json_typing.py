@@ -9,7 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.json_values import elements_of, field, fields_of, json_type, using
+from tillhouse.functions.json_values import elements_of, field, fields_of, json_text, json_type, string_of, using
+
+# As a field of a schema, this takes the keys of an object that have no field of their own.
+OTHER_KEYS = T.StructField("_other_keys", T.MapType(T.StringType(), T.VariantType()))
 
 # The JSON types that may fill a column of each scalar type.
 _ACCEPTED = {
@@ -30,15 +33,27 @@ def typed(value: Column, data_type: T.DataType) -> Column:
         return using(fields_of(value), lambda fields: F.when(fields.isNotNull(), typed_record(fields, data_type)))
     if isinstance(data_type, T.ArrayType):
         return F.transform(elements_of(value), lambda element: typed(element, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return _typed_values(fields_of(value), data_type)
+    if isinstance(data_type, T.VariantType):
+        return F.parse_json(json_text(value))
     if type(data_type) not in _ACCEPTED:
         raise ValueError(f"JSON values cannot be read as {data_type.simpleString()}")
     accepted = json_type(value).isin(_ACCEPTED[type(data_type)])
-    return F.when(accepted, F.try_variant_get(value, "$", data_type.simpleString()))
+    is_text = isinstance(data_type, T.StringType)
+    return F.when(accepted, string_of(value) if is_text else F.try_variant_get(value, "$", data_type.simpleString()))
 
 
 def typed_fields(fields: Column, schema: T.StructType) -> list[Column]:
     """One typed column per field of ``schema``."""
-    return [typed(field(fields, column.name), column.dataType).alias(column.name) for column in schema]
+    named = [column.name for column in schema if column != OTHER_KEYS]
+
+    def value_of(column: T.StructField) -> Column:
+        if column == OTHER_KEYS:
+            return _typed_values(F.map_filter(fields, lambda key, _: ~key.isin(named)), column.dataType)
+        return typed(field(fields, column.name), column.dataType)
+
+    return [value_of(column).alias(column.name) for column in schema]
 
 
 def typed_record(fields: Column, schema: T.StructType) -> Column:
@@ -67,10 +82,15 @@ def has_nulls(value: Column, data_type: T.DataType) -> Column:
 
 def misfits(fields: Column, schema: T.StructType, prefix: str = "") -> Column:
     """The dotted paths at which ``typed_fields`` would lose a value. Nulls and missing keys fit."""
-    found = [_misfits(field(fields, column.name), column.dataType, prefix + column.name) for column in schema]
+    named = [column for column in schema if column != OTHER_KEYS]
+    found = [_misfits(field(fields, column.name), column.dataType, prefix + column.name) for column in named]
     return F.array_distinct(F.concat(F.array().cast("array<string>"), *found))
 
 
+def _typed_values(fields: Column, data_type: T.MapType) -> Column:
+    return F.transform_values(fields, lambda _, value: typed(value, data_type.valueType))
+
+
 def _misfits(value: Column, data_type: T.DataType, path: str) -> Column:
     if isinstance(data_type, T.StructType):
         converted = fields_of(value)

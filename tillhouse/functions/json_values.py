@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A number that VARIANT would alter travels as a string: this mark, then the number as written.
-# Casts skip leading control characters, so such a string still casts to the right number.
+# Casts skip leading control characters, so such a string still casts to the right number. A real
+# string that begins with the mark travels with a second one.
 _MARK = "\x01\x1f\x02\x1e\x03\x1d"
 _ESCAPED_MARK = "".join(rf"\\u{ord(character):04X}" for character in _MARK)
 
@@ -22,6 +23,8 @@ _STRING = f'"{_CHARACTERS}"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _HARMLESS_NUMBER = r"-?\d{1,18}+(?:\.(?=0*+[1-9])\d{1,18}+)?+(?![\d.eE])"
 _NEXT_FRAGILE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_HARMLESS_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_MARKED_TEXT = rf'(?<!\\)"(?=(?i:{_ESCAPED_MARK}){_CHARACTERS}"\s*+[^:])'
+_MARKED_VALUE = rf'(?<!\\)(?:"{_ESCAPED_MARK}({_NUMBER})"|("){_ESCAPED_MARK}({_CHARACTERS}"))(?!:)'
 
 _TYPE_BY_PREFIX = (
     "map('BIG', 'integer', 'DEC', 'float', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object')"
@@ -45,7 +48,7 @@ def with_json_fields(rows: DataFrame, text: str, value_type: str = "variant", ex
     look only at the structure can save a pass over the text with ``exact_numbers=False``.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    source = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_ESCAPED_MARK}$2"') if exact_numbers else F.col(text)
+    source = _with_marks(F.col(text)) if exact_numbers else F.col(text)
     # The text's own hash is the second element of "[text,hash]" only if nothing trails the value.
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")))
@@ -77,18 +80,34 @@ def field(fields: Column | str, key: Column | str) -> Column:
 def json_type(value: Column) -> Column:
     """One of object, array, string, boolean, null, integer (no point or exponent) and float."""
     text = F.try_variant_get(value, "$", "string")
+    is_text = ~text.startswith(_MARK) | text.startswith(_MARK * 2)
     return F.coalesce(
         F.try_element_at(F.expr(_TYPE_BY_PREFIX), F.substring(F.schema_of_variant(value), 1, 3)),
-        F.when(~text.startswith(_MARK), "string").when(text.rlike("[.eE]"), "float").when(text.isNotNull(), "integer"),
+        F.when(is_text, "string").when(text.rlike("[.eE]"), "float").when(text.isNotNull(), "integer"),
     )
 
 
+def string_of(value: Column) -> Column:
+    """The content of a value whose ``json_type`` is string."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1))).otherwise(text)
+
+
 def json_shape(text: Column | str) -> Column:
-    """Well-formed JSON text with its keys and types, but with every string emptied and all digits made 1."""
-    without_text = F.regexp_replace(text, rf'({_STRING}\s*+:)|("){_CHARACTERS}(")', "$1$2$3")
-    return F.regexp_replace(without_text, rf'\G(?<before>(?:{_STRING}|[^"\d]++)*+)\d++', "${before}1")
+    """Well-formed JSON text in which every string is "" or "a", and every run of digits is zeros or 1.
+
+    Keys stay, and so do runs of digits that may not fit 64 bits.
+    """
+    without_text = F.regexp_replace(text, rf'\G((?:{_STRING}\s*+:|""|[^"]++)*+){_STRING}', '$1"a"')
+    passed_over = rf'{_STRING}|[^"\d]++|\d{{19,}}+|0++(?!\d)'
+    return F.regexp_replace(without_text, rf"\G(?<before>(?:{passed_over})*+)\d++", "${before}1")
 
 
 def json_text(value: Column) -> Column:
     """The value as one line of JSON in which every number keeps its value and its kind."""
-    return F.regexp_replace(F.to_json(value), f'"{_ESCAPED_MARK}({_NUMBER})"', "$1")
+    return F.regexp_replace(F.to_json(value), _MARKED_VALUE, "$1$2$3")
+
+
+def _with_marks(text: Column) -> Column:
+    doubled = F.when(text.contains(r"\u0001"), F.regexp_replace(text, _MARKED_TEXT, f'"{_ESCAPED_MARK}')).otherwise(text)
+    return F.regexp_replace(doubled, _NEXT_FRAGILE_NUMBER, f'$1"{_ESCAPED_MARK}$2"')

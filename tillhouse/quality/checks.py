@@ -6,6 +6,7 @@ A check is any function from a VARIANT column to a boolean column; null counts a
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def positive_float(value: Column) -> Column:
     return (json_type(value) == "float") & _positive(value)
 
 
+def positive_number(value: Column) -> Column:
+    """A number above 0, however it is written."""
+    return json_type(value).isin("integer", "float") & _positive(value)
+
+
 def text(value: Column) -> Column:
     """Any string, the empty one included."""
     return json_type(value) == "string"
@@ -41,6 +47,21 @@ def not_empty(value: Column) -> Column:
     return ~F.try_variant_get(value, "$", "string").eqNullSafe("")
 
 
+def anything(value: Column) -> Column:
+    """Any value, so the key must merely be there."""
+    return value.isNotNull()
+
+
+@dataclass(frozen=True)
+class Optional:
+    """Lets a key be missing or null, and otherwise applies ``check``."""
+
+    check: Check
+
+    def __call__(self, value: Column) -> Column:
+        return value.isNull() | F.is_variant_null(value) | self.check(value)
+
+
 def matches(pattern: str) -> Check:
     """A check for strings in which the regular expression ``pattern`` is found."""
     return lambda value: as_text(value).rlike(pattern)
@@ -50,5 +71,13 @@ def _positive(value: Column) -> Column:
     return F.try_variant_get(value, "$", "double") > 0
 
 
-# The names under which configuration tables refer to the checks.
+# The checks that a rule table may name. Spec files may name two more.
 BY_NAME = {check.__name__: check for check in (integer, positive_integer, positive_float, text, not_empty)}
+_IN_FILES = BY_NAME | {check.__name__: check for check in (positive_number, anything)}
+
+
+def named(name: str) -> Check:
+    """The check that a spec file calls, for instance, 'text' or 'optional text'."""
+    if (check := _IN_FILES.get(name.removeprefix("optional "))) is None:
+        raise ValueError(f"there is no check {name!r}; choose from {', '.join(_IN_FILES)}")
+    return Optional(check) if name.startswith("optional ") else check

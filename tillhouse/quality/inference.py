@@ -6,98 +6,127 @@ Here every value votes, so a stray ``"id": "x"`` leaves ``id`` a number.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.json_typing import misfits, typed_record
+from tillhouse.functions.json_typing import OTHER_KEYS, misfits, typed_record
 from tillhouse.functions.json_values import json_objects
-from tillhouse.quality.profiles import shapes, with_values
-
-# Records that use data as keys have no useful schema. Beyond this many typed paths inference fails.
-MAX_TYPED_PATHS = 10_000
-
-# Numbers are read as floats if more than this share of them is written so. Fewer count as strays.
-STRAY_SHARE = 0.05
-
-
-@dataclass
-class _Ballot:
-    """The types seen at one path, and the same for each step below it (None for array elements)."""
-
-    votes: Counter = field(default_factory=Counter)
-    below: dict[str | None, _Ballot] = field(default_factory=lambda: defaultdict(_Ballot))
-
-    def data_type(self) -> T.DataType:
-        numbers = self.votes["integer"] + self.votes["float"]
-        votes = {name: self.votes[name] for name in ("string", "object", "array", "boolean")} | {"number": numbers}
-        match max(votes, key=votes.get):
-            case "object":
-                return self.struct()
-            case "array":
-                return T.ArrayType(self.below[None].data_type())
-            case "number":
-                return T.DoubleType() if self.votes["float"] > STRAY_SHARE * numbers else T.LongType()
-            case "boolean":
-                return T.BooleanType()
-            case _:
-                return T.StringType()
-
-    def struct(self) -> T.StructType:
-        keys = sorted(step for step in self.below if step is not None)
-        return T.StructType([T.StructField(key, self.below[key].data_type()) for key in keys])
-
-
-def infer_schemas(records: DataFrame) -> dict[str, T.StructType]:
-    """The schema of each ``resource_type``: every key that occurs, with the type it has most often."""
-    tallies = (
-        with_values(shapes(records, "resource_type"))
-        .select("resource_type", "copies", F.inline("values"))
-        .groupBy("resource_type", "steps", "json_type")
-        .sum("copies")
-        .take(MAX_TYPED_PATHS + 1)
+from tillhouse.functions.money import sum_or_zero
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import top_rows
+from tillhouse.quality.profiles import key_path, shapes, with_values
+from tillhouse.session import materialize
+
+PATH = ["resource_type", "steps"]
+
+# The kinds of value, in the order in which they win a tie.
+KINDS = ("object", "array", "string", "number", "boolean")
+
+SCALAR_TYPES = {"string": T.StringType(), "integer": T.LongType(), "float": T.DoubleType(), "boolean": T.BooleanType()}
+
+# So many of a resource's commonest paths can have a column. Other keys are kept in ``OTHER_KEYS``.
+MAX_COLUMNS = 1_000
+
+# An object with more keys than that uses data as keys. Only those in this share of its values are fields.
+FIELD_SHARE = 0.01
+
+
+def kind_of(json_type: Column) -> Column:
+    """One of ``KINDS``, or 'null'."""
+    return F.when(json_type.isin("integer", "float"), "number").otherwise(json_type)
+
+
+def vote_on_types(records: DataFrame) -> DataFrame:
+    """Each resource's paths, the root included, with ``key_path``, ``column_type``, ``occurrences`` and ``misfits``.
+
+    A path takes the commonest kind of its values. Numbers are integers only if all of them are and
+    fit 64 bits. Values of another kind are misfits, and the paths inside those are left out.
+    """
+    steps, copies = F.col("steps"), F.col("copies")
+    values = with_values(shapes(records, "resource_type").where(F.col("fields").isNotNull()))
+    values = values.select("resource_type", copies, F.inline(F.array_append("values", None)))
+    values = values.withColumn("steps", F.coalesce(steps, F.array())).fillna("object", "json_type")
+    kind = kind_of(F.col("json_type"))
+    tallies = values.groupBy(*PATH).agg(
+        F.sum(copies).alias("occurrences"),
+        F.bool_or((kind == "number") & ~F.col("is_long")).alias("has_float"),
+        *[sum_or_zero(F.when(kind == name, copies)).alias(name) for name in KINDS],
+    )
+
+    # A key with a dot in it is spelled like a nested one, and the two vote together.
+    spelled_alike = Window.partitionBy("resource_type", "key_path", F.size(steps) == 0)
+    votes = [F.sum(name).over(spelled_alike) for name in KINDS]
+    winner = F.coalesce(*[F.when((count == F.greatest(*votes)) & (count > 0), name) for name, count in zip(KINDS, votes)])
+    number_type = F.when(F.bool_or("has_float").over(spelled_alike), "float").otherwise("integer")
+    voted = materialize(
+        tallies.withColumn("key_path", key_path(steps))
+        .withColumn("kind", F.coalesce(winner, F.lit("string")))
+        .withColumn("column_type", F.when(F.col("kind") == "number", number_type).otherwise(F.col("kind")))
+        .withColumn("misfits", sum(F.when(F.col("kind") == name, 0).otherwise(F.col(name)) for name in KINDS))
+        .select(*PATH, "key_path", "column_type", "occurrences", "misfits")
     )
-    if len(tallies) > MAX_TYPED_PATHS:
-        raise ValueError(f"the records have more than {MAX_TYPED_PATHS} typed paths; declare a schema instead")
-    roots: dict[str, _Ballot] = defaultdict(_Ballot)
-    for resource, steps, type_name, count in tallies:
-        ballot = roots[resource]
-        for step in steps:
-            ballot = ballot.below[step]
-        ballot.votes[type_name] += count
-    return {resource: root.struct() for resource, root in roots.items()}
+
+    holders = voted.select("resource_type", steps.alias("inner"), F.posexplode(steps).alias("depth", "step"))
+    holders = lookup(holders.withColumn("steps", F.slice("inner", 1, F.col("depth"))), voted, PATH)
+    in_misfit = holders.where(F.col("column_type") != F.when(F.col("step").isNull(), "array").otherwise("object"))
+    return materialize(voted.join(in_misfit.select("resource_type", "inner").toDF(*PATH), PATH, "anti"))
+
+
+def schemas_of(paths: DataFrame) -> dict[str, T.StructType]:
+    """The schema of each ``resource_type``, from the result of ``vote_on_types``."""
+    depth = F.size("steps")
+    parents = paths.where(depth > 0).groupBy("resource_type", F.slice("steps", 1, depth - 1).alias("steps"))
+    sized = paths.join(parents.agg(F.count("*").alias("members")), PATH, "left").fillna(0, "members")
+    below: dict[tuple, list[Row]] = defaultdict(list)
+    order = [depth > 0, F.desc("occurrences"), depth, "steps"]
+    for path in top_rows(sized, ["resource_type"], order, MAX_COLUMNS + 1, "rank").collect():
+        below[(path.resource_type, *path.steps)[:-1]].append(path)
+
+    def type_of(path: Row) -> T.DataType | None:
+        members = sorted(below[path.resource_type, *path.steps], key=lambda member: member.key_path)
+        if path.column_type == "array":
+            element = next(map(type_of, members), None) if path.members else T.StringType()
+            return None if element is None else T.ArrayType(element)
+        if path.column_type != "object":
+            return SCALAR_TYPES[path.column_type]
+        least = FIELD_SHARE * path.occurrences if path.members > MAX_COLUMNS else 0
+        types = {member.steps[-1]: type_of(member) for member in members if member.occurrences >= least}
+        fields = [T.StructField(key, data_type) for key, data_type in types.items() if data_type is not None]
+        return T.StructType(fields if 0 < len(fields) == path.members else [*fields, OTHER_KEYS])
+
+    return {root.resource_type: type_of(root) for root in below[()]}
 
 
 def read_with_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """The well-formed records with their typed ``record`` and the ``misfits`` that became null in it.
+    """The well-formed records with their typed ``record``, in which misfits are null.
 
     Keys that differ only in case are separate fields; selecting one needs ``spark.sql.caseSensitive``.
     """
-    fields = F.col("fields")
-    return json_objects(records, "payload").select(
-        *records.columns,
-        typed_record(fields, schema).alias("record"),
-        misfits(fields, schema).alias("misfits"),
-    )
+    return json_objects(records, "payload").select(*records.columns, typed_record(F.col("fields"), schema).alias("record"))
+
+
+def with_misfits(records: DataFrame, schemas: Mapping[str, T.StructType]) -> DataFrame:
+    """The well-formed records with their ``fields``, and as ``misfits`` the paths that their schema makes null."""
+    lost = _by_resource(schemas, lambda schema: misfits(F.col("fields"), schema)).cast("array<string>")
+    return json_objects(records, "payload").withColumn("misfits", lost)
 
 
 def read_inferred(records: DataFrame) -> DataFrame:
     """Every well-formed record as its resource's inferred schema reads it, in one table of JSON text."""
-    fields, resource = F.col("fields"), F.col("resource_type")
-    readings = [
-        F.when(
-            resource == name,
-            F.struct(
-                F.lit(schema.simpleString()),
-                F.to_json(typed_record(fields, schema)),
-                F.array_join(misfits(fields, schema), ","),
-            ).cast("struct<inferred_schema: string, record: string, misfits: string>"),
-        )
-        for name, schema in infer_schemas(records).items()
-    ]
-    without_fields = F.expr("named_struct('inferred_schema', 'struct<>', 'record', '{}', 'misfits', '')")
-    reading = F.inline(F.array(F.coalesce(*readings, without_fields)))
-    return json_objects(records, "payload").select(resource, "record_no", reading)
+    schemas = schemas_of(vote_on_types(records))
+    return with_misfits(records, schemas).select(
+        "resource_type",
+        "record_no",
+        _by_resource(schemas, lambda schema: F.lit(schema.simpleString())).cast("string").alias("inferred_schema"),
+        _by_resource(schemas, lambda schema: F.to_json(typed_record(F.col("fields"), schema))).cast("string").alias("record"),
+        F.array_join("misfits", ",").alias("misfits"),
+    )
+
+
+def _by_resource(schemas: Mapping[str, T.StructType], value: Callable[[T.StructType], Column]) -> Column:
+    cases = [F.when(F.col("resource_type") == name, value(schema)) for name, schema in schemas.items()]
+    return F.coalesce(*cases, F.lit(None))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import computed_once, field, fields_of, with_json_fields
-from tillhouse.quality import checks, inference, integrity, profiles, validation
+from tillhouse.quality import checks, inference, inferred_tables, integrity, profiles, validation
 from tillhouse.quality.specs import failed_rules, with_failed_rules
 from tillhouse.shop.specs import DAILY_SPECS, STRICT_ADDRESS_SPEC
 from tillhouse.sources.landing import Landing
@@ -82,6 +82,12 @@ def infer_resource_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.read_inferred(_raw_records(spark, data_dir))
 
 
+def inferred_typed_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store each resource's raw records in a table of inferred, typed columns, and report what each column holds."""
+    warehouse = warehouse or Warehouse.scratch(spark, "inferred_typed_load")
+    return inferred_tables.load_inferred(_raw_records(spark, data_dir), warehouse)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the user and product ids that carts mention but that do not exist."""
     return integrity.find_orphans(*Landing(spark, data_dir).tables("carts", "users", "products"))

@@ -6,22 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_week
-from tillhouse.functions.json_values import computed_once, elements_of, fields_of, json_objects, json_shape, json_type
+from tillhouse.functions.json_typing import as_long
+from tillhouse.functions.json_values import computed_once, elements_of, fields_of, json_shape, json_type, with_json_fields
 from tillhouse.session import materialize
 
 
 def shapes(records: DataFrame, *keys: Column | str) -> DataFrame:
-    """The distinct shapes of the well-formed records per key, parsed, each with its number of ``copies``.
+    """The distinct shapes of the records per key, with their ``fields`` and their number of ``copies``.
 
-    Most records differ only in their values, so few shapes are left to be taken apart.
+    Most records differ only in their values, so few shapes are left to be taken apart. Those that are
+    no well-formed object have one shape, whose fields are null.
     """
-    objects = json_objects(records, "payload", exact_numbers=False)
-    counted = objects.groupBy(*keys, json_shape("payload").alias("payload")).agg(F.count("*").alias("copies"))
-    return json_objects(counted, "payload")
+    shape = F.when(F.col("fields").isNotNull(), json_shape("payload")).alias("payload")
+    counted = with_json_fields(records, "payload", exact_numbers=False).groupBy(*keys, shape)
+    return with_json_fields(counted.agg(F.count("*").alias("copies")), "payload")
 
 
 def with_values(objects: DataFrame) -> DataFrame:
-    """Add ``values``: the ``steps`` to and ``json_type`` of every value at any depth.
+    """Add ``values``: the ``steps`` to every value at any depth, its ``json_type`` and any ``number`` it stands for.
 
     A step is a key, or null for an array's element. Each record is walked level by level inside its
     own row, so the depth costs neither a pass over the data nor a shuffle.
@@ -29,7 +31,7 @@ def with_values(objects: DataFrame) -> DataFrame:
     top = _members(F.col("fields"), F.array().cast("array<string>"))
     start = F.struct(top.alias("level"), F.array().alias("found")).cast(
         "struct<level: array<struct<steps: array<string>, value: variant>>, "
-        "found: array<struct<steps: array<string>, json_type: string>>>"
+        "found: array<struct<steps: array<string>, json_type: string, number: double, is_long: boolean>>>"
     )
     # A record is no deeper than it has opening brackets.
     depths = F.sequence(F.lit(1), F.regexp_count("payload", F.lit(r"[\[{]")))
@@ -44,7 +46,7 @@ def key_path(steps: Column) -> Column:
 
 def profile_fields(records: DataFrame) -> DataFrame:
     """Per resource, key path and JSON type: how many values there are, and in how many records."""
-    named = F.transform("values", lambda value: value.withField("key_path", key_path(value.steps)).dropFields("steps"))
+    named = F.transform("values", lambda value: F.struct(key_path(value.steps).alias("key_path"), value.json_type))
     ordered = computed_once(with_values(shapes(records, "resource_type")), "values", F.sort_array(named))
     marked = F.transform(
         "values",
@@ -70,6 +72,7 @@ def find_drift(records: DataFrame) -> DataFrame:
     # The added null element makes a row without a key, which counts the week's records.
     counts = materialize(
         shapes(records, "resource_type", utc_week("fetched_at").alias("week_start"))
+        .where(F.col("fields").isNotNull())
         .select(*week, "copies", F.inline(F.array_append(described, None)))
         .groupBy(*week, "key_name", "json_type")
         .agg(F.sum("copies").alias("count"))
@@ -106,12 +109,17 @@ def _children(node: Column) -> Column:
     return F.coalesce(_members(fields_of(node.value), node.steps), elements, F.array())
 
 
+def _described(node: Column) -> Column:
+    return F.struct(
+        node.steps.alias("steps"),
+        json_type(node.value).alias("json_type"),
+        F.try_variant_get(node.value, "$", "double").alias("number"),
+        as_long(node.value).isNotNull().alias("is_long"),
+    )
+
+
 def _descend(walk: Column, _depth: Column) -> Column:
     """Describe the values of the current level and move on to their children."""
-    described = F.transform(
-        walk.level, lambda node: F.struct(node.steps.alias("steps"), json_type(node.value).alias("json_type"))
-    )
-    deeper = F.struct(
-        F.flatten(F.transform(walk.level, _children)).alias("level"), F.concat(walk.found, described).alias("found")
-    )
+    found = F.concat(walk.found, F.transform(walk.level, _described))
+    deeper = F.struct(F.flatten(F.transform(walk.level, _children)).alias("level"), found.alias("found"))
     return F.when(F.size(walk.level) == 0, walk).otherwise(deeper)

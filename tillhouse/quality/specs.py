@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import computed_once, elements_of, field, fields_of, with_json_fields
-from tillhouse.quality.checks import Check
+from tillhouse.quality.checks import Check, Optional, named
 
 Spec = Mapping[str, "Check | Spec | Sequence[Check | Spec]"]
 
@@ -24,20 +24,33 @@ Spec = Mapping[str, "Check | Spec | Sequence[Check | Spec]"]
 WELL_FORMED = "$"
 
 
-def spec_from_paths(rules: Iterable[tuple[str, Check]]) -> Spec:
-    """Build a spec from pairs such as ``("address.city", checks.text)``."""
-    spec: dict[str, list] = {}
-    deeper: dict[str, list] = {}
-    for path, check in rules:
-        key, dot, rest = path.partition(".")
-        spec.setdefault(key, [])
-        if dot:
-            deeper.setdefault(key, []).append((rest, check))
-        else:
-            spec[key].append(check)
-    for key, nested_rules in deeper.items():
-        spec[key].append(spec_from_paths(nested_rules))
-    return spec
+def spec_from_names(settings: Mapping[str, object]) -> Spec:
+    """Build a spec from one in which names such as 'positive_integer' stand for the checks."""
+
+    def built(entry: object) -> object:
+        if isinstance(entry, Mapping):
+            return spec_from_names(entry)
+        return [built(part) for part in entry] if isinstance(entry, list) else named(str(entry))
+
+    return {key: built(entry) for key, entry in settings.items()}
+
+
+def overridden(spec: Spec, changes: Spec) -> Spec:
+    """The spec with the rules of ``changes`` added, or put in place of its own, at any depth."""
+    nested = [key for key in changes if isinstance(spec.get(key), Mapping) and isinstance(changes[key], Mapping)]
+    return {**spec, **changes, **{key: overridden(spec[key], changes[key]) for key in nested}}
+
+
+def values_at(fields: Column, keys: Column) -> Column:
+    """The values that a rule for an array of ``keys`` must check. A missing key or object gives a null among them."""
+
+    def below(owner: Column, key: Column) -> Column:
+        return F.coalesce(elements_of(field(owner, key)), F.array(field(owner, key)))
+
+    def step(values: Column, key: Column) -> Column:
+        return F.flatten(F.transform(values, lambda value: below(fields_of(value), key)))
+
+    return F.aggregate(F.slice(keys, 2, F.size(keys)), below(fields, keys[0]), step)
 
 
 def rule_names(spec: Spec) -> list[str]:
@@ -92,7 +105,10 @@ def _failures_of_object(fields: Column, spec: Spec, name: str, prefix: str) -> C
 
 
 def _failure_of_check(values: Column, check: Check, name: str) -> Column:
-    return F.when(F.forall(values, lambda value: value.isNotNull() & check(value)), None).otherwise(name)
+    def passes(value: Column) -> Column:
+        return check(value) if isinstance(check, Optional) else value.isNotNull() & check(value)
+
+    return F.when(F.forall(values, passes), None).otherwise(name)
 
 
 def _failures_of_objects(objects: Column, spec: Spec, name: str) -> Column:

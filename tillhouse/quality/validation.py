@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +10,25 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.json_typing import has_nulls, misfits, typed_record
 from tillhouse.functions.json_values import computed_once, using, with_json_fields
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_in_tiles, lookup
 from tillhouse.quality import checks
-from tillhouse.quality.specs import Spec, failed_rules, rule_names, spec_from_paths, with_failed_rules
-
-log = logging.getLogger(__name__)
+from tillhouse.quality.profiles import shapes
+from tillhouse.quality.specs import Spec, failed_rules, rule_names, values_at, with_failed_rules
+from tillhouse.session import materialize
 
 # The values of ``outcome``. Writing by it splits valid from quarantined records in a single pass.
 VALID, QUARANTINED = "valid", "quarantined"
 
+# The outcome of a record that was quarantined and has since passed a relaxed spec.
+RELEASED = "released"
+
 BATCH = ["batch_id", "resource_type"]
 SPEC = ["spec_name", "resource_type"]
 
-# Configured rules become column expressions. Beyond this number the table is refused, not cut short.
-MAX_CONFIGURED_RULES = 10_000
+SPECS_PER_TASK = 50
+
+# Conditions on a typed record, each by the name of what could not be loaded without it.
+Limits = Mapping[str, Callable[[Column], Column]]
 
 
 def outcome(is_valid: Column) -> Column:
@@ -32,24 +36,30 @@ def outcome(is_valid: Column) -> Column:
     return F.when(is_valid, VALID).otherwise(QUARANTINED)
 
 
-def screen_for_load(records: DataFrame, text: str, spec: Spec, schema: StructType) -> DataFrame:
-    """Add ``outcome``, ``reason`` and the typed ``record``. Valid JSON passes ``spec`` and fits ``schema``.
+def screen_for_load(records: DataFrame, text: str, spec: Spec, schema: StructType, limits: Limits | None = None) -> DataFrame:
+    """Parse the JSON in column ``text`` and apply ``screen_fields``."""
+    return screen_fields(with_json_fields(records, text), spec, schema, limits)
+
+
+def screen_fields(parsed: DataFrame, spec: Spec, schema: StructType, limits: Limits | None = None) -> DataFrame:
+    """Replace ``fields`` by ``outcome``, ``reason`` and the typed ``record``.
 
-    A spec alone is not enough for a load: it lets a list of ids or ``true`` stand for an integer.
+    A valid record passes ``spec``, fits ``schema`` and keeps within ``limits``. A spec alone is not
+    enough for a load: it lets a list of ids or ``true`` stand for an integer.
     """
-    fields = F.col("fields")
-    typed = computed_once(with_json_fields(records, text), "record", typed_record(fields, schema))
+    fields, record = F.col("fields"), F.col("record")
     reason = F.coalesce(
         _naming("invalid", failed_rules(fields, spec)),
-        F.when(has_nulls(F.col("record"), schema), _naming("unloadable", misfits(fields, schema))),
+        F.when(has_nulls(record, schema), _naming("unloadable", misfits(fields, schema))),
+        *[F.when(~is_kept(record), f"unloadable: {name}") for name, is_kept in (limits or {}).items()],
     )
-    screened = computed_once(typed, "reason", reason).drop("fields")
-    return screened.withColumn("outcome", outcome(F.col("reason").isNull()))
+    screened = computed_once(computed_once(parsed, "record", typed_record(fields, schema)), "reason", reason)
+    return screened.drop("fields").withColumn("outcome", outcome(F.col("reason").isNull()))
 
 
 def valid_records(screened: DataFrame, *kept: str) -> DataFrame:
-    """The columns ``kept`` and the typed fields of the valid ones among screened records."""
-    return screened.where(F.col("outcome") == VALID).select(*kept, "record.*")
+    """The columns ``kept`` and the typed fields of the screened records that are not quarantined."""
+    return screened.where(F.col("outcome") != QUARANTINED).select(*kept, "record.*")
 
 
 def judge_batches(records: DataFrame, specs: Mapping[str, Spec]) -> DataFrame:
@@ -89,35 +99,31 @@ def count_rule_failures(records: DataFrame, specs: Mapping[str, Spec]) -> DataFr
     )
 
 
-def read_specs(spec_rules: DataFrame) -> dict[tuple[str, str], Spec]:
-    """The usable specs of a rule table by name and resource. Each unknown check is logged by name."""
-    rules = spec_rules.select(*SPEC, "key_path", "check_name").take(MAX_CONFIGURED_RULES + 1)
-    if len(rules) > MAX_CONFIGURED_RULES:
-        raise ValueError(f"a rule table may hold at most {MAX_CONFIGURED_RULES} rules")
-    paths_by_spec: dict[tuple[str, str], list] = {}
-    for name, resource, path, check_name in rules:
-        paths_by_spec.setdefault((name, resource), []).append((path, checks.BY_NAME.get(check_name)))
-        if check_name not in checks.BY_NAME:
-            log.warning("spec %r for %s is refused: check %r is not supported", name, resource, check_name)
-    return {key: spec_from_paths(paths) for key, paths in paths_by_spec.items() if all(check for _, check in paths)}
+def count_by_configured_specs(records: DataFrame, spec_rules: DataFrame) -> DataFrame:
+    """Valid and invalid records per spec of a rule table.
 
+    The rules stay data, so the plan is the same for any number of them. No check that they may name
+    tells records of one shape apart, so each spec meets only its resource's distinct shapes.
+    """
+    rule = F.struct(F.split("key_path", r"\.").alias("keys"), "check_name")
+    supported = F.every(F.col("check_name").isin(*checks.BY_NAME)).alias("supported")
+    specs = materialize(spec_rules.groupBy(*SPEC).agg(supported, F.collect_set(rule).alias("rules")))
 
-def count_by_configured_specs(records: DataFrame, spec_rules: DataFrame) -> DataFrame:
-    """Valid and invalid records per spec of a rule table. Each record is parsed once for all its specs."""
-    resource = F.col("resource_type")
-    verdicts = [
-        F.when(resource == resource_type, F.struct(F.lit(name), F.size(failed_rules(F.col("fields"), spec)) == 0))
-        for (name, resource_type), spec in read_specs(spec_rules).items()
-    ]
+    def is_kept(rule: Column) -> Column:
+        def passes(value: Column) -> Column:
+            verdicts = [F.when(rule.check_name == name, check(value)) for name, check in checks.BY_NAME.items()]
+            return value.isNotNull() & F.coalesce(*verdicts, F.lit(False))
+
+        return F.forall(values_at(F.col("fields"), rule["keys"]), passes)
+
+    copies, passed = F.col("copies"), F.col("passed")
+    paired = join_in_tiles(shapes(records, "resource_type"), specs.where("supported"), "resource_type", SPECS_PER_TASK)
     counts = (
-        with_json_fields(records, "payload")
-        .select(resource, F.inline(F.array(*verdicts).cast("array<struct<spec_name: string, passed: boolean>>")))
-        .where(F.col("spec_name").isNotNull())
+        paired.withColumn("passed", F.forall("rules", is_kept))
         .groupBy(*SPEC)
-        .agg(F.count_if("passed").alias("valid_records"), F.count_if(~F.col("passed")).alias("invalid_records"))
+        .agg(F.sum(F.when(passed, copies)).alias("valid_records"), F.sum(F.when(~passed, copies)).alias("invalid_records"))
     )
-    specs = spec_rules.groupBy(*SPEC).agg(F.every(F.col("check_name").isin(*checks.BY_NAME)).alias("supported"))
-    return specs.join(counts, SPEC, "left").withColumns(
+    return specs.drop("rules").join(counts, SPEC, "left").withColumns(
         {name: F.when(F.col("supported"), F.coalesce(name, F.lit(0))) for name in ("valid_records", "invalid_records")}
     )
 
