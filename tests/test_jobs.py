@@ -15,7 +15,13 @@ JOBS = all_jobs()
 STATED = [name for name in JOBS if name in reference_statements()]
 
 # Jobs that list something fixed, such as tables or rules, even when no data has landed.
-ROWS_WITHOUT_DATA = {"daily_run": 5, "daily_run_restart": 5, "rule_failure_counts": 23, "price_threshold_sweep": 5}
+ROWS_WITHOUT_DATA = {
+    "daily_run": 5,
+    "daily_run_restart": 5,
+    "quarantine_replay": 5,
+    "rule_failure_counts": 23,
+    "price_threshold_sweep": 5,
+}
 
 
 @pytest.fixture(scope="module")

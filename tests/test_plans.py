@@ -7,13 +7,16 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import page, product, query_with, rows_of
+from tests.support import cart, page, plan_of, product, query_with, rows_of
 from tillhouse import cli
 from tillhouse.plans import daily, jobs
 from tillhouse.plans.entries import Resource, Summary, TypedLoad
 from tillhouse.plans.runner import Retry, RunFailed, run_plan
 from tillhouse.plans.sql_steps import sql_query, sql_transform
 from tillhouse.quality import checks
+from tillhouse.session import materialize
+from tillhouse.shop import transforms
+from tillhouse.sources.csv_files import write_csv
 
 
 def test_a_new_run_leaves_nothing_of_the_last(spark, landed, warehouse):
@@ -82,6 +85,24 @@ def test_a_failure_is_retried_holds_back_only_its_dependents_and_can_be_resumed(
     assert warehouse.table("copy").count() == 1
 
 
+def test_a_run_cannot_be_resumed_once_another_has_started(landed, warehouse):
+    plan = [TypedLoad("copy", "products", lambda rows: rows)]
+    for run_id in ("monday", "monday", "tuesday"):
+        run_plan(plan, landed, warehouse, run_id)
+    with pytest.raises(ValueError, match="tuesday"):
+        run_plan(plan, landed, warehouse, "monday")
+
+
+def test_the_carts_transform_parses_its_json_once(spark, landed, monkeypatch):
+    plans = []
+    for module in (jobs, transforms):
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    monkeypatch.setattr(jobs, "write_csv", lambda rows, *place: plans.append(plan_of(rows)) or write_csv(rows, *place))
+    landed.add("carts", [cart(1, 7, 1), cart(1, 8, 2)])
+    assert rows_of(jobs.transform_carts(spark, landed.folder), "total_cart_value") == [(120,), (120,)]
+    assert ["Scan json" in plan for plan in plans] == [True, False, False]
+
+
 def test_the_command_line_passes_on_the_warehouse(spark, landed, tmp_path, capsys):
     landed.add("products", [product(1, title="Kettle")])
     place = ["--warehouse", str(tmp_path / "my store"), "--namespace", "from_command_line"]

@@ -135,3 +135,11 @@ def test_an_upload_loads_whole_or_not_at_all(spark):
         (4, "record 1: id is no bigint", None, None, None),
         (5, "record 1: price is no decimal(38,9)", None, None, None),
     ]
+
+
+def test_a_rejected_upload_is_listed_with_its_reason(spark, landed, warehouse):
+    texts = ["h\n1,Pot,tea,Joro,60.5\n", "h\n2,Cup,tea,Joro,5\n3,Jug,tea,Joro,dear\n"]
+    landed.add("csv_uploads", [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)])
+    assert rows_of(jobs.csv_typed_load(spark, landed.folder, warehouse), "file_id", "product_id") == [(0, 1)]
+    rejected = spark.read.parquet(warehouse.path("checked/csv_uploads")).where("outcome = 'quarantined'")
+    assert rows_of(rejected, "file_id", "reason") == [(1, "record 2: price is no decimal(38,9)")]

@@ -1,5 +1,7 @@
 """The shop's plans. A new resource or summary needs one entry here and its transform or query."""
 
+from pyspark.sql.types import DecimalType
+
 from tillhouse.plans.entries import Resource, Summary, TypedLoad
 from tillhouse.plans.sql_steps import sql_query
 from tillhouse.shop import records, specs, summaries, transforms
@@ -35,6 +37,7 @@ CARTS = Resource(
         "cart_id bigint, user_id bigint, product_id bigint, quantity bigint, "
         "price decimal(38,9), total_cart_value decimal(38,9)"
     ),
+    limits={"total_cart_value": lambda cart: transforms.cart_total(cart.products, DecimalType(38, 9)).isNotNull()},
 )
 RECIPES = Resource(
     name="recipes",
@@ -69,9 +72,13 @@ CITY_SUMMARY = Summary(
 )
 
 # What the daily run writes from the landed pages.
-DAILY_PLAN = (USERS, PRODUCTS, CARTS, USER_SUMMARY, CATEGORY_SUMMARY)
+DAILY_RESOURCES = (USERS, PRODUCTS, CARTS)
+DAILY_SUMMARIES = (USER_SUMMARY, CATEGORY_SUMMARY)
+DAILY_PLAN = DAILY_RESOURCES + DAILY_SUMMARIES
 
 # The same tables and summaries, and those about recipes and cities, from inputs that land already typed.
+# These are other records, so the plan is run in an annex of the warehouse.
+TYPED_ANNEX = "typed"
 TYPED_PLAN = (
     TypedLoad("users_table", "users", transforms.user_rows, records.is_valid_user),
     TypedLoad("products_table", "products", transforms.product_rows, records.is_valid_product),

@@ -5,7 +5,7 @@ Stages hand over through the warehouse, never in memory, so any stage can be the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.json_values import computed_once, fields_of, with_json_fields
 from tillhouse.quality.specs import Spec
-from tillhouse.quality.validation import screen_for_load, valid_records
+from tillhouse.quality.validation import QUARANTINED, RELEASED, VALID, Limits, screen_fields, valid_records
 from tillhouse.sources import pages
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.landing import Landing
@@ -26,13 +27,21 @@ Stages = dict[str, Callable[[], object]]
 # The last stage of every entry, which replaces its table.
 LOAD = "load"
 
+_ITEM_SCHEMA = "pull_id bigint, resource_type string, page_skip bigint, position int, item_id bigint, item string"
+
+
+def parse_pages(resources: Sequence[Resource], landing: Landing, warehouse: Warehouse) -> None:
+    """The stage before those of all resources: one pass over the landed pages stores their parsed items."""
+    wanted = F.col("resource_type").isin([resource.name for resource in resources])
+    warehouse.replace_dataset("parsed_pages", pages.parse(landing.table(landing.pages_table).where(wanted)), ["resource_type"])
+
 
 @dataclass(frozen=True)
 class Resource:
     """A resource of the shop's API, loaded from its landed pages into ``<name>_table``.
 
-    Items that pass ``spec`` are read as ``record_schema``. ``transform`` reshapes those records
-    into the columns of ``table_schema``. ``max_items`` limits each pull, in whole pages.
+    Items that pass ``spec`` are read as ``record_schema``. ``transform`` reshapes those that keep
+    within ``limits`` into the columns of ``table_schema``. ``max_items`` ends each pull, in whole pages.
     """
 
     name: str
@@ -41,6 +50,7 @@ class Resource:
     transform: Callable[[DataFrame], DataFrame]
     table_schema: str
     max_items: int = 0
+    limits: Limits | None = None
     depends_on: ClassVar[tuple[str, ...]] = ()
 
     @property
@@ -49,24 +59,34 @@ class Resource:
 
     def stages(self, landing: Landing, warehouse: Warehouse) -> Stages:
         return {
-            "unpack": partial(self._unpack, landing, warehouse),
+            "unpack": partial(self._unpack, warehouse),
             "validate": partial(self._validate, warehouse),
             "publish": partial(self._publish, warehouse),
             LOAD: partial(self._load, warehouse),
         }
 
+    @property
+    def checked_schema(self) -> str:
+        return f"{_ITEM_SCHEMA}, record struct<{self.record_schema}>, reason string, outcome string"
+
     def checked_items(self, warehouse: Warehouse) -> DataFrame:
-        """The last run's items with their typed ``record``, their ``outcome`` and, if quarantined, a ``reason``."""
-        added = f"record struct<{self.record_schema}>, reason string, outcome string"
-        return warehouse.dataset(f"checked/{self.name}", f"{pages.ITEM_SCHEMA}, {added}")
+        """The last run's items with their typed ``record`` and ``outcome``; rejects also with ``item`` and ``reason``."""
+        return warehouse.dataset(f"checked/{self.name}", self.checked_schema)
+
+    def screen(self, parsed: DataFrame) -> DataFrame:
+        """Validate and type the ``fields`` of this resource's items."""
+        return screen_fields(parsed, self.spec, StructType.fromDDL(self.record_schema), self.limits)
 
-    def _unpack(self, landing: Landing, warehouse: Warehouse) -> None:
-        own_pages = landing.table("api_pages").where(F.col("resource_type") == self.name)
-        warehouse.replace_dataset(f"raw/{self.name}", pages.unpack(own_pages, self.max_items))
+    def _unpack(self, warehouse: Warehouse) -> None:
+        parsed = warehouse.dataset("parsed_pages", pages.PARSED_SCHEMA).where(F.col("resource_type") == self.name)
+        warehouse.replace_dataset(f"raw/{self.name}", pages.counting_pages(parsed, self.max_items))
 
     def _validate(self, warehouse: Warehouse) -> None:
-        items = warehouse.dataset(f"raw/{self.name}", pages.ITEM_SCHEMA)
-        screened = screen_for_load(items, "item", self.spec, StructType.fromDDL(self.record_schema))
+        raw, value = warehouse.dataset(f"raw/{self.name}", pages.PARSED_SCHEMA), F.col("value")
+        items = raw.select(*pages.PULL, "page_skip", F.posexplode("items").alias("position", "value"))
+        item_id, text = pages.item_columns(value)
+        added = {"item_id": item_id, "item": F.when(F.col("outcome") == QUARANTINED, text)}
+        screened = self.screen(computed_once(items, "fields", fields_of(value))).withColumns(added).drop("value")
         warehouse.replace_dataset(f"checked/{self.name}", screened, ["outcome"])
 
     def _publish(self, warehouse: Warehouse) -> None:
@@ -79,6 +99,37 @@ class Resource:
         warehouse.replace_table(self.table, read_csv(warehouse.spark, published, self.table_schema))
 
 
+@dataclass(frozen=True)
+class Replay:
+    """Loads a ``resource`` again after its spec has been relaxed. Only the items that failed are validated anew."""
+
+    resource: Resource
+    depends_on: ClassVar[tuple[str, ...]] = ()
+
+    @property
+    def table(self) -> str:
+        return self.resource.table
+
+    def stages(self, landing: Landing, warehouse: Warehouse) -> Stages:
+        usual = self.resource.stages(landing, warehouse)
+        return {
+            "validate": partial(self._validate, warehouse),
+            "release": partial(self._release, warehouse),
+            "publish": usual["publish"],
+            LOAD: usual[LOAD],
+        }
+
+    def _validate(self, warehouse: Warehouse) -> None:
+        failed = self.resource.checked_items(warehouse).where(F.col("outcome") != VALID)
+        screened = self.resource.screen(with_json_fields(failed, "item")).replace(VALID, RELEASED, "outcome")
+        warehouse.replace_dataset(f"replayed/{self.resource.name}", screened)
+
+    def _release(self, warehouse: Warehouse) -> None:
+        replayed = warehouse.dataset(f"replayed/{self.resource.name}", self.resource.checked_schema)
+        for outcome in (RELEASED, QUARANTINED):
+            warehouse.replace_partition(f"checked/{self.resource.name}", replayed, "outcome", outcome)
+
+
 @dataclass(frozen=True)
 class TypedLoad:
     """An input table that lands already typed. Its valid rows are reshaped by ``transform`` into ``table``."""
@@ -103,8 +154,8 @@ class Summary:
 
     table: str
     query: Callable[..., DataFrame]
-    depends_on: tuple[str, ...]
-    order_by: tuple[str, ...] = ()
+    depends_on: Sequence[str]
+    order_by: Sequence[str] = ()
 
     def stages(self, landing: Landing, warehouse: Warehouse) -> Stages:
         return {LOAD: partial(self._load, warehouse)}
@@ -118,4 +169,4 @@ class Summary:
         warehouse.replace_table(self.table, self.query(**{name: warehouse.table(name) for name in self.depends_on}))
 
 
-Entry = Resource | TypedLoad | Summary
+Entry = Resource | Replay | TypedLoad | Summary

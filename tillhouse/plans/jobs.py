@@ -8,12 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.money import sum_if_it_fits
 from tillhouse.plans import daily
+from tillhouse.plans.comparison import compare_runs
+from tillhouse.plans.configured import EXAMPLES, read_plan, with_relaxed_specs
 from tillhouse.plans.drill import rehearse_restart
-from tillhouse.plans.entries import Entry, Resource, Summary
+from tillhouse.plans.entries import Entry, Replay, Summary
 from tillhouse.plans.runner import entries_for, run_plan
 from tillhouse.quality.validation import QUARANTINED
+from tillhouse.session import materialize
 from tillhouse.shop import records, reports, transforms
 from tillhouse.sources.csv_files import export_table, read_csv, write_csv
 from tillhouse.sources.json_files import read_json_lines, write_json_lines
@@ -39,13 +42,7 @@ def daily_run(
     """
     warehouse = warehouse or Warehouse.scratch(spark, "daily_run")
     run_plan(daily.DAILY_PLAN, Landing(spark, data_dir), warehouse, run_id)
-    return _count_rows(
-        warehouse,
-        {
-            table: sum_or_zero(F.col(column).cast("decimal(38,9)")).alias("control_sum")
-            for table, column in CONTROL_COLUMNS.items()
-        },
-    )
+    return _control_sums(warehouse)
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -62,17 +59,91 @@ def daily_run_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     It reports on the warehouse's last run, and first loads any resource that has never been loaded.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "daily_run_rejects")
-    resources = [entry for entry in daily.DAILY_PLAN if isinstance(entry, Resource)]
-    if missing := [resource for resource in resources if not warehouse.has_table(resource.table)]:
+    if missing := [resource for resource in daily.DAILY_RESOURCES if not warehouse.has_table(resource.table)]:
         run_plan(missing, Landing(spark, data_dir), warehouse)
-    items = reduce(DataFrame.unionByName, [resource.checked_items(warehouse).drop("record") for resource in resources])
-    return (
-        items.where(F.col("outcome") == QUARANTINED)
-        .groupBy("resource_type", "reason")
-        .agg(F.count("*").alias("items"), F.min_by("item", F.struct("pull_id", "item_no")).alias("first_item"))
+    first_item = F.min_by("item", F.struct("pull_id", "page_skip", "position")).alias("first_item")
+    return _quarantine(warehouse).groupBy("resource_type", "reason").agg(F.count("*").alias("items"), first_item)
+
+
+def daily_run_reports(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, export_folder: str | None = None
+) -> DataFrame:
+    """Export the daily run's two stored summaries as CSV, and prepare both charts from those exports.
+
+    They go to ``export_folder``, by default the warehouse's ``exports``. No table is changed; only a
+    warehouse that has no finished run gets one first.
+    """
+    warehouse = _with_daily_run(Landing(spark, data_dir), warehouse or Warehouse.scratch(spark, "daily_run_reports"))
+    return reports.combined_report(*(_exported(warehouse, summary, export_folder) for summary in daily.DAILY_SUMMARIES))
+
+
+def quarantine_replay(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    specs_file: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Validate the daily run's quarantined items against relaxed specs, and load those that now pass.
+
+    ``specs_file`` holds the changed rules; by default an empty city, a missing brand and integer
+    prices are allowed. The tables become those of a fresh run under these rules, but no page is read.
+    Returns their figures before and after. The ``run_id`` of a failed replay resumes it.
+    """
+    resources = with_relaxed_specs(daily.DAILY_RESOURCES, specs_file or EXAMPLES / "relaxed_specs.toml")
+    landing = Landing(spark, data_dir)
+    warehouse = _with_daily_run(landing, warehouse or Warehouse.scratch(spark, "quarantine_replay"))
+
+    def quarantined() -> Column:
+        counts = dict(_quarantine(warehouse).groupBy("resource_type").count().collect())
+        return _per_table({resource.table: counts.get(resource.name, 0) for resource in resources})
+
+    rows_before, held_before = _per_table({table: warehouse.table(table).count() for table in CONTROL_COLUMNS}), quarantined()
+    run_plan([*map(Replay, resources), *daily.DAILY_SUMMARIES], landing, warehouse, run_id)
+    held = quarantined()
+    return _control_sums(warehouse).select(
+        "table_name",
+        rows_before.alias("rows_before"),
+        "row_count",
+        "control_sum",
+        (held_before - held).alias("released_items"),
+        held.alias("quarantined_items"),
     )
 
 
+def summary_run_diff(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, new_folder: str | None = None
+) -> DataFrame:
+    """Compare the user and category summaries of two daily runs, to catch a bad pull before its tables are used.
+
+    The old run is the warehouse's, and the new one that of the warehouse in ``new_folder``; either is
+    made first if there is none. By default ``api_pages_next`` is loaded anew, apart from the old run.
+    """
+    old = _with_daily_run(Landing(spark, data_dir), warehouse or Warehouse.scratch(spark, "summary_run_diff"))
+    next_day, new = Landing(spark, data_dir, "api_pages_next"), old.annex("next_run")
+    if new_folder:
+        return compare_runs(old, _with_daily_run(next_day, Warehouse(spark, new_folder, new.namespace)))
+    run_plan(daily.DAILY_PLAN, next_day, new)
+    return compare_runs(old, new)
+
+
+def plan_from_sql_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    plan_folder: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Run your own plan of resources and summaries, kept as ``plan.toml`` and SQL files in ``plan_folder``.
+
+    Returns the plan's last table. The default is an example that counts the authors of recipes.
+    """
+    plan = read_plan(plan_folder or EXAMPLES / "recipe_authors", daily.DAILY_PLAN)
+    warehouse = warehouse or Warehouse.scratch(spark, "plan_from_sql_files")
+    run_plan(plan, Landing(spark, data_dir), warehouse, run_id)
+    return plan[-1].read(warehouse) if isinstance(plan[-1], Summary) else warehouse.table(plan[-1].table)
+
+
 def users_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load users from the landed pages, with the address flattened and the street extracted."""
     return _build(spark, data_dir, warehouse, daily.DAILY_PLAN, daily.USERS).table(daily.USERS.table)
@@ -105,22 +176,24 @@ def category_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def cuisine_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Recipes, authors and the authors' spending per cuisine; the summary exists by configuration alone."""
-    return daily.CUISINE_SUMMARY.read(_build(spark, data_dir, warehouse, daily.TYPED_PLAN, daily.CUISINE_SUMMARY))
+    return daily.CUISINE_SUMMARY.read(_build_typed(spark, data_dir, warehouse, daily.CUISINE_SUMMARY))
 
 
 def city_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Buyers, big spenders and spending per city; the summary is one SQL statement over the user summary."""
-    return daily.CITY_SUMMARY.read(_build(spark, data_dir, warehouse, daily.TYPED_PLAN, daily.CITY_SUMMARY))
+    return daily.CITY_SUMMARY.read(_build_typed(spark, data_dir, warehouse, daily.CITY_SUMMARY))
 
 
 def user_spend_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the user summary as CSV and prepare it for a chart of spending by age group."""
-    return reports.spending_by_age_report(_export(spark, data_dir, warehouse, daily.USER_SUMMARY))
+    typed = _build_typed(spark, data_dir, warehouse, daily.USER_SUMMARY)
+    return reports.spending_by_age_report(_exported(typed, daily.USER_SUMMARY))
 
 
 def category_sales_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the category summary as CSV and prepare it for a chart of sales and items sold."""
-    return reports.sales_by_category_report(_export(spark, data_dir, warehouse, daily.CATEGORY_SUMMARY))
+    typed = _build_typed(spark, data_dir, warehouse, daily.CATEGORY_SUMMARY)
+    return reports.sales_by_category_report(_exported(typed, daily.CATEGORY_SUMMARY))
 
 
 def transform_users(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -135,7 +208,11 @@ def transform_products(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def transform_carts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run only the carts transform, from a JSON hand-over of the valid typed carts to CSV."""
-    return _transform_valid(spark, data_dir, warehouse, "carts", records.is_valid_cart(), transforms.cart_line_rows)
+
+    def parsed_once(carts: DataFrame) -> DataFrame:
+        return transforms.cart_line_rows(materialize(carts))
+
+    return _transform_valid(spark, data_dir, warehouse, "carts", records.is_valid_cart(), parsed_once)
 
 
 def _build(
@@ -147,10 +224,38 @@ def _build(
     return warehouse
 
 
-def _export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, summary: Summary) -> DataFrame:
-    """Build a summary from the typed inputs, export it, and read the export back."""
-    warehouse = _build(spark, data_dir, warehouse, daily.TYPED_PLAN, summary)
-    return read_csv(spark, export_table(warehouse, summary.table), warehouse.table(summary.table).schema)
+def _build_typed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, summary: Summary) -> Warehouse:
+    """Build a summary from the typed inputs, apart from the daily run's tables."""
+    annex = (warehouse or Warehouse.scratch(spark, summary.table)).annex(daily.TYPED_ANNEX)
+    return _build(spark, data_dir, annex, daily.TYPED_PLAN, summary)
+
+
+def _with_daily_run(landing: Landing, warehouse: Warehouse) -> Warehouse:
+    """The warehouse, after a daily run unless it has all tables of one."""
+    if not all(warehouse.has_table(entry.table) for entry in daily.DAILY_PLAN):
+        run_plan(daily.DAILY_PLAN, landing, warehouse)
+    return warehouse
+
+
+def _exported(warehouse: Warehouse, summary: Summary, folder: str | None = None) -> DataFrame:
+    """Export a stored summary and read the export back."""
+    location = export_table(warehouse, summary.table, folder)
+    return read_csv(warehouse.spark, location, warehouse.table(summary.table).schema)
+
+
+def _quarantine(warehouse: Warehouse) -> DataFrame:
+    checked = [resource.checked_items(warehouse).drop("record") for resource in daily.DAILY_RESOURCES]
+    return reduce(DataFrame.unionByName, checked).where(F.col("outcome") == QUARANTINED)
+
+
+def _control_sums(warehouse: Warehouse) -> DataFrame:
+    amounts = {table: F.col(column).cast("decimal(38,9)") for table, column in CONTROL_COLUMNS.items()}
+    return _count_rows(warehouse, {table: sum_if_it_fits(amount).alias("control_sum") for table, amount in amounts.items()})
+
+
+def _per_table(counts: dict[str, int]) -> Column:
+    """The count for each row's ``table_name``, null if it has none."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values()))), "table_name").cast("long")
 
 
 def _transform_valid(
@@ -161,7 +266,7 @@ def _transform_valid(
     is_valid: Column,
     transform: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    warehouse = warehouse or Warehouse.scratch(spark, f"transform_{resource}")
+    warehouse = (warehouse or Warehouse.scratch(spark, f"transform_{resource}")).annex(daily.TYPED_ANNEX)
     valid = Landing(spark, data_dir).table(resource).where(is_valid).drop("record_no", "created_at", "fetched_at")
     handed_over = write_json_lines(valid, warehouse, f"validated/{resource}.json")
     cleaned = transform(read_json_lines(spark, handed_over, valid.schema))

@@ -8,16 +8,20 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import inheritable_thread_target
 
-from tillhouse.plans.entries import Entry
+from tillhouse.plans.entries import Entry, Resource, Stages, parse_pages
 from tillhouse.sources.landing import Landing
-from tillhouse.storage.markers import Markers
+from tillhouse.storage.markers import Markers, RecentNotes
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The name under which a run logs and reports the stage that all its resources share.
+PAGES = "parsed_pages"
+
 
 class RunFailed(RuntimeError):
     """Some tables were not written: ``failed`` maps tables to errors, and ``waiting`` lists their dependents."""
@@ -48,12 +52,19 @@ class RunLog:
     """Which start of a run finished which stage. It is kept in the warehouse and outlives the process."""
 
     def __init__(self, warehouse: Warehouse, run_id: str) -> None:
+        self._run_id = run_id
+        self._runs = RecentNotes(warehouse.spark, warehouse.path("latest_runs"))
         self._starts = Markers(warehouse.spark, warehouse.path(f"runs/{run_id}/starts"))
         self._stages = Markers(warehouse.spark, warehouse.path(f"runs/{run_id}/stages"))
 
     def begin(self) -> int:
-        """Record one more start and return its number, from 1."""
+        """Record one more start and return its number, from 1. Only the latest run may start again."""
         start_no = len(self._starts.names()) + 1
+        run_no, latest = max(self._runs.read().items(), default=(0, self._run_id))
+        if start_no == 1:
+            self._runs.add(run_no + 1, self._run_id)
+        elif latest != self._run_id:
+            raise ValueError(f"run {self._run_id} cannot be resumed, as run {latest} may have replaced its files")
         self._starts.add(start_no)
         return start_no
 
@@ -94,28 +105,33 @@ def run_plan(
     """Write every table of ``plan``. Independent entries run side by side, and none stops another.
 
     A new ``run_id`` replaces everything. Giving that of a failed run resumes it: finished stages
-    are skipped and their outputs reused.
+    are skipped and their outputs reused. That is refused once another run has started.
     """
     check_plan(plan)
     run_id = run_id or uuid.uuid4().hex
     run_log = RunLog(warehouse, run_id)
     start_no, finished = run_log.begin(), run_log.finished()
 
-    def run_entry(entry: Entry, dependencies: list[Future]) -> bool:
+    def run_stages(table: str, stages: Stages, dependencies: list[Future]) -> bool:
         if any(dependency.exception() or not dependency.result() for dependency in dependencies):
             return False
-        for name, stage in entry.stages(landing, warehouse).items():
-            if (entry.table, name) not in finished:
-                retry.call(f"{entry.table}: {name}", stage)
-                run_log.record(entry.table, name, start_no)
-                log.info("%s: %s finished", entry.table, name)
+        for name, stage in stages.items():
+            if (table, name) not in finished:
+                retry.call(f"{table}: {name}", stage)
+                run_log.record(table, name, start_no)
+                log.info("%s: %s finished", table, name)
         return True
 
+    def submit(table: str, stages: Stages, depends_on: Sequence[str]) -> None:
+        target = inheritable_thread_target(warehouse.spark)(run_stages)
+        outcomes[table] = pool.submit(target, table, stages, [outcomes[name] for name in depends_on])
+
     outcomes: dict[str, Future] = {}
-    with ThreadPoolExecutor(max_workers=len(plan)) as pool:
+    with ThreadPoolExecutor(max_workers=len(plan) + 1) as pool:
+        if resources := [entry for entry in plan if isinstance(entry, Resource)]:
+            submit(PAGES, {"parse": partial(parse_pages, resources, landing, warehouse)}, [])
         for entry in plan:
-            target = inheritable_thread_target(warehouse.spark)(run_entry)
-            outcomes[entry.table] = pool.submit(target, entry, [outcomes[name] for name in entry.depends_on])
+            submit(entry.table, entry.stages(landing, warehouse), [PAGES] if entry in resources else entry.depends_on)
 
     if failed := {table: outcome.exception() for table, outcome in outcomes.items() if outcome.exception()}:
         waiting = [table for table, outcome in outcomes.items() if table not in failed and not outcome.result()]

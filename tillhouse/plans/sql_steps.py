@@ -23,6 +23,6 @@ def sql_query(statement: str, **parameters: object) -> Callable[..., DataFrame]:
 
 
 def sql_transform(statement: str, **parameters: object) -> Callable[[DataFrame], DataFrame]:
-    """A resource transform. ``statement`` reads the validated records from the table ``records``."""
-    query = sql_query(statement, **parameters)
+    """A resource transform. ``statement`` reads the validated records from ``IDENTIFIER(:records)``, or ``records``."""
+    query = sql_query(statement, records="records", **parameters)
     return lambda records: query(records=records)

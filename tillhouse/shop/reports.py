@@ -36,3 +36,13 @@ def spending_by_age_report(user_summary: DataFrame, max_bins: int = MAX_AGE_BINS
 def sales_by_category_report(category_summary: DataFrame) -> DataFrame:
     """One bar per category for a chart of sales value with a line of items sold."""
     return category_summary.select("category", "total_sales", "items_sold")
+
+
+def combined_report(user_summary: DataFrame, category_summary: DataFrame) -> DataFrame:
+    """The rows of both charts in one table, each marked with its ``report``."""
+    figures = {"total_spent": "amount", "total_sales": "amount", "total_items": "item_count", "items_sold": "item_count"}
+    users = spending_by_age_report(user_summary).withColumnsRenamed(figures).withColumn("report", F.lit("user"))
+    categories = sales_by_category_report(category_summary).withColumnsRenamed(figures)
+    return users.unionByName(categories.withColumn("report", F.lit("category")), allowMissingColumns=True).select(
+        "report", "user_id", "first_name", "age", "city", "binned_age", "category", "amount", "item_count"
+    )

@@ -41,6 +41,7 @@ def read_csv(spark: SparkSession, location: str, schema: StructType | str, delim
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(location)
 
 
-def export_table(warehouse: Warehouse, table: str, delimiter: str = ",") -> str:
-    """Write a table such as 'user_summary_table' to 'exports/user_summary.csv'; return the location."""
-    return write_csv(warehouse.table(table), warehouse, f"exports/{table.removesuffix('_table')}.csv", delimiter)
+def export_table(warehouse: Warehouse, table: str, folder: str | None = None, delimiter: str = ",") -> str:
+    """Write 'user_summary_table', say, as 'user_summary.csv' in ``folder`` or in 'exports'; return the location."""
+    exports = Warehouse(warehouse.spark, folder) if folder else warehouse.annex("exports")
+    return write_csv(warehouse.table(table), exports, f"{table.removesuffix('_table')}.csv", delimiter)

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.session import configure, file_system
 from tillhouse.sources.pages import read_page_files
 
+_PAGE = (
+    "page_id bigint, pull_id bigint, resource_type string, attempt int, page_skip bigint, "
+    "http_status int, body string, fetched_at timestamp"
+)
 _USER = (
     "id bigint, firstname string, lastname string, gender string, age bigint, "
     "address struct<address: string, city: string, postalcode: string>"
@@ -21,10 +25,8 @@ _CART = "id bigint, userid bigint, products array<struct<id: bigint, quantity: b
 _CHANGE = "deleted boolean, modified_at timestamp, fetched_at timestamp"
 
 SCHEMAS = {
-    "api_pages": (
-        "page_id bigint, pull_id bigint, resource_type string, attempt int, page_skip bigint, "
-        "http_status int, body string, fetched_at timestamp"
-    ),
+    "api_pages": _PAGE,
+    "api_pages_next": _PAGE,
     "raw_records": "record_no bigint, batch_id bigint, resource_type string, payload string, fetched_at timestamp",
     "csv_uploads": "file_id bigint, csv_text string, uploaded_at timestamp",
     "spec_rules": "rule_id bigint, spec_name string, resource_type string, key_path string, check_name string",
@@ -38,16 +40,17 @@ SCHEMAS = {
 }
 
 # Raw text compresses so well that a single split of it is enough parsing for several cores.
-RAW_TEXT_TABLES = ("api_pages", "raw_records")
+RAW_TEXT_TABLES = ("api_pages", "api_pages_next", "raw_records")
 CORES_PER_TEXT_SPLIT = 8
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Reads the input tables with their declared schemas, at once or as streams."""
+    """Reads the input tables with their declared schemas, at once or as streams. A plan loads ``pages_table``."""
 
     spark: SparkSession
     folder: str
+    pages_table: str = "api_pages"
 
     def __post_init__(self) -> None:
         configure(self.spark)

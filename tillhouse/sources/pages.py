@@ -4,14 +4,15 @@ A pull is one paged walk over a resource. A page is readable if its status is 20
 JSON object with an array under the resource's name. Of several readable pages at one offset the
 last one counts, and a pull ends at its first empty page.
 
-All of this is decided on one narrow row per page. Bodies are shuffled at most once, by their unique
-``page_id``, so a very long pull is spread over the cluster like any other.
+Each page is parsed once and stored. All of the above is then decided on its narrow columns. Its items
+are shuffled at most once, by the unique ``page_id``, so a very long pull is spread like any other.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.json_typing import as_long
 from tillhouse.functions.json_values import field, json_text, with_json_fields
@@ -21,7 +22,10 @@ from tillhouse.operators.running import with_preceding
 from tillhouse.session import materialize
 
 PULL = ["pull_id", "resource_type"]
-ITEM_SCHEMA = "pull_id bigint, resource_type string, item_no bigint, item_id bigint, item string"
+PARSED_SCHEMA = (
+    "page_id bigint, pull_id bigint, resource_type string, attempt int, page_skip bigint, item_count int, "
+    "items array<variant>"
+)
 OFFSETS_PER_BLOCK = 1_000_000
 
 
@@ -59,30 +63,39 @@ def item_columns(item: Column) -> list[Column]:
     return [as_long(F.try_variant_get(item, "$.id", "variant")).alias("item_id"), json_text(item).alias("item")]
 
 
+def parse(pages: DataFrame) -> DataFrame:
+    """The readable pages, as rows of ``PARSED_SCHEMA``."""
+    readable = with_items(pages).where(F.col("items").isNotNull()).withColumn("item_count", F.size("items"))
+    return readable.select(StructType.fromDDL(PARSED_SCHEMA).names)
+
+
+def counting_pages(parsed: DataFrame, max_items: int = 0) -> DataFrame:
+    """Those of the stored ``parsed`` pages whose items ``unpack`` would give."""
+    offsets = _offsets(parsed)
+    if max_items:
+        taken = _numbered(offsets, max_items)
+    else:
+        ends = offsets.where("item_count = 0").groupBy(*PULL).agg(F.min("page_skip").alias("end"))
+        taken = lookup(offsets, ends, PULL).where(F.col("page_skip") < F.col("end"))
+    return parsed.join(taken.select("page_id"), "page_id", "semi")
+
+
 def unpack(pages: DataFrame, max_items: int = 0) -> DataFrame:
     """One row per item of each complete pull, numbered from 1 in fetch order.
 
     With ``max_items`` above 0 a pull also ends with the page on which it reaches that many items.
     A pull whose pages run out before it ends yields nothing, since part of it is missing.
     """
-    if max_items < 0:
-        raise ValueError("max_items must be 0, for no limit, or positive")
-    offsets = _offsets(pages)
-    ends = F.min("item_count") == 0
-    taken = _walk(offsets).where(F.col("item_count") > 0)
-    if max_items:
-        ends |= F.sum("item_count") >= max_items
-        taken = taken.where(F.col("items_before") < max_items)
-    complete = offsets.groupBy(*PULL).agg(ends.alias("ends")).where("ends")
-    taken = lookup(taken, complete, PULL, "semi").select(*PULL, "page_id", "items_before")
-    items = with_items(pages.join(taken, [*PULL, "page_id"])).select(*PULL, "items_before", F.posexplode("items"))
+    parsed = materialize(parse(pages))
+    taken = parsed.join(_numbered(_offsets(parsed), max_items), "page_id")
+    items = taken.select(*PULL, "items_before", F.posexplode("items"))
     item_no = F.col("items_before") + F.col("pos") + 1
     return items.select(*PULL, item_no.alias("item_no"), *item_columns(F.col("col")))
 
 
 def audit_pulls(pages: DataFrame) -> DataFrame:
     """Per pull: its requests, failures and refetches, whether it finished, its items and its gaps."""
-    offsets = _offsets(pages)
+    offsets = materialize(_offsets(with_item_count(pages)))
     traffic = offsets.groupBy(*PULL).agg(
         F.max("attempts").alias("attempts"),
         F.sum("requests").alias("requests"),
@@ -108,21 +121,31 @@ def _with_array(pages: DataFrame, name: str, array_type: str, exact_numbers: boo
     return parsed.select(*pages.columns, field("fields", F.col("resource_type")).alias(name))
 
 
-def _offsets(pages: DataFrame) -> DataFrame:
+def _offsets(sized: DataFrame) -> DataFrame:
     """Per pull and offset: request counts, and the id and size of the page that counts, if any."""
-    sized = with_item_count(pages)
     readable_id = F.when(F.col("item_count").isNotNull(), F.col("page_id"))
-    return materialize(
-        sized.groupBy(*PULL, "page_skip").agg(
-            F.max("attempt").alias("attempts"),
-            F.count("*").alias("requests"),
-            F.count("item_count").alias("readable"),
-            F.max(readable_id).alias("page_id"),
-            F.max_by("item_count", readable_id).alias("item_count"),
-        )
+    return sized.groupBy(*PULL, "page_skip").agg(
+        F.max("attempt").alias("attempts"),
+        F.count("*").alias("requests"),
+        F.count("item_count").alias("readable"),
+        F.max(readable_id).alias("page_id"),
+        F.max_by("item_count", readable_id).alias("item_count"),
     )
 
 
+def _numbered(offsets: DataFrame, max_items: int) -> DataFrame:
+    """The ``page_id`` of each page that is taken, with the ``items_before`` it in its pull."""
+    if max_items < 0:
+        raise ValueError("max_items must be 0, for no limit, or positive")
+    ends = F.min("item_count") == 0
+    taken = _walk(offsets).where(F.col("item_count") > 0)
+    if max_items:
+        ends |= F.sum("item_count") >= max_items
+        taken = taken.where(F.col("items_before") < max_items)
+    complete = offsets.groupBy(*PULL).agg(ends.alias("ends")).where("ends")
+    return lookup(taken, complete, PULL, "semi").select("page_id", "items_before")
+
+
 def _walk(offsets: DataFrame) -> DataFrame:
     """The pages that count, up to the first empty one, with ``items_before`` and the ``previous`` page."""
     counting = offsets.where(F.col("page_id").isNotNull())

@@ -43,6 +43,10 @@ class Warehouse:
         log.info("no warehouse was given, so a new one is started in %s", folder)
         return cls(spark, folder, folder.rpartition("/")[2])
 
+    def annex(self, name: str) -> Warehouse:
+        """A warehouse inside this one whose tables and datasets are its own, even if they have the same names."""
+        return Warehouse(self.spark, self.path(name), f"{self.namespace}_{name}")
+
     def path(self, name: str) -> str:
         """The location of ``name``, such as 'raw/users'. No name can lead outside the folder."""
         return "/".join([self.folder.rstrip("/"), *map(_plain, name.split("/"))])
@@ -65,6 +69,11 @@ class Warehouse:
         writer = rows.hint("rebalance", partition_by).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name))
 
+    def replace_partition(self, name: str, rows: DataFrame, partition_by: str, value: str) -> None:
+        """Replace one partition of a dataset by those of ``rows`` that belong to it, even if there are none."""
+        own = rows.where(rows[partition_by] == value).drop(partition_by)
+        own.write.mode("overwrite").parquet(f"{self.path(name)}/{_plain(partition_by)}={_plain(value)}")
+
     def has_table(self, name: str) -> bool:
         """Whether a load of the table has ever finished."""
         return bool(self._loads(name).names())

@@ -54,7 +54,7 @@ def cart_lines(records: DataFrame, warehouse: Warehouse) -> Stream:
             quarantine.append(batch_no, batch.where(F.col("outcome") == QUARANTINED))
 
     carts = records.where(F.col("resource_type") == CARTS.name)
-    screened = screen_for_load(carts, "payload", CARTS.spec, StructType.fromDDL(CARTS.record_schema))
+    screened = screen_for_load(carts, "payload", CARTS.spec, StructType.fromDDL(CARTS.record_schema), CARTS.limits)
     return Stream(warehouse, "cart_lines", screened.writeStream.foreachBatch(store), lines.rows)
 
 
