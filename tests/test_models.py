@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime
 import itertools
+import os
 
 import numpy as np
 import pytest
 
 from tests.support import at, cart, product, rows_of, stated, user
-from tillhouse.models import jobs, recommendations
+from tillhouse.analytics.sales import daily_category_sales
+from tillhouse.models import forecast, jobs, loyalty, recommendations
 from tillhouse.shop.records import purchases
+from tillhouse.sources.landing import Landing
 
 
 def as_pandas(result):
@@ -27,6 +30,23 @@ def split(lines, days):
     return lines[~held_out], lines[held_out]
 
 
+def first_days(spark, days):
+    """The carts of the large sample's first days, and its products."""
+    carts, products = Landing(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).tables("carts", "products")
+    return carts.where(carts.created_at < at(days=days)), products
+
+
+def errors_of_forecast_and_last_week(rows, sold):
+    cutoff = min(date for _, date, _, _ in rows)
+    error = naive_error = 0
+    for category, date, actual, predicted in rows:
+        assert actual == sold.get((category, date), 0) and predicted >= 0
+        last_known = cutoff + datetime.timedelta(days=(date - cutoff).days % 7 - 7)
+        error += abs(predicted - actual)
+        naive_error += abs(sold.get((category, last_known), 0) - actual)
+    return error, naive_error
+
+
 def test_recommendations_beat_the_most_popular_products(spark, sample_dir, lines):
     earlier, later = split(lines, 28)
     owned = earlier.groupby("user_id").product_id.agg(set)
@@ -61,6 +81,17 @@ def test_segments_are_settled_and_tighter_than_spending_quintiles(spark, sample_
     assert centres[0, 0] < centres[2, 0] < centres[4, 0]
 
 
+def test_spending_that_doubles_every_ten_years_gives_that_slope(spark, landed):
+    # At each age, half the buyers spend twice and half of them half of 2 ** (age / 10), each in two carts.
+    buyers = list(enumerate(itertools.product([20, 30, 40], [0.5, 2], range(5))))
+    landed.add("products", [product(1), product(2, category="too few buyers")])
+    landed.add("users", [user(number, age) for number, (age, _, _) in buyers])
+    carts = [cart(1, number, (1, 1, factor * 2 ** (age // 10) / 2)) for number, (age, factor, _) in buyers]
+    landed.add("carts", [*carts, *carts, cart(2, 0, 2)])
+    [(category, count, *fit)] = rows_of(jobs.spend_by_age_model(spark, landed.folder))
+    assert (category, count) == ("tea", 30) and fit == pytest.approx([np.log(2) / 10, 0, np.log(2)], abs=1e-9)
+
+
 def test_two_kinds_of_buyer_make_two_segments(spark, landed):
     landed.add("users", [user(1), user(2), user(3), user(4, age=0), user(5)])
     landed.add("carts", [cart(1, 1, 1), cart(2, 2, 1), cart(3, 3, (1, 1, 900)), cart(4, 4, 1)])
@@ -85,6 +116,13 @@ def test_held_out_products_teach_nothing_and_case_does_not_matter(spark, landed)
     ]
 
 
+def test_every_term_counts_however_many_terms_and_labels_there_are(spark, landed):
+    taught = [product(5 * n + 1, category=f"kind {n}", title=f"word{n}", brand=f"make{n}") for n in range(12_000)]
+    landed.add("products", [*taught, *(product(5 * n + 2, category=None, title=f"WORD{n}") for n in range(12_000))])
+    asked = jobs.category_from_title(spark, landed.folder).where("label IS NULL")
+    assert rows_of(asked, "product_id", "predicted") == [(5 * n + 2, f"kind {n}") for n in range(12_000)]
+
+
 def test_a_single_known_category_is_suggested_for_everything(spark, landed):
     landed.add("products", [product(1, title=""), product(2, category=None)])
     assert rows_of(jobs.category_from_title(spark, landed.folder), "predicted") == [("tea",), ("tea",)]
@@ -100,31 +138,43 @@ def test_return_probabilities_rank_better_than_recency_and_are_calibrated(spark,
     assert abs(buyers.probability.mean() - buyers.bought_again.mean()) < 0.05
 
 
-def test_a_short_history_falls_back_on_recency(spark, landed):
+@pytest.mark.parametrize("days", [42, 56, 63])
+def test_return_probabilities_hold_up_on_a_short_history(spark, days):
+    carts, _ = first_days(spark, days)
+    buyers = as_pandas(loyalty.return_probabilities(carts)).set_index("user_id").sort_index()
+    earlier = as_pandas(purchases(first_days(spark, days - 28)[0]).select("user_id", "created_at"))
+    last_seen = earlier.groupby("user_id").created_at.max()
+    assert buyers.probability.rank()[buyers.bought_again].mean() > last_seen.rank()[buyers.bought_again].mean()
+    assert abs(buyers.probability.mean() - buyers.bought_again.mean()) < 0.1
+
+
+def test_a_handful_of_visits_still_gives_probabilities(spark, landed):
     visits = [(1, 0), (2, 9), (2, 37), (3, 10)]
     landed.add("carts", [cart(1, buyer, 1, created_at=at(days=day)) for buyer, day in visits])
-    lapsed, recent = rows_of(jobs.repeat_purchase_model(spark, landed.folder))
-    assert (lapsed[:2], recent[:2]) == ((1, False), (2, True)) and 0 < lapsed[2] < recent[2] < 1
+    rows = rows_of(jobs.repeat_purchase_model(spark, landed.folder))
+    assert [(buyer, came_back, 0 < chance < 1) for buyer, came_back, chance in rows] == [(1, False, True), (2, True, True)]
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir, lines):
     categories = stated(sample_dir, "current_products").to_pandas()[["product_id", "category"]].dropna()
     sold = lines.merge(categories).groupby(["category", "sale_date"]).quantity.sum().to_dict()
-    rows = rows_of(jobs.category_sales_forecast(spark, sample_dir))
-    cutoff = min(date for _, date, _, _ in rows)
-    error = naive_error = 0
-    for category, date, actual, forecast in rows:
-        assert actual == sold.get((category, date), 0) and forecast >= 0
-        last_known = cutoff + datetime.timedelta(days=(date - cutoff).days % 7 - 7)
-        error += abs(forecast - actual)
-        naive_error += abs(sold.get((category, last_known), 0) - actual)
+    error, naive_error = errors_of_forecast_and_last_week(rows_of(jobs.category_sales_forecast(spark, sample_dir)), sold)
+    assert error < 0.9 * naive_error
+
+
+@pytest.mark.parametrize("days", [24, 31, 45])
+def test_the_forecast_holds_up_on_a_short_history(spark, days):
+    daily = daily_category_sales(*first_days(spark, days))
+    sold = {row[:2]: row[2] for row in rows_of(daily, "category", "sale_date", "items_sold")}
+    error, naive_error = errors_of_forecast_and_last_week(rows_of(forecast.forecast_items(daily)), sold)
     assert error < 0.9 * naive_error
 
 
-def test_the_forecast_keeps_a_weekly_pattern_and_ignores_the_dates_it_predicts(spark, landed):
-    pattern = [1, 1, 2, 2, 3, 9, 5]
-    quantities = pattern * 3 + [500] * 14
+@pytest.mark.parametrize("known_days", [10, 21, 26])
+def test_the_forecast_keeps_a_weekly_pattern_and_ignores_the_dates_it_predicts(spark, landed, known_days):
+    pattern = [1, 1, 2, 2, 3, 9, 5] * 6
+    quantities = pattern[:known_days] + [500] * 14
     landed.add("products", [product(1)])
     landed.add("carts", [cart(1, 1, (1, sold, 60), created_at=at(days=day)) for day, sold in enumerate(quantities)])
     forecasts = [row[-1] for row in rows_of(jobs.category_sales_forecast(spark, landed.folder))]
-    assert forecasts == pytest.approx(pattern * 2)
+    assert forecasts == pytest.approx(pattern[known_days : known_days + 14])

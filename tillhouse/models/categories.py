@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, folded_or_null
+from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 from tillhouse.shop.records import current_products
 
@@ -17,10 +15,6 @@ HELD_OUT_ONE_IN = 5
 # Each term counts as if it had been seen this many more times, spread over the categories by their size.
 PRIOR_SIGHTINGS = 10.0
 
-# The model is sent to every executor. It has one weight per category and term, 32 MB of them at most.
-MAX_WEIGHTS = 4_000_000
-MAX_CATEGORIES = 10_000
-
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Each titled product with its own category as ``label`` and the one that naive Bayes ``predicted``.
@@ -41,28 +35,30 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         )
     )
     examples = described.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    return classify(described, examples).select("product_id", "label", "held_out", "predicted")
+    return classify(described, examples, "product_id").select("product_id", "label", "held_out", "predicted")
 
 
-def classify(rows: DataFrame, examples: DataFrame) -> DataFrame:
+def classify(rows: DataFrame, examples: DataFrame, key: str) -> DataFrame:
     """Add ``predicted``: the ``label`` of the examples that best fits a row's ``terms``, null without examples.
 
-    Plain smoothing would let every rare term speak for the largest label. So the labels are weighted
-    to equally many terms for training, and the thresholds bring their true sizes back in.
+    The model is a table with one weight per term and label that were seen together, and it is joined
+    to the rows' terms. Smoothing by the labels' sizes gives every other pair the weight 0, so of the
+    labels that share no term with a row only the commonest can win.
     """
-    per_label = examples.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("terms")).alias("terms"))
-    sizes = per_label.orderBy("label").take(MAX_CATEGORIES + 1)
-    if not sizes:
+    per_label = examples.groupBy("label").agg(F.log(F.count("*")).alias("prior"), F.sum(F.size("terms")).alias("size"))
+    labels = materialize(per_label)
+    all_terms, commonest = labels.agg(F.sum("size"), F.max(F.struct("prior", "label"))).first()
+    if commonest is None:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
-    if len(sizes) > MAX_CATEGORIES:
-        raise ValueError(f"one model cannot hold more than {MAX_CATEGORIES} categories")
-    labels, all_terms = [size.label for size in sizes], sum(size.terms for size in sizes)
-    weights, thresholds = [all_terms / size.terms for size in sizes], [1 / size.examples for size in sizes]
-    numbered = StringIndexerModel.from_labels(labels, "label", "label_no").transform(examples)
-    weighted = numbered.withColumn("weight", F.lit(weights)[F.col("label_no").cast("int")])
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_WEIGHTS // max(len(labels), 16)),
-        NaiveBayes(labelCol="label_no", weightCol="weight", thresholds=thresholds, smoothing=PRIOR_SIGHTINGS),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(weighted).transform(rows)
+    term = F.explode("terms").alias("term")
+    sightings = lookup(examples.select("label", term).groupBy("term", "label").count(), labels, "label")
+    weights = sightings.withColumn("weight", F.log1p(F.col("count") / (PRIOR_SIGHTINGS * F.col("size") / all_terms)))
+    best = (
+        lookup(rows.select(key, term), weights, "term")
+        .groupBy(key, "label")
+        .agg(F.round(F.max("prior") + F.sum("weight"), 9).alias("score"))
+        .where(F.col("score") >= commonest.prior)
+        .groupBy(key)
+        .agg(F.max_by("label", F.struct("score", "label")).alias("predicted"))
+    )
+    return rows.join(best, key, "left").fillna(commonest.label, "predicted")

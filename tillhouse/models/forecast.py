@@ -3,47 +3,50 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.calendar import date_span, fill_dates, last_dates
 
-# After this many days a date counts half towards a category's level.
+# After this many days a date counts half towards a category's level, or after this share of a short history.
 HALF_LIFE_DAYS = 14
+HALF_LIFE_SHARE = 0.2
 
-# A category's own weekly pattern and the whole shop's count alike once it has sold this many items.
-PATTERN_PRIOR_ITEMS = 20_000
+# A category's own pattern and the whole shop's count alike once it has sold this many items per weekday.
+PATTERN_PRIOR_ITEMS = 3_000
 
 
 def forecast_items(daily_sales: DataFrame, days: int = 14) -> DataFrame:
     """Actual and forecast items per category on the last ``days`` dates, learned from the dates before.
 
-    A forecast is a level times a weekday's share of the week. The level is an exponentially weighted
-    mean with the weekly pattern taken out. Each window sees one row per date.
+    A forecast is a level times a weekday's factor: its mean over the mean of all dates. The level is
+    an exponentially weighted mean with those factors taken out. Each window sees one row per date.
     """
     date, items = F.col("sale_date"), F.col("items_sold")
     cutoff, last = last_dates(daily_sales, date, days)
     earlier = daily_sales.where(date < cutoff)
-    span = date_span(earlier, date)[0], last
-    series = fill_dates(daily_sales, earlier.select("category").distinct(), "sale_date", span, zeros=["items_sold"])
+    first = date_span(earlier, date)[0] or cutoff
+    series = fill_dates(daily_sales, earlier.select("category").distinct(), "sale_date", (first, last), ["items_sold"])
 
     category, weekday = Window.partitionBy("category"), Window.partitionBy("category", F.weekday(date))
-    known_items = F.when(date < cutoff, items).otherwise(0)
-    prior_items = F.lit(_weekday_shares(earlier, span[0], cutoff))[F.weekday(date)] * PATTERN_PRIOR_ITEMS
-    share = (F.sum(known_items).over(weekday) + prior_items) / (F.sum(known_items).over(category) + PATTERN_PRIOR_ITEMS)
-    weight = F.when(date < cutoff, F.pow(0.5, F.datediff(F.lit(cutoff), date) / HALF_LIFE_DAYS))
-    level = F.try_divide(F.sum(weight * items).over(category), F.sum(weight * F.col("share")).over(category))
+    known = F.when(date < cutoff, items)
+    prior_items = F.lit(_weekday_factors(earlier, first, cutoff))[F.weekday(date)] * PATTERN_PRIOR_ITEMS
+    items_if_even = F.count(known).over(weekday) * F.avg(known).over(category)
+    factor = (F.coalesce(F.sum(known).over(weekday), F.lit(0)) + prior_items) / (items_if_even + PATTERN_PRIOR_ITEMS)
+    half_life = min(HALF_LIFE_DAYS, 1 + HALF_LIFE_SHARE * (cutoff - first).days)
+    weight = F.when(date < cutoff, F.pow(0.5, F.datediff(F.lit(cutoff), date) / half_life))
+    level = F.try_divide(F.sum(weight * items).over(category), F.sum(weight * F.col("factor")).over(category))
     return (
-        series.withColumn("share", share)
-        .select("category", date, items, F.coalesce(level * F.col("share"), F.lit(0.0)).alias("forecast"))
+        series.withColumn("factor", factor)
+        .select("category", date, items, F.coalesce(level * F.col("factor"), F.lit(0.0)).alias("forecast"))
         .where(date >= cutoff)
     )
 
 
-def _weekday_shares(earlier: DataFrame, first: datetime.date | None, cutoff: datetime.date) -> list[float]:
-    """Each weekday's share of the whole shop's items, from Monday; even shares until a week has passed."""
-    if first is None or (cutoff - first).days < 7:
-        return [1 / 7] * 7
-    totals = dict(earlier.groupBy(F.weekday("sale_date")).sum("items_sold").collect())
-    return [totals.get(weekday, 0) / sum(totals.values()) for weekday in range(7)]
+def _weekday_factors(earlier: DataFrame, first: datetime.date, cutoff: datetime.date) -> list[float]:
+    """The whole shop's factor for each weekday from Monday. One that has not yet occurred is taken to be average."""
+    dates = Counter((first.weekday() + day) % 7 for day in range((cutoff - first).days))
+    totals = Counter(dict(earlier.groupBy(F.weekday("sale_date")).sum("items_sold").collect()))
+    return [totals[day] / dates[day] * dates.total() / totals.total() if dates[day] else 1.0 for day in range(7)]

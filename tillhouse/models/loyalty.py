@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,32 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, start_of, utc_date
-from tillhouse.operators.calendar import last_dates
+from tillhouse.operators.calendar import date_span, last_dates
 from tillhouse.session import materialize
 from tillhouse.shop.records import purchases
 
-# With fewer examples than this of either outcome, buyers are scored by recency alone.
-MIN_EXAMPLES = 20
-
 
 def return_probabilities(carts: DataFrame, days: int = 28) -> DataFrame:
     """Per buyer before the last ``days`` dates: whether they bought on those, and how likely that looked.
 
-    A logistic regression learns from the same question asked one period earlier, so neither its
-    features nor its labels touch the dates on which it is judged.
+    A logistic regression learns from the same question asked about the end of the earlier dates, so
+    neither its features nor its labels touch the dates on which it is judged. That rehearsal takes at
+    most half of the history. Its odds are scaled up in proportion to the time asked about, as they
+    would be among buyers whose rates of purchase are spread exponentially.
     """
     visits = purchases(carts).groupBy("user_id", utc_date("created_at").alias("sale_date"))
     visits = materialize(visits.agg(F.max("created_at").alias("last_at")))
     cutoff, _ = last_dates(visits, "sale_date", days)
     known = visits.where(F.col("sale_date") < cutoff)
-    examples = materialize(_histories(known, cutoff - datetime.timedelta(days=days), days))
-    buyers = _histories(visits, cutoff, days)
+    history_days = (cutoff - (date_span(known, "sale_date")[0] or cutoff)).days
+    rehearsed_days = max(min(days, history_days // 2), 1)
+    examples = _histories(known, cutoff - datetime.timedelta(days=rehearsed_days), rehearsed_days)
+    buyers = materialize(_histories(visits, cutoff, days))
 
     came_back = F.col("bought_again")
-    if min(examples.agg(F.count_if(came_back), F.count_if(~came_back)).first()) < MIN_EXAMPLES:
-        return buyers.select("user_id", came_back, (days / (days + F.col("idle_days"))).alias("probability"))
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.withColumn("label", came_back.cast("double")))
-    return model.transform(buyers).select("user_id", came_back, vector_to_array("probability")[1].alias("probability"))
+    if buyers.isEmpty():
+        return buyers.select("user_id", came_back, F.lit(0.0).alias("probability"))
+    # One history with both outcomes keeps the fit finite however few and alike the examples are.
+    undecided = buyers.orderBy("user_id").limit(1).withColumn("bought_again", F.explode(F.lit([False, True])))
+    labelled = materialize(examples.union(undecided).withColumn("label", came_back.cast("double")))
+    scored = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled).transform(buyers)
+    log_odds = vector_to_array("rawPrediction")[1] + math.log(days / rehearsed_days)
+    return scored.select("user_id", came_back, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def _histories(visits: DataFrame, cutoff: datetime.date, days: int) -> DataFrame:
