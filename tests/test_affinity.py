@@ -5,14 +5,15 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from tests.support import assert_same, frame, rows_of, stated, user
 from tillhouse.affinity import jobs
-from tillhouse.operators import graphs
+from tillhouse.operators import graphs, similarity
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.similarity import similar_sets
+from tillhouse.operators.joins import join_in_tiles
 
 
 def random_sets(count, universe, sizes):
@@ -77,6 +78,20 @@ def test_a_hub_does_not_pull_cliques_into_one_community(spark):
     assert [len(group) for group in labels] == [1] * 5 and len(set.union(*labels)) == 5
 
 
+def test_communities_of_a_long_ring_grow_until_merging_no_longer_pays(spark):
+    ring = frame(spark, "a int, b int, weight int", [(node, (node + 1) % 900, 1) for node in range(900)])
+    found = dict(rows_of(graphs.communities(ring)))
+    cut_links = sum(found[node] != found[(node + 1) % 900] for node in found)
+    # The best division has 30 arcs of 30 nodes, and a modularity of 0.933.
+    assert 1 - cut_links / 900 - sum((size / 900) ** 2 for size in Counter(found.values()).values()) > 0.925
+
+
+def test_page_rank_of_a_weighted_path(spark):
+    scores = graphs.page_rank(frame(spark, "a int, b int, weight int", [(1, 2, 3), (2, 3, 1)]), steps=2, damping=0.5)
+    # From thirds, the first step gives 7/24, 1/2 and 5/24.
+    assert rows_of(scores) == [(1, 1, pytest.approx(17 / 48)), (2, 2, pytest.approx(20 / 48)), (3, 1, pytest.approx(11 / 48))]
+
+
 def test_sample_communities_are_denser_than_the_categories(spark, sample_dir):
     products = jobs.product_communities(spark, sample_dir).toArrow().to_pandas().set_index("product_id")
     arcs = stated(sample_dir, "product_pairs").to_pandas().query("baskets >= 2")
@@ -94,8 +109,9 @@ def test_sample_communities_are_denser_than_the_categories(spark, sample_dir):
             assert set(members.leading_category) == {members.category.mode()[0]}
 
 
-@pytest.mark.parametrize("crowd", [1_000, 4])
-def test_similar_sets_are_found_among_copies_and_in_crowds(spark, crowd):
+@pytest.mark.parametrize("rows_per_tile", [1_000, 4])
+def test_similar_sets_are_found_among_copies_and_in_crowds(spark, monkeypatch, rows_per_tile):
+    monkeypatch.setattr(similarity, "join_in_tiles", partial(join_in_tiles, rows_per_tile=rows_per_tile))
     sets = random_sets(90, 12, [2, 3, 4, 5, 8, 10])
     sets += [{1, 2, 3, 4, 5}] * 3 + [{1, 2, 3}, set(range(300)), set(range(75, 375))]
     expected = [
@@ -105,7 +121,7 @@ def test_similar_sets_are_found_among_copies_and_in_crowds(spark, crowd):
     ]
     rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
     members = frame(spark, "owner int, item int", [*rows, *rows, (0, None), (None, 1)])
-    assert rows_of(similar_sets(members, 0.6, min_size=3, crowd=crowd)) == expected
+    assert rows_of(similarity.similar_sets(members, 0.6, min_size=3)) == expected
 
 
 def test_all_similar_shoppers_of_the_sample_are_found(spark, sample_dir):

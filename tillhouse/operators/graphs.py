@@ -6,7 +6,7 @@ step is an aggregate or a ``lookup``, so the links of a hub are never gathered i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ STEPS_PER_PLAN = 5
 # In each sweep one node in this many stays put, so that neighbours do not keep swapping communities.
 RESTING_NODES = 5
 
+# A smaller rise of modularity counts as none.
+MIN_GAIN = 1e-4
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each weighted link as two arcs, from a ``node`` to its ``neighbour``."""
@@ -76,24 +79,36 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     return nodes.join(scores, "node").select("node", "neighbours", "score")
 
 
-def communities(links: DataFrame, sweeps_per_level: Sequence[int] = (5, 2)) -> DataFrame:
+def communities(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``community``, found by raising modularity as in the Louvain method.
 
     In a sweep, nodes move at once to the neighbouring community that they are tied to most beyond
-    chance. Each further level moves whole communities in the same way.
+    chance. Each further level moves whole communities in the same way. Sweeps and levels go on for
+    as long as modularity rises.
     """
     assigned = None
-    for sweeps in sweeps_per_level:
+    while True:
         arcs, nodes = _arcs_and_nodes(links)
-        arcs, total_weight = materialize(arcs.drop("neighbours")), nodes.agg(F.sum("degree")).first()[0] or 1
-        labels = nodes.select("node", "degree", F.col("node").alias("community"))
-        for sweep in range(sweeps):
-            labels = materialize(_move_nodes(arcs, labels, total_weight, sweep))
-        labels = labels.select("node", "community")
-        assigned = labels if assigned is None else _relabel(assigned, "community", labels)
+        arcs = materialize(arcs.drop("neighbours"))
+        labels, gain = _settled(arcs, nodes)
+        assigned = labels if assigned is None else materialize(_relabel(assigned, "community", labels))
+        if gain < MIN_GAIN:
+            return assigned
         merged = _relabel(_relabel(arcs, "node", labels), "neighbour", labels)
         links = merged.groupBy(F.least("node", "neighbour"), F.greatest("node", "neighbour")).agg(F.sum("weight") / 2)
-    return assigned
+
+
+def _settled(arcs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, float]:
+    """The best communities that sweeps reach from single nodes, and the modularity gained."""
+    total_weight = nodes.agg(F.sum("degree")).first()[0] or 1
+    labels, reached = nodes.select("node", "degree", F.col("node").alias("community")), []
+    for sweep in itertools.count():
+        moved = materialize(_move_nodes(arcs, labels, total_weight, sweep))
+        reached.append(((moved.agg(F.sum("gain_before")).first()[0] or 0) / total_weight, labels))
+        if sweep and reached[-1][0] < reached[-2][0] + MIN_GAIN:
+            gain, best = max(reached, key=lambda step: step[0])
+            return best.select("node", "community"), gain
+        labels = moved.drop("gain_before")
 
 
 def _arcs_and_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,6 +119,7 @@ def _arcs_and_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _move_nodes(arcs: DataFrame, labels: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+    """Each node's next community, and as ``gain_before`` what its last one gave it over standing alone."""
     node, degree, community, volume, is_own = map(F.col, ("node", "degree", "community", "volume", "is_own"))
     labels = lookup(labels, labels.groupBy(community).agg(F.sum(degree).alias("volume")), "community")
     offers = labels.select(node.alias("neighbour"), community, volume)
@@ -120,7 +136,10 @@ def _move_nodes(arcs: DataFrame, labels: DataFrame, total_weight: float, sweep:
         .agg(F.sum("weight").alias("weight"), F.max(is_own).alias("is_own"))
         .where(is_own | (may_move & is_heavier))
         .groupBy(node, degree)
-        .agg(F.max_by(community, F.struct(gain, is_own, community)).alias("community"))
+        .agg(
+            F.max_by(community, F.struct(gain, is_own, community)).alias("community"),
+            F.max(F.when(is_own, gain)).alias("gain_before"),
+        )
     )
 
 

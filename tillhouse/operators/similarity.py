@@ -6,32 +6,24 @@ Near Duplicate Detection), so popular items bring no sets together. No set is ev
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_in_tiles, lookup
 from tillhouse.operators.running import in_blocks, with_preceding
 from tillhouse.session import materialize
 
-# Where more sets than this have the same rare item, they are divided further by MinHash bands.
-# For fewer, comparing their bitmaps costs less than making the bands.
-CROWD = 20_000
-HASHES_PER_BAND = 4
-MISS_RATE_IN_CROWDS = 0.001
-
 # Each item flips one bit of its set's bitmap, so two sets differ in at least as many items as bits.
 _BITMAP = [f"bits_{word}" for word in range(4)]
 _ROUNDING_MARGIN = 1e-9
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, crowd: int = CROWD) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """The pairs of owners whose sets have a Jaccard similarity of at least ``threshold``.
 
     ``members`` has two columns, an owner and an item. The result has ``owner_a``, a greater
-    ``owner_b``, and their exact ``shared`` items and ``similarity``. Only a pair that meets in
-    nothing but crowds can be missed, with a chance of at most ``MISS_RATE_IN_CROWDS``.
+    ``owner_b``, and their exact ``shared`` items and ``similarity``. No pair is missed. An item that
+    is among the rarest of very many sets is divided into tiles, which are matched side by side.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -42,7 +34,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, crowd:
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     placed = in_blocks(lookup(searched, frequencies, "item"), "owner", "frequency", "item")
 
-    candidates = _candidates(placed, sets, threshold - _ROUNDING_MARGIN, crowd)
+    candidates = _candidates(placed, sets, threshold - _ROUNDING_MARGIN)
     items_of_a = lookup(members.toDF("owner_a", "item"), candidates, "owner_a")
     compared = (
         items_of_a.join(members.toDF("owner_b", "item"), ["owner_b", "item"])
@@ -71,24 +63,23 @@ def _with_stand_ins(sets: DataFrame) -> DataFrame:
     return lookup(sets, stand_ins, "digest").drop("digest")
 
 
-def _candidates(placed: DataFrame, sets: DataFrame, threshold: float, crowd: int) -> DataFrame:
+def _candidates(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a rare item and that neither their sizes nor their bitmaps rule out."""
     overlap_share = threshold / (1 + threshold)
     size, remaining = F.col("size"), F.col("remaining")
     ranked = with_preceding(placed, ["owner"], ["frequency", "item"], sums={"rarer": F.lit(1)})
     rarest = ranked.select("owner", "item", size, (size - F.col("rarer")).alias("remaining"))
     rarest = materialize(lookup(rarest.where(remaining >= size * threshold), sets.select("owner", *_BITMAP), "owner"))
-    bucketed = _in_buckets(rarest, placed, threshold, crowd)
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "bucket"})
+        return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "item"})
 
     sizes = F.col("size_a") + F.col("size_b")
     differing = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in _BITMAP)
     most_shared = F.least("remaining_a", "remaining_b", (sizes - differing) / 2)
-    smaller = side(bucketed.where(remaining >= 2 * size * overlap_share), "a")
+    smaller = side(rarest.where(remaining >= 2 * size * overlap_share), "a")
     return (
-        join_in_tiles(side(bucketed, "b"), smaller, "bucket")
+        join_in_tiles(side(rarest, "b"), smaller, "item")
         .where("size_a < size_b OR size_a = size_b AND owner_a < owner_b")
         .where(most_shared >= sizes * overlap_share)
         .select("owner_a", "owner_b", sizes.alias("sizes"))
@@ -96,27 +87,6 @@ def _candidates(placed: DataFrame, sets: DataFrame, threshold: float, crowd: int
     )
 
 
-def _in_buckets(rarest: DataFrame, members: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """Replace each ``item`` by one ``bucket``, or by one per MinHash band if the item is crowded."""
-    crowds = materialize(rarest.groupBy("item").count().where(F.col("count") > crowd))
-    if crowds.isEmpty():
-        return rarest.withColumnRenamed("item", "bucket")
-    calm, crowded = (lookup(rarest, crowds, "item", how) for how in ("anti", "semi"))
-    band_count = math.ceil(math.log(MISS_RATE_IN_CROWDS) / math.log1p(-(threshold**HASHES_PER_BAND)))
-    bands = (
-        lookup(members, crowded.select("owner").distinct(), "owner", "semi")
-        .withColumn("band_no", F.explode(F.lit(list(range(band_count)))))
-        .groupBy("owner", "band_no")
-        .agg(F.xxhash64(*map(_min_hash, range(HASHES_PER_BAND))).alias("band"))
-    )
-    banded = calm.unionByName(lookup(crowded, bands.drop("band_no"), "owner"), allowMissingColumns=True)
-    return materialize(banded.withColumn("bucket", F.xxhash64("item", "band")).drop("item", "band"))
-
-
-def _min_hash(seed: int) -> Column:
-    return F.min(F.xxhash64("band_no", F.lit(seed), "item"))
-
-
 def _for_all_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Repeat each pair of stand-ins for all the owners that they stand for."""
     pairs = pairs.withColumns({"stand_in_a": F.col("owner_a"), "stand_in_b": F.col("owner_b")})
