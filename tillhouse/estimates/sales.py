@@ -1,48 +1,31 @@
-"""Percentiles of cart values and the most frequent products, each from a single pass over the carts.
-
-Every task makes its own sketches. They are merged in two steps, so that no task receives a sketch
-from every other.
-"""
+"""Percentiles of cart values, and the most frequent products."""
 
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_week
+from tillhouse.operators.ranking import order_statistics
 from tillhouse.shop.records import PRICE_THRESHOLD, cart_value, has_dear_line, purchases, sold_lines
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# With this k, a KLL sketch places a percentile to within about 0.04% of the carts.
-KLL_K = 8_192
-
+# Every task makes its own sketch. They are merged in two steps, so that no task receives them all.
 MERGE_GROUPS = 1_024
 
-_MOST_CENTS = 2**63 - 1
-
 
 def weekly_cart_percentiles(carts: DataFrame) -> DataFrame:
     """Per week, the number of carts with a dear line and percentiles of what their dear lines add up to.
 
-    The sketches hold whole cents, so each percentile is exactly the value of some cart.
+    Values in cents repeat so often that their tallies are small. The percentiles are read from those, exactly.
     """
-    cents = F.least(cart_value(above=PRICE_THRESHOLD) * 100, F.lit(_MOST_CENTS)).cast("bigint")
-    percentiles = [
-        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) * Decimal("0.01")).cast("decimal(38,2)").alias(name)
-        for name, rank in PERCENTILES.items()
-    ]
-    return (
-        _in_merge_groups(purchases(carts.where(has_dear_line())))
-        .groupBy(utc_week("created_at").alias("week_start"), "merge_group")
-        .agg(F.kll_sketch_agg_bigint(cents, KLL_K).alias("sketch"))
-        .groupBy("week_start")
-        .agg(F.kll_merge_agg_bigint("sketch", KLL_K).alias("sketch"))
-        .select("week_start", F.kll_sketch_get_n_bigint("sketch").alias("cart_count"), *percentiles)
-    )
+    week, value = utc_week("created_at").alias("week_start"), cart_value(above=PRICE_THRESHOLD).alias("value")
+    positions = {name: lambda count, rank=rank: F.ceil(count * rank) for name, rank in PERCENTILES.items()}
+    values = purchases(carts.where(has_dear_line())).select(week, value)
+    return order_statistics(values, ["week_start"], "value", positions).withColumnRenamed("value_count", "cart_count")
 
 
 def heavy_products(carts: DataFrame, share: float = 0.002) -> DataFrame:
@@ -52,7 +35,8 @@ def heavy_products(carts: DataFrame, share: float = 0.002) -> DataFrame:
     """
     counters, most_reported = math.ceil(16 / share), math.ceil(2 / share)
     return (
-        _in_merge_groups(sold_lines(carts))
+        sold_lines(carts)
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"), F.count("*").alias("lines"))
         # Without a key, a task that has no rows would fail to make an empty sketch.
@@ -61,7 +45,3 @@ def heavy_products(carts: DataFrame, share: float = 0.002) -> DataFrame:
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (product_id, line_count)", "all_lines")
         .where(F.col("line_count") >= 0.75 * share * F.col("all_lines"))
     )
-
-
-def _in_merge_groups(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
