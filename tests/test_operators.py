@@ -55,6 +55,7 @@ def test_scores_follow_the_share_of_smaller_values(rows):
 
 def test_an_event_gets_the_state_in_force_at_its_time(spark, rows):
     states = [(1, None, "first"), (1, 100, None), (1, 200, "last"), (2, 150, "only")]
+    states += [(3, None, "first"), *((3, 20 + step * step // 9, str(step)) for step in range(5, 45))]
     result = joins.as_of(rows, frame(spark, "key int, number int, state string", states), "key", "number", "state")
     assert rows_of(result, "number", "state") == [
         (number, [None, *(state for other, since, state in states if other == key and (since or 0) <= number)][-1])
@@ -62,6 +63,13 @@ def test_an_event_gets_the_state_in_force_at_its_time(spark, rows):
     ]
 
 
+def test_events_are_read_and_shuffled_once_to_meet_their_states(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    states = frame(spark, "key long, id long, state string", [(1, 5, "only")])
+    tree = plan_of(joins.as_of(spark.range(9).selectExpr("id", "id % 2 AS key"), states, "key", "id", "state")).split("\n\n")[0]
+    assert tree.count("Range") == 1 and tree.partition("Range")[0].count("- Exchange") == 1
+
+
 def test_tiles_lose_and_repeat_no_match(rows):
     left, right = rows.select("key", "number"), rows.select("key", "value")
     assert rows_of(joins.join_in_tiles(left, right, "key", rows_per_tile=60)) == rows_of(left.join(right, "key"))

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tillhouse.operators.running import in_blocks, with_preceding
+from tillhouse.session import materialize
 
 ROWS_PER_TILE = 1_000
 
+# The timelines of so many keys, those with the most states, are cut into slots of about so many states.
+BUSY_KEYS = 100_000
+STATES_PER_SLOT = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key. A null key matches a null key.
@@ -46,15 +52,32 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: str, rows_per_tile: int
 def as_of(events: DataFrame, states: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add to each event the ``value`` of its key's latest state at or before its ``time``.
 
-    ``states`` has one row per key and time; a null time means "from the start". Both sides are laid
-    on one timeline, so the cost is a sort however many events and states a single key has.
+    ``states`` has one row per key and time; a null time means "from the start". They are turned into
+    periods, which the events meet in one join on key and time slot. Only the busiest keys have
+    several slots, so the table of slot lengths is bounded and is broadcast.
     """
-    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
-        states.select(key, time, F.lit(False).alias("_is_event"), F.struct(time, value).alias("_state")),
-        allowMissingColumns=True,
-    )
-    order = [time, "_is_event"]
-    # Equal events are told apart by the task that read them, so that they too can be cut into blocks.
-    blocked = in_blocks(timeline.withColumn("_task", F.spark_partition_id()), key, *order, "_task")
-    matched = with_preceding(blocked, [key], order, maxima={"_state": F.col("_state")})
-    return matched.where("_is_event").select(*events.columns, F.col("_state")[value].alias(value))
+    moment = F.unix_micros(time) if isinstance(states.schema[time].dataType, TimestampType) else F.col(time)
+    since, until = F.col("_since"), F.col("_until")
+    latest_first = [since.desc_nulls_last()]
+    states = in_blocks(states.select(key, moment.alias("_since"), value), key, *latest_first)
+    periods = with_preceding(states, [key], latest_first, maxima={"_until": -since}).withColumn("_until", -until)
+
+    slot_count = F.ceil(F.count(since) / STATES_PER_SLOT).alias("_slots")
+    spans = states.groupBy(key).agg(slot_count, F.min(since).alias("_first"), F.max(since).alias("_last"))
+    busy = F.broadcast(materialize(spans.where("_slots > 1").orderBy(F.desc("_slots")).limit(BUSY_KEYS)))
+
+    def slot_of(point: Column) -> Column:
+        share = (point - F.col("_first")) / (F.col("_last") - F.col("_first"))
+        return F.coalesce(F.floor(F.least(F.greatest(share, F.lit(0)), F.lit(1)) * F.col("_slots")), F.lit(0))
+
+    slots = F.sequence(slot_of(F.coalesce(since, "_first")), slot_of(F.coalesce(until, "_last")))
+    periods = lookup(periods, busy, key, "left").select(key, since, until, value, F.explode(slots).alias("_slot"))
+    periods = periods.withColumnsRenamed({key: "_key", "_slot": "_period_slot"})
+    in_force = [
+        F.col(key).eqNullSafe(F.col("_key")),
+        F.col("_slot") == F.col("_period_slot"),
+        since.isNull() | (since <= moment),
+        until.isNull() | moment.isNull() | (moment < until),
+    ]
+    slotted = lookup(events, busy, key, "left").select(*events.columns, slot_of(moment).alias("_slot"))
+    return slotted.join(periods, in_force, "left").select(*events.columns, value)
