@@ -222,7 +222,10 @@ def _evidence(spark: SparkSession, model: ToxicityModel, text: Column) -> Column
             for words, offsets in _readings(some["text"]):
                 before = np.roll(words, 1)
                 backed_off = _looked_up(contexts, before, 0.0) + _looked_up(unigrams, words, 0.0)
-                ratio += np.add.reduceat(_looked_up(pairs, _pair(before, words), backed_off), offsets[:-1])
+                of_tokens = _looked_up(pairs, _pair(before, words), backed_off)
+                # Where a text stops is no evidence, and so an empty text has none.
+                of_tokens[offsets[1:] - 1] = 0
+                ratio += np.add.reduceat(of_tokens, offsets[:-1])
                 tokens += np.diff(offsets)
             results.append(np.sqrt(np.maximum(ratio, 0) / tokens) + np.minimum(ratio, 0) / tokens)
         return pa.array(np.concatenate(results))
