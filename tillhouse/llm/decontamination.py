@@ -9,6 +9,7 @@ document where the shingle's offset puts it, and is then verified on the words t
 
 from __future__ import annotations
 
+import itertools
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,7 @@ SHINGLE_WORDS = 5
 # A document is contaminated if at least one word in so many is hit.
 WORDS_PER_HIT = 20
 
-# Digits, a-z and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\P{ASCII}]+"
 
 
 def find_contamination(
@@ -53,8 +53,8 @@ def find_contamination(
         raise ValueError("windows and shingles need a word, and the containment must be over 0 and at most 1")
     docs = keyed_texts(docs)
     windows = materialize(_windows(benchmark, window_words, shingle_words, min_containment))
-    shingles = _window_shingles(windows)
     widths = [width for (width,) in windows.select("width").distinct().collect()] or [shingle_words]
+    shingles = _window_shingles(windows, widths)
 
     sightings = materialize(_sightings(docs, materialize(shingles.select("shingle").distinct()), widths))
     occurrences = sightings.where("is_known")
@@ -83,9 +83,16 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
-def _shingle_hashes(width: Column | int) -> Column:
-    """The hash of the ``width`` words that begin at each of the ``words``, or of as many as are left."""
-    return F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, width)))
+def _with_shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
+    """Replace ``words`` by a row for each ``place`` and ``shingle_width``, with the hash of that ``shingle``.
+
+    Shingles at the end have as many words as are left. A row without words has one null place.
+    """
+    shifted = [F.slice("words", ahead + 1, F.size("words")).alias(f"word_{ahead}") for ahead in range(max(widths))]
+    runs = rows.select("*", F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "run")).drop("words")
+    hashes = [(F.lit(width), F.xxhash64(*(f"run.word_{ahead}" for ahead in range(width)))) for width in widths]
+    shingles = F.stack(F.lit(len(widths)), *itertools.chain(*hashes)).alias("shingle_width", "shingle")
+    return runs.select("*", shingles).drop("run")
 
 
 def _windows(benchmark: DataFrame, window_words: int, shingle_words: int, min_containment: float) -> DataFrame:
@@ -105,24 +112,24 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int, min_co
     )
 
 
-def _window_shingles(windows: DataFrame) -> DataFrame:
-    hashes = F.slice(_shingle_hashes(F.col("width")), 1, F.col("n_shingles"))
+def _window_shingles(windows: DataFrame, widths: list[int]) -> DataFrame:
     prefix_size = (F.col("n_shingles") - F.col("needed") + 1).cast("int").alias("prefix_size")
-    return windows.select(
-        "window", F.size("words").alias("length"), prefix_size, F.posexplode(hashes).alias("offset", "shingle")
+    return (
+        _with_shingles(windows.withColumn("length", F.size("words")), widths)
+        .where("shingle_width = width AND place < n_shingles")
+        .select("window", "length", prefix_size, F.col("place").alias("offset"), "shingle")
     )
 
 
 def _sightings(docs: DataFrame, known: DataFrame, widths: list[int]) -> DataFrame:
     """The places at which documents have a ``known`` shingle, and one first row for every document."""
-    hashes = F.posexplode_outer(F.concat(*map(_shingle_hashes, widths))).alias("place", "shingle")
     worded = docs.select(*DOCUMENT_KEY, _words()).withColumn("n_words", F.size("words"))
-    known = broadcast_if_small(known.withColumn("is_known", F.lit(True)))
     return (
-        worded.select(*DOCUMENT_KEY, "n_words", hashes)
-        .join(known, "shingle", "left")
-        .withColumns({"is_first": F.coalesce("place", F.lit(0)) == 0, "place": F.try_mod("place", "n_words")})
+        _with_shingles(worded, widths)
+        .withColumn("is_first", (F.coalesce("place", F.lit(0)) == 0) & (F.col("shingle_width") == widths[0]))
+        .join(broadcast_if_small(known.withColumn("is_known", F.lit(True))), "shingle", "left")
         .where("is_first OR is_known")
+        .drop("shingle_width")
     )
 
 
