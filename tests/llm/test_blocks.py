@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -36,7 +37,8 @@ def test_groups_keep_their_rows_in_order_and_end_with_the_text_that_fills_them()
 
 
 @pytest.mark.parametrize(("shard_bytes", "max_slices"), [(blocks.SHARD_BYTES, blocks.MAX_SLICES), (2_500, 3)])
-def test_every_word_gets_its_corpus_count_in_one_step_or_several(spark, small_blocks, monkeypatch, shard_bytes, max_slices):
+@pytest.mark.usefixtures("small_blocks")
+def test_every_word_gets_its_corpus_count_in_one_step_or_several(spark, monkeypatch, shard_bytes, max_slices):
     monkeypatch.setattr(blocks, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(blocks, "MAX_SLICES", max_slices)
     cut_texts, flat, ragged = arrays.cut_texts, arrays.flat, arrays.ragged
@@ -46,13 +48,11 @@ def test_every_word_gets_its_corpus_count_in_one_step_or_several(spark, small_bl
         words, places = cut_texts(data, offsets, np.flatnonzero(data == ord(" ")))
         return {"words": words, "places": places, "counts": np.bincount(flat(places)[0])}
 
-    def finish(places, computed, joined):
+    def finish(places, **answers):
         codes, offsets = flat(places)
-        return {"computed": ragged(computed.to_numpy()[codes], offsets), "joined": ragged(joined.to_numpy()[codes], offsets)}
-
-    def words_of(text):
-        return [word for word in text.replace(" ", " ").split("") if word]
+        return {name: ragged(values.to_numpy()[codes], offsets) for name, values in answers.items()}
 
+    words_of = re.compile(" [^ ]*|[^ ]+").findall
     counts = Counter(word for _, text in ODD_ROWS for word in words_of(text or ""))
     stored = blocks.store_blocks(texts(documents(spark, ODD_ROWS)), describe, ["words", "places", "counts"])
     vocabulary = blocks.Vocabulary(stored, "words", "counts")

@@ -84,8 +84,8 @@ def test_odd_rows_short_items_and_the_share_that_contaminates(spark):
 @pytest.mark.parametrize("containment", [1.0, 0.6])
 def test_prefixes_lose_no_window_among_repetitive_texts(spark, no_broadcasts, containment):
     chance = random.Random(6)
-    rows, items = ([(n, " ".join(chance.choices("abc", k=chance.randrange(size)))) for n in range(25)] for size in (60, 10))
-    items = [(n, text) for n, text in items if len(text) > 4]
+    rows = [(n, " ".join(chance.choices("abc", k=chance.randrange(60)))) for n in range(25)]
+    items = [(n, " ".join(chance.choices("abc", k=chance.randrange(3, 10)))) for n in range(20)]
     expected = per_row(rows, tried_everywhere(items, 6, 2, containment))
     assert found(spark, rows, items, window_words=6, shingle_words=2, min_containment=containment) == expected
 

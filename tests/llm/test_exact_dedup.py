@@ -15,7 +15,10 @@ def grouped_by_text(rows):
     rows = [(doc_id, text or "") for doc_id, text in rows]
     sizes = Counter(text for _, text in rows)
     keepers = {text: doc_id for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0))}
-    return in_order((i, copies, keepers[text], sizes[text], i == keepers[text]) for (i, text), copies in Counter(rows).items())
+    return in_order(
+        (doc_id, copies, keepers[text], sizes[text], doc_id == keepers[text])
+        for (doc_id, text), copies in Counter(rows).items()
+    )
 
 
 def groups(spark, rows, **options):
@@ -37,7 +40,8 @@ def test_odd_rows_and_long_texts_that_differ_at_the_end(spark):
 
 def test_texts_with_one_fingerprint_are_told_apart_chunk_by_chunk(spark, no_broadcasts):
     # With base 1 a fingerprint is the sum of the bytes, so these all collide.
-    rows = [*enumerate(["same-abc", "same-cba", "same-abc", "emas-abc", "same-cba"]), (4, "same-cba"), (None, "same-abc")]
+    texts = ["same-abc", "same-cba", "same-abc", "emas-abc", "same-cba"]
+    rows = [*enumerate(texts), (4, "same-cba"), (None, "same-abc")]
     assert groups(spark, rows, chunk_bytes=4, polynomials=[(1, 101)]) == grouped_by_text(rows)
 
 

@@ -42,8 +42,10 @@ class SequentialTree:
 
     def score(self, text):
         """A bit's probability is the root's weighted probability with it over that without it."""
-        gains = (self.after(path, bit)[path[-1]][4] - self.nodes.get(path[-1], [0] * 5)[4] for path, bit in self.decisions(text))
-        return sum(gains) / math.log(10)
+        total = 0.0
+        for path, bit in self.decisions(text):
+            total += self.after(path, bit)[path[-1]][-1] - self.nodes.get(path[-1], [0.0])[-1]
+        return total / math.log(10)
 
 
 @pytest.mark.parametrize("depth", [2, 4])
@@ -52,9 +54,10 @@ def test_scores_are_those_of_the_sequential_definition(spark, small_blocks, monk
     rows = [*(row for row in ODD_ROWS if row[1] is not LONG_TEXT), (200, prose(9, 600))]
     tree = SequentialTree(depth, [text for doc_id, text in rows if doc_id is not None and doc_id % 2 == 0])
     scores = listed(score_documents(documents(spark, rows), F.col("doc_id") % 2 == 0, depth), "doc_id", "score")
-    expected = [(doc_id, tree.score(text)) for doc_id, text in rows]
-    for (doc_id, score), wanted in zip(*(sorted(r, key=lambda row: (str(row[0]), row[1])) for r in (scores, expected)), strict=True):
-        assert (doc_id, score) == (wanted[0], pytest.approx(wanted[1], abs=1e-3))
+    expected = sorted((str(doc_id), tree.score(text)) for doc_id, text in rows)
+    assert sorted((str(doc_id), score) for doc_id, score in scores) == [
+        (doc_id, pytest.approx(score, abs=1e-3)) for doc_id, score in expected
+    ]
 
 
 def test_a_long_text_is_scored_whole_and_costs_eight_bits_a_byte_if_nothing_was_learned(spark):

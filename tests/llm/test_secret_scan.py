@@ -14,14 +14,15 @@ from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, listed, per_row, s
 from tillhouse.llm import jobs
 from tillhouse.llm.secret_scan import CHECKSUM_RULES, SHAPE_RULES, Rule, find_secrets, redact_secrets
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
+ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 def searched(text):
     found = [("assign", match) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
     found += [("access", match) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", match) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
-    return [{"kind": kind, "start": match.start(), "end": match.end()} for kind, match in sorted(found, key=lambda f: f[1].start())]
+    spans = [{"kind": kind, "start": match.start(), "end": match.end()} for kind, match in found]
+    return sorted(spans, key=lambda span: span["start"])
 
 
 def with_crc32(prefix):

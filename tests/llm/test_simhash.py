@@ -39,8 +39,9 @@ def grouped(rows, width=3, distance=3):
     prints = [(doc_id, fingerprint(text, width)) for doc_id, text in rows]
     values = [value for _, value in prints]
     groups = components(values, close_pairs(values, distance))
-    firsts = {group: min((i for i, v in prints if v in group and i is not None), default=None) for group in groups.values()}
-    return in_order((doc_id, f"{value:016x}", firsts[groups[value]]) for doc_id, value in prints)
+    with_ids = sorted((row for row in prints if row[0] is not None), reverse=True)
+    firsts = {groups[value]: doc_id for doc_id, value in with_ids}
+    return in_order((doc_id, f"{value:016x}", firsts.get(groups[value])) for doc_id, value in prints)
 
 
 @pytest.mark.parametrize(("width", "distance"), [(3, 3), (1, 0)])
@@ -63,7 +64,8 @@ def test_joined_compared_and_divided_buckets_all_connect_every_close_pair(spark,
     centre, far = chance.getrandbits(64), [chance.getrandbits(64) for _ in range(100)]
     cloud = [changed(centre, chance.randrange(10), range(40, 64)) for _ in range(400)]
     values = {value - 2**63 for value in [*cloud, *far, *(changed(value, chance.choice([3, 4])) for value in far)]}
-    links, expected = listed(simhash.close_links(frame(spark, "fingerprint long", zip(values)), 3)), close_pairs(values, 3)
+    links = listed(simhash.close_links(frame(spark, "fingerprint long", zip(values)), 3))
+    expected = close_pairs(values, 3)
     assert set(map(frozenset, links)) <= set(map(frozenset, expected))
     assert components(values, links) == components(values, expected)
 

@@ -18,7 +18,8 @@ def text_with(seed, *phrases):
 
 
 def fitted(spark, examples, **bounds):
-    labels = frame(spark, "doc_id long, toxic int", [(n, label) for n, (_, label) in enumerate(examples)] * 2 + [(None, 1)])
+    marks = [(n, label) for n, (_, label) in enumerate(examples)]
+    labels = frame(spark, "doc_id long, toxic int", [*marks, *marks, (None, 1)])
     return fit_toxicity(documents(spark, [(n, text) for n, (text, _) in enumerate(examples)]), labels, **bounds)
 
 

@@ -35,7 +35,8 @@ def record(kind, name, *concurrent_to, block=b"", length=None):
 
 def assembled(spark, folder):
     captures = assemble_captures(read_records(spark, str(folder)))
-    return listed(captures.selectExpr("capture_id", "response.record_type", "requests.record_id", "metadata.record_id AS m"))
+    members = [f"{kind}.record_id AS {kind}" for kind in ("requests", "metadata")]
+    return listed(captures.selectExpr("capture_id", "response.record_type", *members))
 
 
 def test_the_digest_is_base_32_sha_1():
@@ -90,7 +91,8 @@ def test_each_record_is_a_gzip_member_whatever_nulls_and_line_breaks_the_row_has
 
 
 def test_records_find_their_capture_across_files_in_either_direction(spark, tmp_path, no_broadcasts):
-    first = [record("warcinfo", "info"), record("request", "q1"), record("response", "a2"), record("metadata", "m2", "q2")]
+    first = [record("warcinfo", "info"), record("request", "q1")]
+    first += [record("response", "a2"), record("metadata", "m2", "q2")]
     second = [record("response", "a1", "q1"), record("request", "q2", "a2"), record("metadata", "m1", "a1", "a2")]
     second += [record("response", "a2"), record("request", "lost", "gone"), record("resource", "alone")]
     (tmp_path / "1.warc").write_bytes(b"".join(first))

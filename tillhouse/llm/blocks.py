@@ -152,7 +152,7 @@ def _stored_by_block(blocks: DataFrame) -> DataFrame:
     """Like ``materialize``, but in buckets, so that answers are sent to the blocks and these stay where they are."""
     spark = blocks.sparkSession
     folder = new_folder(spark, "blocks")
-    name = folder.rpartition("/")[2]
+    name = f"spark_catalog.default.{folder.rpartition('/')[2]}"
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     blocks.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), "block").saveAsTable(
         name, "parquet", "errorifexists", path=folder

@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def learn_languages(examples: DataFrame, dimensions: int = DIMENSIONS) -> Protot
                 vector = _profiles(batch["text"].take(rows), [0] * len(rows), dimensions)[0].astype(np.int64)
                 yield pa.record_batch({"lang": [lang], "vector": [vector]})
 
-    labelled = examples.where(F.col("lang").isNotNull()).select(whole_text().alias("text"), F.col("lang").cast("string"))
+    labelled = examples.select(whole_text().alias("text"), F.col("lang").cast("string")).dropna()
     sums = labelled.mapInArrow(bundles, "lang string, vector array<long>").select("lang", F.posexplode("vector"))
     totals = sums.groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     vector = F.array_sort(F.collect_list(F.struct("pos", "total")))["total"]
@@ -86,7 +87,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     return rows.select("doc_id", "lang_pred", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
-def _nearer(batches: Iterator[pa.RecordBatch], shared, dimensions: int) -> Iterator[pa.RecordBatch]:
+def _nearer(batches: Iterator[pa.RecordBatch], shared: Broadcast, dimensions: int) -> Iterator[pa.RecordBatch]:
     """Replace each row's language by a nearer one, if the shared prototypes have one."""
     names, vectors = shared.value
     for batch in batches:

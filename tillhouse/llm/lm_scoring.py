@@ -67,8 +67,8 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None, depth: in
 
 def _counted(block: pa.Table, depth: int) -> Arrays:
     """A block's distinct tokens and grams with their counts in its training rows, and its texts as tokens."""
-    raw = block["text"].cast(pa.binary())
-    data, offsets = flat(pa.array((b" ".join([*text.as_py().lower().split(), _END]) for text in raw), pa.large_binary()))
+    spelled = (b" ".join([*text.as_py().lower().split(), _END]) for text in block["text"].cast(pa.binary()))
+    data, offsets = flat(pa.array(spelled, pa.large_binary()))
     tokens, places = cut_texts(data, offsets, np.flatnonzero(data == ord(" ")) + 1)
     learned = block["learned"].to_numpy()
     codes, token_offsets = flat(places)

@@ -54,8 +54,8 @@ def encode(
 
     def segment(chunks: pa.Array, _: np.ndarray) -> pa.Array:
         segmenter = SentencePieceProcessor(model_proto=shared.value + _NO_NORMALIZATION, num_threads=1)
-        runs = (chunks.slice(start, _CHUNKS_AT_ONCE).to_pylist() for start in range(0, len(chunks) + 1, _CHUNKS_AT_ONCE))
-        return pa.concat_arrays([pa.array(segmenter.encode(run), pa.large_list(pa.int32())) for run in runs])
+        runs = (chunks.slice(start, _CHUNKS_AT_ONCE).to_pylist() for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
+        return pa.chunked_array(map(segmenter.encode, runs), pa.large_list(pa.int32())).combine_chunks()
 
     def join_back(places: pa.Array, chunk_ids: pa.Array) -> Arrays:
         ids = _framed(expanded(places, chunk_ids), before, after)
@@ -81,13 +81,12 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         processor = SentencePieceProcessor(model_proto=shared.value)
         return (_decoded(lists, processor) for lists in batches)
 
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    has_null = F.array_contains(ids, -1).isNull()
-    return encoded.withColumn("decoded", decoded(F.when(has_null, F.array_compact(ids)).otherwise(ids)))
+    return encoded.withColumn("decoded", decoded(F.coalesce(F.col("ids").cast("array<int>"), F.array())))
 
 
 def _decoded(lists: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
-    return pa.array((processor.decode(ids.values.to_numpy()) if len(ids) else "" for ids in lists), pa.string())
+    present = (ids.values.drop_null().to_numpy() for ids in lists)
+    return pa.array((processor.decode(ids) if len(ids) else "" for ids in present), pa.string())
 
 
 def _chunked(normalized: pa.Array) -> Arrays:

@@ -66,8 +66,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     labelled = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    is_first = rank == F.col("first")
     return lookup(rows, lookup(labelled.drop("first"), firsts, "component"), "fingerprint").select(
-        *DOCUMENT_KEY, "fingerprint", F.col("first.doc_id").alias("component_id"), (rank == F.col("first")).alias("kept")
+        *DOCUMENT_KEY, "fingerprint", F.col("first.doc_id").alias("component_id"), is_first.alias("kept")
     )
 
 
@@ -98,7 +99,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         buckets = members.groupBy(*bucket).agg(F.count("*").alias("size"), varying).where(size > 1)
         rounds.append(materialize(lookup(members, buckets, bucket)))
         crowded = rounds[-1].where(is_crowded).withColumn("block", F.explode(finer_blocks("varying")))
-        members = crowded.select(fingerprint, F.bitwise_not("varying").bitwiseOR(F.col("block")).alias("mask")).distinct()
+        members = crowded.selectExpr("fingerprint", "~varying | block AS mask").distinct()
     return reduce(DataFrame.union, (_verified(members.where(~is_crowded), bucket, max_distance) for members in rounds))
 
 
@@ -108,15 +109,16 @@ def _verified(members: DataFrame, bucket: list[str], max_distance: int) -> DataF
     a, b = F.col("a"), F.col("b")
     pairs = small.toDF(*bucket, "a").join(small.toDF(*bucket, "b"), bucket)
     close = pairs.where((a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)).select(a, b)
-    larger = members.where(F.col("size") > SMALL_BUCKET).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("all"))
-    return close.union(larger.select("all").mapInArrow(partial(_forests, max_distance=max_distance), "a long, b long"))
+    larger = members.where(F.col("size") > SMALL_BUCKET).groupBy(*bucket)
+    gathered = larger.agg(F.collect_list("fingerprint").alias("members")).select("members")
+    return close.union(gathered.mapInArrow(partial(_forests, max_distance=max_distance), "a long, b long"))
 
 
 def _forests(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """For each bucket, a spanning forest of its close pairs: fewer links than it has members."""
     for batch in batches:
         links = []
-        for bucket in batch["all"]:
+        for bucket in batch["members"]:
             members = bucket.values.to_numpy()
             is_close = np.bitwise_count((members[:, None] ^ members).view(np.uint64)) <= max_distance
             waiting = is_close.sum(axis=1) > 1

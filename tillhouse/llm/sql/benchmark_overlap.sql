@@ -4,7 +4,9 @@ WITH worded AS (
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
            ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), windows AS (
     SELECT id AS item_id, least(len(words), 13) AS size,
            unnest([array_to_string(words[i : i + 12], ' ') FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase
@@ -17,7 +19,9 @@ WITH worded AS (
     WHERE NOT is_item
 ), hits AS (
     SELECT id, count(DISTINCT place) AS places, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
-    FROM (SELECT id, item_id, unnest(range(start, start + size)) AS place FROM stretches JOIN windows USING (size, phrase))
+    FROM (
+        SELECT id, item_id, unnest(range(start, start + size)) AS place FROM stretches JOIN windows USING (size, phrase)
+    )
     GROUP BY id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

@@ -140,8 +140,8 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
 
     counts = sample.mapInArrow(trigrams, "before long, pair long, toxic_sum long, toxic_count long").repartition("pair")
     shares = counts.groupBy("pair", "before").agg((F.sum("toxic_sum") / F.sum("toxic_count")).alias("share"))
-    bigrams = materialize(_continuations(shares, "pair"))
-    return bigrams.withColumns({"context": F.shiftrightunsigned("pair", 32), "word": F.col("pair").bitwiseAND(2**32 - 1)})
+    halves = {"context": F.shiftrightunsigned("pair", 32), "word": F.col("pair").bitwiseAND(2**32 - 1)}
+    return materialize(_continuations(shares, "pair")).withColumns(halves)
 
 
 def _continuations(longer: DataFrame, key: str) -> DataFrame:

@@ -38,7 +38,7 @@ def write_captures(captures: DataFrame, folder: str, min_revisit_bytes: int = 0,
     A null payload, head or map is empty, a null time is 1970, a null URL is left out, and a null id
     counts as the smallest. Record ids follow from the row, so a repeated row repeats its records.
     """
-    utc = F.to_utc_timestamp(F.coalesce("fetched_at", F.timestamp_seconds(F.lit(0))), F.current_timezone())
+    utc = F.expr("timestampadd(SECOND, coalesce(unix_seconds(fetched_at), 0), TIMESTAMP_NTZ '1970-01-01')")
     fetches = captures.select(
         "fetch_id",
         "url",
@@ -124,8 +124,8 @@ def _memberships(records: DataFrame, answers: DataFrame) -> DataFrame:
     """Each ``record_id`` with the ``capture_id`` of the answers that it is linked with, directly or in two steps."""
     named = records.select("record_id", F.explode("record.concurrent_to").alias("other"))
     links = named.union(named.select("other", "record_id"))
-    direct = materialize(links.join(answers.toDF("other"), "other", "left_semi").select("record_id", "other").distinct())
-    direct = direct.toDF("record_id", "capture_id")
+    to_answers = links.join(answers.toDF("other"), "other", "left_semi")
+    direct = materialize(to_answers.select("record_id", F.col("other").alias("capture_id")).distinct())
     unplaced = links.join(direct.select("record_id").union(answers), "record_id", "left_anti")
     homes = direct.groupBy(F.col("record_id").alias("other")).agg(F.min("capture_id").alias("capture_id"))
     indirect = lookup(unplaced, homes, "other").groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))

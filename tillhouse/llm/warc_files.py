@@ -157,4 +157,5 @@ def _record(fields: list[tuple[str, str]], block: bytes) -> dict[str, object]:
         record["http_head"], block = head.decode(errors="replace"), b"".join(body)
     elif content_type.startswith("application/warc-fields"):
         record["fields"] = dict(_parsed_fields(block))
-    return {**record, "headers": headers, "payload": block, "payload_bytes": len(block), "payload_digest": payload_digest(block)}
+    payload = {"payload": block, "payload_bytes": len(block), "payload_digest": payload_digest(block)}
+    return {**record, "headers": headers, **payload}
