@@ -89,7 +89,7 @@ def test_communities_of_a_long_ring_grow_until_merging_no_longer_pays(spark):
 def test_page_rank_of_a_weighted_path(spark):
     scores = graphs.page_rank(frame(spark, "a int, b int, weight int", [(1, 2, 3), (2, 3, 1)]), steps=2, damping=0.5)
     # From thirds, the first step gives 7/24, 1/2 and 5/24.
-    assert rows_of(scores) == [(1, 1, pytest.approx(17 / 48)), (2, 2, pytest.approx(20 / 48)), (3, 1, pytest.approx(11 / 48))]
+    assert rows_of(scores) == [pytest.approx(row) for row in [(1, 1, 17 / 48), (2, 2, 20 / 48), (3, 1, 11 / 48)]]
 
 
 def test_sample_communities_are_denser_than_the_categories(spark, sample_dir):

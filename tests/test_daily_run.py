@@ -51,7 +51,7 @@ def test_a_run_reads_the_pages_once_and_its_summaries_come_in_order(spark, lande
 
 
 def test_a_total_that_fits_is_loaded_and_no_record_stops_the_run(spark, landed, warehouse):
-    orders = [order(1, 1, price=2e28), order(2, 1, price=2e28, quantity=5), order(3, 2, price=6e28), order(4, 2, price=6e28)]
+    orders = [order(1, 1, price=2e28), order(2, 1, price=2e28, quantity=5), *(order(n, 2, price=6e28) for n in (3, 4))]
     pull(landed, users=[person(1), person(2)], products=[article(1)], carts=orders)
     assert ("carts_table", 3, None) in rows_of(jobs.daily_run(spark, landed.folder, warehouse))
     assert rows_of(warehouse.table("user_summary_table"), "user_id", "total_spent") == [(1, 2 * 10**28), (2, None)]
@@ -67,8 +67,9 @@ def test_reports_export_the_stored_summaries_and_change_no_table(spark, landed,
     jobs.daily_run(spark, landed.folder, warehouse)
     files = {path for kind in ("tables", "cleaned") for path in (tmp_path / "warehouse" / kind).rglob("*")}
 
-    for job in (jobs.user_spend_report, jobs.category_sales_report, jobs.cuisine_summary, jobs.city_summary, jobs.transform_users):
+    for job in (jobs.user_spend_report, jobs.category_sales_report, jobs.cuisine_summary, jobs.city_summary):
         job(spark, landed.folder, warehouse)
+    jobs.transform_users(spark, landed.folder, warehouse)
     report = jobs.daily_run_reports(spark, str(tmp_path / "no pages"), warehouse, str(tmp_path / "out"))
     assert rows_of(report, "report", "user_id", "city", "category", "amount") == [
         ("category", None, None, "", 60.5),
@@ -80,12 +81,14 @@ def test_reports_export_the_stored_summaries_and_change_no_table(spark, landed,
 
 def test_a_replay_gives_the_tables_of_a_fresh_run_without_reading_pages(spark, landed, warehouse, tmp_path):
     unbranded = {key: value for key, value in article(2).items() if key != "brand"}
-    products = [article(1, brand=None), unbranded, article(3, price=5), article(4, brand=7, price=60), article(5, price=True)]
+    products = [article(1, brand=None), unbranded, article(3, price=5)]
+    products += [article(4, brand=7, price=60), article(5, price=True)]
     orders = [order(1, 1, price=10.5), order(1, 2, price=70), order(2, 1), order(2, 1, price=100)]
     pull(landed, users=[person(1), person(2, "")], products=products, carts=orders)
     jobs.daily_run(spark, landed.folder, warehouse)
     fresh = warehouse.annex("fresh")
-    run_plan([*with_relaxed_specs(daily.DAILY_RESOURCES, EXAMPLES / "relaxed_specs.toml"), *daily.DAILY_SUMMARIES], landed, fresh)
+    relaxed = with_relaxed_specs(daily.DAILY_RESOURCES, EXAMPLES / "relaxed_specs.toml")
+    run_plan([*relaxed, *daily.DAILY_SUMMARIES], landed, fresh)
 
     assert rows_of(jobs.quarantine_replay(spark, str(tmp_path / "no pages"), warehouse)) == [
         ("carts_table", 1, 4, 461, 2, 0),
@@ -138,7 +141,7 @@ def test_a_plan_folder_runs_from_the_command_line_as_its_files_say(spark, landed
     assert not (tmp_path / "store").exists()
 
     (plan / "plan.toml").write_text(settings)
-    folded = "SELECT id AS recipe_id, name, difficulty, lower(cuisine) AS cuisine, userId AS user_id FROM IDENTIFIER(:records)"
-    (plan / "recipe_rows.sql").write_text(folded)
+    columns = "id AS recipe_id, name, difficulty, lower(cuisine) AS cuisine, userId AS user_id"
+    (plan / "recipe_rows.sql").write_text(f"SELECT {columns} FROM IDENTIFIER(:records)")
     cli.run(spark, arguments)
     assert rows_of(spark.table("own_plan.recipe_authors_table")) == [("thai", "easy", 2, 2, 1, 0)]

@@ -99,13 +99,15 @@ def test_a_moved_cart_counts_only_for_its_new_owner(spark, edited_carts, warehou
 def test_past_sales_follow_a_product_even_if_changes_repeat_or_come_backwards(spark, landed, warehouse):
     landed.add("carts", [cart(1, 7, (2, 1, 10)), cart(2, 7, (2, 5, 10))])
     landed.add("products", [product(1, 60, "old"), product(2, 10, "cheap"), product(3, 60, "gone")])
-    newer = [product(1, category="new", **change(2)), product(2, 99, "cheap", **change(2)), product(3, None, **change(2))]
+    newer = [product(1, category="new", **change(2)), product(2, 99, "cheap", **change(2))]
+    newer.append(product(3, None, **change(2)))
     landed.add("product_changes", newer)
     assert rows_of(jobs.category_summary_refresh(spark, landed.folder, warehouse)) == [("cheap", 0, 0), ("new", 0, 0)]
 
     landed.add("carts", [cart(1, 7, (1, 2, 60))])
     landed.add("product_changes", [product(1, category="between", **change(1)), *newer])
-    assert rows_of(jobs.category_summary_refresh(spark, landed.folder, warehouse)) == [("cheap", 1, 10), ("new", 2, 120)]
+    summary = jobs.category_summary_refresh(spark, landed.folder, warehouse)
+    assert rows_of(summary) == [("cheap", 1, 10), ("new", 2, 120)]
 
 
 def test_a_crash_between_a_merge_and_its_totals_is_repaired(spark, edited_carts, warehouse, monkeypatch):

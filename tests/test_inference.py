@@ -74,7 +74,8 @@ def test_inferred_schemas_read_the_sample_without_unreported_loss(spark, small_s
 
 def test_odd_records_are_stored_as_columns_that_sql_can_name(spark, landed, warehouse):
     landed.add("raw_records", [raw_record("X y", {}), *(raw_record("x_y", record) for record in [*ODD_RECORDS, "[1]"])])
-    assert rows_of(jobs.inferred_typed_load(spark, landed.folder, warehouse)) == [("x_y", *row) for row in walked(ODD_RECORDS)]
+    report = jobs.inferred_typed_load(spark, landed.folder, warehouse)
+    assert rows_of(report) == [("x_y", *row) for row in walked(ODD_RECORDS)]
     stored = spark.sql(f"SELECT id, price, Price_2, lists[0][0] FROM {warehouse.namespace}.inferred_x_y_table")
     assert rows_of(stored) == [(1, 60, "dear", 1), (2, 60.5, None, None), (None, 60, None, 3), (None,) * 4]
     assert warehouse.table(table_name("X y")).count() == 1
@@ -84,9 +85,10 @@ def test_odd_records_are_stored_as_columns_that_sql_can_name(spark, landed, ware
 def test_objects_with_data_as_keys_become_maps_and_are_still_reported_by_key(spark, landed, warehouse):
     records = [{"id": n, "stock": {"total": n, f"depot{n}": {"left": [n, 0.5, "x"]}}} for n in range(1_200)]
     landed.add("raw_records", [raw_record("x", record) for record in records])
-    assert rows_of(jobs.inferred_typed_load(spark, landed.folder, warehouse)) == [("x", *row) for row in walked(records)]
-    stored = warehouse.table("inferred_x_table").where("id = 7")
-    assert rows_of(stored.selectExpr("stock.total", "string(stock._other_keys.depot7)")) == [(7, '{"left":[7,0.5,"x"]}')]
+    report = jobs.inferred_typed_load(spark, landed.folder, warehouse)
+    assert rows_of(report) == [("x", *row) for row in walked(records)]
+    stored = warehouse.table("inferred_x_table").where("id = 7").select("stock.*")
+    assert rows_of(stored.selectExpr("total", "string(_other_keys.depot7)")) == [(7, '{"left":[7,0.5,"x"]}')]
 
 
 def test_the_sample_s_tables_hold_what_its_records_do(spark, sample_dir):

@@ -51,7 +51,8 @@ def test_text_that_imitates_a_protected_number_stays_text(spark):
     records = [{"v": string, string: [string, 1.0]} for string in strings]
     value = field("fields", "v")
     result = parsed(spark, (json.dumps({**record, "all": record}) for record in records))
-    for string, kind, printed in rows_of(result.select(as_text(value), json_type(value), json_text(field("fields", "all")))):
+    result = result.select(as_text(value), json_type(value), json_text(field("fields", "all")))
+    for string, kind, printed in rows_of(result):
         assert (kind, json.loads(printed)) == ("string", records[strings.index(string)])
 
 
@@ -59,7 +60,8 @@ def test_a_shape_keeps_keys_and_types_and_what_checks_can_tell_apart(spark):
     numbers = "-20, 3.50, 4E7, 0, 0.00, 0.02, 9223372036854775808"
     texts = frame(spark, "text string", [(r'{"a1\":" : "b\": 2", "c": [%s, "", null], "d": {"": "e"}}' % numbers,)])
     numbers = "-1, 1.1, 1E1, 0, 0.00, 0.1, 9223372036854775808"
-    assert rows_of(texts.select(json_shape("text"))) == [(r'{"a1\":" : "a", "c": [%s, "", null], "d": {"": "a"}}' % numbers,)]
+    shapes = rows_of(texts.select(json_shape("text")))
+    assert shapes == [(r'{"a1\":" : "a", "c": [%s, "", null], "d": {"": "a"}}' % numbers,)]
 
 
 def test_typing_coerces_nothing_and_names_what_it_loses(spark):

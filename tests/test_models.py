@@ -152,13 +152,14 @@ def test_a_handful_of_visits_still_gives_probabilities(spark, landed):
     visits = [(1, 0), (2, 9), (2, 37), (3, 10)]
     landed.add("carts", [cart(1, buyer, 1, created_at=at(days=day)) for buyer, day in visits])
     rows = rows_of(jobs.repeat_purchase_model(spark, landed.folder))
-    assert [(buyer, came_back, 0 < chance < 1) for buyer, came_back, chance in rows] == [(1, False, True), (2, True, True)]
+    assert [row[:2] for row in rows] == [(1, False), (2, True)] and all(0 < row[2] < 1 for row in rows)
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir, lines):
     categories = stated(sample_dir, "current_products").to_pandas()[["product_id", "category"]].dropna()
     sold = lines.merge(categories).groupby(["category", "sale_date"]).quantity.sum().to_dict()
-    error, naive_error = errors_of_forecast_and_last_week(rows_of(jobs.category_sales_forecast(spark, sample_dir)), sold)
+    rows = rows_of(jobs.category_sales_forecast(spark, sample_dir))
+    error, naive_error = errors_of_forecast_and_last_week(rows, sold)
     assert error < 0.9 * naive_error
 
 

@@ -66,7 +66,8 @@ def test_an_event_gets_the_state_in_force_at_its_time(spark, rows):
 def test_events_are_read_and_shuffled_once_to_meet_their_states(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     states = frame(spark, "key long, id long, state string", [(1, 5, "only")])
-    tree = plan_of(joins.as_of(spark.range(9).selectExpr("id", "id % 2 AS key"), states, "key", "id", "state")).split("\n\n")[0]
+    events = spark.range(9).selectExpr("id", "id % 2 AS key")
+    tree = plan_of(joins.as_of(events, states, "key", "id", "state")).split("\n\n")[0]
     assert tree.count("Range") == 1 and tree.partition("Range")[0].count("- Exchange") == 1
 
 

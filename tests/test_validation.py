@@ -155,5 +155,7 @@ def test_a_rule_table_of_any_size_judges_like_the_same_specs_in_code(spark, land
     landed.add("raw_records", [raw_record(resource, payload) for resource in CASES for payload, _ in CASES[resource]])
     verdicts = {resource: [not failed for _, failed in CASES[resource]] for resource in sorted(CASES)}
     assert rows_of(jobs.validate_by_spec_table(spark, landed.folder)) == [
-        (name, resource, True, valid.count(True), valid.count(False)) for name in names for resource, valid in verdicts.items()
+        (name, resource, True, valid.count(True), valid.count(False))
+        for name in names
+        for resource, valid in verdicts.items()
     ]

@@ -109,5 +109,5 @@ def json_text(value: Column) -> Column:
 
 
 def _with_marks(text: Column) -> Column:
-    doubled = F.when(text.contains(r"\u0001"), F.regexp_replace(text, _MARKED_TEXT, f'"{_ESCAPED_MARK}')).otherwise(text)
-    return F.regexp_replace(doubled, _NEXT_FRAGILE_NUMBER, f'$1"{_ESCAPED_MARK}$2"')
+    doubled = F.when(text.contains(r"\u0001"), F.regexp_replace(text, _MARKED_TEXT, f'"{_ESCAPED_MARK}'))
+    return F.regexp_replace(doubled.otherwise(text), _NEXT_FRAGILE_NUMBER, f'$1"{_ESCAPED_MARK}$2"')

@@ -142,12 +142,13 @@ def refresh_category_totals(progress: Progress) -> DataFrame:
 def _newly_kept(delivered: DataFrame, batch_no: int, warehouse: Warehouse) -> DataFrame:
     """The valid cart rows, of this delivery or an earlier one, whose id has a dear line as of this delivery.
 
-    A row without a dear line is stored, as its id may get one later. Of the others only the id is.
+    A row without a dear line is stored, as its id may get one later. The others are noted without their lines.
     """
     schema = f"{SCHEMAS['carts']}, delivery bigint, is_dear boolean"
     seen, is_dear = AppendTable(warehouse, "category_totals/carts", schema, ["is_dear"]), F.col("is_dear")
     carts = delivered.where(records.is_valid_cart()).withColumn("is_dear", records.has_dear_line())
-    seen.append(batch_no, carts.withColumns({"delivery": F.lit(batch_no), "products": F.when(~is_dear, F.col("products"))}))
+    noted = {"delivery": F.lit(batch_no), "products": F.when(~is_dear, F.col("products"))}
+    seen.append(batch_no, carts.withColumns(noted))
     first_dear = seen.rows().where(is_dear).groupBy("id").agg(F.min("delivery").alias("dear_since"))
     waiting = lookup(seen.rows().where(~is_dear), first_dear, "id")
     released = waiting.where(F.greatest("delivery", "dear_since") == batch_no)

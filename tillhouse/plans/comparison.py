@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.daily import CATEGORY_SUMMARY, USER_SUMMARY
+from tillhouse.plans.daily import DAILY_SUMMARIES
 from tillhouse.storage.warehouse import Warehouse
 
 _SIDES = ("old", "new")
@@ -13,7 +13,7 @@ _SIDES = ("old", "new")
 
 def compare_runs(old: Warehouse, new: Warehouse) -> DataFrame:
     """One row per user and per category whose summary rows differ, in any column or in number."""
-    users, categories = ([run.table(summary.table) for run in (old, new)] for summary in (USER_SUMMARY, CATEGORY_SUMMARY))
+    users, categories = ([run.table(summary.table) for run in (old, new)] for summary in DAILY_SUMMARIES)
     return _differences("user", users, "user_id", "total_items", "total_spent").union(
         _differences("category", categories, "category", "items_sold", "total_sales")
     )

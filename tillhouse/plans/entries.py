@@ -33,7 +33,8 @@ _ITEM_SCHEMA = "pull_id bigint, resource_type string, page_skip bigint, position
 def parse_pages(resources: Sequence[Resource], landing: Landing, warehouse: Warehouse) -> None:
     """The stage before those of all resources: one pass over the landed pages stores their parsed items."""
     wanted = F.col("resource_type").isin([resource.name for resource in resources])
-    warehouse.replace_dataset("parsed_pages", pages.parse(landing.table(landing.pages_table).where(wanted)), ["resource_type"])
+    parsed = pages.parse(landing.table(landing.pages_table).where(wanted))
+    warehouse.replace_dataset("parsed_pages", parsed, ["resource_type"])
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class Resource:
         return f"{_ITEM_SCHEMA}, record struct<{self.record_schema}>, reason string, outcome string"
 
     def checked_items(self, warehouse: Warehouse) -> DataFrame:
-        """The last run's items with their typed ``record`` and ``outcome``; rejects also with ``item`` and ``reason``."""
+        """The last run's items with ``record`` and ``outcome``; rejects also have their text and a ``reason``."""
         return warehouse.dataset(f"checked/{self.name}", self.checked_schema)
 
     def screen(self, parsed: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def quarantine_replay(
         counts = dict(_quarantine(warehouse).groupBy("resource_type").count().collect())
         return _per_table({resource.table: counts.get(resource.name, 0) for resource in resources})
 
-    rows_before, held_before = _per_table({table: warehouse.table(table).count() for table in CONTROL_COLUMNS}), quarantined()
+    rows_before = _per_table({table: warehouse.table(table).count() for table in CONTROL_COLUMNS})
+    held_before = quarantined()
     run_plan([*map(Replay, resources), *daily.DAILY_SUMMARIES], landing, warehouse, run_id)
     held = quarantined()
     return _control_sums(warehouse).select(
@@ -249,13 +250,13 @@ def _quarantine(warehouse: Warehouse) -> DataFrame:
 
 
 def _control_sums(warehouse: Warehouse) -> DataFrame:
-    amounts = {table: F.col(column).cast("decimal(38,9)") for table, column in CONTROL_COLUMNS.items()}
-    return _count_rows(warehouse, {table: sum_if_it_fits(amount).alias("control_sum") for table, amount in amounts.items()})
+    sums = {table: sum_if_it_fits(F.col(column).cast("decimal(38,9)")) for table, column in CONTROL_COLUMNS.items()}
+    return _count_rows(warehouse, {table: total.alias("control_sum") for table, total in sums.items()})
 
 
 def _per_table(counts: dict[str, int]) -> Column:
     """The count for each row's ``table_name``, null if it has none."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values()))), "table_name").cast("long")
+    return F.coalesce(*[F.when(F.col("table_name") == table, count) for table, count in counts.items()]).cast("long")
 
 
 def _transform_valid(

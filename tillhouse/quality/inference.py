@@ -48,6 +48,7 @@ def vote_on_types(records: DataFrame) -> DataFrame:
     """
     steps, copies = F.col("steps"), F.col("copies")
     values = with_values(shapes(records, "resource_type").where(F.col("fields").isNotNull()))
+    # The added null element becomes the root.
     values = values.select("resource_type", copies, F.inline(F.array_append("values", None)))
     values = values.withColumn("steps", F.coalesce(steps, F.array())).fillna("object", "json_type")
     kind = kind_of(F.col("json_type"))
@@ -60,7 +61,7 @@ def vote_on_types(records: DataFrame) -> DataFrame:
     # A key with a dot in it is spelled like a nested one, and the two vote together.
     spelled_alike = Window.partitionBy("resource_type", "key_path", F.size(steps) == 0)
     votes = [F.sum(name).over(spelled_alike) for name in KINDS]
-    winner = F.coalesce(*[F.when((count == F.greatest(*votes)) & (count > 0), name) for name, count in zip(KINDS, votes)])
+    winner = F.coalesce(*[F.when(count == F.greatest(*votes, F.lit(1)), name) for name, count in zip(KINDS, votes)])
     number_type = F.when(F.bool_or("has_float").over(spelled_alike), "float").otherwise("integer")
     voted = materialize(
         tallies.withColumn("key_path", key_path(steps))
@@ -106,7 +107,8 @@ def read_with_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
 
     Keys that differ only in case are separate fields; selecting one needs ``spark.sql.caseSensitive``.
     """
-    return json_objects(records, "payload").select(*records.columns, typed_record(F.col("fields"), schema).alias("record"))
+    record = typed_record(F.col("fields"), schema)
+    return json_objects(records, "payload").select(*records.columns, record.alias("record"))
 
 
 def with_misfits(records: DataFrame, schemas: Mapping[str, T.StructType]) -> DataFrame:
@@ -118,11 +120,12 @@ def with_misfits(records: DataFrame, schemas: Mapping[str, T.StructType]) -> Dat
 def read_inferred(records: DataFrame) -> DataFrame:
     """Every well-formed record as its resource's inferred schema reads it, in one table of JSON text."""
     schemas = schemas_of(vote_on_types(records))
+    record = _by_resource(schemas, lambda schema: F.to_json(typed_record(F.col("fields"), schema)))
     return with_misfits(records, schemas).select(
         "resource_type",
         "record_no",
         _by_resource(schemas, lambda schema: F.lit(schema.simpleString())).cast("string").alias("inferred_schema"),
-        _by_resource(schemas, lambda schema: F.to_json(typed_record(F.col("fields"), schema))).cast("string").alias("record"),
+        record.cast("string").alias("record"),
         F.array_join("misfits", ",").alias("misfits"),
     )
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.money import sum_or_zero
-from tillhouse.quality.inference import PATH, SCALAR_TYPES, kind_of, read_with_schema, schemas_of, vote_on_types, with_misfits
+from tillhouse.quality import inference
+from tillhouse.quality.inference import PATH, SCALAR_TYPES, kind_of
 from tillhouse.quality.profiles import with_values
 from tillhouse.storage.warehouse import Warehouse
 
@@ -36,18 +37,21 @@ def load_inferred(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     A column is named by its key. Of keys that differ only in case, the later ones get a number added.
     """
-    paths = vote_on_types(records)
-    schemas = schemas_of(paths)
-    warehouse.replace_table(MISFITS_TABLE, with_misfits(records, schemas).where(F.size("misfits") > 0).drop("fields"))
+    paths = inference.vote_on_types(records)
+    schemas = inference.schemas_of(paths)
+    misfitting = inference.with_misfits(records, schemas).where(F.size("misfits") > 0)
+    warehouse.replace_table(MISFITS_TABLE, misfitting.drop("fields"))
     measured = [records.sparkSession.createDataFrame([], _MEASURED).limit(0)]
     for resource, schema in schemas.items():
-        typed = read_with_schema(records.where(F.col("resource_type") == resource), schema)
+        typed = inference.read_with_schema(records.where(F.col("resource_type") == resource), schema)
         columns = F.inline(F.array(F.col("record").cast(_with_distinct_names(schema))))
-        stored = warehouse.replace_table(table_name(resource), typed.select(F.col("record_no").alias(RECORD_NO), columns))
+        rows = typed.select(F.col("record_no").alias(RECORD_NO), columns)
+        stored = warehouse.replace_table(table_name(resource), rows)
         measured += [part.select(F.lit(resource), "*") for part in _measured(stored.drop(RECORD_NO), schema)]
 
     held = reduce(DataFrame.union, measured).withColumn("kind", kind_of(F.col("stored_type"))).groupBy(*PATH, "kind")
-    held = held.agg(F.min("stored_type").alias("stored_type"), *(F.sum(name).alias(name) for name in ("stored_values", "value_sum")))
+    sums = [F.sum(name).alias(name) for name in ("stored_values", "value_sum")]
+    held = held.agg(F.min("stored_type").alias("stored_type"), *sums)
     return (
         paths.where(F.size("steps") > 0)
         .withColumn("kind", kind_of(F.col("column_type")))
@@ -97,7 +101,8 @@ def _columns(
     """A stored column and all inside it: their steps, their type, and a row's non-null values as an array."""
     yield steps, stored, values
     if isinstance(stored, T.ArrayType):
-        yield from _columns([*steps, None], inferred.elementType, stored.elementType, F.array_compact(F.flatten(values)))
+        elements = F.array_compact(F.flatten(values))
+        yield from _columns([*steps, None], inferred.elementType, stored.elementType, elements)
     elif isinstance(stored, T.StructType):
         for field, column in zip(inferred, stored):
             inner = steps if isinstance(column.dataType, T.MapType) else [*steps, field.name]

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_week
 from tillhouse.functions.json_typing import as_long
-from tillhouse.functions.json_values import computed_once, elements_of, fields_of, json_shape, json_type, with_json_fields
+from tillhouse.functions.json_values import (
+    computed_once,
+    elements_of,
+    fields_of,
+    json_shape,
+    json_type,
+    with_json_fields,
+)
 from tillhouse.session import materialize
 
 

@@ -36,7 +36,9 @@ def outcome(is_valid: Column) -> Column:
     return F.when(is_valid, VALID).otherwise(QUARANTINED)
 
 
-def screen_for_load(records: DataFrame, text: str, spec: Spec, schema: StructType, limits: Limits | None = None) -> DataFrame:
+def screen_for_load(
+    records: DataFrame, text: str, spec: Spec, schema: StructType, limits: Limits | None = None
+) -> DataFrame:
     """Parse the JSON in column ``text`` and apply ``screen_fields``."""
     return screen_fields(with_json_fields(records, text), spec, schema, limits)
 
@@ -116,12 +118,12 @@ def count_by_configured_specs(records: DataFrame, spec_rules: DataFrame) -> Data
 
         return F.forall(values_at(F.col("fields"), rule["keys"]), passes)
 
-    copies, passed = F.col("copies"), F.col("passed")
+    copies, valid = F.col("copies"), F.col("valid_copies")
     paired = join_in_tiles(shapes(records, "resource_type"), specs.where("supported"), "resource_type", SPECS_PER_TASK)
     counts = (
-        paired.withColumn("passed", F.forall("rules", is_kept))
+        paired.withColumn("valid_copies", F.when(F.forall("rules", is_kept), copies).otherwise(0))
         .groupBy(*SPEC)
-        .agg(F.sum(F.when(passed, copies)).alias("valid_records"), F.sum(F.when(~passed, copies)).alias("invalid_records"))
+        .agg(F.sum(valid).alias("valid_records"), F.sum(copies - valid).alias("invalid_records"))
     )
     return specs.drop("rules").join(counts, SPEC, "left").withColumns(
         {name: F.when(F.col("supported"), F.coalesce(name, F.lit(0))) for name in ("valid_records", "invalid_records")}

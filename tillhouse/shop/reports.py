@@ -40,9 +40,9 @@ def sales_by_category_report(category_summary: DataFrame) -> DataFrame:
 
 def combined_report(user_summary: DataFrame, category_summary: DataFrame) -> DataFrame:
     """The rows of both charts in one table, each marked with its ``report``."""
-    figures = {"total_spent": "amount", "total_sales": "amount", "total_items": "item_count", "items_sold": "item_count"}
+    figures = {"total_spent": "amount", "total_items": "item_count"}
     users = spending_by_age_report(user_summary).withColumnsRenamed(figures).withColumn("report", F.lit("user"))
-    categories = sales_by_category_report(category_summary).withColumnsRenamed(figures)
+    categories = sales_by_category_report(category_summary).toDF("category", *figures.values())
     return users.unionByName(categories.withColumn("report", F.lit("category")), allowMissingColumns=True).select(
         "report", "user_id", "first_name", "age", "city", "binned_age", "category", "amount", "item_count"
     )

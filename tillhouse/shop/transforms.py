@@ -62,11 +62,12 @@ def cart_line_rows(carts: DataFrame, threshold: int = PRICE_THRESHOLD, within: t
 def standalone_cart_lines(carts: DataFrame, threshold: int = PRICE_THRESHOLD) -> DataFrame:
     """Like ``cart_line_rows``, but each record is totalled on its own, which needs no shuffle."""
     kept = carts.where(has_dear_line(threshold)).withColumnsRenamed({"id": "cart_id", "userId": "user_id"})
-    return explode_lines(kept.withColumn("total_cart_value", cart_total(F.col("products"), _price_type(carts), threshold)))
+    total = cart_total(F.col("products"), _price_type(carts), threshold)
+    return explode_lines(kept.withColumn("total_cart_value", total))
 
 
 def cart_total(lines: Column, price_type: DecimalType, threshold: int = PRICE_THRESHOLD) -> Column:
-    """The rounded amount of a record's own lines above the threshold; null if no column of such prices could hold it."""
+    """The rounded amount of a record's own lines above the threshold; null if it is too large for its column."""
     return _in_cents(_own_total(lines, price_type, threshold), price_type)
 
 

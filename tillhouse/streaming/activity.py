@@ -65,7 +65,8 @@ def shopping_sessions(carts: DataFrame, warehouse: Warehouse, gap_minutes: int =
     then meet only the stored sessions that touch a neighbouring slot. A session is stored under its
     first slot, and one that was joined to an earlier session leaves an empty row there.
     """
-    table = UpsertTable(warehouse, "streamed/sessions", f"{SESSION_SCHEMA}, first_slot bigint", ["user_id", "first_slot"])
+    keys = ["user_id", "first_slot"]
+    table = UpsertTable(warehouse, "streamed/sessions", f"{SESSION_SCHEMA}, first_slot bigint", keys)
     gap = gap_minutes * MINUTE
     first_slot, last_slot = time_slot("session_start", gap), time_slot("session_end", gap)
 
@@ -75,9 +76,10 @@ def shopping_sessions(carts: DataFrame, warehouse: Warehouse, gap_minutes: int =
     def store(batch: DataFrame, batch_no: int) -> None:
         with cached(_joined_up(batch, first_slot)) as slots:
             reach = sessions(slots).withColumn("slot", F.explode(F.sequence(first_slot - 1, last_slot + 1)))
-            touched = reach.join(slots.withColumn("slot", first_slot), ["user_id", "slot"], "semi").drop("slot").distinct()
+            reached = reach.join(slots.withColumn("slot", first_slot), ["user_id", "slot"], "semi")
+            touched = reached.drop("slot").distinct()
             merged = _merge_close(touched.unionByName(slots), gap).withColumn("first_slot", first_slot)
-            table.upsert(batch_no, merged.join(touched.select("user_id", first_slot.alias("first_slot")), table.keys, "full"))
+            table.upsert(batch_no, merged.join(touched.select("user_id", first_slot.alias("first_slot")), keys, "full"))
 
     single_carts = valid_carts(carts.where(F.col("created_at").isNotNull())).select(
         "user_id",
