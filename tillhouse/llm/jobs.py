@@ -112,7 +112,7 @@ def toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
 def encode_for_training(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Each document's ``ids`` with an end id, their number, and digests of them and of the text they decode to."""
     model = tokenizer_path(PIECE_MODEL, tokenizers)
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model, add_end=True), model).select(
+    return sentence_pieces.encode(docs, model, add_end=True, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
