@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import pytest
@@ -48,7 +49,7 @@ class SequentialTree:
         return total / math.log(10)
 
 
-@pytest.mark.parametrize("depth", [2, 4])
+@pytest.mark.parametrize("depth", [1, 4, 5])
 def test_scores_are_those_of_the_sequential_definition(spark, small_blocks, monkeypatch, depth):
     monkeypatch.setattr(lm_scoring, "_GRAMS_AT_ONCE", 333)
     rows = [*(row for row in ODD_ROWS if row[1] is not LONG_TEXT), (200, prose(9, 600))]
@@ -76,6 +77,12 @@ def test_unseen_prose_costs_less_than_its_letters_shuffled(spark):
     assert costs[1] < 1.1 * costs[0] < 2 and costs[2] > 8
 
 
+def test_held_out_sample_documents_cost_less_than_under_the_unigram_model(spark):
+    scores = jobs.language_model_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).where("held_out")
+    [(score, base_score)] = listed(scores.groupBy().sum("score", "base_score"))
+    assert score > 0.97 * base_score
+
+
 def test_an_empty_table_gives_no_scores(spark):
     assert listed(score_documents(documents(spark, []))) == []
 

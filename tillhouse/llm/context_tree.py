@@ -5,8 +5,9 @@ A byte is eight binary decisions. A node is one decision (the byte's bits so far
 one byte deeper, by how well each has explained the training text. All of this depends only on how
 often each gram, a byte with its full context, has occurred, and not on the order.
 
-The nodes of the two smallest depths are the crown: at most 65,535, whatever the corpus. Below it
-the tree falls into branches, one for each pair of preceding bytes, which are weighted in parallel.
+The three deepest levels fall into branches, which are weighted in parallel. The levels above them
+are the crown, which is broadcast. A branch's grams differ in at most three bytes, and so do the
+crown's nodes, which bounds the size of both whatever the corpus.
 
 A gram is a number whose lowest byte is the one to predict, with its context above it, nearest
 byte first. A node is the same, but its lowest byte is a 1 followed by the bits so far.
@@ -15,7 +16,7 @@ byte first. A node is the same, but its lowest byte is a 1 followed by the bits
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BRANCH_DEPTH = 2
-
-# A branch then varies in three bytes, which bounds its size whatever the corpus.
-MAX_DEPTH = 4
+MAX_DEPTH = 5
 
 GRAMS_PER_TASK = 250_000
 
@@ -56,31 +54,34 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
 
     A gram that is only to be scored has count 0 and changes nothing. ``grams`` is read three times.
     """
-    if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"the depth must be from {BRANCH_DEPTH} to {MAX_DEPTH} bytes")
+    if not 0 < depth <= MAX_DEPTH:
+        raise ValueError(f"the depth must be from 1 to {MAX_DEPTH} bytes")
+    branch_depths = range(depth, 0, -1)[:3]
+    crown_depths = range(branch_depths[-1] - 1, -1, -1)
     context = grams.sparkSession.sparkContext
     tasks = max(math.ceil(grams.count() / GRAMS_PER_TASK), context.defaultParallelism)
-    branch = F.shiftright(F.col("key").bitwiseAND(_mask(BRANCH_DEPTH)), 8)
+    branch = F.shiftright(F.col("key").bitwiseAND(_mask(branch_depths[-1])), 8)
     branches = grams.withColumn("task", F.pmod(F.xxhash64(branch), tasks)).groupBy("task")
 
     def roots(table: pa.Table) -> pa.Table:
-        tops = [levels[-1] for _, _, levels in _decisions(table, depth)]
+        tops = [levels[-1] for _, _, levels in _decisions(table, branch_depths)]
         names = ["node", "zeros", "ones", "log_probability"]
         return pa.concat_tables(pa.table([top.nodes, *top.counts, top.log_probability], names) for top in tops)
 
     under_crown = (
         branches.applyInArrow(roots, "node long, zeros double, ones double, log_probability double")
-        .groupBy(F.col("node").bitwiseAND(_mask(BRANCH_DEPTH - 1)))
+        .groupBy(F.col("node").bitwiseAND(_mask(crown_depths[0])).alias("node"))
         .sum("zeros", "ones", "log_probability")
     )
-    crown = context.broadcast([tuple(level) for level in _crown(under_crown.toArrow())])
+    lowest, *counts, below = (column.to_numpy() for column in under_crown.toArrow().sort_by("node").columns)
+    shared = context.broadcast([tuple(level) for level in _levels(lowest, np.stack(counts), below, crown_depths)])
 
     def lengths(table: pa.Table) -> pa.Table:
-        total = np.zeros(len(table))
-        for nodes, bits, levels in _decisions(table, depth):
+        total, crown = np.zeros(len(table)), [_Level(*level) for level in shared.value]
+        for nodes, bits, levels in _decisions(table, branch_depths):
             in_branch = _mixed(levels, np.arange(len(table)), bits, 0.5)
-            above = [_Level(*level) for level in crown.value]
-            total -= np.log2(_mixed(above, nodes & _mask(BRANCH_DEPTH - 1), bits, in_branch))
+            places = np.searchsorted(crown[0].nodes, nodes & _mask(crown_depths[0]))
+            total -= np.log2(_mixed(crown, places, bits, in_branch))
         return table.select(["shard", "key"]).append_column("value", pa.array(np.rint(total / BIT_UNIT), pa.int32()))
 
     return branches.applyInArrow(lengths, "shard long, key long, value int")
@@ -90,26 +91,17 @@ def _mask(depth: int) -> int:
     return (1 << 8 * (depth + 1)) - 1
 
 
-def _decisions(table: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[_Level]]]:
+def _decisions(table: pa.Table, depths: range) -> Iterator[tuple[np.ndarray, np.ndarray, list[_Level]]]:
     """For each of the eight decisions: every gram's deepest node, its bit, and the levels of the branches."""
     grams, counts = table["key"].to_numpy(), table["count"].to_numpy()
     for done in range(8):
         nodes = (grams & ~0xFF) | ((grams & 0xFF | 0x100) >> (8 - done))
         bits = (grams >> (7 - done)) & 1
         by_bit = np.stack([counts * (1 - bits), counts * bits])
-        yield nodes, bits, _levels(nodes, by_bit, None, range(depth, BRANCH_DEPTH - 1, -1))
-
-
-def _crown(sums: pa.Table) -> list[_Level]:
-    """The crown's levels over every possible node, from the sums over the branches below each."""
-    node, *columns = (column.to_numpy() for column in sums.columns)
-    nodes = np.arange(_mask(BRANCH_DEPTH - 1) + 1)
-    dense = np.zeros((3, len(nodes)))
-    dense[:, node] = columns
-    return _levels(nodes, dense[:2], dense[2], range(BRANCH_DEPTH - 1, -1, -1))
+        yield nodes, bits, _levels(nodes, by_bit, None, depths)
 
 
-def _levels(nodes: np.ndarray, counts: np.ndarray, below: np.ndarray | None, depths: Iterable[int]) -> list[_Level]:
+def _levels(nodes: np.ndarray, counts: np.ndarray, below: np.ndarray | None, depths: range) -> list[_Level]:
     """Climb through ``depths`` from entries with counts of each bit, and with log probabilities unless leaves."""
     levels = []
     for depth in depths:
