@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from tillhouse.llm import blocks, rows
+from tillhouse.llm import arrays, blocks, rows
 
 
 @pytest.fixture
 def small_blocks(monkeypatch):
     """Blocks of a few documents each."""
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(arrays, "RUN_BYTES", 100)
 
 
 @pytest.fixture

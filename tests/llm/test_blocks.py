@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, listed, per_row
 from tillhouse.llm import arrays, blocks
+from tillhouse.llm.arrays import cut_texts, flat, ragged, runs
 from tillhouse.llm.rows import texts
 
 
@@ -41,16 +42,14 @@ def test_groups_keep_their_rows_in_order_and_end_with_the_text_that_fills_them()
 def test_every_word_gets_its_corpus_count_in_one_step_or_several(spark, monkeypatch, shard_bytes, max_slices):
     monkeypatch.setattr(blocks, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(blocks, "MAX_SLICES", max_slices)
-    cut_texts, flat, ragged = arrays.cut_texts, arrays.flat, arrays.ragged
 
     def describe(block):
-        data, offsets = flat(block["text"])
-        words, places = cut_texts(data, offsets, np.flatnonzero(data == ord(" ")))
+        words, places = cut_texts(runs(block["text"]), lambda data: np.flatnonzero(data == ord(" ")))
         return {"words": words, "places": places, "counts": np.bincount(flat(places)[0])}
 
     def finish(places, **answers):
         codes, offsets = flat(places)
-        return {name: ragged(values.to_numpy()[codes], offsets) for name, values in answers.items()}
+        yield {name: ragged(values.to_numpy()[codes], offsets) for name, values in answers.items()}
 
     words_of = re.compile(" [^ ]*|[^ ]+").findall
     counts = Counter(word for _, text in ODD_ROWS for word in words_of(text or ""))

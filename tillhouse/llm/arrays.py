@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ import zstandard
 # What a row is taken to cost beside its text, so that empty texts too fill a group.
 ROW_BYTES = 64
 
+# Steps whose working arrays are many times their input take it in runs of this size.
+RUN_BYTES = 1 << 20
+
 _PART_HEADER = "<cQ"
 _PART_HEADER_BYTES = struct.calcsize(_PART_HEADER)
 
@@ -67,21 +71,36 @@ def ragged(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeListArray.from_arrays(offsets, data)
 
 
-def ranked(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def runs(values: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
+    """Successive slices of texts or lists, each ending with the one that fills ``RUN_BYTES``."""
+    for chunk in values.chunks if isinstance(values, pa.ChunkedArray) else [values]:
+        data, offsets = flat(chunk)
+        _, starts = np.unique(offsets[:-1] * data.itemsize // RUN_BYTES, return_index=True)
+        yield from (chunk[start:stop] for start, stop in itertools.pairwise([*starts, len(chunk)]))
+
+
+def ranked(values: pa.Array, counts: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
     """The distinct values, most frequent first, and each value's place among them."""
     encoded = pc.dictionary_encode(values)
     codes = encoded.indices.to_numpy()
-    order = np.argsort(-np.bincount(codes), kind="stable")
+    order = np.argsort(-np.bincount(codes, counts), kind="stable")
     return encoded.dictionary.take(order), np.argsort(order).astype(np.int32)[codes]
 
 
-def cut_texts(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Cut flat texts before the bytes at ``cuts``: the distinct parts, and each text as a list of their places."""
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[cuts] = is_edge[offsets] = True
-    edges = np.flatnonzero(is_edge)
-    parts, places = ranked(ragged(data, edges))
-    return parts, ragged(places, np.searchsorted(edges, offsets))
+def cut_texts(text_runs: Iterable[pa.Array], cuts: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, pa.Array]:
+    """Cut texts before the bytes that ``cuts`` finds: the distinct parts, and each text as a list of their places."""
+    found, codes, lengths = [], [], []
+    for data, offsets in map(flat, text_runs):
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[cuts(data)] = is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
+        encoded = pc.dictionary_encode(ragged(data, edges))
+        found.append(encoded.dictionary)
+        codes.append(encoded.indices.to_numpy())
+        lengths.append(np.diff(np.searchsorted(edges, offsets)))
+    parts, places = ranked(pa.concat_arrays(found), np.concatenate([np.bincount(of_run) for of_run in codes]))
+    placed = [places[start:][of_run] for start, of_run in zip(offsets_of([len(some) for some in found]), codes)]
+    return parts, ragged(np.concatenate(placed), offsets_of(np.concatenate(lengths)))
 
 
 def expanded(places: pa.Array, entries: pa.Array) -> pa.Array:

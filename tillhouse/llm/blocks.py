@@ -127,20 +127,21 @@ def finish_blocks(
     blocks: DataFrame,
     names: Sequence[str],
     answers: Mapping[str, DataFrame],
-    finish: Callable[..., Arrays],
+    finish: Callable[..., Iterator[Arrays]],
     schema: str,
 ) -> DataFrame:
     """One row per document: its ``doc_id`` and the columns of ``schema``, which ``finish`` makes for a block.
 
     It is called with the block's named arrays and with its answers, each in the order of its keys.
+    It yields the columns of all documents at once, or of some at a time.
     """
 
     def documents(block: pa.Table, received: pa.Table) -> pa.Table:
         stored = {name: unpack(block[name][0].as_py()) for name in names}
         joined = {name: _in_place(received.filter(pc.equal(received["name"], name))) for name in answer_names}
-        columns = {name: _for_spark(values) for name, values in finish(**stored, **joined).items()}
+        parts = [{name: _for_spark(values) for name, values in part.items()} for part in finish(**stored, **joined)]
         _release_memory()
-        return pa.table({"doc_id": block["doc_ids"][0].values, **columns})
+        return pa.concat_tables(map(pa.table, parts)).add_column(0, "doc_id", block["doc_ids"][0].values)
 
     answer_names = list(answers)
     named = reduce(DataFrame.union, (rows.withColumn("name", F.lit(name)) for name, rows in answers.items()))

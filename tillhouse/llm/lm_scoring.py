@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import cut_texts, expanded, flat, offsets_of, sums_between
+from tillhouse.llm.arrays import cut_texts, expanded, flat, offsets_of, runs, sums_between
 from tillhouse.llm.blocks import Arrays, Vocabulary, finish_blocks, store_blocks
 from tillhouse.llm.context_tree import BIT_UNIT, MAX_DEPTH, code_lengths
 from tillhouse.llm.rows import texts
@@ -67,9 +67,10 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None, depth: in
 
 def _counted(block: pa.Table, depth: int) -> Arrays:
     """A block's distinct tokens and grams with their counts in its training rows, and its texts as tokens."""
-    spelled = (b" ".join([*text.as_py().lower().split(), _END]) for text in block["text"].cast(pa.binary()))
-    data, offsets = flat(pa.array(spelled, pa.large_binary()))
-    tokens, places = cut_texts(data, offsets, np.flatnonzero(data == ord(" ")) + 1)
+    raw = block["text"].cast(pa.binary())
+    spelled = pa.array((b" ".join([*text.as_py().lower().split(), _END]) for text in raw), pa.large_binary())
+    tokens, places = cut_texts(runs(spelled), lambda data: np.flatnonzero(data == ord(" ")) + 1)
+    data, offsets = flat(spelled)
     learned = block["learned"].to_numpy()
     codes, token_offsets = flat(places)
 
@@ -107,7 +108,7 @@ def _scored(
     gram_lengths: pa.Array,
     depth: int,
     smoothed_total: int,
-) -> Arrays:
+) -> Iterator[Arrays]:
     data, offsets = flat(expanded(places, tokens))
     # Filler is not among the grams, so it finds the zero at place -1.
     known, lengths = pd.Index(grams.to_numpy()), np.append(gram_lengths.to_numpy(), 0)
@@ -117,7 +118,7 @@ def _scored(
 
     codes, token_offsets = flat(places)
     totals = token_totals.to_numpy()
-    return {
+    yield {
         "learned": learned.cast(pa.bool_()),
         "n_tokens": np.diff(token_offsets),
         "n_known": sums_between((totals > 0)[codes], token_offsets),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.arrays import cut_texts, expanded, flat, ragged
+from tillhouse.llm.arrays import cut_texts, expanded, flat, ragged, runs
 from tillhouse.llm.blocks import Arrays, Vocabulary, finish_blocks, store_blocks
 from tillhouse.llm.rows import texts
 
@@ -49,19 +49,20 @@ def encode(
 
     def describe(block: pa.Table) -> Arrays:
         normalize = SentencePieceProcessor(model_proto=shared.value).normalize
-        normalized = (normalize(text.as_py()) for text in block["text"].cast(pa.binary()))
-        return _chunked(pa.array(normalized, pa.large_binary()))
+        raw = runs(block["text"].cast(pa.binary()))
+        chunks, places = cut_texts((pa.array(normalize(run.to_pylist()), pa.binary()) for run in raw), _chunk_starts)
+        return {"chunks": chunks, "places": places}
 
     def segment(chunks: pa.Array, _: np.ndarray) -> pa.Array:
         segmenter = SentencePieceProcessor(model_proto=shared.value + _NO_NORMALIZATION, num_threads=1)
         runs = (chunks.slice(start, _CHUNKS_AT_ONCE).to_pylist() for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
         return pa.chunked_array(map(segmenter.encode, runs), pa.large_list(pa.int32())).combine_chunks()
 
-    def join_back(places: pa.Array, chunk_ids: pa.Array) -> Arrays:
-        ids = _framed(expanded(places, chunk_ids), before, after)
-        if not round_trip:
-            return {"ids": ids}
-        return {"ids": ids, "decoded": _decoded(ids, SentencePieceProcessor(model_proto=shared.value))}
+    def join_back(places: pa.Array, chunk_ids: pa.Array) -> Iterator[Arrays]:
+        decoder = SentencePieceProcessor(model_proto=shared.value)
+        for run in runs(places):
+            ids = _framed(expanded(run, chunk_ids), before, after)
+            yield {"ids": ids, "decoded": _decoded(ids, decoder)} if round_trip else {"ids": ids}
 
     blocks = store_blocks(texts(docs), describe, ["chunks", "places"])
     chunk_ids = Vocabulary(blocks, "chunks").compute(segment)
@@ -89,14 +90,12 @@ def _decoded(lists: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
     return pa.array((processor.decode(ids) if len(ids) else "" for ids in present), pa.string())
 
 
-def _chunked(normalized: pa.Array) -> Arrays:
-    """The distinct chunks of some normalised texts, and each text as the places of its chunks among them."""
-    data, offsets = flat(normalized)
+def _chunk_starts(data: np.ndarray) -> np.ndarray:
+    """Where in normalised bytes a run of markers begins."""
     first, second, third = MARKER.encode()
     markers = np.flatnonzero(data[:-2] == first)
     markers = markers[(data[markers + 1] == second) & (data[markers + 2] == third)]
-    chunks, places = cut_texts(data, offsets, markers[np.diff(markers, prepend=-4) != 3])
-    return {"chunks": chunks, "places": places}
+    return markers[np.diff(markers, prepend=-4) != 3]
 
 
 def _framed(lists: pa.Array, before: list[int], after: list[int]) -> pa.Array:

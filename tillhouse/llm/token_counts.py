@@ -8,14 +8,16 @@ and summed.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import cut_texts, expanded, flat, ragged, ranked, sums_between
+from tillhouse.llm.arrays import cut_texts, expanded, flat, ragged, ranked, runs, sums_between
 from tillhouse.llm.blocks import Arrays, Vocabulary, finish_blocks, store_blocks
 from tillhouse.llm.rows import texts
 
@@ -80,29 +82,34 @@ class _Pieces:
             raise ValueError("this tokenizer does not cut text at the space before a word")
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """The spaces that are surely followed by something other than white space."""
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    return spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]
+
+
 def _frequencies(column: pa.ChunkedArray, pieces: _Pieces) -> Arrays:
     """A block's distinct pre-tokens, and for each document which of them it has and how often.
 
     A document's pre-tokens are given by the gaps between their places in that list.
     """
-    data, offsets = flat(column)
-    words, word_places = cut_texts(data, offsets, np.flatnonzero((data[:-1] == 0x20) & ~_MAY_BEGIN_SPACE[data[1:]]))
+    words, word_places = cut_texts(runs(column), _word_starts)
     of_words = pa.array(map(pieces.pre_tokens, words.cast(pa.large_string()).to_pylist()), pa.list_(pa.large_binary()))
     pre_tokens, places = ranked(of_words.values)
     places, ends = flat(expanded(word_places, ragged(places, of_words.offsets.to_numpy().astype(np.int64))))
 
-    document_starts = np.arange(len(offsets), dtype=np.int64) << 32
+    document_starts = np.arange(len(ends), dtype=np.int64) << 32
     pairs, frequencies = np.unique(np.repeat(document_starts[:-1], np.diff(ends)) | places, return_counts=True)
     gaps = np.diff(pairs.astype(np.int32), prepend=np.int32(0))
     return {
         "pre_tokens": pre_tokens,
-        "n_bytes": np.diff(offsets),
+        "n_bytes": pc.binary_length(column).to_numpy().astype(np.int64),
         "gaps": ragged(gaps, np.searchsorted(pairs, document_starts)),
         "frequencies": frequencies.astype(np.int32),
     }
 
 
-def _summed(n_bytes: pa.Array, gaps: pa.Array, frequencies: pa.Array, pieces: pa.Array) -> Arrays:
+def _summed(n_bytes: pa.Array, gaps: pa.Array, frequencies: pa.Array, pieces: pa.Array) -> Iterator[Arrays]:
     gaps, offsets = flat(gaps)
     tokens = pieces.to_numpy()[np.cumsum(gaps)].astype(np.int64) * frequencies.to_numpy()
-    return {"n_bytes": n_bytes, "n_tokens": sums_between(tokens, offsets)}
+    yield {"n_bytes": n_bytes, "n_tokens": sums_between(tokens, offsets)}
