@@ -19,6 +19,8 @@ RUNTIME_DEFAULTS = {
     # Carts fan out into lines after a join, so a partition is split earlier than Spark would do it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A batch of long texts is held several times over by the JVM and by Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streaming state grows with the number of keys, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
