@@ -138,7 +138,7 @@ def test_return_probabilities_rank_better_than_recency_and_are_calibrated(spark,
     assert abs(buyers.probability.mean() - buyers.bought_again.mean()) < 0.05
 
 
-@pytest.mark.parametrize("days", [42, 56, 63])
+@pytest.mark.parametrize("days", [38, 42, 56, 63])
 def test_return_probabilities_hold_up_on_a_short_history(spark, days):
     carts, _ = first_days(spark, days)
     buyers = as_pandas(loyalty.return_probabilities(carts)).set_index("user_id").sort_index()

@@ -15,6 +15,9 @@ HELD_OUT_ONE_IN = 5
 # Each term counts as if it had been seen this many more times, spread over the categories by their size.
 PRIOR_SIGHTINGS = 10.0
 
+# That already favours large categories, so a category's size counts only half on top of it.
+SIZE_WEIGHT = 0.5
+
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Each titled product with its own category as ``label`` and the one that naive Bayes ``predicted``.
@@ -45,8 +48,8 @@ def classify(rows: DataFrame, examples: DataFrame, key: str) -> DataFrame:
     to the rows' terms. Smoothing by the labels' sizes gives every other pair the weight 0, so of the
     labels that share no term with a row only the commonest can win.
     """
-    per_label = examples.groupBy("label").agg(F.log(F.count("*")).alias("prior"), F.sum(F.size("terms")).alias("size"))
-    labels = materialize(per_label)
+    prior = (SIZE_WEIGHT * F.log(F.count("*"))).alias("prior")
+    labels = materialize(examples.groupBy("label").agg(prior, F.sum(F.size("terms")).alias("size")))
     all_terms, commonest = labels.agg(F.sum("size"), F.max(F.struct("prior", "label"))).first()
     if commonest is None:
         return rows.withColumn("predicted", F.lit(None).cast("string"))

@@ -30,20 +30,28 @@ def return_probabilities(carts: DataFrame, days: int = 28) -> DataFrame:
     known = visits.where(F.col("sale_date") < cutoff)
     history_days = (cutoff - (date_span(known, "sale_date")[0] or cutoff)).days
     rehearsed_days = max(min(days, history_days // 2), 1)
-    examples = _histories(known, cutoff - datetime.timedelta(days=rehearsed_days), rehearsed_days)
-    buyers = materialize(_histories(visits, cutoff, days))
+    examples = materialize(_histories(known, cutoff - datetime.timedelta(days=rehearsed_days), rehearsed_days))
+    buyers = materialize(_histories(visits, cutoff, rehearsed_days))
 
     came_back = F.col("bought_again")
     if buyers.isEmpty():
         return buyers.select("user_id", came_back, F.lit(0.0).alias("probability"))
     # One history with both outcomes keeps the fit finite however few and alike the examples are.
     undecided = buyers.orderBy("user_id").limit(1).withColumn("bought_again", F.explode(F.lit([False, True])))
-    labelled = materialize(examples.union(undecided).withColumn("label", came_back.cast("double")))
-    scored = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled).transform(buyers)
+    inputs = {"label": came_back.cast("double"), "features": _within_range_of(examples)}
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.union(undecided).withColumns(inputs))
+    scored = model.transform(buyers.withColumns(inputs))
     log_odds = vector_to_array("rawPrediction")[1] + math.log(days / rehearsed_days)
     return scored.select("user_id", came_back, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
+def _within_range_of(examples: DataFrame) -> Column:
+    """The ``features`` as a vector, held to what the examples span, as a longer history has values beyond that."""
+    spans = examples.select(F.posexplode("features")).groupBy("pos").agg(F.min("col"), F.max("col")).collect()
+    held = [F.least(F.greatest(F.col("features")[pos], F.lit(low)), F.lit(high)) for pos, low, high in sorted(spans)]
+    return array_to_vector(F.array(*held or [F.lit(0.0)]))
+
+
 def _histories(visits: DataFrame, cutoff: datetime.date, days: int) -> DataFrame:
     """Per user with a visit before ``cutoff``: ``features`` of those visits, and whether another followed."""
     days_ago = (F.unix_micros(start_of(cutoff)) - F.unix_micros("last_at")) / DAY
@@ -64,5 +72,4 @@ def _histories(visits: DataFrame, cutoff: datetime.date, days: int) -> DataFrame
             F.bool_or(days_ago <= 0).alias("bought_again"), idle_days.alias("idle_days"), features.alias("features")
         )
         .dropna(subset="idle_days")
-        .withColumn("features", array_to_vector("features"))
     )
