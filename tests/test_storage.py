@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +91,12 @@ def test_an_upsert_counts_only_once_its_layout_is_written_whole(spark, warehouse
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
+
+
+def test_a_step_removes_the_step_that_it_replaces_but_never_an_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    first = materialize(given, replacing=given)
+    second = materialize(first.where("id > 0"), replacing=first)
+    assert not any(Path(urlparse(path).path).exists() for path in first.inputFiles())
+    assert (given.count(), second.count()) == (3, 2)

@@ -22,7 +22,8 @@ STEPS_PER_PLAN = 5
 # In each sweep one node in this many stays put, so that neighbours do not keep swapping communities.
 RESTING_NODES = 5
 
-# A smaller rise of modularity counts as none.
+# A level ends after so many sweeps that together raise modularity by less than this.
+PATIENCE = 2
 MIN_GAIN = 1e-4
 
 
@@ -53,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             lowest.alias("low"),
             (F.col("moved") | (low != lowest)).alias("moved"),
         )
-        links = materialize(gathered.groupBy(high, low).agg(F.max("moved").alias("moved")))
+        links = materialize(gathered.groupBy(high, low).agg(F.max("moved").alias("moved")), replacing=links)
         if links.where("moved").isEmpty():
             return links.select(high.alias("node"), low.alias("component"))
 
@@ -66,7 +67,7 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     packed = materialize(arcs.groupBy("node", part).agg(F.collect_list(arc).alias("arcs")).select("node", "arcs"))
 
     even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.select("node", F.lit(even_share).alias("score"))
+    scores = stored = nodes.select("node", F.lit(even_share).alias("score"))
     for step in range(1, steps + 1):
         scores = (
             lookup(packed, scores, "node")
@@ -75,7 +76,7 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
             .agg(((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
         )
         if step % STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
+            scores = stored = materialize(scores, replacing=stored)
     return nodes.join(scores, "node").select("node", "neighbours", "score")
 
 
@@ -86,12 +87,12 @@ def communities(links: DataFrame) -> DataFrame:
     chance. Each further level moves whole communities in the same way. Sweeps and levels go on for
     as long as modularity rises.
     """
-    assigned = None
+    assigned = arcs = None
     while True:
-        arcs, nodes = _arcs_and_nodes(links)
-        arcs = materialize(arcs.drop("neighbours"))
+        next_arcs, nodes = _arcs_and_nodes(links)
+        arcs = materialize(next_arcs.drop("neighbours"), replacing=arcs)
         labels, gain = _settled(arcs, nodes)
-        assigned = labels if assigned is None else materialize(_relabel(assigned, "community", labels))
+        assigned = labels if assigned is None else materialize(_relabel(assigned, "community", labels), assigned)
         if gain < MIN_GAIN:
             return assigned
         merged = _relabel(_relabel(arcs, "node", labels), "neighbour", labels)
@@ -101,14 +102,19 @@ def communities(links: DataFrame) -> DataFrame:
 def _settled(arcs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, float]:
     """The best communities that sweeps reach from single nodes, and the modularity gained."""
     total_weight = nodes.agg(F.sum("degree")).first()[0] or 1
-    labels, reached = nodes.select("node", "degree", F.col("node").alias("community")), []
+    best = labels = nodes.withColumn("community", F.col("node"))
+    best_gain, last_rise, spent = 0.0, 0, None
     for sweep in itertools.count():
-        moved = materialize(_move_nodes(arcs, labels, total_weight, sweep))
-        reached.append(((moved.agg(F.sum("gain_before")).first()[0] or 0) / total_weight, labels))
-        if sweep and reached[-1][0] < reached[-2][0] + MIN_GAIN:
-            gain, best = max(reached, key=lambda step: step[0])
-            return best.select("node", "community"), gain
-        labels = moved.drop("gain_before")
+        # A sweep also measures the communities that it starts from.
+        moved = materialize(_move_nodes(arcs, labels.select("node", "degree", "community"), total_weight, sweep), spent)
+        gain = (moved.agg(F.sum("gain_before")).first()[0] or 0) / total_weight
+        if gain >= best_gain + MIN_GAIN:
+            spent, best, best_gain, last_rise = best, labels, gain, sweep
+        elif sweep - last_rise >= PATIENCE:
+            return best.select("node", "community"), best_gain
+        else:
+            spent = labels
+        labels = moved
 
 
 def _arcs_and_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:

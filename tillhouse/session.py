@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,9 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folder of each table that ``materialize`` has made.
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs; ``settings`` win over the defaults."""
@@ -83,18 +87,23 @@ def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table in the shared folder, which lasts until the application ends.
 
     This cuts their lineage and outlives any executor. Unlike a checkpoint, the table is read by
-    column, and Spark decides on broadcasting it from its real size.
+    column, and Spark decides on broadcasting it from its real size. In a loop, ``replacing`` names
+    an earlier result of this function that is not needed afterwards, and which is then removed.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.mode("errorifexists").parquet(folder)
     files, path = file_system(spark, folder)
     files.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    if replacing in _STEP_FOLDERS:
+        files.delete(file_system(spark, _STEP_FOLDERS.pop(replacing))[1], True)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _STEP_FOLDERS[stored] = folder
+    return stored
 
 
 @contextmanager
