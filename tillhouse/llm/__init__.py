@@ -1,7 +1,8 @@
 """Operators that prepare text for training language models.
 
 An operator takes a DataFrame with the columns ``doc_id`` (an integer) and ``text``. It reads no
-other column unless it says so, so further columns may have any name.
+other column unless it says so, so further columns may have any name. Where an operator needs
+characters, it reads bytes that are not UTF-8 as U+FFFD.
 """
 
 import sys

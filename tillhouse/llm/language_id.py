@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import texts, whole_text
+from tillhouse.llm.rows import texts, valid_text
 from tillhouse.session import materialize
 
 DIMENSIONS = 2048
@@ -59,7 +59,7 @@ def learn_languages(examples: DataFrame, dimensions: int = DIMENSIONS) -> Protot
                 vector = _profiles(batch["text"].take(rows), [0] * len(rows), dimensions)[0].astype(np.int64)
                 yield pa.record_batch({"lang": [lang], "vector": [vector]})
 
-    labelled = examples.select(whole_text().alias("text"), F.col("lang").cast("string")).dropna()
+    labelled = examples.select(valid_text().alias("text"), F.col("lang").cast("string")).dropna()
     sums = labelled.mapInArrow(bundles, "lang string, vector array<long>").select("lang", F.posexplode("vector"))
     totals = sums.groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     vector = F.array_sort(F.collect_list(F.struct("pos", "total")))["total"]

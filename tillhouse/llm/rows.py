@@ -22,15 +22,21 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The ``whole_text``, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def texts(docs: DataFrame, **columns: Column) -> DataFrame:
-    """Only ``doc_id``, the whole ``text`` and the given further columns."""
+    """Only ``doc_id``, the valid ``text`` and the given further columns."""
     further = [column.alias(name) for name, column in columns.items()]
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *further)
+    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"), *further)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only the document key and the whole ``text``."""
-    return texts(docs, text_key=F.xxhash64(whole_text()))
+    """Only the document key and the whole ``text``, byte for byte."""
+    text = whole_text()
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
 def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:

@@ -140,7 +140,7 @@ def _scan(rules: Sequence[Rule], kind: pa.DataType, report: Callable[[str, list[
             values = (text.as_py() for text in batch)
             yield pa.array((None if text is None else report(text, scanner.spans(text)) for text in values), kind)
 
-    return scanned("text")
+    return scanned(F.make_valid_utf8("text"))
 
 
 def _folded(text: str) -> str:

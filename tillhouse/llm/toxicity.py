@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import regrouped
-from tillhouse.llm.rows import texts, whole_text
+from tillhouse.llm.rows import texts, valid_text
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
@@ -203,7 +203,7 @@ def _share(part: Column, whole: Column) -> Column:
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-model.slope * _evidence(spark, model, whole_text()) - model.intercept))
+    return 1 / (1 + F.exp(-model.slope * _evidence(spark, model, valid_text()) - model.intercept))
 
 
 def _evidence(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
