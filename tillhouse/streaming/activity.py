@@ -10,12 +10,15 @@ from tillhouse.session import cached
 from tillhouse.shop.records import cart_value, valid_carts
 from tillhouse.storage.batch_tables import UpsertTable
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.stream import Stream, fewer_copies, first_copies
+from tillhouse.streaming.stream import Stream, first_copies
 
 SESSION_SCHEMA = (
     "user_id bigint, session_start timestamp, session_end timestamp, cart_count bigint, total_amount decimal(38,2)"
 )
 
+# So many tasks share the carts that have one id and were bought in one time slot.
+LANES = 4
+
 
 def distinct_carts(carts: DataFrame, warehouse: Warehouse) -> Stream:
     """Append each cart once, whatever its delivery. The state holds a SHA-256 digest per cart, not its lines."""
@@ -34,17 +37,19 @@ def distinct_carts(carts: DataFrame, warehouse: Warehouse) -> Stream:
 def quick_edits(carts: DataFrame, changes: DataFrame, warehouse: Warehouse, within_hours: int = 1) -> Stream:
     """Append the changes made to a cart within ``within_hours`` of its purchase; either may land first.
 
-    The streams meet on id and time slot, so an id that is used all year is spread over the cluster.
+    Copies are removed before the streams meet on id and time slot, so an id that is used all year is
+    spread over the cluster. The carts of one slot are dealt into lanes, and a change goes to each lane.
     """
     span = within_hours * HOUR
     dated = carts.select("record_no", "id", "userid", "created_at").dropna(subset=["id", "created_at"])
-    bought = fewer_copies(dated, "record_no").withColumn("slot", time_slot("created_at", span))
+    place = {"slot": time_slot("created_at", span), "lane": F.pmod(F.hash("record_no"), LANES)}
+    bought = first_copies(dated, "record_no").withColumns(place)
     edit_slot = time_slot("modified_at", span)
     edits = first_copies(changes.select("change_no", "id", "deleted", "modified_at").dropna(subset="id"), "change_no")
     edits = edits.withColumn("slot", F.explode(F.array(edit_slot - 1, edit_slot)))
     delay = F.unix_micros("modified_at") - F.unix_micros("created_at")
     matches = (
-        bought.join(edits, ["id", "slot"])
+        bought.join(edits.withColumn("lane", F.explode(F.lit(list(range(LANES))))), ["id", *place])
         .where(delay.between(0, span))
         .select(
             "record_no",
@@ -55,7 +60,7 @@ def quick_edits(carts: DataFrame, changes: DataFrame, warehouse: Warehouse, with
             F.col("deleted").eqNullSafe(True).alias("cancelled"),
         )
     )
-    return _appending(matches.dropDuplicates(["record_no", "change_no"]), warehouse, "quick_edits")
+    return _appending(matches, warehouse, "quick_edits")
 
 
 def shopping_sessions(carts: DataFrame, warehouse: Warehouse, gap_minutes: int = 30) -> Stream:

@@ -48,18 +48,14 @@ def on_update(aggregate: DataFrame, store: Callable[[int, DataFrame], None]) ->
 
 
 def first_copies(stream: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` of a stream, however far apart its copies land."""
-    return fewer_copies(stream, key).dropDuplicates([key])
+    """One row per ``key`` of a stream, however far apart its copies land.
 
-
-def fewer_copies(stream: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` and Arrow batch, which takes neither a shuffle nor any state.
-
-    Stateful operators have no such step before their shuffle and would send a flood of copies to one task.
+    A stateful operator has no step before its shuffle and would send a flood of copies to one task.
+    So each Arrow batch is thinned out first, which takes neither a shuffle nor any state.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
 
-    return stream.mapInArrow(thin_out, stream.schema)
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
