@@ -67,30 +67,39 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None, depth: in
 
 def _counted(block: pa.Table, depth: int) -> Arrays:
     """A block's distinct tokens and grams with their counts in its training rows, and its texts as tokens."""
-    raw = block["text"].cast(pa.binary())
-    spelled = pa.array((b" ".join([*text.as_py().lower().split(), _END]) for text in raw), pa.large_binary())
-    tokens, places = cut_texts(runs(spelled), lambda data: np.flatnonzero(data == ord(" ")) + 1)
-    data, offsets = flat(spelled)
+    spelled = map(_spelled, runs(block["text"].cast(pa.binary())))
+    tokens, places = cut_texts(spelled, lambda data: np.flatnonzero(data == ord(" ")) + 1)
     learned = block["learned"].to_numpy()
-    codes, token_offsets = flat(places)
-
-    found, counts, is_learned = [], [], np.repeat(learned, np.diff(offsets))
-    for start, grams in _grams(data, depth):
-        marked, times = np.unique(grams << 1 | is_learned[start : start + len(grams)], return_counts=True)
-        found.append(marked >> 1)
-        counts.append(times * (marked & 1))
-    gram_places, grams = pd.factorize(np.concatenate(found), sort=True)
-    is_text = grams & 0xFF != ord(_FILLER)
+
+    grams, gram_counts = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+    for is_learned in (True, False):
+        for run in runs(places.filter(learned == is_learned)):
+            for _, more in _grams(flat(expanded(run, tokens))[0], depth):
+                more, times = np.unique(more[more & 0xFF != ord(_FILLER)], return_counts=True)
+                grams, gram_counts = _added(grams, gram_counts, more, times.astype(np.uint32) * is_learned)
     return {
         "learned": learned.astype(np.int8),
         "tokens": tokens,
         "places": places,
-        "grams": grams[is_text],
-        "token_counts": np.bincount(codes[np.repeat(learned, np.diff(token_offsets))], minlength=len(tokens)),
-        "gram_counts": np.bincount(gram_places, np.concatenate(counts))[is_text].astype(np.uint32),
+        "grams": grams,
+        "token_counts": np.bincount(flat(places.filter(learned))[0], minlength=len(tokens)),
+        "gram_counts": gram_counts,
     }
 
 
+def _spelled(raw: pa.Array) -> pa.Array:
+    """The texts as the byte model reads them."""
+    return pa.array((b" ".join([*text.as_py().lower().split(), _END]) for text in raw), pa.large_binary())
+
+
+def _added(keys: np.ndarray, counts: np.ndarray, more: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge two tallies whose keys are distinct and sorted."""
+    places = np.searchsorted(keys, more)
+    is_new = np.append(keys, -1)[places] != more
+    counts[places[~is_new]] += times[~is_new]
+    return np.insert(keys, places[is_new], more[is_new]), np.insert(counts, places[is_new], times[is_new])
+
+
 def _grams(data: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray]]:
     """Every byte with the ``depth`` bytes before it as one number, in runs, each with its start."""
     padded = np.concatenate([np.full(7, ord(_FILLER), np.uint8), data])
@@ -109,20 +118,21 @@ def _scored(
     depth: int,
     smoothed_total: int,
 ) -> Iterator[Arrays]:
-    data, offsets = flat(expanded(places, tokens))
     # Filler is not among the grams, so it finds the zero at place -1.
     known, lengths = pd.Index(grams.to_numpy()), np.append(gram_lengths.to_numpy(), 0)
-    units = np.zeros(len(places), np.int64)
-    for start, run in _grams(data, depth):
-        units += np.diff(offsets_of(lengths[known.get_indexer(run)])[np.clip(offsets - start, 0, len(run))])
-
-    codes, token_offsets = flat(places)
-    totals = token_totals.to_numpy()
-    yield {
-        "learned": learned.cast(pa.bool_()),
-        "n_tokens": np.diff(token_offsets),
-        "n_known": sums_between((totals > 0)[codes], token_offsets),
-        "base_score": np.add.reduceat(np.log10((totals + 1) / smoothed_total)[codes], token_offsets[:-1]),
-        "score": -units * BIT_UNIT * math.log10(2),
-        "bits_per_byte": units * BIT_UNIT / (np.diff(offsets) - MAX_DEPTH),
-    }
+    is_seen, log_shares = token_totals.to_numpy() > 0, np.log10((token_totals.to_numpy() + 1) / smoothed_total)
+    for run in runs(places):
+        data, offsets = flat(expanded(run, tokens))
+        units = np.zeros(len(run), np.int64)
+        for start, some in _grams(data, depth):
+            units += np.diff(offsets_of(lengths[known.get_indexer(some)])[np.clip(offsets - start, 0, len(some))])
+        codes, token_offsets = flat(run)
+        yield {
+            "learned": learned[: len(run)].cast(pa.bool_()),
+            "n_tokens": np.diff(token_offsets),
+            "n_known": sums_between(is_seen[codes], token_offsets),
+            "base_score": np.add.reduceat(log_shares[codes], token_offsets[:-1]),
+            "score": -units * BIT_UNIT * math.log10(2),
+            "bits_per_byte": units * BIT_UNIT / (np.diff(offsets) - MAX_DEPTH),
+        }
+        learned = learned[len(run) :]
