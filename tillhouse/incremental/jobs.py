@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import utc_date
 from tillhouse.incremental import history, tables
 from tillhouse.incremental.high_water import HighWaterFeed
-from tillhouse.incremental.progress import Progress, landing_dates
+from tillhouse.incremental.progress import Progress, by_landing_time, landing_dates
 from tillhouse.operators.calendar import date_span
 from tillhouse.shop.records import is_valid_cart
 from tillhouse.sources.landing import SCHEMAS, Landing
@@ -43,12 +43,13 @@ def carts_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     table, rejected = tables.cart_lines_table(progress.warehouse), tables.rejected_cart_changes(progress.warehouse)
     applicable = tables.is_applicable(is_valid_cart())
 
-    def merge(changes: DataFrame) -> None:
-        table.merge(changes.where(applicable))
-        rejected.upsert(rejected.next_batch(), changes.where(~applicable).distinct())
+    def merge(changes: DataFrame, delivery_no: int) -> None:
+        rejected.upsert(delivery_no, changes.where(~applicable).distinct())
+        for batch in by_landing_time(changes.where(applicable)):
+            table.merge(batch)
 
     progress.take_new("carts", lambda carts, _: table.start(carts.where(is_valid_cart())))
-    progress.take_by_landing_time("cart_changes", merge)
+    progress.take_new("cart_changes", merge)
     return table.read().drop("modified_at")
 
 

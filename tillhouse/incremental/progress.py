@@ -38,7 +38,7 @@ class Progress:
         """Like ``take_new``, in batches of successive landing dates. After a failure some may be repeated."""
 
         def in_batches(rows: DataFrame, _: int) -> None:
-            for batch in _by_landing_time(rows):
+            for batch in by_landing_time(rows):
                 handle(batch)
 
         self.take_new(table, in_batches)
@@ -49,7 +49,8 @@ def landing_dates(rows: DataFrame) -> list[datetime.date]:
     return sorted(rows.agg(F.collect_set(utc_date("fetched_at"))).first()[0])
 
 
-def _by_landing_time(rows: DataFrame) -> Iterator[DataFrame]:
+def by_landing_time(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows in batches of successive landing dates."""
     dates = landing_dates(rows)
     for start in range(0, len(dates), DATES_PER_BATCH):
         yield rows.where(on_dates("fetched_at", dates[start : start + DATES_PER_BATCH]))
