@@ -5,10 +5,10 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql.types import StructType
 
 from tests.support import raw_record, rows_of
 from tillhouse.functions.json_typing import as_long
+from tillhouse.functions.json_values import with_json_fields
 from tillhouse.plans.daily import CARTS
 from tillhouse.quality import checks, jobs, validation
 from tillhouse.quality.specs import rule_names, with_failed_rules
@@ -86,7 +86,7 @@ def test_a_load_quarantines_what_passes_the_spec_but_fits_no_column(landed):
         (CART | {"id": "1"}, "invalid: id"),
     ]
     records = landed.add("raw_records", [raw_record("carts", payload) for payload, _ in cases])
-    screened = validation.screen_for_load(records, "payload", CARTS.spec, StructType.fromDDL(CARTS.record_schema))
+    screened = CARTS.screen(with_json_fields(records, "payload"))
     assert [reason for _, reason in rows_of(screened, "record_no", "reason")] == [reason for _, reason in cases]
     assert rows_of(validation.valid_records(screened)) == [(1, 1, [LINE])]
 

@@ -22,8 +22,9 @@ _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_CHARACTERS}"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _HARMLESS_NUMBER = r"-?\d{1,18}+(?:\.(?=0*+[1-9])\d{1,18}+)?+(?![\d.eE])"
-_NEXT_FRAGILE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_HARMLESS_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
-_MARKED_TEXT = rf'(?<!\\)"(?=(?i:{_ESCAPED_MARK}){_CHARACTERS}"\s*+[^:])'
+_MARKED_TEXT = rf"(?i:{_ESCAPED_MARK}){_CHARACTERS}"
+_HARMLESS = rf'"(?!{_MARKED_TEXT}"\s*+[^:]){_CHARACTERS}"|[^"\d-]++|{_HARMLESS_NUMBER}'
+_NEXT_TO_MARK = rf'\G((?:{_HARMLESS})*+)(?:({_NUMBER})(?=\s*+[,\]}}])|"({_MARKED_TEXT})")'
 _MARKED_VALUE = rf'(?<!\\)(?:"{_ESCAPED_MARK}({_NUMBER})"|("){_ESCAPED_MARK}({_CHARACTERS}"))(?!:)'
 
 _TYPE_BY_PREFIX = (
@@ -48,7 +49,7 @@ def with_json_fields(rows: DataFrame, text: str, value_type: str = "variant", ex
     look only at the structure can save a pass over the text with ``exact_numbers=False``.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    source = _with_marks(F.col(text)) if exact_numbers else F.col(text)
+    source = F.regexp_replace(text, _NEXT_TO_MARK, f'$1"{_ESCAPED_MARK}$2$3"') if exact_numbers else F.col(text)
     # The text's own hash is the second element of "[text,hash]" only if nothing trails the value.
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")))
@@ -106,8 +107,3 @@ def json_shape(text: Column | str) -> Column:
 def json_text(value: Column) -> Column:
     """The value as one line of JSON in which every number keeps its value and its kind."""
     return F.regexp_replace(F.to_json(value), _MARKED_VALUE, "$1$2$3")
-
-
-def _with_marks(text: Column) -> Column:
-    doubled = F.when(text.contains(r"\u0001"), F.regexp_replace(text, _MARKED_TEXT, f'"{_ESCAPED_MARK}'))
-    return F.regexp_replace(doubled.otherwise(text), _NEXT_FRAGILE_NUMBER, f'$1"{_ESCAPED_MARK}$2"')

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.json_values import computed_once, fields_of, with_json_fields
 from tillhouse.quality.specs import Spec
-from tillhouse.quality.validation import QUARANTINED, RELEASED, VALID, Limits, screen_fields, valid_records
+from tillhouse.quality.validation import QUARANTINED, RELEASED, VALID, Limits, Screen, valid_records
 from tillhouse.sources import pages
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.landing import Landing
@@ -30,11 +30,19 @@ LOAD = "load"
 _ITEM_SCHEMA = "pull_id bigint, resource_type string, page_skip bigint, position int, item_id bigint, item string"
 
 
-def parse_pages(resources: Sequence[Resource], landing: Landing, warehouse: Warehouse) -> None:
-    """The stage before those of all resources: one pass over the landed pages stores their parsed items."""
-    wanted = F.col("resource_type").isin([resource.name for resource in resources])
-    parsed = pages.parse(landing.table(landing.pages_table).where(wanted))
-    warehouse.replace_dataset("parsed_pages", parsed, ["resource_type"])
+def shared_stages(resources: Sequence[Resource], landing: Landing, warehouse: Warehouse) -> Stages:
+    """What all resources need first: one pass that parses the landed pages, and a list of those that do not count."""
+
+    def parse() -> None:
+        wanted = F.col("resource_type").isin([resource.name for resource in resources])
+        parsed = pages.parse(landing.table(landing.pages_table).where(wanted))
+        warehouse.replace_dataset("parsed_pages", parsed, ["resource_type"])
+
+    def sort_out() -> None:
+        parsed = warehouse.dataset("parsed_pages", pages.PARSED_SCHEMA)
+        warehouse.replace_dataset("skipped_pages", pages.skipped(parsed))
+
+    return {"parse": parse, "sort_out": sort_out}
 
 
 @dataclass(frozen=True)
@@ -61,7 +69,7 @@ class Resource:
     def stages(self, landing: Landing, warehouse: Warehouse) -> Stages:
         return {
             "unpack": partial(self._unpack, warehouse),
-            "validate": partial(self._validate, warehouse),
+            "validate": partial(self._validate, self.screen, warehouse),
             "publish": partial(self._publish, warehouse),
             LOAD: partial(self._load, warehouse),
         }
@@ -74,20 +82,25 @@ class Resource:
         """The last run's items with ``record`` and ``outcome``; rejects also have their text and a ``reason``."""
         return warehouse.dataset(f"checked/{self.name}", self.checked_schema)
 
-    def screen(self, parsed: DataFrame) -> DataFrame:
-        """Validate and type the ``fields`` of this resource's items."""
-        return screen_fields(parsed, self.spec, StructType.fromDDL(self.record_schema), self.limits)
+    @cached_property
+    def screen(self) -> Screen:
+        """Validates and types the parsed ``fields`` of this resource's items."""
+        return Screen(self.spec, StructType.fromDDL(self.record_schema), self.limits)
 
     def _unpack(self, warehouse: Warehouse) -> None:
         parsed = warehouse.dataset("parsed_pages", pages.PARSED_SCHEMA).where(F.col("resource_type") == self.name)
-        warehouse.replace_dataset(f"raw/{self.name}", pages.counting_pages(parsed, self.max_items))
+        if self.max_items:
+            counting = parsed.join(pages.numbered(parsed, self.max_items), "page_id", "semi")
+        else:
+            counting = parsed.join(warehouse.dataset("skipped_pages", "page_id bigint"), "page_id", "anti")
+        warehouse.replace_dataset(f"raw/{self.name}", counting)
 
-    def _validate(self, warehouse: Warehouse) -> None:
+    def _validate(self, screen: Screen, warehouse: Warehouse) -> None:
         raw, value = warehouse.dataset(f"raw/{self.name}", pages.PARSED_SCHEMA), F.col("value")
         items = raw.select(*pages.PULL, "page_skip", F.posexplode("items").alias("position", "value"))
         item_id, text = pages.item_columns(value)
         added = {"item_id": item_id, "item": F.when(F.col("outcome") == QUARANTINED, text)}
-        screened = self.screen(computed_once(items, "fields", fields_of(value))).withColumns(added).drop("value")
+        screened = screen(computed_once(items, "fields", fields_of(value))).withColumns(added).drop("value")
         warehouse.replace_dataset(f"checked/{self.name}", screened, ["outcome"])
 
     def _publish(self, warehouse: Warehouse) -> None:

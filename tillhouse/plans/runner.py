@@ -8,18 +8,17 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark import inheritable_thread_target
 
-from tillhouse.plans.entries import Entry, Resource, Stages, parse_pages
+from tillhouse.plans.entries import Entry, Resource, Stages, shared_stages
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.markers import Markers, RecentNotes
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The name under which a run logs and reports the stage that all its resources share.
+# The name under which a run logs and reports the stages that all its resources share.
 PAGES = "parsed_pages"
 
 
@@ -129,7 +128,7 @@ def run_plan(
     outcomes: dict[str, Future] = {}
     with ThreadPoolExecutor(max_workers=len(plan) + 1) as pool:
         if resources := [entry for entry in plan if isinstance(entry, Resource)]:
-            submit(PAGES, {"parse": partial(parse_pages, resources, landing, warehouse)}, [])
+            submit(PAGES, shared_stages(resources, landing, warehouse), [])
         for entry in plan:
             submit(entry.table, entry.stages(landing, warehouse), [PAGES] if entry in resources else entry.depends_on)
 

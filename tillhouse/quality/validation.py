@@ -36,27 +36,25 @@ def outcome(is_valid: Column) -> Column:
     return F.when(is_valid, VALID).otherwise(QUARANTINED)
 
 
-def screen_for_load(
-    records: DataFrame, text: str, spec: Spec, schema: StructType, limits: Limits | None = None
-) -> DataFrame:
-    """Parse the JSON in column ``text`` and apply ``screen_fields``."""
-    return screen_fields(with_json_fields(records, text), spec, schema, limits)
+class Screen:
+    """Decides which records can be loaded: those that pass ``spec``, fit ``schema`` and keep within ``limits``.
 
+    A spec alone is not enough for a load: it lets a list of ids or ``true`` stand for an integer.
+    """
 
-def screen_fields(parsed: DataFrame, spec: Spec, schema: StructType, limits: Limits | None = None) -> DataFrame:
-    """Replace ``fields`` by ``outcome``, ``reason`` and the typed ``record``.
+    def __init__(self, spec: Spec, schema: StructType, limits: Limits | None = None) -> None:
+        fields, record = F.col("fields"), F.col("record")
+        self._record = typed_record(fields, schema)
+        self._reason = F.coalesce(
+            _naming("invalid", failed_rules(fields, spec)),
+            F.when(has_nulls(record, schema), _naming("unloadable", misfits(fields, schema))),
+            *[F.when(~is_kept(record), f"unloadable: {name}") for name, is_kept in (limits or {}).items()],
+        )
 
-    A valid record passes ``spec``, fits ``schema`` and keeps within ``limits``. A spec alone is not
-    enough for a load: it lets a list of ids or ``true`` stand for an integer.
-    """
-    fields, record = F.col("fields"), F.col("record")
-    reason = F.coalesce(
-        _naming("invalid", failed_rules(fields, spec)),
-        F.when(has_nulls(record, schema), _naming("unloadable", misfits(fields, schema))),
-        *[F.when(~is_kept(record), f"unloadable: {name}") for name, is_kept in (limits or {}).items()],
-    )
-    screened = computed_once(computed_once(parsed, "record", typed_record(fields, schema)), "reason", reason)
-    return screened.drop("fields").withColumn("outcome", outcome(F.col("reason").isNull()))
+    def __call__(self, parsed: DataFrame) -> DataFrame:
+        """Replace ``fields`` by the typed ``record``, a ``reason`` if it is rejected, and its ``outcome``."""
+        screened = computed_once(computed_once(parsed, "record", self._record), "reason", self._reason)
+        return screened.drop("fields").withColumn("outcome", outcome(F.col("reason").isNull()))
 
 
 def valid_records(screened: DataFrame, *kept: str) -> DataFrame:

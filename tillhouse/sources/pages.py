@@ -69,15 +69,26 @@ def parse(pages: DataFrame) -> DataFrame:
     return readable.select(StructType.fromDDL(PARSED_SCHEMA).names)
 
 
-def counting_pages(parsed: DataFrame, max_items: int = 0) -> DataFrame:
-    """Those of the stored ``parsed`` pages whose items ``unpack`` would give."""
-    offsets = _offsets(parsed)
+def skipped(parsed: DataFrame) -> DataFrame:
+    """The ``page_id`` of each ``parsed`` page that was fetched again or does not lie before the end of its pull."""
+    ends = _offsets(parsed).where("item_count = 0").groupBy(*PULL).agg(F.min("page_skip").alias("end"))
+    last_ids = parsed.groupBy(*PULL, "page_skip").agg(F.max("page_id").alias("last_id"))
+    judged = lookup(lookup(parsed.where("item_count > 0"), last_ids, [*PULL, "page_skip"]), ends, PULL, "left")
+    return judged.where("page_id < last_id OR end IS NULL OR page_skip > end").select("page_id")
+
+
+def numbered(parsed: DataFrame, max_items: int = 0) -> DataFrame:
+    """The ``page_id`` of each ``parsed`` page that ``unpack`` takes, with the ``items_before`` it in its pull."""
+    if max_items < 0:
+        raise ValueError("max_items must be 0, for no limit, or positive")
+    offsets = materialize(_offsets(parsed))
+    ends = F.min("item_count") == 0
+    taken = _walk(offsets).where(F.col("item_count") > 0)
     if max_items:
-        taken = _numbered(offsets, max_items)
-    else:
-        ends = offsets.where("item_count = 0").groupBy(*PULL).agg(F.min("page_skip").alias("end"))
-        taken = lookup(offsets, ends, PULL).where(F.col("page_skip") < F.col("end"))
-    return parsed.join(taken.select("page_id"), "page_id", "semi")
+        ends |= F.sum("item_count") >= max_items
+        taken = taken.where(F.col("items_before") < max_items)
+    complete = offsets.groupBy(*PULL).agg(ends.alias("ends")).where("ends")
+    return lookup(taken, complete, PULL, "semi").select("page_id", "items_before")
 
 
 def unpack(pages: DataFrame, max_items: int = 0) -> DataFrame:
@@ -87,7 +98,7 @@ def unpack(pages: DataFrame, max_items: int = 0) -> DataFrame:
     A pull whose pages run out before it ends yields nothing, since part of it is missing.
     """
     parsed = materialize(parse(pages))
-    taken = parsed.join(_numbered(_offsets(parsed), max_items), "page_id")
+    taken = parsed.join(numbered(parsed, max_items), "page_id")
     items = taken.select(*PULL, "items_before", F.posexplode("items"))
     item_no = F.col("items_before") + F.col("pos") + 1
     return items.select(*PULL, item_no.alias("item_no"), *item_columns(F.col("col")))
@@ -133,19 +144,6 @@ def _offsets(sized: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(offsets: DataFrame, max_items: int) -> DataFrame:
-    """The ``page_id`` of each page that is taken, with the ``items_before`` it in its pull."""
-    if max_items < 0:
-        raise ValueError("max_items must be 0, for no limit, or positive")
-    ends = F.min("item_count") == 0
-    taken = _walk(offsets).where(F.col("item_count") > 0)
-    if max_items:
-        ends |= F.sum("item_count") >= max_items
-        taken = taken.where(F.col("items_before") < max_items)
-    complete = offsets.groupBy(*PULL).agg(ends.alias("ends")).where("ends")
-    return lookup(taken, complete, PULL, "semi").select("page_id", "items_before")
-
-
 def _walk(offsets: DataFrame) -> DataFrame:
     """The pages that count, up to the first empty one, with ``items_before`` and the ``previous`` page."""
     counting = offsets.where(F.col("page_id").isNotNull())

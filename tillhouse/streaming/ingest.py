@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.functions.json_values import with_json_fields
 from tillhouse.incremental.progress import Progress
 from tillhouse.incremental.tables import is_applicable, products_table
 from tillhouse.plans.daily import CARTS
 from tillhouse.quality.specs import with_failed_rules
-from tillhouse.quality.validation import QUARANTINED, screen_for_load, valid_records
+from tillhouse.quality.validation import QUARANTINED, valid_records
 from tillhouse.session import cached
 from tillhouse.shop.records import is_valid_product
 from tillhouse.shop.specs import DAILY_SPECS
@@ -54,7 +54,7 @@ def cart_lines(records: DataFrame, warehouse: Warehouse) -> Stream:
             quarantine.append(batch_no, batch.where(F.col("outcome") == QUARANTINED))
 
     carts = records.where(F.col("resource_type") == CARTS.name)
-    screened = screen_for_load(carts, "payload", CARTS.spec, StructType.fromDDL(CARTS.record_schema), CARTS.limits)
+    screened = CARTS.screen(with_json_fields(carts, "payload"))
     return Stream(warehouse, "cart_lines", screened.writeStream.foreachBatch(store), lines.rows)
 
 
