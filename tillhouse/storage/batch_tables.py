@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.operators.joins import lookup
+from tillhouse.session import cached
 from tillhouse.storage.markers import Markers, RecentNotes
 from tillhouse.storage.warehouse import Warehouse
 
@@ -70,7 +71,7 @@ class UpsertTable(_BatchTable):
 
     It is divided by its first key into buckets, as many as there were shuffle partitions at its first
     batch. A batch adds a layer to each bucket that it touches, and a read takes a key's rows from its
-    newest layer. The batch after a bucket has reached ``max_layers`` merges them. Layers take turns in
+    newest layer. A bucket that has ``max_layers`` is merged into one instead. Layers take turns in
     a fixed set of folders, so replaced ones are overwritten and the table's size stays bounded.
     """
 
@@ -89,17 +90,19 @@ class UpsertTable(_BatchTable):
         """Make ``rows`` the only rows of their keys, unless batch ``batch_no`` is already there."""
         if batch_no < self.next_batch():
             return
-        layout, bucket, seen = self._layout(), self.bucket(), Observation()
-        written = self._typed(rows).withColumn("batch_no", F.lit(batch_no).cast("long"))
-        if full := [number for number, layers in enumerate(layout) if len(layers) >= self._max_layers]:
-            written = written.union(lookup(self._current(layout, full), written, self.keys, "anti"))
-        slots = F.split(F.lit(" ".join(str(self._slot(layers.stop)) for layers in layout)), " ")
-        placed = written.repartition(len(layout), self.keys[0]).withColumns({"bucket": bucket, "slot": slots[bucket]})
-        writer = placed.observe(seen, F.collect_set("bucket").alias("buckets")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(self._path)
+        layout, bucket = self._layout(), self.bucket()
+        numbered = self._typed(rows).withColumn("batch_no", F.lit(batch_no).cast("long"))
+        with cached(numbered.repartition(len(layout), self.keys[0])) as written:
+            touched = self.buckets_of(written)
+            if full := [number for number in touched if len(layout[number]) >= self._max_layers]:
+                untouched_keys = lookup(self._current(layout, full), written, self.keys, "anti")
+                written = written.union(untouched_keys).repartition(len(layout), self.keys[0])
+            slots = F.split(F.lit(" ".join(str(self._slot(layers.stop)) for layers in layout)), " ")
+            writer = written.withColumns({"bucket": bucket, "slot": slots[bucket]}).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(self._path)
         for number in full:
             layout[number] = range(layout[number].stop, layout[number].stop)
-        for number in seen.get["buckets"]:
+        for number in touched:
             layout[number] = range(layout[number].start, layout[number].stop + 1)
         self._layouts.add(batch_no, [(layers.start, layers.stop) for layers in layout])
 
