@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +14,11 @@ from tillhouse.session import build_session
 from tillhouse.storage.warehouse import Warehouse
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job, whose options are the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one of the shop's data jobs on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default the shop's, whose options are the job's own parameters."""
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one data job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -47,9 +47,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Parse the command line and run the job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     with build_session(arguments.master) as spark:
