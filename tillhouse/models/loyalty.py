@@ -6,7 +6,7 @@ import datetime
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,18 +38,19 @@ def return_probabilities(carts: DataFrame, days: int = 28) -> DataFrame:
         return buyers.select("user_id", came_back, F.lit(0.0).alias("probability"))
     # One history with both outcomes keeps the fit finite however few and alike the examples are.
     undecided = buyers.orderBy("user_id").limit(1).withColumn("bought_again", F.explode(F.lit([False, True])))
-    inputs = {"label": came_back.cast("double"), "features": _within_range_of(examples)}
+    features = _within_range_of(examples)
+    inputs = {"label": came_back.cast("double"), "features": array_to_vector(F.array(*features))}
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.union(undecided).withColumns(inputs))
-    scored = model.transform(buyers.withColumns(inputs))
-    log_odds = vector_to_array("rawPrediction")[1] + math.log(days / rehearsed_days)
-    return scored.select("user_id", came_back, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+    offset = model.intercept + math.log(days / rehearsed_days)
+    log_odds = offset + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return buyers.select("user_id", came_back, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
-def _within_range_of(examples: DataFrame) -> Column:
-    """The ``features`` as a vector, held to what the examples span, as a longer history has values beyond that."""
+def _within_range_of(examples: DataFrame) -> list[Column]:
+    """The ``features``, each held to what the examples span, as a longer history has values beyond that."""
     spans = examples.select(F.posexplode("features")).groupBy("pos").agg(F.min("col"), F.max("col")).collect()
     held = [F.least(F.greatest(F.col("features")[pos], F.lit(low)), F.lit(high)) for pos, low, high in sorted(spans)]
-    return array_to_vector(F.array(*held or [F.lit(0.0)]))
+    return held or [F.lit(0.0)]
 
 
 def _histories(visits: DataFrame, cutoff: datetime.date, days: int) -> DataFrame:
