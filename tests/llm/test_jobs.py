@@ -1,4 +1,4 @@
-"""Every job on a corpus whose text is deliberately corrupted, which is made up for the tests."""
+"""The jobs as a whole. The corrupted text and the archive are made up for the tests."""
 
 from __future__ import annotations
 
@@ -7,20 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import listed
 from tests.support import frame
+from tillhouse import cli
 from tillhouse.llm import jobs
 
-JOBS = [
-    jobs.language_model_scores,
-    jobs.token_counts,
-    jobs.near_duplicates,
-    jobs.secret_spans,
-    jobs.exact_duplicates,
-    jobs.languages,
-    jobs.piece_round_trip,
-    jobs.toxicity_scores,
-    jobs.benchmark_overlap,
-]
-
 
 @pytest.fixture(scope="module")
 def corrupted(spark, tmp_path_factory):
@@ -33,7 +22,15 @@ def corrupted(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.DOCUMENT_JOBS)
 def test_bytes_that_are_not_utf_8_lose_no_document(spark, corrupted, job):
     rows = listed(job(spark, corrupted))
     assert [row[0] for row in rows] == [1, 2] and None not in rows[0] + rows[1]
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives" / "a.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nhi")
+    arguments = ["web_captures", "--landing", str(tmp_path), "--output", str(tmp_path / "out")]
+    cli.run(spark, cli.build_parser(jobs.JOBS).parse_args(arguments))
+    assert listed(spark.read.parquet(str(tmp_path / "out")), "response.payload", "original") == [(b"hi", None)]

@@ -16,7 +16,10 @@ from tillhouse.llm.secret_scan import SHAPE_RULES, find_secrets
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from tillhouse.llm.warc_captures import assemble_captures, resolve_revisits
+from tillhouse.llm.warc_files import read_records
 from tillhouse.operators.joins import lookup
+from tillhouse.session import configure
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -103,6 +106,25 @@ def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
 
 
+def web_captures(spark: SparkSession, corpus: str) -> DataFrame:
+    """Assemble the WARC files of the corpus's ``archives`` folder into one nested row per capture."""
+    return resolve_revisits(assemble_captures(read_records(configure(spark), f"{corpus}/archives")))
+
+
+DOCUMENT_JOBS = (
+    language_model_scores,
+    token_counts,
+    near_duplicates,
+    secret_spans,
+    exact_duplicates,
+    languages,
+    piece_round_trip,
+    toxicity_scores,
+    benchmark_overlap,
+)
+JOBS = {job.__name__: job for job in (*DOCUMENT_JOBS, web_captures)}
+
+
 def toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
     """The model that the corpus's labelled documents give, without those that are held out."""
     labels = read_table(spark, corpus, "labels").where(~in_fold(*TOXICITY_HOLD_OUT))
