@@ -1,4 +1,7 @@
-"""The secret scan against plain searches of whole texts. Every key and number here is made up for the tests."""
+"""The secret scan against plain searches of whole texts.
+
+Every key and number here is made up for the tests, or is the dummy example of its format.
+"""
 
 from __future__ import annotations
 
