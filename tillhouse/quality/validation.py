@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.json_typing import has_nulls, misfits, typed_record
-from tillhouse.functions.json_values import computed_once, using, with_json_fields
+from tillhouse.functions.json_values import computed_once, using
 from tillhouse.operators.joins import join_in_tiles, lookup
 from tillhouse.quality import checks
 from tillhouse.quality.profiles import shapes
