@@ -81,7 +81,7 @@ def test_batches_of_one_key_touch_one_bucket_and_take_bounded_room(spark, wareho
 def test_an_upsert_counts_only_once_its_layout_is_written_whole(spark, warehouse, tmp_path):
     table = UpsertTable(warehouse, "numbers", "id bigint", ["id"])
     table.upsert(0, spark.range(1))
-    (tmp_path / "warehouse" / "numbers" / "_layouts" / "b").write_text("[1, [[0, ")
+    (tmp_path / "warehouse" / "numbers_layouts" / "b").write_text("[1, [[0, ")
     with pytest.raises(Exception, match="made up"):
         table.upsert(1, failing_rows(spark))
     table.upsert(1, spark.range(5, 6))

@@ -80,7 +80,7 @@ class UpsertTable(_BatchTable):
         self.keys = list(keys)
         self._max_layers = max_layers
         # After each batch, every bucket's first layer and the number after its last one.
-        self._layouts = RecentNotes(warehouse.spark, f"{self._path}/_layouts")
+        self._layouts = RecentNotes(warehouse.spark, f"{self._path}_layouts")
 
     def next_batch(self) -> int:
         """The number after the last finished batch, 0 for an empty table."""
@@ -90,18 +90,23 @@ class UpsertTable(_BatchTable):
         """Make ``rows`` the only rows of their keys, unless batch ``batch_no`` is already there."""
         if batch_no < self.next_batch():
             return
-        layout, bucket = self._layout(), self.bucket()
+        layout = self._layout()
         numbered = self._typed(rows).withColumn("batch_no", F.lit(batch_no).cast("long"))
-        with cached(numbered.repartition(len(layout), self.keys[0])) as written:
-            touched = self.buckets_of(written)
-            if full := [number for number in touched if len(layout[number]) >= self._max_layers]:
-                untouched_keys = lookup(self._current(layout, full), written, self.keys, "anti")
-                written = written.union(untouched_keys).repartition(len(layout), self.keys[0])
-            slots = F.split(F.lit(" ".join(str(self._slot(layers.stop)) for layers in layout)), " ")
-            writer = written.withColumns({"bucket": bucket, "slot": slots[bucket]}).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(self._path)
-        for number in full:
-            layout[number] = range(layout[number].stop, layout[number].stop)
+        written = numbered.repartition(len(layout), self.keys[0])
+        if any(layout):
+            with cached(written):
+                touched = self.buckets_of(written)
+                if full := [number for number in touched if len(layout[number]) >= self._max_layers]:
+                    other_keys = lookup(self._current(layout, full), written, self.keys, "anti")
+                    written = written.union(other_keys).repartition(len(layout), self.keys[0])
+                self._write(written, layout, "dynamic")
+            for number in full:
+                layout[number] = range(layout[number].stop, layout[number].stop)
+        else:
+            # The first rows may be a whole table, too large to cache. Their folders tell the buckets.
+            self._write(written, layout, "static")
+            folders = Markers(self._spark, self._path).names()
+            touched = [int(name.removeprefix("bucket=")) for name in folders if name.startswith("bucket=")]
         for number in touched:
             layout[number] = range(layout[number].start, layout[number].stop + 1)
         self._layouts.add(batch_no, [(layers.start, layers.stop) for layers in layout])
@@ -131,6 +136,12 @@ class UpsertTable(_BatchTable):
         """The buckets that ``rows`` fall into."""
         return [number for (number,) in rows.select(self.bucket()).distinct().collect()]
 
+    def _write(self, rows: DataFrame, layout: list[range], overwrite: str) -> None:
+        """Write each row as part of its bucket's next layer."""
+        slots = F.split(F.lit(" ".join(str(self._slot(layers.stop)) for layers in layout)), " ")
+        writer = rows.withColumn("bucket", self.bucket()).withColumn("slot", slots[F.col("bucket")]).write
+        writer.option("partitionOverwriteMode", overwrite).parquet(self._path, "overwrite", ["bucket", "slot"])
+
     def _layout(self, before: int | None = None) -> list[range]:
         """The numbers of each bucket's layers."""
         layouts = self._layouts.read()
