@@ -9,7 +9,7 @@ import itertools
 import json
 import random
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from pathlib import Path
 
@@ -63,6 +63,29 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """After the block, the rows that each of its tasks read from shuffles, by an event log kept in ``folder``."""
+    jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), options, context.hadoopConfiguration()
+    )
+    per_task = []
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield per_task
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / name).open() as lines:
+        tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+    per_task += [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
 def at(**since_monday: float) -> datetime.datetime:
     return MONDAY + datetime.timedelta(**since_monday)
 

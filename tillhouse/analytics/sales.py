@@ -9,13 +9,16 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import MONEY, sum_or_zero
 from tillhouse.operators.calendar import date_span, fill_dates
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize, partitions_for
 from tillhouse.shop import records
 
 # The lowest age of each column of the cross table, oldest first.
 AGE_GROUPS = {"from_60": 60, "from_40": 40, "from_20": 20, "under_20": 1}
 AGE_UNKNOWN = "age_unknown"
 
+# A buyer with more lines than this, such as a guest account, has them summed per brand before they meet in one task.
+BUSY_BUYER_LINES = 20_000
+
 
 def wide_lines(carts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Every line of the valid carts, once, with its buyer's and its product's details."""
@@ -43,21 +46,43 @@ def category_age_table(carts: DataFrame, users: DataFrame, products: DataFrame)
 
 
 def brand_rollup(carts: DataFrame, products: DataFrame) -> DataFrame:
-    """Items, sales and exact distinct buyers per brand within category, per category and overall."""
-    lines = lookup(records.sold_lines(carts), records.current_products(products, "category", "brand"), "product_id")
+    """Items, sales and exact distinct buyers per brand within category, per category and overall.
+
+    Buyers are counted at their first row of each brand, of each category and of all. Those counts
+    add up like the sales, so only the brands' totals are rolled up and no task keeps a set of buyers.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("category", "brand")
+    is_first = {"all": F.row_number().over(in_order) == 1}
+    for level, above in (("category", "all"), ("brand", "category")):
+        is_first[level] = is_first[above] | ~F.lag(level).over(in_order).eqNullSafe(F.col(level))
+    firsts = {f"{level}_buyers": flag.cast("int") for level, flag in is_first.items()}
+    totals = [F.sum(name).alias(name) for name in (*records.SALES, *firsts)]
     grain = F.when(F.grouping("category") == 1, "all").when(F.grouping("brand") == 1, "category").otherwise("brand")
+    buyers = F.coalesce(*[F.when(F.col("grain") == level, F.col(f"{level}_buyers")) for level in is_first])
     return (
-        lines.rollup("category", "brand")
-        .agg(
-            grain.alias("grain"),
-            F.sum("quantity").alias("items_sold"),
-            F.sum("amount").alias("total_sales"),
-            F.count_distinct("user_id").alias("buyers"),
-        )
-        .select("grain", "category", "brand", "items_sold", "total_sales", "buyers")
+        _sales_by_buyer(carts, products)
+        .withColumns(firsts)
+        .groupBy("category", "brand")
+        .agg(*totals)
+        .rollup("category", "brand")
+        .agg(grain.alias("grain"), *totals)
+        .select("grain", "category", "brand", *records.SALES, buyers.alias("buyers"))
     )
 
 
+def _sales_by_buyer(carts: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales of known products with category and brand, in bounded partitions that keep a buyer's rows together."""
+    loads = materialize(records.valid_carts(carts).groupBy("user_id").agg(F.sum(F.size("products")).alias("lines")))
+    partitions = partitions_for(carts.sparkSession, loads.agg(F.sum("lines")).first()[0] or 0)
+    busy = materialize(loads.where(F.col("lines") > BUSY_BUYER_LINES), replacing=loads)
+    lines = lookup(records.sold_lines(carts), records.current_products(products, "category", "brand"), "product_id")
+    keys = ["user_id", "category", "brand"]
+    sold = lookup(lines, busy, "user_id", "anti").select(*keys, "quantity", "amount").toDF(*keys, *records.SALES)
+    if not busy.isEmpty():
+        sold = sold.unionByName(records.sales_by(lookup(lines, busy, "user_id", "semi"), *keys))
+    return sold.repartition(partitions, "user_id")
+
+
 def daily_category_sales(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Items and sales per non-null category and ``sale_date``. Materialized, since it is small and costly."""
     lines = records.priced_lines(records.purchases(carts).withColumn("sale_date", utc_date("created_at")))

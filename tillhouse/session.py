@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -45,6 +46,10 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task that holds its rows in memory gets about so many at most, and is not worth starting for fewer than so many.
+MAX_TASK_ROWS = 500_000
+MIN_TASK_ROWS = 20_000
+
 # The folder of each table that ``materialize`` has made.
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -65,6 +70,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions to keep the cores busy, and to bound a task's share of however many ``rows``."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+    return max(1, busy_cores, math.ceil(rows / MAX_TASK_ROWS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
