@@ -9,7 +9,8 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same, frame, rows_of, stated, user
+from tests.support import assert_same, frame, rows_of, shuffled_rows, stated, user
+from tillhouse import session
 from tillhouse.affinity import jobs
 from tillhouse.operators import graphs, similarity
 from tillhouse.operators.baskets import Baskets
@@ -86,6 +87,30 @@ def test_communities_of_a_long_ring_grow_until_merging_no_longer_pays(spark):
     assert 1 - cut_links / 900 - sum((size / 900) ** 2 for size in Counter(found.values()).values()) > 0.925
 
 
+def test_sweeps_do_not_shuffle_the_graph_to_meet_the_labels(spark, monkeypatch, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(graphs, "ARCS_PER_PART", 100)
+    clique = [(a, b, 1) for a, b in itertools.combinations(range(200), 2)]
+
+    def rows_moved(patience):
+        monkeypatch.setattr(graphs, "PATIENCE", patience)
+        with shuffled_rows(spark, tmp_path) as per_task:
+            found = dict(rows_of(graphs.communities(frame(spark, "a int, b int, weight int", clique))))
+        assert found == dict.fromkeys(range(200), 199)
+        return sum(per_task)
+
+    assert 0 < rows_moved(patience=3) - rows_moved(patience=1) < len(clique)
+
+
+def test_communities_are_the_same_when_hubs_are_cut_into_parts(spark, monkeypatch, settings):
+    links = frame(spark, "a int, b int, weight int", [(*pair, count) for pair, count in subset_counts([2]).items()])
+    whole = rows_of(graphs.communities(links))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(graphs, "ARCS_PER_PART", 24)
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 200)
+    assert len({community for _, community in whole}) > 1 and rows_of(graphs.communities(links)) == whole
+
+
 def test_page_rank_of_a_weighted_path(spark):
     scores = graphs.page_rank(frame(spark, "a int, b int, weight int", [(1, 2, 3), (2, 3, 1)]), steps=2, damping=0.5)
     # From thirds, the first step gives 7/24, 1/2 and 5/24.

@@ -1,7 +1,7 @@
 """Components, centrality and communities of undirected graphs.
 
-A graph is a DataFrame of links, each given once: two nodes and, where it matters, a weight. Every
-step is an aggregate or a ``lookup``, so the links of a hub are never gathered in one task.
+A graph is a DataFrame of links, each given once: two nodes and, where it matters, a weight. The links
+of a hub are aggregated, cut into parts or joined by ``lookup``, so they are never gathered in one task.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import cached, materialize, partitions_for
 
 ARCS_PER_ROW = 1_000
 
+# A node with more arcs than this is a hub. For sweeps, the arcs to it are cut into parts of about this size.
+ARCS_PER_PART = 1_000
+
 # The steps of one plan share a single shuffle of the graph, but a longer plan takes longer to optimize.
 STEPS_PER_PLAN = 5
 
@@ -61,7 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``neighbours`` and its ``score`` after exactly ``steps`` steps of a weighted walk."""
-    arcs, nodes = _arcs_and_nodes(links)
+    arcs, nodes = _arcs_and_nodes(materialize(links.toDF("a", "b", "weight")))
     part = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("neighbours") / ARCS_PER_ROW))
     arc = F.struct("neighbour", (F.col("weight") / F.col("degree")).alias("share"))
     packed = materialize(arcs.groupBy("node", part).agg(F.collect_list(arc).alias("arcs")).select("node", "arcs"))
@@ -87,61 +90,83 @@ def communities(links: DataFrame) -> DataFrame:
     chance. Each further level moves whole communities in the same way. Sweeps and levels go on for
     as long as modularity rises.
     """
-    assigned = arcs = None
+    assigned = stored = None
     while True:
-        next_arcs, nodes = _arcs_and_nodes(links)
-        arcs = materialize(next_arcs.drop("neighbours"), replacing=arcs)
-        labels, gain = _settled(arcs, nodes)
+        stored = materialize(links.toDF("a", "b", "weight"), replacing=stored)
+        labels, gain = _settled(*_arcs_and_nodes(stored))
         assigned = labels if assigned is None else materialize(_relabel(assigned, "community", labels), assigned)
         if gain < MIN_GAIN:
             return assigned
-        merged = _relabel(_relabel(arcs, "node", labels), "neighbour", labels)
-        links = merged.groupBy(F.least("node", "neighbour"), F.greatest("node", "neighbour")).agg(F.sum("weight") / 2)
+        merged = _relabel(_relabel(stored, "a", labels), "b", labels)
+        links = merged.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(F.sum(F.col("weight").cast("double")))
 
 
 def _settled(arcs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, float]:
-    """The best communities that sweeps reach from single nodes, and the modularity gained."""
-    total_weight = nodes.agg(F.sum("degree")).first()[0] or 1
-    best = labels = nodes.withColumn("community", F.col("node"))
+    """The best communities that sweeps reach from single nodes, and the modularity gained.
+
+    The arcs are partitioned by neighbour once and stay in place; each sweep brings the labels to them.
+    """
+    total_weight, arc_count = (total or 1 for total in nodes.agg(F.sum("degree"), F.sum("neighbours")).first())
+    partitions = partitions_for(arcs.sparkSession, arc_count)
+    parts = F.ceil(F.col("neighbours") / ARCS_PER_PART).alias("parts")
+    best = labels = nodes.select("node", "degree", parts, F.col("node").alias("community"))
+    hubs = materialize(labels.where("parts > 1").selectExpr("node AS neighbour", "parts AS hub_parts"))
+    part = F.pmod(F.xxhash64("node"), F.coalesce("hub_parts", F.lit(1))).alias("part")
+    arcs = lookup(arcs.where("node != neighbour"), hubs, "neighbour", "left")
+    arcs = arcs.select("neighbour", part, "node", "degree", parts, "weight")
     best_gain, last_rise, spent = 0.0, 0, None
-    for sweep in itertools.count():
-        # A sweep also measures the communities that it starts from.
-        moved = materialize(_move_nodes(arcs, labels.select("node", "degree", "community"), total_weight, sweep), spent)
-        gain = (moved.agg(F.sum("gain_before")).first()[0] or 0) / total_weight
-        if gain >= best_gain + MIN_GAIN:
-            spent, best, best_gain, last_rise = best, labels, gain, sweep
-        elif sweep - last_rise >= PATIENCE:
-            return best.select("node", "community"), best_gain
-        else:
-            spent = labels
-        labels = moved
+    with cached(arcs.repartition(partitions, "neighbour", "part")) as placed:
+        for sweep in itertools.count():
+            # A sweep also measures the communities that it starts from.
+            moved = materialize(_move_nodes(placed, labels, partitions, total_weight, sweep), spent)
+            gain = (moved.agg(F.sum("gain_before")).first()[0] or 0) / total_weight
+            if gain >= best_gain + MIN_GAIN:
+                spent, best, best_gain, last_rise = best, labels, gain, sweep
+            elif sweep - last_rise >= PATIENCE:
+                return best.select("node", "community"), best_gain
+            else:
+                spent = labels
+            labels = moved
 
 
 def _arcs_and_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links in both directions, and the nodes; both with a node's ``neighbours`` and summed ``degree``."""
-    arcs = both_ways(materialize(links.toDF("a", "b", "weight"))).withColumn("weight", F.col("weight").cast("double"))
+    """Stored links in both directions, and the nodes; both with a node's ``neighbours`` and summed ``degree``."""
+    arcs = both_ways(links).withColumn("weight", F.col("weight").cast("double"))
     nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("neighbours")))
     return lookup(arcs, nodes, "node"), nodes
 
 
-def _move_nodes(arcs: DataFrame, labels: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Each node's next community, and as ``gain_before`` what its last one gave it over standing alone."""
-    node, degree, community, volume, is_own = map(F.col, ("node", "degree", "community", "volume", "is_own"))
-    labels = lookup(labels, labels.groupBy(community).agg(F.sum(degree).alias("volume")), "community")
-    offers = labels.select(node.alias("neighbour"), community, volume)
-    ties = lookup(arcs.where("node != neighbour"), offers, "neighbour")
+def _move_nodes(arcs: DataFrame, labels: DataFrame, partitions: int, total_weight: float, sweep: int) -> DataFrame:
+    """Each node's next community, and as ``gain_before`` what its last one gave it over standing alone.
+
+    The ties of an ordinary node meet in one task after a single shuffle. Those of a hub are summed
+    where they lie, and again per community.
+    """
+    labels = lookup(labels, labels.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+    offers = labels.selectExpr("node AS neighbour", "explode(sequence(0, parts - 1)) AS part", "community", "volume")
+    offers = offers.repartition(partitions, "neighbour", "part").hint("shuffle_hash")
+    columns = ["community", "volume", "parts", "is_own", "weight", "degree", "node"]
+    offered = arcs.join(offers, ["neighbour", "part"]).withColumn("is_own", F.lit(False))
     staying = labels.withColumns({"weight": F.lit(0.0), "is_own": F.lit(True)})
+    ties = offered.select(*columns).union(staying.select(*columns))
+    # In this order a row mostly repeats the one before it, so the shuffle compresses well.
+    ordinary = ties.where("parts = 1").sortWithinPartitions("community", "weight", "degree")
+    groups = [ordinary.repartition(partitions, "node"), ties.where("parts > 1")]
+    return DataFrame.union(*[_best_ties(group, total_weight, sweep) for group in groups])
+
+
+def _best_ties(ties: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+    """Per node, the community that gains it most among those that it may join or stay in."""
+    node, degree, community, volume, is_own = map(F.col, ("node", "degree", "community", "volume", "is_own"))
     may_move = F.lit(sweep == 0) | (F.pmod(F.xxhash64(node, F.lit(sweep)), F.lit(RESTING_NODES)) != 0)
     # Of two lone nodes only the lighter may join the other.
     is_heavier = F.struct(volume, community) > F.struct(degree, node)
     gain = F.col("weight") - degree * F.when(is_own, volume - degree).otherwise(volume) / total_weight
     return (
-        ties.withColumn("is_own", F.lit(False))
-        .unionByName(staying, allowMissingColumns=True)
-        .groupBy(node, degree, community, volume)
+        ties.groupBy(node, degree, "parts", community, volume)
         .agg(F.sum("weight").alias("weight"), F.max(is_own).alias("is_own"))
         .where(is_own | (may_move & is_heavier))
-        .groupBy(node, degree)
+        .groupBy(node, degree, "parts")
         .agg(
             F.max_by(community, F.struct(gain, is_own, community)).alias("community"),
             F.max(F.when(is_own, gain)).alias("gain_before"),
