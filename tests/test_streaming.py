@@ -4,7 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same, at, cart, page, product, query, raw_record, rows_of, shuffled_half, stated
+from tests.support import (
+    assert_same,
+    at,
+    cart,
+    page,
+    product,
+    query,
+    raw_record,
+    rows_of,
+    shuffled_half,
+    shuffled_rows,
+    stated,
+)
 from tillhouse.storage.batch_tables import UpsertTable
 from tillhouse.streaming import activity, jobs
 
@@ -120,3 +132,31 @@ def test_an_edit_matches_from_the_purchase_to_an_hour_later_even_if_it_lands_fir
     jobs.stream_cart_edits(spark, landed.folder, warehouse)
     landed.add("carts", [cart(1, None, created_at=at(minutes=50)), cart(1, 7, created_at=None)] * 2)
     assert rows_of(jobs.stream_cart_edits(spark, landed.folder, warehouse), "seconds_after") == [(0,), (1,), (3600,)]
+
+
+def test_a_change_is_sent_to_six_lanes_and_a_burst_of_carts_stays_spread(spark, landed, warehouse, tmp_path):
+    carts, changes = 400, 50
+    landed.add("carts", [cart(2, 7) for _ in range(carts)])
+    landed.add("cart_changes", [cart(cart_id, 7) for cart_id in range(changes)])
+    with shuffled_rows(spark, tmp_path) as per_task:
+        matches = jobs.stream_cart_edits(spark, landed.folder, warehouse)
+    assert matches.count() == carts
+    to_drop_copies, to_join = carts + changes, carts + 6 * changes
+    assert sum(per_task) <= to_drop_copies + to_join
+    assert max(per_task) < 0.75 * carts
+
+
+def test_edits_match_once_at_every_slot_edge_among_nulls_and_copies(spark, landed, warehouse):
+    moments = [at(minutes=minute, microseconds=off) for minute in range(0, 151, 30) for off in (-1, 0, 1)] + [None]
+    users = [None, *range(7)]
+    carts = [cart(key, user, created_at=moment) for moment in moments for key in (1, None) for user in users]
+    changes = [
+        cart(key, 7, modified_at=moment, deleted=deleted)
+        for moment in moments
+        for key, deleted in ((1, True), (1, False), (1, None), (2, True), (None, True))
+    ]
+    for new_carts, new_changes in ((carts[::2] * 2, changes[::3] * 2), (carts, changes)):
+        landed.add("carts", new_carts)
+        landed.add("cart_changes", new_changes)
+        matches = jobs.stream_cart_edits(spark, landed.folder, warehouse)
+        assert_same(matches, stated(landed.folder, "stream_cart_edits"))

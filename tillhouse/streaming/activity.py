@@ -19,6 +19,10 @@ SESSION_SCHEMA = (
 # So many tasks share the carts that have one id and were bought in one time slot.
 LANES = 4
 
+# The time within which an edit counts is cut into so many slots. With more of them a change is
+# copied more often, and with fewer it is compared with more carts of a busy id.
+SLOTS_PER_SPAN = 2
+
 
 def distinct_carts(carts: DataFrame, warehouse: Warehouse) -> Stream:
     """Append each cart once, whatever its delivery. The state holds a SHA-256 digest per cart, not its lines."""
@@ -38,26 +42,34 @@ def quick_edits(carts: DataFrame, changes: DataFrame, warehouse: Warehouse, with
     """Append the changes made to a cart within ``within_hours`` of its purchase; either may land first.
 
     Copies are removed before the streams meet on id and time slot, so an id that is used all year is
-    spread over the cluster. The carts of one slot are dealt into lanes, and a change goes to each lane.
+    spread over the cluster. The carts of one slot are dealt into lanes: that slot and those just
+    before it. Neighbouring slots thus share most lanes, and a change goes to a shared lane only once.
     """
     span = within_hours * HOUR
     dated = carts.select("record_no", "id", "userid", "created_at").dropna(subset=["id", "created_at"])
-    place = {"slot": time_slot("created_at", span), "lane": F.pmod(F.hash("record_no"), LANES)}
-    bought = first_copies(dated, "record_no").withColumns(place)
-    edit_slot = time_slot("modified_at", span)
+    bought = first_copies(dated, "record_no").withColumnRenamed("id", "cart_id")
     edits = first_copies(changes.select("change_no", "id", "deleted", "modified_at").dropna(subset="id"), "change_no")
-    edits = edits.withColumn("slot", F.explode(F.array(edit_slot - 1, edit_slot)))
+    edits = edits.select(
+        "change_no",
+        "id",
+        "modified_at",
+        F.col("deleted").eqNullSafe(True).alias("cancelled"),
+        F.explode(F.lit(list(range(SLOTS_PER_SPAN + LANES)))).alias("slots_back"),
+    )
+    # Written into the join condition, the lanes take no room in the shuffled rows.
+    cart_lane = time_slot("created_at", span // SLOTS_PER_SPAN) - F.pmod(F.hash("record_no"), LANES)
+    edit_lane = time_slot("modified_at", span // SLOTS_PER_SPAN) - F.col("slots_back")
     delay = F.unix_micros("modified_at") - F.unix_micros("created_at")
     matches = (
-        bought.join(edits.withColumn("lane", F.explode(F.lit(list(range(LANES))))), ["id", *place])
+        bought.join(edits, [F.col("cart_id") == F.col("id"), cart_lane == edit_lane])
         .where(delay.between(0, span))
         .select(
             "record_no",
             "change_no",
-            F.col("id").alias("cart_id"),
+            "cart_id",
             F.col("userid").alias("user_id"),
             F.floor(delay / SECOND).alias("seconds_after"),
-            F.col("deleted").eqNullSafe(True).alias("cancelled"),
+            "cancelled",
         )
     )
     return _appending(matches, warehouse, "quick_edits")
