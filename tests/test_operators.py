@@ -40,6 +40,12 @@ def test_medians_are_exact(rows):
     assert rows_of(ranking.medians(rows, ["key"], "value")) == expected
 
 
+def test_a_row_may_count_several_times_towards_a_median(spark):
+    counts = [(1, 10, 2), (1, 10, 1), (1, 20, 1), (1, 90, 2), (1, None, 9)]
+    counted = frame(spark, "key int, value int, times int", counts)
+    assert rows_of(ranking.medians(counted, ["key"], "value", "times")) == [(1, 6, 15)]
+
+
 def test_the_top_of_a_group_includes_ties(rows):
     ranks = [(number, 1 + sum(other > value for other in values_of(key))) for number, key, value in ROWS]
     result = ranking.top_with_ties(rows, ["key"], "value", 5, "rank")

line_price_outliers: shuffle counts and suspect lines, not whole carts

Symptom: The report wrote 293 MB of shuffle for 0.05 GB of carts, to return 10,635 lines.
Evidence: Whole carts were shuffled twice to drop copies (94 MB each time), and all 3,718,870 lines once more to meet their medians (72 MB).
Fix: Copies are counted by record and divided out of the price counts. The medians of at most 100,000 best sellers are broadcast, which drops their ordinary lines before the join. Only the outliers are made distinct.
Effect: at 1 GB of input CPU 516 -> 443 s, shuffle 2.97 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.43 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 338 -> 172 MB; at 6 GB of input CPU 1913 -> 1577 s, shuffle 18.55 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 8.60 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 483 -> 440 s, shuffle 2.97 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.42 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 338 -> 172 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
-from tillhouse.operators.joins import as_of, lookup
+from tillhouse.operators.joins import BUSY_KEYS, as_of, lookup
 from tillhouse.operators.ranking import medians
 from tillhouse.session import materialize
 from tillhouse.shop.records import explode_lines, product_states, purchases, sold_lines
@@ -81,12 +81,31 @@ def discounts(carts: DataFrame, products: DataFrame, changes: DataFrame) -> Data
 
 
 def price_outliers(carts: DataFrame, factor: int = 3, min_lines: int = 5) -> DataFrame:
-    """The lines priced more than ``factor`` times above or below their product's exact median."""
-    lines, price, median = sold_lines(carts.distinct()), F.col("price"), F.col("median_price")
-    usual = medians(lines, ["product_id"], "price").where(F.col("value_count") >= min_lines)
-    usual = usual.select("product_id", F.col("median").cast("decimal(13,3)").alias("median_price"))
+    """The lines priced more than ``factor`` times above or below their product's exact median.
+
+    Copies of a record count once. They are known by number and content, so no whole cart is shuffled.
+    The medians of a fixed number of best sellers are broadcast, which drops their ordinary lines
+    where they are read; only the other lines go on to meet the medians of all products.
+    """
+    price, median = F.col("price"), F.col("median_price")
+    is_far = (price > median * factor) | (price * factor < median)
+    carts = carts.withColumn("content", F.xxhash64(*carts.columns))
+    usual = medians(_price_counts(carts), ["product_id"], "price", "lines").where(F.col("value_count") >= min_lines)
+    usual = materialize(usual.withColumn("median_price", F.col("median").cast("decimal(13,3)")).drop("median"))
+    best_sellers = F.broadcast(usual.orderBy(F.desc("value_count")).limit(BUSY_KEYS))
+    suspects = lookup(sold_lines(carts), best_sellers, "product_id", "left").where(median.isNull() | is_far)
     return (
-        lookup(lines, usual, "product_id")
-        .where((price > median * factor) | (price * factor < median))
-        .select("record_no", "line_no", "cart_id", "product_id", price, median)
+        lookup(suspects.drop("value_count", "median_price"), usual, "product_id")
+        .where(is_far)
+        .select("record_no", "content", "line_no", "cart_id", "product_id", price, median)
+        .distinct()
+        .drop("content")
     )
+
+
+def _price_counts(carts: DataFrame) -> DataFrame:
+    """Numbers of ``lines`` by product and price, in which the lines of a record with several copies count once."""
+    record = ["record_no", "content"]
+    repeated = materialize(carts.groupBy(*record).agg(F.count("*").alias("copies")).where("copies > 1"))
+    lines = lookup(sold_lines(carts), repeated, record, "left").fillna({"copies": 1})
+    return lines.groupBy("product_id", "price", "copies").agg(F.expr("count(*) div copies").alias("lines"))

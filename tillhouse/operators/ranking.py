@@ -43,14 +43,19 @@ def top_with_ties(rows: DataFrame, keys: Sequence[str], value: str, count: int,
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Callable[[Column], Column]],
+    times: str | None = None,
 ) -> DataFrame:
     """Per group, its number of non-null values as ``value_count`` and the values at chosen positions.
 
     Each entry of ``positions`` names an output column and maps that number to a position in
-    ascending order, counted from 1.
+    ascending order, counted from 1. A row counts once, or as often as its column ``times`` says.
     """
-    tallies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    tally = F.sum(times) if times else F.count("*")
+    tallies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(tally.alias("_rows"))
     tallies = in_blocks(tallies, *keys, value)
     sizes = tallies.groupBy(*keys).agg(F.sum("_rows").alias("value_count"))
     placed = lookup(with_preceding(tallies, keys, [value], sums={"_smaller": F.col("_rows")}), sizes, keys)
@@ -62,10 +67,10 @@ def order_statistics(
     )
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str, times: str | None = None) -> DataFrame:
     """Per group, ``value_count`` and the exact ``median``: the mean of the middle two for an even count."""
     middle = order_statistics(
-        rows, keys, value, {"low": lambda n: F.floor((n + 1) / 2), "high": lambda n: F.floor(n / 2) + 1}
+        rows, keys, value, {"low": lambda n: F.floor((n + 1) / 2), "high": lambda n: F.floor(n / 2) + 1}, times
     )
     return middle.select(*keys, "value_count", ((F.col("low") + F.col("high")) / 2).alias("median"))
 
